@@ -38,6 +38,11 @@ def drain_by_batch(
     _drain(stream, stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
 
 
+def write_epoch(rows: DataFrame, epoch: int, table: str) -> None:
+    """Add a micro-batch's rows to a Parquet table, in place of any earlier attempt at them."""
+    rows.write.parquet(f"{table}/epoch={epoch}", "overwrite")
+
+
 def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
     with default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pubimpact.operators.messages import dead_letters, decode, sent_cells, sent_papers
 from pubimpact.schemas import ARTICLE_BATCH, COVERED_YEARS, PAPER_FIELDS, PAPER_VALUES, TOPIC_PREFIX
 from pubimpact.sources.csv_files import PAPERS
-from pubimpact.sources.tables import partition_writer
-from pubimpact.streaming.drain import drain_by_batch, drain_to_table
+from pubimpact.streaming.drain import drain_by_batch, drain_to_table, write_epoch
 from pubimpact.workspace import Workspace
 
 ARTICLE_TOPIC = TOPIC_PREFIX + ARTICLE_BATCH
@@ -26,11 +25,11 @@ def land_papers(messages: DataFrame, workspace: Workspace) -> None:
     """Land every sent paper as CSV under its batch, and quarantine whatever is no paper."""
 
     def write(decoded: DataFrame, epoch: int) -> None:
-        decoded = decoded.withColumn("epoch", F.lit(epoch)).persist()
+        decoded.persist()
         try:
-            PAPERS.write_partitions(sent_cells(decoded), workspace.landed, ["batch", "epoch"])
-            set_aside = partition_writer(dead_letters(decoded), ["epoch"])
-            set_aside.parquet(workspace.quarantine("messages"))
+            cells = sent_cells(decoded).withColumn("epoch", F.lit(epoch))
+            PAPERS.write_partitions(cells, workspace.landed, ["batch", "epoch"])
+            write_epoch(dead_letters(decoded), epoch, workspace.quarantine("messages"))
         finally:
             decoded.unpersist()
 

@@ -7,6 +7,8 @@ floods a stream does not flood a task.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from pubimpact.schemas import PAPER_VALUES
 from pubimpact.sources.folders import Scratch
 from pubimpact.sources.stores import KeyedTable
 from pubimpact.sources.tables import read_if_written
-from pubimpact.streaming.drain import drain_by_batch
+from pubimpact.streaming.drain import drain_by_batch, write_epoch
 from pubimpact.workspace import Workspace
 
 # The number of folders of the record store. It must stay the same for the life of a store.
@@ -44,10 +46,7 @@ def pass_new_versions(messages: DataFrame, workspace: Workspace) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-    def write(rows: DataFrame, epoch: int) -> None:
-        rows.write.parquet(f"{workspace.paper_versions}/epoch={epoch}", "overwrite")
-
+    write = partial(write_epoch, table=workspace.paper_versions)
     drain_by_batch(new_versions, write, workspace.checkpoint("paper_versions"), "update")
     return read_if_written(versions, workspace.paper_versions)
 

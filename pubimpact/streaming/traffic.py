@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pubimpact.operators.messages import with_paper_count
 from pubimpact.sources.tables import read_if_written
-from pubimpact.streaming.drain import drain_by_batch
+from pubimpact.streaming.drain import drain_by_batch, write_epoch
 from pubimpact.workspace import Workspace
 
 IDLE_SECONDS = 20
@@ -62,8 +62,7 @@ def count_traffic(
     )
 
     def write(rows: DataFrame, epoch: int) -> None:
-        slots = _combine(rows, _slot("started_at", idle_seconds))
-        slots.write.parquet(f"{workspace.traffic}/epoch={epoch}", "overwrite")
+        write_epoch(_combine(rows, _slot("started_at", idle_seconds)), epoch, workspace.traffic)
 
     drain_by_batch(spans, write, workspace.checkpoint("traffic"))
     return read_if_written(spans, workspace.traffic)
