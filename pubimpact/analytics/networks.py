@@ -77,15 +77,18 @@ def author_communities(teams: DataFrame, resolution: float = 1.0) -> DataFrame:
     record_node = F.concat(F.lit("r"), "record_id")
     # A record by one author says nothing about collaboration. It only makes that author a node.
     alone = F.col("weight").isNull()
-    ties = teams.select(
+    authorships = teams.select(
         "record_id", _tie_strength().alias("weight"), F.explode("authors").alias("auid")
-    ).select(
-        author_node.alias("src"),
-        F.when(alone, author_node).otherwise(record_node).alias("dst"),
-        F.coalesce("weight", F.lit(0.0)).alias("weight"),
     )
-    clusters = graphs.communities(ties, resolution).where(F.col("node").startswith("a"))
-    authors = clusters.select(F.substr("node", F.lit(2)).alias("auid"), "cluster")
+    ties = materialize(
+        authorships.select(
+            author_node.alias("src"),
+            F.when(alone, author_node).otherwise(record_node).alias("dst"),
+            F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        )
+    )
+    clusters = graphs.best_communities(ties, graphs.communities(ties, resolution), resolution)
+    authors = materialize(clusters.select(F.substr("node", F.lit(2)).alias("auid"), "cluster"))
     return _name_clusters(authors, "community")
 
 

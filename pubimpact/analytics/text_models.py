@@ -36,9 +36,9 @@ def _words(*texts: Column) -> Column:
 def suggest_classes(files: DataFrame, learn_before: int) -> DataFrame:
     """Suggest a class for the records that have none or are from `learn_before` or later.
 
-    Multinomial naive Bayes learns the first subject code of all other records from the words of
-    their title, abstract and keywords. A word counts once per record, so that very long abstracts
-    do not dominate their class.
+    Complement naive Bayes, which copes with classes of very different sizes, learns the first
+    subject code of all other records from the words of their title, abstract and keywords. A word
+    counts once per record, so that very long abstracts do not dominate their class.
     """
     text = (fields.TITLE.text(), fields.ABSTRACT.text(), fields.KEYWORDS.leaves("$"))
     records = materialize(
@@ -56,7 +56,7 @@ def suggest_classes(files: DataFrame, learn_before: int) -> DataFrame:
         stages = [
             StringIndexer(inputCol="actual_class", outputCol="label"),
             HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="features"),
-            NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol=""),
+            NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol=""),
         ]
         labels, hasher, classifier = Pipeline(stages=stages).fit(training).stages
         wanted = classifier.transform(hasher.transform(wanted))

@@ -42,7 +42,9 @@ def format_date(date: Column) -> Column:
 
 def read_classes(text: Column) -> Column:
     """The codes in `['MEDI', 'COMP']` or in a bare `MEDI`; `[]` gives the one class ""."""
-    return F.split(F.regexp_replace(text, r"""[\[\]'"]+""", ""), r"(?U),\s*")
+    codes = F.translate(text, "[]'\"", "")
+    # `split` compiles any pattern but a single character anew for each row.
+    return F.split(F.regexp_replace(codes, r"(?U),\s+", ","), ",")
 
 
 def format_classes(classes: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Calendar quarters: ranges of them, and their labels and sort keys."""
+"""Calendar quarters with their ranges, labels and sort keys, and clock times without a zone."""
 
 from __future__ import annotations
 
@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 from pubimpact.schemas import COVERED_YEARS
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def utc_clock(instant: Column) -> Column:
+    """An instant as UTC clock time without a zone, whatever the session's time zone is."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
+def clock_seconds(clock: Column) -> Column:
+    """A clock time without a zone as exact seconds since 1970."""
+    return (clock - _epoch()).cast("decimal(19,6)")
+
+
 def quarter_number(year: Column | int, quarter: Column | int) -> Column | int:
     """Quarters since the year 0, so that neighbouring quarters differ by one."""
     return year * 4 + quarter - 1
@@ -43,9 +57,6 @@ class QuarterRange:
         if self.first > self.last or not {self.first[1], self.last[1]} <= {1, 2, 3, 4}:
             raise ValueError(f"{self.first} to {self.last} is no range of quarters")
 
-    def __len__(self) -> int:
-        return quarter_number(*self.last) - quarter_number(*self.first) + 1
-
     def contains(self, year: Column, quarter: Column) -> Column:
         number = quarter_number(year.cast("bigint"), quarter)
         in_range = number.between(quarter_number(*self.first), quarter_number(*self.last))

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubimpact.operators.relational import join_summary
+from pubimpact.session import shuffle_partitions, using_settings
 from pubimpact.sources.folders import Scratch, materialize
 
 # How many partners in a row are followed, within one level, to find a node's cluster.
@@ -19,6 +21,9 @@ _HOPS = 6
 # How many PageRank steps run as one query before their result is written and checked.
 _STEPS_PER_BLOCK = 8
 
+# A PageRank step gets one more task for this many edges, up to the session's shuffle partitions.
+_LINKS_PER_TASK = 20_000
+
 # The edges of one source are joined in shards of at most about this many.
 EDGES_PER_SHARD = 1_000_000
 
@@ -57,9 +62,31 @@ def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
             .agg(F.max(F.struct("gain", tie_break, "dst"))["dst"].alias("partner"))
         )
 
-    # Whole numbers add up to the same value in any order, so both ends see the same gain.
-    whole = F.greatest(F.rint(F.col("weight") * 1e6), F.lit(1.0)).cast("bigint")
-    return _agglomerate(edges.withColumn("weight", whole), best_gain)
+    return _agglomerate(edges.withColumn("weight", _whole_weight()), best_gain)
+
+
+def best_communities(edges: DataFrame, clusters: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """For each `src`, the `cluster` of `dst` nodes to which its edges exceed chance the most.
+
+    Merging never undoes an early choice. This moves a node that was drawn in by one strong edge
+    to the community where most of its weight has ended up.
+    """
+    ties = materialize(
+        edges.join(clusters.toDF("dst", "cluster"), "dst")
+        .groupBy("src", "cluster")
+        .agg(F.sum(_whole_weight()).alias("weight"))
+    )
+    degrees = ties.groupBy("src").agg(F.sum("weight").alias("degree"))
+    volumes = ties.groupBy("cluster").agg(F.sum("weight").alias("volume"))
+    by_chance = resolution * F.col("degree") * F.col("volume") / ties.agg(F.sum("weight")).scalar()
+    gains = join_summary(ties, volumes, ["cluster"]).join(degrees, "src")
+    best = F.max(F.struct(F.col("weight") - by_chance, "cluster"))["cluster"]
+    return gains.groupBy(F.col("src").alias("node")).agg(best.alias("cluster"))
+
+
+def _whole_weight() -> Column:
+    # Whole numbers add up to the same value in any order, so both ends of an edge see one gain.
+    return F.greatest(F.rint(F.col("weight") * 1e6), F.lit(1.0))
 
 
 def _between_nodes(graph: DataFrame) -> DataFrame:
@@ -110,56 +137,70 @@ def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
+    tolerance: float = 2e-7,
     edges_per_shard: int = EDGES_PER_SHARD,
 ) -> DataFrame:
-    """The `rank` of each `node` under the distinct directed edges `src`, `dst`.
+    """Add the `rank` of each `node` under the distinct directed edges `src`, `dst`.
 
     Nodes without outgoing edges spread their rank over all nodes. That only scales the solution,
-    so the steps solve mass = 1 + damping * inflow and the masses are normalized at the end. The
-    steps go on until the errors of all masses together are provably below `tolerance` of their sum.
+    so the steps solve mass = 1 + damping * inflow, and the masses are normalized at the end. Once
+    a step moves no mass by more than `tolerance`, no rank has a larger relative error.
     """
     with Scratch(edges.sparkSession, "rank") as scratch:
-        fan_out = scratch.table(edges.groupBy("src").agg(F.count("*").alias("fan_out")))
-        shards = F.ceil(F.col("fan_out") / edges_per_shard)
+        fan_out = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("fan_out"))
+        numbered = scratch.table(
+            nodes.join(fan_out, "node", "left").withColumns(
+                {
+                    "id": F.monotonically_increasing_id(),
+                    "shards": F.coalesce(F.ceil(F.col("fan_out") / edges_per_shard), F.lit(1)),
+                }
+            )
+        )
+        sources = numbered.select(
+            F.col("node").alias("src"), "id", "fan_out", F.col("shards").alias("own_shards")
+        )
+        targets = numbered.select(F.col("node").alias("dst"), F.col("id").alias("target"), "shards")
         links = scratch.table(
-            edges.join(fan_out, "src")
-            .join(fan_out.select(F.col("src").alias("dst"), shards.alias("shards")), "dst", "left")
+            edges.join(sources, "src")
+            .join(targets, "dst")
             .select(
-                "src",
-                F.pmod(F.xxhash64("dst"), shards).alias("shard"),
-                "dst",
-                F.coalesce("shards", F.lit(1)).alias("shards"),
+                "id",
+                F.pmod(F.xxhash64("target"), F.col("own_shards")).alias("shard"),
+                "target",
+                "shards",
                 (damping / F.col("fan_out")).alias("share"),
             )
         )
+        masses = _settle_masses(links, tolerance, scratch).select("id", "mass")
+        every_mass = numbered.join(masses, "id", "left").fillna(1.0, subset=["mass"])
+        rank = F.col("mass") / every_mass.agg(F.sum("mass")).scalar()
+        return materialize(every_mass.select(*nodes.columns, rank.alias("rank")))
 
-        def step(masses: DataFrame) -> DataFrame:
-            # Only nodes with incoming edges are listed; any other has the mass 1.
-            sources = masses.select(
-                F.col("node").alias("src"),
-                F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-                "mass",
-            )
-            inflow = F.sum(F.col("share") * F.coalesce("mass", F.lit(1.0)))
-            return (
-                links.join(sources, ["src", "shard"], "left")
-                .groupBy(F.col("dst").alias("node"), "shards")
-                .agg((1 + inflow).alias("mass"))
-            )
 
-        masses = scratch.table(
-            links.groupBy(F.col("dst").alias("node"), "shards").agg((1 + F.sum("share")).alias("mass"))
-        )
-        shrink = damping**_STEPS_PER_BLOCK
+def _settle_masses(links: DataFrame, tolerance: float, scratch: Scratch) -> DataFrame:
+    """The masses of the nodes with incoming links. Every other node has the mass 1."""
+    spark = links.sparkSession
+    link_count, sharded = links.agg(F.count("*"), F.max("shard") > 0).first()
+    target = [F.col("target").alias("id"), F.col("shards")]
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    mass = (1 + F.sum(F.col("share") * F.coalesce("mass", F.lit(1.0)))).alias("mass")
+
+    def step(masses: DataFrame) -> DataFrame:
+        # Without shards the masses are already partitioned for the join: one shuffle per step.
+        sources = masses.withColumn("shard", every_shard) if sharded else masses
+        keys = ["id", "shard"] if sharded else ["id"]
+        inflows = links.join(sources.drop("shards").hint("shuffle_hash"), keys, "left")
+        return inflows.groupBy(*target).agg(mass)
+
+    # All steps have one plan and one size, so planning each anew at run time only adds delay.
+    partitions = min(shuffle_partitions(spark), 2 + link_count // _LINKS_PER_TASK)
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    masses = links.withColumn("mass", F.lit(1.0)).groupBy(*target).agg(mass)
+    with using_settings(spark, fixed):
         while True:
-            earlier = masses
             for _ in range(_STEPS_PER_BLOCK):
                 masses = step(masses)
             masses = scratch.table(masses)
-            after, before = (m.agg(F.sum("mass")).first()[0] or 0.0 for m in (masses, earlier))
-            if (after - before) * shrink / (1 - shrink) <= tolerance * after:
-                break
-        every_mass = nodes.join(masses, "node", "left").fillna(1.0, subset=["mass"])
-        rank = F.col("mass") / every_mass.agg(F.sum("mass")).scalar()
-        return materialize(every_mass.select(*nodes.columns, rank.alias("rank")))
+            moves = step(masses).join(masses.select("id", F.col("mass").alias("before")), "id")
+            if (moves.agg(F.max(F.col("mass") - F.col("before"))).first()[0] or 0) <= tolerance:
+                return masses

@@ -20,6 +20,8 @@ from pubimpact.functions.scores import (
 )
 from pubimpact.operators.papers import best_versions, type_cells, with_period
 from pubimpact.operators.relational import join_summary
+from pubimpact.schemas import PAPER_VALUES
+from pubimpact.sources.folders import materialize
 
 REPORT_KEY = ("class_code", "pub_year", "pub_quarter")
 
@@ -40,7 +42,10 @@ def with_maxima(papers: DataFrame, scope: Sequence[str] = ("batch",)) -> DataFra
 def score_papers(
     papers: DataFrame, scope: Sequence[str] = ("batch",), weights: Weights = DEFAULT_WEIGHTS
 ) -> DataFrame:
-    """Add the maxima and the `score` to papers that have one row each."""
+    """Add the maxima and the `score` to papers that have one row each.
+
+    The maxima take a pass of their own, so pass the papers materialized if they are costly.
+    """
     return with_maxima(papers, scope).withColumn("score", impact_score(weights))
 
 
@@ -63,7 +68,8 @@ def impact_by_quarter(
     papers: DataFrame, scope: Sequence[str] = ("batch",), weights: Weights = DEFAULT_WEIGHTS
 ) -> DataFrame:
     """The impact report of typed papers that may have been delivered more than once."""
-    return quarterly_totals(score_papers(best_versions(papers, scope), scope, weights), scope)
+    kept = materialize(best_versions(papers, scope).select(*scope, *PAPER_VALUES))
+    return quarterly_totals(score_papers(kept, scope, weights), scope)
 
 
 def corpus_papers(cells: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def corpus_papers(cells: DataFrame) -> DataFrame:
 
 def complete_impact_by_quarter(cells: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """One report from the complete papers of all batches, scaled by the maxima of all papers."""
-    scored = score_papers(corpus_papers(cells), (), weights)
+    scored = score_papers(materialize(corpus_papers(cells).drop("paper_id")), (), weights)
     return quarterly_totals(scored.where("complete"), scope=())
 
 

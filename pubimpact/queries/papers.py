@@ -28,6 +28,10 @@ def _papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return papers.best_versions(papers.type_cells(_rows(spark, data_dir)))
 
 
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.score_papers(materialize(_papers(spark, data_dir)))
+
+
 @contextmanager
 def _landed(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """A folder with the CSV files that the table's rows stand for."""
@@ -72,8 +76,7 @@ def dedup_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's impact score, with the maxima of its batch that scaled it."""
-    scored = scoring.score_papers(_papers(spark, data_dir))
-    return scored.select(*PAPER_KEY, *MAXIMUM_OF.values(), "score")
+    return _scored(spark, data_dir).select(*PAPER_KEY, *MAXIMUM_OF.values(), "score")
 
 
 def class_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ def refresh_changed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_papers_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-scoring papers of every class and publication year."""
-    return classes.top_papers(scoring.score_papers(_papers(spark, data_dir)))
+    return classes.top_papers(_scored(spark, data_dir))
 
 
 def class_citation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +127,7 @@ def class_citation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every two classes overlap, in papers and in score."""
-    return classes.overlaps(scoring.score_papers(_papers(spark, data_dir)))
+    return classes.overlaps(_scored(spark, data_dir))
 
 
 def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

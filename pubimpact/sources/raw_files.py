@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubimpact.functions.periods import utc_clock
 from pubimpact.functions.text import blank_as_null, file_name, percent_decode
 from pubimpact.sources.folders import absolute_path
 
@@ -52,11 +53,10 @@ def write_listing_files(listing_files: DataFrame, folder: str) -> None:
 
 def _as_record_files(files: DataFrame, folder: str) -> DataFrame:
     path = _relative_path(files.sparkSession, folder)
-    modified_in_utc = F.to_utc_timestamp("modificationTime", F.current_timezone())
     return files.select(
         path.alias("file_path"),
         F.substring_index(path, "/", 1).try_cast("int").alias("batch_year"),
-        modified_in_utc.cast("timestamp_ntz").alias("modified_at"),
+        utc_clock(F.col("modificationTime")).alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 

@@ -12,6 +12,7 @@ from pubimpact.sources.folders import child_names, exists, partition_folders
 
 # Tables whose rows are costly to parse, with a column that spreads them evenly.
 _SPREAD_BY = {
+    "paper_rows": "paper_id",
     "paper_messages": "msg_offset",
     "record_files": "file_path",
     "record_archives": "archive_name",

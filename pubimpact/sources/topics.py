@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubimpact.functions.periods import utc_clock
 from pubimpact.schemas import TABLE_SCHEMAS, TOPIC_PREFIX
 from pubimpact.sources.folders import exists
 
@@ -38,7 +39,7 @@ class FolderTopics:
         stamped = messages.select(
             "topic",
             (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
-            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("sent_at"),
+            utc_clock(F.current_timestamp()).alias("sent_at"),
             "payload",
             "msg_key",
         )
@@ -93,10 +94,9 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     Kafka counts offsets per partition, so the partition goes into the low 16 bits: the result
     is unique within a topic and keeps the order of each key's messages.
     """
-    sent_in_utc = F.to_utc_timestamp("timestamp", F.current_timezone())
     return records.select(
         "topic",
         (F.shiftleft("offset", 16) + F.col("partition")).alias("msg_offset"),
-        sent_in_utc.cast("timestamp_ntz").alias("sent_at"),
+        utc_clock(F.col("timestamp")).alias("sent_at"),
         F.col("value").cast("string").alias("payload"),
     )

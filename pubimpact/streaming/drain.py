@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pubimpact.session import default_settings
+from pubimpact.session import unset_among, using_settings
 
 # State that grows with the papers or records is kept on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -44,7 +44,8 @@ def write_epoch(rows: DataFrame, epoch: int, table: str) -> None:
 
 
 def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with using_settings(spark, unset_among(spark, _STATE_SETTINGS)):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
             query.awaitTermination()

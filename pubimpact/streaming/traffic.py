@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pubimpact.functions.periods import clock_seconds
 from pubimpact.operators.messages import with_paper_count
 from pubimpact.sources.tables import read_if_written
 from pubimpact.streaming.drain import drain_by_batch, write_epoch
@@ -23,13 +24,8 @@ SLOTS_PER_BLOCK = 4096
 _SPAN = ("topic", "started_at", "ended_at", "message_count", "paper_count")
 
 
-def _micros(moment: str) -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(moment))
-
-
 def _slot(moment: str, idle_seconds: int) -> Column:
-    return F.floor(_micros(moment).cast("decimal(19,0)") / (idle_seconds * 10**6))
+    return F.floor(clock_seconds(F.col(moment)) / idle_seconds)
 
 
 def _combine(spans: DataFrame, *keys: str | Column) -> DataFrame:
@@ -44,8 +40,8 @@ def _combine(spans: DataFrame, *keys: str | Column) -> DataFrame:
 
 def _join_neighbours(spans: DataFrame, idle_seconds: int, *within: str) -> DataFrame:
     in_time = Window.partitionBy("topic", *within).orderBy("started_at")
-    pause = _micros("started_at") - F.lag(_micros("ended_at")).over(in_time)
-    marked = spans.withColumn("breaks", pause > idle_seconds * 10**6)
+    pause = clock_seconds(F.col("started_at")) - clock_seconds(F.lag("ended_at").over(in_time))
+    marked = spans.withColumn("breaks", pause > idle_seconds)
     return _combine(marked.withColumn("run", F.count_if("breaks").over(in_time)), *within, "run")
 
 

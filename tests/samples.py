@@ -160,6 +160,18 @@ def listing(published, **lists):
     return {"Title": "T", "Detail": detail}
 
 
+# A batch whose maxima are 100 citations, 50 references and 10 authors.
+PAPER_HEADER = "id,publicDate,source,coAuthorship,citationCount,refCount,Class"
+PAPER_LINES = [
+    "a,15/01/2020,1,10,100,50,\"['MEDI', 'COMP']\"",
+    "a,15/01/2020,1,10,100,50,\"['MEDI', 'COMP']\"",
+    "b,31/03/2020,1.5,5,50,25,MEDI",
+    "c,01/02/2020,1,2,,10,['MEDI']",
+    "d,01/07/2020,1,1,10,5,['COMP']",
+    "e,01/10/2020,1,4,20,,['PHYS']",
+    "f,,1,2,20,10,['COMP']",
+]
+
 PAPER_ROWS = [
     ("a", "2020", "15/01/2020", "1", "10", "100", "50", "['MEDI', 'COMP']"),
     ("a", "2020", "15/01/2020", "1", "10", "100", "50", "['MEDI', 'COMP']"),

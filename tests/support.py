@@ -1,11 +1,14 @@
 """Loading and writing tables without Spark, and comparing results."""
 
 import math
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from pubimpact.schemas import TABLE_SCHEMAS
@@ -55,6 +58,22 @@ def data_files(folder):
     return sorted(Path(folder).rglob("part-*"))
 
 
+def text_lines(folder):
+    """The lines of all data files under a folder, in file order."""
+    return [line for file in data_files(folder) for line in file.read_text().splitlines()]
+
+
+class Stopped(Exception):
+    """Stands for the process being ended."""
+
+
+@contextmanager
+def stop_at(module, function):
+    """Expect the block to be stopped by its first call of a function."""
+    with patch.object(module, function, side_effect=Stopped), pytest.raises(Stopped):
+        yield
+
+
 def _tuples(value):
     return tuple(map(_tuples, value)) if isinstance(value, (list, tuple)) else value
 
