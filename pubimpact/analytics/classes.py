@@ -111,17 +111,14 @@ def leaders(dense: DataFrame, k: int = 10) -> DataFrame:
 
 def yearly_growth(years: DataFrame) -> DataFrame:
     """Each class's share of its year's score, and its growth over the calendar year before."""
-    totals = years.groupBy("pub_year").agg(F.sum("total_score").alias("year_total"))
     by_year = Window.partitionBy("class_code").orderBy("pub_year")
     follows_on = F.lag("pub_year").over(by_year) + 1 == F.col("pub_year")
     previous = F.when(follows_on, F.lag("total_score").over(by_year))
-    return (
-        years.withColumn("previous_score", previous)
-        .join(totals, "pub_year")
-        .select(
-            *years.columns,
-            F.try_divide("total_score", "year_total").alias("year_share"),
-            "previous_score",
-            F.try_divide("total_score", "previous_score").alias("growth_factor"),
-        )
+    compared = materialize(years.withColumn("previous_score", previous))
+    totals = compared.groupBy("pub_year").agg(F.sum("total_score").alias("year_total"))
+    return join_summary(compared, totals, ["pub_year"]).select(
+        *years.columns,
+        F.try_divide("total_score", "year_total").alias("year_share"),
+        "previous_score",
+        F.try_divide("total_score", "previous_score").alias("growth_factor"),
     )

@@ -70,15 +70,18 @@ def author_components(teams: DataFrame) -> DataFrame:
 def author_communities(teams: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each author's research community, named after its least author id, and its size.
 
-    Records are nodes beside the authors, each tied to its authors by 1 / (team size - 1). The
-    graph is thus no larger than the list of authorships, and a huge team barely binds its members.
+    Two authors are tied by 1 / (n - 1) for each joint record of n authors, so a huge team barely
+    binds any two of its members. No pairs are formed: a record is a node of its own, and edges of
+    n times that weight to its authors amount to the same ties.
     """
     author_node = F.concat(F.lit("a"), "auid")
     record_node = F.concat(F.lit("r"), "record_id")
     # A record by one author says nothing about collaboration. It only makes that author a node.
     alone = F.col("weight").isNull()
     authorships = teams.select(
-        "record_id", _tie_strength().alias("weight"), F.explode("authors").alias("auid")
+        "record_id",
+        (F.size("authors") * _tie_strength()).alias("weight"),
+        F.explode("authors").alias("auid"),
     )
     ties = materialize(
         authorships.select(

@@ -17,7 +17,7 @@ from pubimpact.functions.text import keyword_key
 from pubimpact.operators.citations import with_citation_counts
 from pubimpact.operators.pairs import code_pairs
 from pubimpact.operators.records import current_papers, current_records
-from pubimpact.operators.relational import value_at_rank, value_histogram
+from pubimpact.operators.relational import join_summary, value_at_rank, value_histogram
 from pubimpact.operators.scoring import score_papers
 from pubimpact.sources.folders import materialize
 
@@ -128,20 +128,20 @@ def keyword_use(files: DataFrame) -> DataFrame:
     records = current_records(
         files, pub_year=fields.publication_year(), keywords=fields.distinct_texts(keywords)
     )
-    years = records.groupBy("pub_year").agg(F.count("*").alias("year_papers"))
-    so_far = Window.partitionBy("keyword").orderBy("pub_year")
-    return (
-        records.select("pub_year", F.explode("keywords").alias("keyword"))
+    # One null keyword per record makes the same pass count the records of each year.
+    with_null = F.array_append("keywords", F.lit(None).cast("string"))
+    uses = materialize(
+        records.select("pub_year", F.explode(with_null).alias("keyword"))
         .groupBy("keyword", "pub_year")
         .agg(F.count("*").alias("paper_count"))
-        .join(years, "pub_year")
-        .select(
-            "keyword",
-            "pub_year",
-            "paper_count",
-            (F.col("paper_count") / F.col("year_papers")).alias("year_share"),
-            F.sum("paper_count").over(so_far).alias("cumulative_papers"),
-        )
+    )
+    whole_year = F.col("keyword").isNull()
+    years = uses.where(whole_year).select("pub_year", F.col("paper_count").alias("year_papers"))
+    so_far = Window.partitionBy("keyword").orderBy("pub_year")
+    return join_summary(uses.where(~whole_year), years, ["pub_year"]).select(
+        *uses.columns,
+        (F.col("paper_count") / F.col("year_papers")).alias("year_share"),
+        F.sum("paper_count").over(so_far).alias("cumulative_papers"),
     )
 
 
@@ -205,7 +205,7 @@ def most_cited_sources(files: DataFrame, min_share: float = 0.005) -> DataFrame:
     Tasks count their own references per title before the shuffle, which keeps the counts exact.
     """
     records = current_records(files, sources=fields.REFERENCES.leaves(fields.CITED_SOURCE))
-    counts = (
+    counts = materialize(
         records.select(F.explode("sources").alias("source_title"))
         .where(F.col("source_title") != "")
         .groupBy("source_title")

@@ -31,7 +31,7 @@ EDGES_PER_SHARD = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `cluster` of each `node` of the undirected edges `src`, `dst`; one per component."""
 
-    def least_neighbour(graph: DataFrame) -> DataFrame:
+    def least_neighbour(graph: DataFrame, _scratch: Scratch) -> DataFrame:
         # Ordering by hash keeps the chains of partners short even where ids follow a path.
         least = F.min(F.struct(F.xxhash64("dst"), "dst"))["dst"]
         return _between_nodes(graph).groupBy("src").agg(least.alias("partner"))
@@ -42,16 +42,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """The `cluster` of each `node` of the undirected edges `src`, `dst`, `weight`.
 
-    Clusters keep joining the neighbour with which they gain the most modularity, until no two
-    gain any. A higher `resolution` gives smaller communities. Each community is connected.
+    A cluster joins the neighbour with which it gains the most modularity, until no two gain any.
+    If that neighbour is the smaller one it waits, so that a finished community does not follow a
+    fragment into another. A higher `resolution` gives smaller communities.
     """
 
-    def best_gain(graph: DataFrame) -> DataFrame:
-        degrees = graph.groupBy("src").agg(F.sum("weight").alias("src_degree"))
-        all_weight = graph.agg(F.sum("weight")).scalar()
+    def best_gain(graph: DataFrame, scratch: Scratch) -> DataFrame:
+        degrees = scratch.table(graph.groupBy("src").agg(F.sum("weight").alias("src_degree")))
+        all_weight = degrees.agg(F.sum("src_degree")).scalar()
         by_chance = resolution * (F.col("src_degree") * F.col("dst_degree")) / all_weight
-        # Both ends must rank an edge alike, so that chains of partners end in a mutual pair.
+        # Both ends must rank an edge alike, so that chains of partners never run in a circle.
         tie_break = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
+        waits = F.col("dst_degree") < F.col("src_degree")
+        partner = F.when(waits, F.col("src")).otherwise(F.col("dst")).alias("partner")
         return (
             _between_nodes(graph)
             .join(degrees, "src")
@@ -59,7 +62,7 @@ def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
             .withColumn("gain", F.col("weight") - by_chance)
             .where(F.col("gain") > 0)
             .groupBy("src")
-            .agg(F.max(F.struct("gain", tie_break, "dst"))["dst"].alias("partner"))
+            .agg(F.max(F.struct("gain", tie_break, partner))["partner"].alias("partner"))
         )
 
     return _agglomerate(edges.withColumn("weight", _whole_weight()), best_gain)
@@ -93,7 +96,9 @@ def _between_nodes(graph: DataFrame) -> DataFrame:
     return graph.where(F.col("src") != F.col("dst"))
 
 
-def _agglomerate(edges: DataFrame, choose_partners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _agglomerate(
+    edges: DataFrame, choose_partners: Callable[[DataFrame, Scratch], DataFrame]
+) -> DataFrame:
     """Merge every node with its partner, shrink the graph, and repeat until none has a partner."""
     both_ways = F.array(
         F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -104,22 +109,25 @@ def _agglomerate(edges: DataFrame, choose_partners: Callable[[DataFrame], DataFr
             return scratch.table(rows.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
         graph = summed(edges.select(F.inline(both_ways), "weight"))
-        levels = [graph.select(F.col("src").alias("node"), F.col("src").alias("cluster")).distinct()]
-        while not (partners := scratch.table(choose_partners(graph))).isEmpty():
+        levels = [graph.select("src", "src").distinct().toDF("node", "cluster")]
+        while not (partners := scratch.table(choose_partners(graph, scratch))).isEmpty():
             levels.append(scratch.table(_clusters_of(partners)))
             graph = summed(_relabel(_relabel(graph, "src", levels[-1]), "dst", levels[-1]))
 
         # Going from the last level back, each join is only as large as its own level.
         clusters = levels.pop()
         for level in reversed(levels):
-            merged_only_later = clusters.join(level, "node", "left_anti")
-            clusters = _relabel(level, "cluster", clusters).unionByName(merged_only_later)
-            clusters = scratch.table(clusters) if level is not levels[0] else clusters
+            later = scratch.table(clusters)
+            merged_only_later = later.join(level, "node", "left_anti")
+            clusters = _relabel(level, "cluster", later).unionByName(merged_only_later)
         return materialize(clusters)
 
 
 def _clusters_of(partners: DataFrame) -> DataFrame:
-    """Name each node after the two mutual partners at the end of its chain, if they are near."""
+    """Name each node after the end of its chain of partners: a mutual pair or a node that waits.
+
+    A node whose chain is longer stays on its own until the next level.
+    """
     walks = partners.toDF("node", "hop_1")
     for hop in range(1, _HOPS):
         walks = walks.join(partners.toDF(f"hop_{hop}", f"hop_{hop + 1}"), f"hop_{hop}")

@@ -62,7 +62,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: i
 
 def is_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """Whether `rows` has at most `max_rows` rows. This runs a job."""
-    return rows.limit(max_rows + 1).count() <= max_rows
+    return rows.count() <= max_rows
 
 
 def join_summary(
