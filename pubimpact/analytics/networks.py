@@ -90,7 +90,7 @@ def author_communities(teams: DataFrame, resolution: float = 1.0) -> DataFrame:
             F.coalesce("weight", F.lit(0.0)).alias("weight"),
         )
     )
-    clusters = graphs.best_communities(ties, graphs.communities(ties, resolution), resolution)
+    clusters = graphs.reassign_members(ties, graphs.communities(ties, resolution), resolution)
     authors = materialize(clusters.select(F.substr("node", F.lit(2)).alias("auid"), "cluster"))
     return _name_clusters(authors, "community")
 

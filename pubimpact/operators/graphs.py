@@ -65,19 +65,35 @@ def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
             .agg(F.max(F.struct("gain", tie_break, partner))["partner"].alias("partner"))
         )
 
-    return _agglomerate(edges.withColumn("weight", _whole_weight()), best_gain)
+    return _agglomerate(edges.withColumn("weight", _in_whole_units(F.col("weight"))), best_gain)
 
 
-def best_communities(edges: DataFrame, clusters: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """For each `src`, the `cluster` of `dst` nodes to which its edges exceed chance the most.
+def reassign_members(edges: DataFrame, clusters: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Move each member `src` to the `cluster` that its groups `dst` tie it to most beyond chance.
 
-    Merging never undoes an early choice. This moves a node that was drawn in by one strong edge
-    to the community where most of its weight has ended up.
+    Merging never undoes an early choice, so a member can be stuck behind one strong edge. Here a
+    group pulls each member towards the cluster that holds most of its other members.
     """
+    memberships = materialize(edges.join(clusters.toDF("src", "cluster"), "src"))
+    shares = memberships.groupBy("dst", "cluster").agg(F.count("*").alias("inside"))
+    # Leaving one member out can only swap the two largest shares of a group.
+    groups = (
+        top_rows(shares, ["dst"], [F.desc("inside"), F.desc("cluster")], 2)
+        .groupBy("dst")
+        .agg(F.collect_list(F.struct("inside", "cluster")).alias("largest"))
+        .join(shares.groupBy("dst").agg(F.sum("inside").alias("members")), "dst")
+    )
+
+    def without_member(share: Column) -> Column:
+        own = (share["cluster"] == F.col("cluster")).cast("int")
+        return share.withField("inside", share["inside"] - own)
+
+    pull = F.col("weight") * F.col("others.inside") / F.col("members")
     ties = materialize(
-        edges.join(clusters.toDF("dst", "cluster"), "dst")
-        .groupBy("src", "cluster")
-        .agg(F.sum(_whole_weight()).alias("weight"))
+        memberships.join(materialize(groups), "dst")
+        .withColumn("others", F.array_max(F.transform("largest", without_member)))
+        .groupBy("src", "others.cluster")
+        .agg(F.sum(_in_whole_units(pull)).alias("weight"))
     )
     degrees = ties.groupBy("src").agg(F.sum("weight").alias("degree"))
     volumes = ties.groupBy("cluster").agg(F.sum("weight").alias("volume"))
@@ -87,9 +103,9 @@ def best_communities(edges: DataFrame, clusters: DataFrame, resolution: float =
     return gains.groupBy(F.col("src").alias("node")).agg(best.alias("cluster"))
 
 
-def _whole_weight() -> Column:
+def _in_whole_units(weight: Column) -> Column:
     # Whole numbers add up to the same value in any order, so both ends of an edge see one gain.
-    return F.greatest(F.rint(F.col("weight") * 1e6), F.lit(1.0))
+    return F.greatest(F.rint(weight * 1e6), F.lit(1.0))
 
 
 def _between_nodes(graph: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Every query with an exact result returns the rows of its brute-force version."""
+"""Every query with an exact result returns the rows of its brute-force version and of its SQL."""
 
+import duckdb
 import pytest
 
 from pubimpact.queries.catalog import all_queries
+from pubimpact.queries.sql import stated_queries, statement
+from pubimpact.schemas import TABLE_SCHEMAS
 from tests.plain import messages, pages, papers, records, series, studies
 from tests.support import assert_rows, load_tables
 
@@ -29,14 +32,31 @@ TESTED_ELSEWHERE = {
 TOLERANCES = {"article_citation_rank": 1e-6}
 
 
+def run_sql(name, folder):
+    with duckdb.connect() as connection:
+        for table in TABLE_SCHEMAS:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        result = connection.sql(statement(name))
+        return result.columns, result.fetchall()
+
+
 def test_every_query_is_checked():
     assert set(QUERIES) == set(BRUTE_FORCE) | TESTED_ELSEWHERE
+    assert set(stated_queries()) <= set(BRUTE_FORCE)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 @pytest.mark.parametrize("tables", ["odd", "empty", "sf0.01"])
-def test_query_equals_brute_force(spark, data_dirs, tables, name):
+def test_query_equals_brute_force_and_sql(spark, data_dirs, tables, name):
     folder = data_dirs[tables]
     expected = BRUTE_FORCE[name](load_tables(folder))
     assert expected or tables == "empty", "the tables must give the query something to return"
-    assert_rows(QUERIES[name](spark, folder), expected, TOLERANCES.get(name, 1e-9))
+    result = QUERIES[name](spark, folder)
+    rows = result.collect()
+    assert_rows(rows, expected, TOLERANCES.get(name, 1e-9))
+    # DuckDB accepts NaN, keeps the first of repeated keys and respells numbers, so the odd
+    # messages, which have all three, are checked by brute force alone.
+    if name in stated_queries() and not (tables == "odd" and "paper_messages" in statement(name)):
+        columns, stated_rows = run_sql(name, folder)
+        assert result.columns == columns
+        assert_rows(rows, stated_rows)
