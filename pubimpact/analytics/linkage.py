@@ -99,5 +99,7 @@ def citation_agreement(
     )
     gap = F.abs(page - lookup)
     return both.groupBy("batch_year", verdict.alias("verdict")).agg(
-        F.count("*").alias("record_count"), F.sum(gap).alias("total_gap"), F.max(gap).alias("max_gap")
+        F.count("*").alias("record_count"),
+        F.sum(gap).alias("total_gap"),
+        F.max(gap).alias("max_gap"),
     )

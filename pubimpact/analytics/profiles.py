@@ -51,7 +51,8 @@ def author_profiles(files: DataFrame, citation_counts: DataFrame) -> DataFrame:
     )
     # An author's papers are counted per citation count, so the window never sees them one by one.
     by_citations = (
-        teams.select("cited", "leads", F.size("team").alias("size"), F.explode("team").alias("auid"))
+        teams.withColumn("size", F.size("team"))
+        .withColumn("auid", F.explode("team"))
         .groupBy("auid", "cited")
         .agg(
             F.count("*").alias("papers"),

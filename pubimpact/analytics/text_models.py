@@ -71,7 +71,8 @@ def with_topics(documents: DataFrame, topics: int = TOPICS) -> DataFrame:
     topic. `documents` is read several times, so pass it materialized.
     """
     no_topic = {"topic_id": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
-    terms = StopWordsRemover(inputCol="words", outputCol="terms", locale="en_US").transform(documents)
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", locale="en_US")
+    terms = remover.transform(documents)
     counter = CountVectorizer(
         minDF=2, vocabSize=_TOPIC_VOCABULARY, inputCol="terms", outputCol="counts"
     ).fit(terms)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubimpact.operators.relational import join_summary
+from pubimpact.operators.relational import join_summary, top_rows
 from pubimpact.session import shuffle_partitions, using_settings
 from pubimpact.sources.folders import Scratch, materialize
 

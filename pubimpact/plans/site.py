@@ -66,7 +66,8 @@ def harvest_cards(search_pages: DataFrame, workspace: Workspace) -> DataFrame:
         _write_units(cards.rejected_cards(checked), workspace.quarantine("cards"))
         _write_units(cards.accepted_cards(checked), workspace.cards)
 
-    _update_units(search_pages.select(*SEARCH_UNIT, "page_id", "fetched_at"), workspace.cards, write)
+    fetches = search_pages.select(*SEARCH_UNIT, "page_id", "fetched_at")
+    _update_units(fetches, workspace.cards, write)
     return _read_units(cards.accepted_cards(cards.check_cards(search_pages)), workspace.cards)
 
 
@@ -139,7 +140,7 @@ def convert_listings(
     spark = listing_files.sparkSession
     with Scratch(spark, "candidates") as scratch:
         candidates = scratch.table(site_papers.listing_candidates(listing_files))
-        rejected = candidates.where(F.col("reason").isNotNull()).select("file_path", "pos", "reason")
+        rejected = candidates.select("file_path", "pos", "reason").dropna(subset=["reason"])
         rejected.write.parquet(workspace.quarantine("listings"), "overwrite")
         papers = site_papers.number_papers(
             candidates, subject_classes, ["file_path", "pos"], site_papers.last_site_number(landed)

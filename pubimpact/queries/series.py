@@ -31,7 +31,8 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark, "feeds") as files:
         for feed in ("existing", "new"):
             QUARTERLY.write(_feed(spark, data_dir, feed), files / feed)
-        return trends.run_trends(spark, files / "existing", files / "new", Workspace.temporary(spark))
+        workspace = Workspace.temporary(spark)
+        return trends.run_trends(spark, files / "existing", files / "new", workspace)
 
 
 def cumulative_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:

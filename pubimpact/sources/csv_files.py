@@ -68,7 +68,8 @@ class CsvLayout:
         self, rows: DataFrame, path: str, column: str, values: Collection[object] | None
     ) -> None:
         """Replace the folders of `values` (default: all), also those that get no rows."""
-        replace_partitions(self._with_headers(rows, column), path, column, values, "csv", **_DIALECT)
+        headed = self._with_headers(rows, column)
+        replace_partitions(headed, path, column, values, "csv", **_DIALECT)
 
     def _with_headers(self, rows: DataFrame, *others: str) -> DataFrame:
         return rows.select(*[F.col(f.column).alias(f.header) for f in self.fields], *others)

@@ -68,7 +68,9 @@ def gather_topics(
 def topic_contributions(gathered: DataFrame, topics: Sequence[str] = YEAR_TOPICS) -> DataFrame:
     """For each topic: its papers, their distinct ids, those that others sent too, its offsets."""
     per_paper = gathered.groupBy("topic", "paper_id").agg(
-        F.count("*").alias("sent"), F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
+        F.count("*").alias("sent"),
+        F.min("msg_offset").alias("low"),
+        F.max("msg_offset").alias("high"),
     )
     topics_of_paper = F.count("*").over(Window.partitionBy("paper_id"))
     totals = (

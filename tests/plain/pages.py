@@ -12,7 +12,12 @@ SITE = "https://journals.example"
 VOID = {"br", "hr", "img", "input", "link", "meta"}
 REFERENCE = "section[aria-labelledby=Bib1]", "li.c-article-references__item"
 CITING = "div[id=further-reading-section]", "li.c-article-further-reading__item"
-SIMILAR = "section[aria-labelledby=inline-recommendations]", "article.c-article-recommendations-card"
+SIMILAR = (
+    "section[aria-labelledby=inline-recommendations]",
+    "article.c-article-recommendations-card",
+)
+CARD = "article[class=u-full-height c-card c-card--flush]"
+CARD_AUTHORS = "ul[class=c-author-list c-author-list--compact c-author-list--truncated]"
 
 
 class Element:
@@ -90,10 +95,10 @@ def href(element):
 def all_cards(tables):
     meta = "c-meta__item c-meta__item--block-at-lg"
     for page in tables["search_pages"]:
-        cards = Tree(page["html"] or "").root.all("article[class=u-full-height c-card c-card--flush]")
+        cards = Tree(page["html"] or "").root.all(CARD)
         for pos, card in enumerate(cards[:10], 1):
             path = href(card.one("a[class=c-card__link u-link-inherit]"))
-            team = card.one("ul[class=c-author-list c-author-list--compact c-author-list--truncated]")
+            team = card.one(CARD_AUTHORS)
             values = {
                 "title": text(card.one("h3.c-card__title")),
                 "link": None if path is None else SITE + path,
@@ -114,7 +119,8 @@ def latest(fetches):
 
 def current_pages(tables):
     usable = [f for f in tables["article_pages"] if f["http_status"] == 200 and f["html"]]
-    return {url: Tree(latest(g)["html"]).root for url, g in group(usable, lambda f: f["url"]).items()}
+    by_url = group(usable, lambda fetch: fetch["url"])
+    return {url: Tree(latest(fetches)["html"]).root for url, fetches in by_url.items()}
 
 
 def articles(tables):
@@ -149,7 +155,8 @@ def article_details(tables):
     for url, page in articles(tables).items():
         header = page.all("header")[1]
         volume = tight(header.one("b[data-test=journal-volume]"))
-        metrics = [" ".join(e.nodes()).split() for e in header.all("p.c-article-metrics-bar__count")]
+        counters = header.all("p.c-article-metrics-bar__count")
+        metrics = [" ".join(e.nodes()).split() for e in counters]
         published = None
         for item in page.all("li.c-bibliographic-information__list-item"):
             if "Published" in text(item) and item.one("time"):
@@ -227,7 +234,8 @@ def pages_to_report(tables):
 
 
 def pending_search_units(tables):
-    done = {(p["subject"], p["search_year"]) for p in tables["search_pages"] if p["html"] is not None}
+    fetched = [page for page in tables["search_pages"] if page["html"] is not None]
+    done = {(page["subject"], page["search_year"]) for page in fetched}
     address = SITE + "/search?article_type=research&subject={0}&order=relevance&date_range={1}-{1}"
     return [
         (subject, year, f"research_{subject}_{year}.json", address.format(quote(subject), year))
@@ -244,7 +252,8 @@ def pending_article_fetches(tables):
         if link not in usable:
             tries = fetches.get(link, [])
             last = latest(tries) if tries else {}
-            rows.append((link, len(cards), len(tries), *map(last.get, ("fetched_at", "http_status"))))
+            outcome = last.get("fetched_at"), last.get("http_status")
+            rows.append((link, len(cards), len(tries), *outcome))
     return rows
 
 
@@ -260,7 +269,7 @@ def convert_listings(tables):
         for pos, listing in enumerate(listings, 1):
             if day := iso_date(at(listing, "Detail.Published Date")):
                 number += 1
-                lists = [listing["Detail"].get(key) for key in ("Authors List", "Cited", "References")]
+                lists = map(listing["Detail"].get, ("Authors List", "Cited", "References"))
                 sizes = [len(value) if isinstance(value, list) else 0 for value in lists]
                 code = class_of(tables, subject)
                 rows.append((f"N{number:04d}", path, pos, subject, day, 1.5, *sizes, code))

@@ -72,7 +72,9 @@ def period(day):
 
 
 def report(papers):
-    entries = [((p.batch, c, *period(p.date)), s) for p, s in scored(papers) for c in p.classes or ()]
+    entries = [
+        ((p.batch, code, *period(p.date)), s) for p, s in scored(papers) for code in p.classes or ()
+    ]
     rows = []
     for key, g in group(entries, lambda entry: entry[0]).items():
         scores = total(s for _, s in g)
@@ -82,7 +84,10 @@ def report(papers):
 
 def corpus(tables):
     """One (paper, is complete) per id over all batches."""
-    rows = [(typed(r)._replace(batch=""), r["public_date"] is not None) for r in tables["paper_rows"]]
+    rows = [
+        (typed(row)._replace(batch=""), row["public_date"] is not None)
+        for row in tables["paper_rows"]
+    ]
     versions = group(rows, lambda row: row[0].id).values()
     chosen = [max(g, key=lambda row: (preference(row[0]), row[1])) for g in versions]
     return [(p, has_date and None not in p[3:]) for p, has_date in chosen]

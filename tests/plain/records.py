@@ -106,15 +106,19 @@ class File:
 
     def institutions(self):
         return [
-            (at(a, "affiliation-country", "Unknown Country"), at(a, "affiliation-city", "Unknown City"))
-            + tuple(texts(a, "affilname", "@href"))
+            (
+                at(a, "affiliation-country", "Unknown Country"),
+                at(a, "affiliation-city", "Unknown City"),
+                *texts(a, "affilname", "@href"),
+            )
             for a in self.each("affiliation")
             if isinstance(a, dict)
         ]
 
 
 def files(tables):
-    return [File(**f) for f in tables["record_files"] if not is_junk(f["file_path"], f["file_bytes"])]
+    rows = tables["record_files"]
+    return [File(**row) for row in rows if not is_junk(row["file_path"], row["file_bytes"])]
 
 
 def records(tables):
@@ -187,7 +191,8 @@ def latest_citation_counts(tables):
     for doi, lookups in group(tables["citation_lookups"], lambda row: row["doi"]).items():
         if good := [row for row in lookups if answer(row) is not None]:
             last = max(good, key=lambda row: (row["fetched_at"], row["lookup_id"]))
-            rows.append((doi, answer(last), last["fetched_at"], len(lookups), len(lookups) - len(good)))
+            failures = len(lookups) - len(good)
+            rows.append((doi, answer(last), last["fetched_at"], len(lookups), failures))
     return rows
 
 
@@ -209,9 +214,9 @@ def papers_from_records(tables):
 
 
 def publish_record_papers(tables):
-    cited = citations(tables)
+    cited, encoder = citations(tables), json.JSONEncoder(ensure_ascii=False, separators=",:")
     return [
-        (f.path, f"papers-{f.year}", json.dumps(f.message(cited), ensure_ascii=False, separators=",:"))
+        (f.path, f"papers-{f.year}", encoder.encode(f.message(cited)))
         for f in accepted(tables)
     ]
 
@@ -243,7 +248,8 @@ def stream_record_arrivals(tables):
 def profile_sections(tables):
     rows = []
     for year, g in group(records(tables), lambda f: f.year).items():
-        for parent, path in {"root": "", "item": "item", "bibrecord": "item.bibrecord", "head": HEAD}.items():
+        parents = {"root": "", "item": "item", "bibrecord": "item.bibrecord", "head": HEAD}
+        for parent, path in parents.items():
             objects = [f.at(path) if path else f.record for f in g]
             entries = [item for o in objects if isinstance(o, dict) for item in o.items()]
             for key, found in group(entries, lambda item: item[0]).items():

@@ -46,7 +46,8 @@ def author_impact(tables):
     cited, rows = citations(tables), []
     for auid, own in collect((a, f) for f in current(tables) for a in f.team).items():
         counts = sorted((cited.get(f.at(DOI), 0) for f in own), reverse=True)
-        led = sum([auid, "1"] in [records.texts(a, "@auid", "@seq") for a in f.authors] for f in own)
+        entries = [[records.texts(a, "@auid", "@seq") for a in f.authors] for f in own]
+        led = sum([auid, "1"] in of_record for of_record in entries)
         h_index = sum(n >= place for place, n in enumerate(counts, 1))
         rows.append((auid, len(own), led, sum(1 / len(f.team) for f in own), sum(counts), h_index))
     return rows
@@ -125,13 +126,17 @@ def cocited_works(tables):
 
 def distinct_authors(tables):
     classes = collect(
-        ((code, year), f) for f in current(tables) for code in set(f.codes) for year in (f.year, None)
+        ((code, year), f)
+        for f in current(tables)
+        for code in set(f.codes)
+        for year in (f.year, None)
     )
     return {key: (len(g), len({a for f in g for a in f.team})) for key, g in classes.items()}
 
 
 def approx_top_cited_sources(tables):
-    titles = [at(r, "ref-info.ref-sourcetitle") for f in current(tables) for r in f.each(REFERENCES)]
+    references = [ref for f in current(tables) for ref in f.each(REFERENCES)]
+    titles = [at(ref, "ref-info.ref-sourcetitle") for ref in references]
     counts = Counter(filter(None, titles))
     return [(title, n) for title, n in counts.items() if 200 * n >= counts.total()]
 
@@ -184,7 +189,8 @@ def match_articles_to_records(tables):
 
 
 def reconcile_citation_counts(tables):
-    cited, shown = citations(tables), {row[0]: row[2] for row in records.citedby_page_counts(tables)}
+    cited = citations(tables)
+    shown = {row[0]: row[2] for row in records.citedby_page_counts(tables)}
     gaps = []
     for f in current(tables):
         lookup, page, gap = cited.get(f.at(DOI)), shown[f.path], None
@@ -196,4 +202,6 @@ def reconcile_citation_counts(tables):
             gap = abs(lookup - page)
             verdict = "equal" if not gap else "page_higher" if page > lookup else "lookup_higher"
         gaps.append(((f.year, verdict), gap))
-    return [(*key, len(g), total(g), max(known(g), default=None)) for key, g in collect(gaps).items()]
+    return [
+        (*key, len(g), total(g), max(known(g), default=None)) for key, g in collect(gaps).items()
+    ]

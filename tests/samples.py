@@ -283,7 +283,7 @@ _FLAWS = [
     {f"{_TAIL}.bibliography": {"@refcount": "many", "reference": {"ref-info": None}}},
     {"coredata.link": [{"@rel": "self", "@href": "s"}, {"@rel": "citedby"}, {"@rel": "citedby"}]},
     {"authkeywords.author-keyword": [{"$": " sea level"}, "bare", None, {"$": "SÉA"}, {}]},
-    {"coredata.dc:creator": {"author": [{"preferred-name": {"ce:initials": "A."}}, {"@auid": "b"}]}},
+    {"coredata.dc:creator": {"author": [{"preferred-name": {"ce:surname": "A"}}, {"@auid": "b"}]}},
     {"item": MISSING},
 ]
 RECORD_FILES = [
@@ -291,7 +291,9 @@ RECORD_FILES = [
     record_file("2020/y/1", record("On tides, again", "abc", cites=_CLASSICS)),
     record_file("2019/z/1", record("Older", "az"), seconds=-5),
     record_file("2020/x/2", record("Café", "bc", cites=_CLASSICS).encode("latin-1")),
-    record_file("2021/x/3", record("𝛼 rays", "abd", ["PHYS"], "10.1/b", _CLASSICS).encode("utf-16")),
+    record_file(
+        "2021/x/3", record("𝛼 rays", "abd", ["PHYS"], "10.1/b", _CLASSICS).encode("utf-16")
+    ),
     record_file("2021/x/4", b"\xfe\xff" + record("Ebb", "ef", doi="10.1/c").encode("utf-16-be")),
     record_file("2021/x/5", record("Flow", "fg", [], "10.1/d").encode("utf-8-sig")),
     record_file(
@@ -300,7 +302,10 @@ RECORD_FILES = [
             "Overview",
             "ch",
             doi="10.1/e",
-            cites=[reference(t, "2020") for t in ("CAFÉ!", "cafe", "Overview", "On tides", "ebb", "?")],
+            cites=[
+                reference(title, "2020")
+                for title in ("CAFÉ!", "cafe", "Overview", "On tides", "ebb", "?")
+            ],
         ),
     ),
     *[record_file(f"2022/x/flaw{n}", record(changes=flaw)) for n, flaw in enumerate(_FLAWS)],
@@ -347,16 +352,16 @@ CITATION_LOOKUPS = [
 ]
 
 CITEDBY_PAGES = [
-    ("cited/10.1/a", moment(), "<!-- <span id=pageTitleHeader>8 --><SPAN id='pageTitleHeader'>1,204"),
+    ("cited/10.1/a", moment(), "<!--<span id=pageTitleHeader>8--><SPAN id='pageTitleHeader'>1,204"),
     ("cited/10.1/b", moment(), '<span id="pageTitleHeader">&#160;<span x="5">1 </span> 2</span>3'),
     ("cited/10.1/c", moment(), ""),
     ("cited/10.1/d", moment(), None),
-    ("cited/10.1/e", moment(), '<span id="pageTitleHeader">None</span><span id="pageTitleHeader">7'),
+    ("cited/10.1/e", moment(), '<span id="pageTitleHeader">No</span><span id="pageTitleHeader">7'),
 ]
 
 _PARTS = ("title", "link", "summary", "authors", "type", "date", "journal", "volume")
 SEARCH_PAGES = [
-    search_page(1, "cancer", 2020, "".join(card("a", part) for part in (*_PARTS, None, None, None))),
+    search_page(1, "cancer", 2020, "".join(card("a", part) for part in _PARTS + (None,) * 3)),
     search_page(2, "cancer", 2020, "".join(map(card, "bcdefgg"))),
     search_page(3, "Cancer", 2019, f"<!--{card('a')}--><script>{card('a')}</script>{card('b')}"),
     search_page(4, "sea life/é*~", 2018, card("h") + card("a").replace("flush", "flush promo")),

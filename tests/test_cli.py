@@ -53,7 +53,7 @@ def odd(data_dirs):
 def test_a_folder_of_record_files_reads_like_the_table(spark, folders):
     with using_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         found = raw_files.read_record_files(spark, str(folders / "records")).collect()
-    assert_rows(found, [row for row in samples.RECORD_FILES if row[3] and "/_" not in row[0] and "/." not in row[0]])
+    assert_rows(found, [row for row in samples.RECORD_FILES if not records.is_junk(row[0], row[3])])
 
 
 def test_the_index_branch_step_by_step_and_in_one_go(spark, workspace, run, folders, odd):
@@ -114,7 +114,8 @@ def test_the_daily_run_stops_where_it_is_told(workspace, run, odd):
 
 
 def test_a_query_is_written_and_leaves_no_scratch_data(spark, tmp_path, odd):
-    cli.run(spark, cli.parse_arguments(["query", "paper_scores", *odd, "--output", f"{tmp_path}/out"]))
+    arguments = ["query", "paper_scores", *odd, "--output", f"{tmp_path}/out"]
+    cli.run(spark, cli.parse_arguments(arguments))
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), papers.paper_scores(TABLES))
     assert data_files(spark.conf.get("spark.checkpoint.dir")) == []
 

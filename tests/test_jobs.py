@@ -55,7 +55,8 @@ def test_the_complete_report_drops_papers_that_lack_a_value(spark, workspace):
 
 def test_weights_are_a_parameter_and_a_tie_is_rounded_up(spark, workspace):
     land(workspace.landed, "x", ["a,1/1/2020,0.00015,1,1,1,A"])
-    impact.report_corpus(spark, workspace.landed, workspace.corpus_report, weights=Weights(0.1, 0, 0))
+    weights = Weights(citations=0.1, references=0, authors=0)
+    impact.report_corpus(spark, workspace.landed, workspace.corpus_report, weights=weights)
     assert_rows(QUARTERLY.read(spark, workspace.corpus_report), [("A", 2020, 1, 0.0002, 1)])
 
 
@@ -67,7 +68,8 @@ def test_a_missing_batch_is_reported_and_other_reports_stay(spark, workspace, ca
 
     land(workspace.landed, "2020", ["z,1/1/2020,1,1,1,1,"])
     with caplog.at_level(logging.WARNING):
-        missing = impact.report_batches(spark, workspace.landed, workspace.reports, ["2020", "1999"])
+        wanted = ["2020", "1999"]
+        missing = impact.report_batches(spark, workspace.landed, workspace.reports, wanted)
     assert missing == ["1999"] and "1999" in caplog.text
     assert not Path(workspace.reports, "batch=1999").exists()
     assert text_lines(f"{workspace.reports}/batch=2020") == [REPORT_HEADER]
@@ -88,7 +90,12 @@ def test_the_trend_job_writes_every_step_in_order(spark, workspace, tmp_path):
 
     header = "Class,Year.Quarter,Total Score,Paper Count,Cumulative_Total_Score"
     filled = ["A,2020.1,,,", "A,2020.2,2.0,1,2.0", "A,2020.3,2.0,,4.0", "A,2020.4,3.0,1,7.0"]
-    merged = ["A,2020.1,5.0,2,5.0", "A,2020.2,2.0,1,2.0", "A,2020.3,3.0,4,10.0", "A,2020.4,3.0,1,7.0"]
+    merged = [
+        "A,2020.1,5.0,2,5.0",
+        "A,2020.2,2.0,1,2.0",
+        "A,2020.3,3.0,4,10.0",
+        "A,2020.4,3.0,1,7.0",
+    ]
     assert text_lines(workspace.trend("filled")) == [header, *filled]
     assert text_lines(workspace.trend("merged")) == [header, *merged]
     assert text_lines(workspace.trend("cumulative")) == [
@@ -173,7 +180,8 @@ def test_one_year_of_records_is_reported_without_touching_the_others(spark, work
     reports = read_batch_reports(spark, workspace.record_reports, BATCH_YEAR)
     assert_rows(reports, [row for row in expected if row[0] in (2020, 2021)])
     assert len(data_files(workspace.record_reports)) == 2
-    rejected = {r.file_path: r for r in spark.read.parquet(workspace.quarantine("records")).collect()}
+    quarantined = spark.read.parquet(workspace.quarantine("records")).collect()
+    rejected = {row.file_path: row for row in quarantined}
     assert rejected["nothing.zip"].reason == rejected["cut.zip"].reason == "bad_archive"
     assert rejected["a.zip/2020/z"][1:3] == ("bad_json", b"{")
 
@@ -191,7 +199,8 @@ def test_published_records_go_to_their_topic_under_rising_offsets(spark, workspa
     assert {file.parent.name for file in data_files(workspace.topics)} == {"topic=papers-2022"}
     expected = records.quarantine_records(as_dicts(record_files=samples.RECORD_FILES))
     kept = spark.read.parquet(workspace.quarantine("records"))
-    assert_rows(kept.select("file_path", "reason"), [row[::2] for row in expected if row[1] == 2022])
+    of_2022 = [row for row in expected if row[1] == 2022]
+    assert_rows(kept.select("file_path", "batch_year", "reason"), of_2022)
 
 
 def test_harvesting_rewrites_only_unfinished_and_grown_subject_years(spark, workspace):

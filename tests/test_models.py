@@ -70,10 +70,11 @@ def test_predicted_citations_explain_held_out_counts(spark, data_dirs, tables):
 @pytest.mark.parametrize("learned", [0, 1, 30])
 def test_held_out_counts_do_not_influence_predicted_citations(spark, learned):
     def predictions(held_out_count):
-        rows = [(f"p{n}", "b", "1/1/2020", "1", "2", str(n), str(3 * n), "A") for n in range(learned)]
+        rows = [(str(n), "b", "1/1/2020", "1", "2", str(n), f"{n}0", "A") for n in range(learned)]
         rows.append(("held", "b", None, None, None, held_out_count, "40", None))
         typed = type_cells(frame(spark, "paper_rows", rows))
-        return forecasts.estimate_citations(typed, F.col("paper_id") == "held").drop("citation_count")
+        estimates = forecasts.estimate_citations(typed, F.col("paper_id") == "held")
+        return estimates.drop("citation_count")
 
     assert_rows(predictions("1"), predictions("5000"))
 
@@ -126,7 +127,7 @@ def test_topics_recover_planted_vocabularies(spark):
         for theme in ("sea", "sky", "ore")
         for _ in range(30)
     ]
-    documents = spark.createDataFrame([*texts, ("none", ["the"])], "theme string, words array<string>")
+    documents = spark.createDataFrame([*texts, ("none", ["the"])], ["theme", "words"])
     found = text_models.with_topics(documents, topics=3).select("theme", "top_terms").distinct()
     terms = dict(found.collect())
     assert found.count() == 4 and terms.pop("none") is None

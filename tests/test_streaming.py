@@ -77,7 +77,8 @@ def test_restarts_neither_lose_nor_repeat(spark, workspace, tmp_path, monkeypatc
     deliver(rows[0::3])
     deliver(rows[2::3])
     if consumer not in ATOMIC:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="Stopped")
+        with monkeypatch.context() as patch, stopped:
             patch.setattr(DataStreamWriter, "foreachBatch", stop_before_the_commit)
             consume()
     consume()
@@ -91,7 +92,7 @@ def stream_of(spark, folder, rows):
     return spark.readStream.schema(TABLE_SCHEMAS["paper_messages"]).parquet(f"{folder}/inbox")
 
 
-def test_landing_sets_bad_messages_aside_and_skips_topics_without_papers(spark, workspace, tmp_path):
+def test_landing_sets_bad_messages_aside_and_skips_empty_topics(spark, workspace, tmp_path):
     landing.land_papers(stream_of(spark, tmp_path, samples.PAPER_MESSAGES), workspace)
     files = data_files(workspace.landed)
     assert {file.parents[1].name[6:] for file in files} == {"2020", "2021", "2030", "articles"}
@@ -117,7 +118,7 @@ def test_runs_are_exact_across_blocks_and_in_any_time_zone(spark, workspace, tmp
 def test_kafka_records_become_messages_with_distinct_offsets(spark):
     value = json.dumps(samples.paper("é"), ensure_ascii=False).encode()
     from_kafka = spark.createDataFrame(
-        [("papers-2020", part, offset, samples.moment(), value) for part in (0, 1) for offset in (0, 1)],
+        [("papers-2020", n // 2, n % 2, samples.moment(), value) for n in range(4)],
         "topic string, partition int, offset bigint, timestamp timestamp, value binary",
     )
     cells = sent_cells(decode(messages_from_kafka(from_kafka))).collect()
