@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +89,7 @@ def estimate_citations(papers: DataFrame, held_out: Column | None = None) -> Dat
         predicted = wanted.withColumn("prediction", F.lit(0.0))
     else:
         labelled = training.withColumn("label", _to_log(F.col("citation_count")))
-        predicted = LinearRegression(solver="normal", regParam=1e-3).fit(labelled).transform(wanted)
+        predicted = GeneralizedLinearRegression(regParam=1e-3).fit(labelled).transform(wanted)
     estimate = _from_log(F.col("prediction")).alias("predicted_citations")
     return predicted.select(*PAPER_KEY, "citation_count", estimate)
 

@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ from pubimpact.workspace import Workspace
 
 # The tables that can also be given as a folder of the files that they stand for.
 _FOLDER_READERS = {
-    "paper_rows": lambda spark, folder: PAPERS.read_partitions(spark, folder, BATCH),
+    "paper_rows": partial(PAPERS.read_partitions, by=BATCH, multiline=False),
     "record_files": raw_files.read_record_files,
     "record_archives": raw_files.read_record_archives,
     "listing_files": raw_files.read_listing_files,
@@ -60,7 +61,7 @@ _OPTIONS = {
     "--batch": {"action": "append", "help": "only this batch; may be repeated (default: all)"},
     "--csv": {"nargs": "+", "required": True, "help": "paper CSV files or folders"},
     "--complete-only": {"action": "store_true", "help": "leave out papers that lack a value"},
-    "--split-files": {"action": "store_true", "help": "split huge CSVs; no cell has a line break"},
+    "--multiline": {"action": "store_true", "help": "CSV cells may hold line breaks"},
     "--weights": {
         "type": float,
         "nargs": 3,
@@ -107,8 +108,8 @@ class Call:
         return self.args.tables
 
     @property
-    def scoring(self) -> dict:
-        return {"weights": Weights(*self.args.weights), "multiline": not self.args.split_files}
+    def weights(self) -> Weights:
+        return Weights(*self.args.weights)
 
     def table(self, name: str) -> DataFrame:
         if folder := getattr(self.args, name, None):
@@ -135,28 +136,34 @@ def daily(call: Call) -> None:
     DailyRun(call.spark, deliveries, call.workspace).run(call.args.until)
 
 
-@_job("--workspace", "--paper-rows", "--batch", "--weights", "--split-files")
+@_job("--workspace", "--paper-rows", "--batch", "--weights", "--multiline")
 def report(call: Call) -> int:
     """Score landed batches and replace their reports; exits with 1 if a batch is missing."""
-    landed = call.args.paper_rows or call.workspace.landed
-    reports = call.workspace.reports
-    missing = impact.report_batches(call.spark, landed, reports, call.args.batch, **call.scoring)
+    missing = impact.report_batches(
+        call.spark,
+        call.args.paper_rows or call.workspace.landed,
+        call.workspace.reports,
+        call.args.batch,
+        call.weights,
+        multiline=call.args.multiline or not call.args.paper_rows,
+    )
     return 1 if missing else 0
 
 
-@_job("--workspace", "--csv", "--complete-only", "--weights", "--split-files")
+@_job("--workspace", "--csv", "--complete-only", "--weights", "--multiline")
 def report_corpus(call: Call) -> None:
     """Score any paper CSV files as one corpus and replace its report."""
-    report_folder, complete_only = call.workspace.corpus_report, call.args.complete_only
-    impact.report_corpus(call.spark, call.args.csv, report_folder, complete_only, **call.scoring)
+    args, path = call.args, call.workspace.corpus_report
+    impact.report_corpus(
+        call.spark, args.csv, path, args.complete_only, call.weights, args.multiline
+    )
 
 
-@_job("--workspace", "--existing", "--new", "--quarters", "--split-files")
+@_job("--workspace", "--existing", "--new", "--quarters", "--multiline")
 def trend(call: Call) -> None:
     """Fill one quarterly series, merge another into it, and roll both up to years."""
     args, covered = call.args, QuarterRange(*call.args.quarters)
-    multiline = not args.split_files
-    trends.run_trends(call.spark, args.existing, args.new, call.workspace, covered, multiline)
+    trends.run_trends(call.spark, args.existing, args.new, call.workspace, covered, args.multiline)
 
 
 @_job("--workspace", "--quarters")

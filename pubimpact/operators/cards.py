@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubimpact.functions.json_values import JsonValue
 from pubimpact.functions.markup import HREF, Tag, every, fields, first, read_html
 from pubimpact.functions.text import percent_encode
 from pubimpact.operators.articles import FETCH_ORDER, is_usable_fetch
-from pubimpact.operators.relational import keep_greatest
+from pubimpact.operators.relational import keep_greatest, with_json
 from pubimpact.schemas import COVERED_YEARS
 
 SITE = "https://journals.example"
@@ -47,6 +48,20 @@ _CARDS = every(
 _REQUIRED = ("title", "link", "article_type", "publication_date", "journal_title")
 _OPTIONAL = ("summary", "open_access", "volume_and_pages")
 
+# A card's fields as JSON files of earlier crawls name them.
+_STORED_KEYS = {
+    "title": "Title",
+    "link": "Link",
+    "summary": "Summary",
+    "authors": "Authors",
+    "article_type": "Article Type",
+    "open_access": "Open Access",
+    "publication_date": "Publication Date",
+    "journal_title": "Journal Title",
+    "volume_and_pages": "Volume and Pages",
+}
+_UNIT_IN_FILE_NAME = r"research_([^/]*)_([0-9]{4})\.json\z"
+
 
 def check_cards(
     search_pages: DataFrame, cards_per_page: int = CARDS_PER_PAGE, site: str = SITE
@@ -79,6 +94,29 @@ def rejected_cards(checked: DataFrame) -> DataFrame:
     return rejected.select("page_id", "pos", *SEARCH_UNIT, "title", "link", "reason")
 
 
+def stored_cards(files: DataFrame) -> DataFrame:
+    """The cards in JSON array files named `*research_<subject>_<year>.json`, by file and `pos`."""
+    subject, year = (F.regexp_extract("file_path", _UNIT_IN_FILE_NAME, part) for part in (1, 2))
+    parsed = with_json(files.where(year != ""), "document", F.col("file_text"))
+    elements = parsed.select(
+        "file_path",
+        subject.alias("subject"),
+        year.try_cast("int").alias("search_year"),
+        F.posexplode(JsonValue.parsed("document").cast("array<variant>")).alias("index", "card"),
+    )
+    card = JsonValue("card")
+    values = {name: card[key].text("") for name, key in _STORED_KEYS.items()}
+    # Those files hold [""] for a card without authors.
+    authors = F.coalesce(card[_STORED_KEYS["authors"]].cast("array<string>"), F.array())
+    values["authors"] = F.filter(authors, lambda author: author != "")
+    return elements.where(card.is_object()).select(
+        "file_path",
+        (F.col("index") + 1).alias("pos"),
+        *SEARCH_UNIT,
+        *[value.alias(name) for name, value in values.items()],
+    )
+
+
 def search_url(subject: Column, year: Column | None = None, site: str = SITE) -> Column:
     """The address that searches a subject's research articles, in one year or in all."""
     query = F.format_string(

@@ -61,7 +61,9 @@ def per_distinct_class(papers: DataFrame) -> DataFrame:
 
 def changed_papers(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived papers that would change the table, with `outcome` 'inserted' or 'updated'."""
-    before = stored.select(*PAPER_KEY, F.struct(*PAPER_VALUES).alias("before"))
+    # When few papers arrive, Spark broadcasts their keys here and never shuffles the stored ones.
+    resent = stored.join(arrived, list(PAPER_KEY), "left_semi")
+    before = resent.select(*PAPER_KEY, F.struct(*PAPER_VALUES).alias("before"))
     outcome = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     return (
         arrived.join(before, list(PAPER_KEY), "left")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from pubimpact.operators.articles import summarize_details
 from pubimpact.operators.site_papers import card_candidates
 from pubimpact.plans import impact, index, site
-from pubimpact.sources.folders import child_names, create_marker, exists
+from pubimpact.sources.folders import child_names, create_marker, exists, materialize
 from pubimpact.sources.tables import read_table
 from pubimpact.sources.topics import FolderTopics
 from pubimpact.streaming.landing import land_papers
@@ -18,7 +21,10 @@ from pubimpact.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-STAGES = ("unpack", "publish_records", "extract_pages", "publish_articles", "land", "report")
+# The two branches run side by side. The stages after them need both.
+_INDEX_BRANCH = ("unpack", "publish_records")
+_SITE_BRANCH = ("extract_pages",)
+STAGES = (*_INDEX_BRANCH, *_SITE_BRANCH, "publish_articles", "land", "report")
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,21 @@ class DailyRun:
 
     def run(self, until: str = STAGES[-1]) -> None:
         """Do the stages up to `until` that are not done yet. Each is safe to repeat."""
-        for stage in STAGES[: STAGES.index(until) + 1]:
+        wanted = STAGES[: STAGES.index(until) + 1]
+        with ThreadPoolExecutor() as pool:
+            running = [
+                pool.submit(
+                    inheritable_thread_target(self._spark)(self._finish),
+                    [stage for stage in branch if stage in wanted],
+                )
+                for branch in (_INDEX_BRANCH, _SITE_BRANCH)
+            ]
+        for branch in running:
+            branch.result()
+        self._finish(wanted)
+
+    def _finish(self, stages: Sequence[str]) -> None:
+        for stage in stages:
             if not self._is_done(stage):
                 logger.info("Stage %s of %s", stage, self._own.root)
                 getattr(self, f"_{stage}")()
@@ -82,7 +102,7 @@ class DailyRun:
         )
 
     def _extract_pages(self) -> None:
-        cards = site.harvest_cards(self._deliveries.search_pages, self._workspace)
+        cards = materialize(site.harvest_cards(self._deliveries.search_pages, self._workspace))
         enriched = site.enrich_cards(cards, self._deliveries.article_pages, self._workspace)
         candidates = card_candidates(cards, summarize_details(enriched), ["page_id", "pos"])
         site.write_papers(candidates, self._deliveries.subject_classes, self._workspace)
@@ -94,4 +114,5 @@ class DailyRun:
         land_papers(self._topics.subscribe(self._spark), self._own)
 
     def _report(self) -> None:
-        impact.report_batches(self._spark, self._own.landed, self._workspace.reports)
+        landed, reports = self._own.landed, self._workspace.reports
+        impact.report_batches(self._spark, landed, reports, multiline=True)

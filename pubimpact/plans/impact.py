@@ -1,4 +1,7 @@
-"""Jobs from landed paper CSV files to typed tables and impact reports."""
+"""Jobs from landed paper CSV files to typed tables and impact reports.
+
+Input files of any size are split over tasks, unless `multiline` allows line breaks in cells.
+"""
 
 from __future__ import annotations
 
@@ -23,9 +26,11 @@ def land_rows(paper_rows: DataFrame, landed: str) -> None:
     PAPERS.write_partitions(paper_rows, landed, ["batch"])
 
 
-def load_typed_papers(spark: SparkSession, landed: str, table: str) -> DataFrame:
+def load_typed_papers(
+    spark: SparkSession, landed: str, table: str, multiline: bool = False
+) -> DataFrame:
     """Load every landed row into a typed table divided by batch, and return that table."""
-    papers = with_period(type_cells(PAPERS.read_partitions(spark, landed, BATCH)))
+    papers = with_period(type_cells(PAPERS.read_partitions(spark, landed, BATCH, multiline)))
     replace_partitions(papers, table, "batch")
     return spark.read.schema(papers.schema).parquet(table)
 
@@ -36,7 +41,7 @@ def report_batches(
     reports: str,
     batches: Sequence[str] | None = None,
     weights: Weights = DEFAULT_WEIGHTS,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> list[str]:
     """Score the batches under `<landed>/batch=<name>/` and replace the report of each.
 
@@ -61,7 +66,7 @@ def report_corpus(
     report: str,
     complete_only: bool = False,
     weights: Weights = DEFAULT_WEIGHTS,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> None:
     """Score any paper CSV files or folders as one input, and replace `report` with one file."""
     cells = PAPERS.read(spark, paper_files, multiline=multiline)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.operators import articles, cards, site_papers
@@ -12,7 +10,6 @@ from pubimpact.operators.cards import SEARCH_UNIT
 from pubimpact.operators.messages import site_messages
 from pubimpact.operators.relational import is_small, join_summary
 from pubimpact.operators.scoring import quarterly_totals, score_papers
-from pubimpact.session import shuffle_partitions
 from pubimpact.sources.csv_files import write_report
 from pubimpact.sources.folders import Scratch, materialize
 from pubimpact.sources.stores import AppendOnlyTable
@@ -23,30 +20,42 @@ from pubimpact.workspace import Workspace
 _WRITTEN_UNIT = "subject string, search_year int, fingerprint bigint"
 
 
-def _update_units(
-    inputs: DataFrame, folder: str, write: Callable[[DataFrame, Scratch], None]
-) -> None:
-    """Call `write` with the subject-years whose `inputs` are not yet fully written to `folder`.
+def _fingerprint(*columns: str) -> Column:
+    """An aggregate over distinct rows that changes when one is added, whatever their order."""
+    return F.bit_xor(F.xxhash64(*columns))
+
 
-    A subject-year is recorded, with a fingerprint of its input rows, only after `write` returns.
-    So it is written again if a run stops midway and when new input arrives for it.
+class _Progress:
+    """Which subject-years of a folder are not yet fully written from the given input rows.
+
+    A subject-year is recorded, with a fingerprint of its input, only after it has been written.
+    So it is written again if a run stops midway, and when new input arrives for it.
     """
-    spark = inputs.sparkSession
-    written = AppendOnlyTable(spark, f"{folder}_written", _WRITTEN_UNIT)
-    fingerprint = F.bit_xor(F.xxhash64(*inputs.columns)).alias("fingerprint")
-    wanted = inputs.groupBy(*SEARCH_UNIT).agg(fingerprint)
-    latest = F.max_by("fingerprint", "run").alias("fingerprint")
-    done = written.read().groupBy(*SEARCH_UNIT).agg(latest)
-    with Scratch(spark, "units") as scratch:
-        pending = scratch.table(wanted.join(done, wanted.columns, "left_anti"))
-        if not written.runs() or not pending.isEmpty():
-            write(pending.select(*SEARCH_UNIT), scratch)
-            written.append(pending)
+
+    def __init__(self, folder: str, inputs: DataFrame) -> None:
+        self._written = AppendOnlyTable(inputs.sparkSession, f"{folder}_written", _WRITTEN_UNIT)
+        self._first_run = not self._written.runs()
+        latest = F.max_by("fingerprint", "run").alias("fingerprint")
+        done = self._written.read().groupBy(*SEARCH_UNIT).agg(latest)
+        due = inputs.groupBy(*SEARCH_UNIT).agg(_fingerprint(*inputs.columns).alias("fingerprint"))
+        self._pending = materialize(due.join(done, due.columns, "left_anti"))
+
+    def is_complete(self) -> bool:
+        return not self._first_run and self._pending.isEmpty()
+
+    def pending(self, rows: DataFrame) -> DataFrame:
+        """The rows of the subject-years that are to be written."""
+        if self._first_run:
+            return rows
+        return join_summary(rows, self._pending.select(*SEARCH_UNIT), SEARCH_UNIT)
+
+    def record(self) -> None:
+        self._written.append(self._pending)
 
 
 def _write_units(rows: DataFrame, folder: str) -> None:
     # Ranges give each subject-year few files, yet spread a very large one over many tasks.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *SEARCH_UNIT, "page_id")
+    ranges = rows.repartitionByRange(rows.rdd.getNumPartitions() or 1, *SEARCH_UNIT, "page_id")
     partition_writer(ranges, SEARCH_UNIT).json(folder)
 
 
@@ -60,37 +69,43 @@ def harvest_cards(search_pages: DataFrame, workspace: Workspace) -> DataFrame:
 
     Incomplete cards go to the quarantine. Subject-years without new pages are skipped.
     """
-
-    def write(units: DataFrame, scratch: Scratch) -> None:
-        checked = scratch.table(cards.check_cards(join_summary(search_pages, units, SEARCH_UNIT)))
-        _write_units(cards.rejected_cards(checked), workspace.quarantine("cards"))
-        _write_units(cards.accepted_cards(checked), workspace.cards)
-
     fetches = search_pages.select(*SEARCH_UNIT, "page_id", "fetched_at")
-    _update_units(fetches, workspace.cards, write)
+    progress = _Progress(workspace.cards, fetches)
+    if not progress.is_complete():
+        with Scratch(search_pages.sparkSession, "cards") as scratch:
+            checked = scratch.table(cards.check_cards(progress.pending(search_pages)))
+            _write_units(cards.rejected_cards(checked), workspace.quarantine("cards"))
+            _write_units(cards.accepted_cards(checked), workspace.cards)
+        progress.record()
     return _read_units(cards.accepted_cards(cards.check_cards(search_pages)), workspace.cards)
 
 
+def _linked_pages(article_pages: DataFrame, harvested: DataFrame) -> DataFrame:
+    # With too many links to broadcast, parsing every page in place beats shuffling the HTML.
+    links = harvested.select(F.col("link").alias("url")).distinct()
+    if is_small(links):
+        return article_pages.join(F.broadcast(links), "url", "left_semi")
+    return article_pages
+
+
 def enrich_cards(harvested: DataFrame, article_pages: DataFrame, workspace: Workspace) -> DataFrame:
     """Save each card with its page's nested detail by subject and year, and return them all.
 
     Subject-years with neither new cards nor new fetches of their links are skipped.
     """
-
-    def write(units: DataFrame, scratch: Scratch) -> None:
-        pending = join_summary(harvested, units, SEARCH_UNIT)
-        links = pending.select(F.col("link").alias("url")).distinct()
-        # With too many links to broadcast, parsing every page in place beats shuffling the HTML.
-        pages = article_pages
-        if is_small(links):
-            pages = pages.join(F.broadcast(links), "url", "left_semi")
-        _write_units(scratch.table(articles.attach_details(pending, pages)), workspace.articles)
-
     fetches = article_pages.groupBy(F.col("url").alias("link")).agg(
-        F.bit_xor(F.xxhash64(*articles.FETCH_ORDER)).alias("fetches")
+        _fingerprint(*articles.FETCH_ORDER).alias("fetches")
+    )
+    listed = harvested.groupBy(*SEARCH_UNIT, "link").agg(
+        _fingerprint("page_id", "pos").alias("cards")
     )
-    listed = harvested.select(*SEARCH_UNIT, "page_id", "pos", "link")
-    _update_units(listed.join(fetches, "link"), workspace.articles, write)
+    progress = _Progress(workspace.articles, listed.join(fetches, "link"))
+    if not progress.is_complete():
+        pending = progress.pending(harvested)
+        enriched = articles.attach_details(pending, _linked_pages(article_pages, pending))
+        with Scratch(harvested.sparkSession, "articles") as scratch:
+            _write_units(scratch.table(enriched), workspace.articles)
+        progress.record()
     return _read_units(articles.attach_details(harvested, article_pages), workspace.articles)
 
 

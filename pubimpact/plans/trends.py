@@ -65,7 +65,7 @@ def run_trends(
     new_files: str,
     workspace: Workspace,
     covered: QuarterRange = COVERED_QUARTERS,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Fill the existing series, merge it with the new one, and return the yearly scores.
 

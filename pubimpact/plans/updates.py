@@ -9,7 +9,7 @@ from pubimpact.operators.messages import newest_papers
 from pubimpact.operators.papers import PAPER_KEY, changed_papers
 from pubimpact.operators.scoring import quarterly_totals, score_papers
 from pubimpact.sources.csv_files import write_batch_reports
-from pubimpact.sources.folders import materialize
+from pubimpact.sources.folders import Scratch, materialize
 from pubimpact.sources.stores import KeyedTable
 from pubimpact.sources.tables import partition_values
 
@@ -26,7 +26,10 @@ def paper_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def find_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """The newest sent papers that `stored` lacks or holds with other values, by `outcome`."""
-    return materialize(changed_papers(stored, newest_papers(messages)))
+    with Scratch(stored.sparkSession, "arrived") as scratch:
+        arrived = scratch.table(newest_papers(messages))
+        touched = stored.where(F.col("batch").isin(partition_values(arrived, "batch")))
+        return materialize(changed_papers(touched, arrived))
 
 
 def write_reports(papers: DataFrame, reports: str, batches: list[str] | None = None) -> None:

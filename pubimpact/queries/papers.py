@@ -44,16 +44,16 @@ def impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's total score and paper count per class and quarter, as written to its CSV."""
     workspace = Workspace.temporary(spark)
     with _landed(spark, data_dir) as landed:
-        impact.report_batches(spark, landed, workspace.reports)
+        impact.report_batches(spark, landed, workspace.reports, multiline=True)
     return read_batch_reports(spark, workspace.reports)
 
 
 def impact_report_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report over all batches together, from the papers that lack no value."""
-    workspace = Workspace.temporary(spark)
+    report = Workspace.temporary(spark).corpus_report
     with _landed(spark, data_dir) as landed:
-        impact.report_corpus(spark, landed, workspace.corpus_report, complete_only=True)
-    return QUARTERLY.read(spark, workspace.corpus_report)
+        impact.report_corpus(spark, landed, report, complete_only=True, multiline=True)
+    return QUARTERLY.read(spark, report)
 
 
 def papers_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,9 @@ def papers_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row with typed values, where whatever cannot be read is null."""
+    path = Workspace.temporary(spark).typed_papers
     with _landed(spark, data_dir) as landed:
-        table = impact.load_typed_papers(spark, landed, Workspace.temporary(spark).typed_papers)
+        table = impact.load_typed_papers(spark, landed, path, multiline=True)
     return table.select(*PAPER_KEY, *PAPER_VALUES, "pub_year", "pub_quarter")
 
 

@@ -29,10 +29,10 @@ def _accumulated_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly scores per class, after filling the existing series and merging the new one in."""
     with Scratch(spark, "feeds") as files:
-        for feed in ("existing", "new"):
-            QUARTERLY.write(_feed(spark, data_dir, feed), files / feed)
-        workspace = Workspace.temporary(spark)
-        return trends.run_trends(spark, files / "existing", files / "new", workspace)
+        existing, new = files / "existing", files / "new"
+        QUARTERLY.write(_feed(spark, data_dir, "existing"), existing)
+        QUARTERLY.write(_feed(spark, data_dir, "new"), new)
+        return trends.run_trends(spark, existing, new, Workspace.temporary(spark), multiline=True)
 
 
 def cumulative_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,11 @@ def pages_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return QUARTERLY.read(spark, workspace.site_report)
 
 
+def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that earlier crawls left in listing files, shaped like harvested cards."""
+    return cards.stored_cards(read_table(spark, data_dir, "listing_files"))
+
+
 def convert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of earlier crawls as papers, with ids that continue after the landed ones."""
     with Scratch(spark, "listings") as scratch:

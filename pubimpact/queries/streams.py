@@ -30,7 +30,7 @@ def stream_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's impact report after its topic is landed, with every paper scored once."""
     workspace = Workspace.temporary(spark)
     landing.land_papers(_messages(spark, data_dir), workspace)
-    impact.report_batches(spark, workspace.landed, workspace.reports)
+    impact.report_batches(spark, workspace.landed, workspace.reports, multiline=True)
     return read_batch_reports(spark, workspace.reports)
 
 

@@ -24,6 +24,9 @@ _DIALECT = {
 # a blank cell still reads as null while "" stays the empty string, which is a valid class.
 _UNUSED_NULL_TEXT = "\x00null\x00"
 
+# Only reports, which are wanted as one file each, are not cut after this many rows.
+_FILE_LIMIT = {"maxRecordsPerFile": 2_000_000}
+
 
 class Field(NamedTuple):
     column: str
@@ -40,8 +43,8 @@ class CsvLayout:
     def read(self, spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
         """Read files or folders under their column names. A missing path is an error.
 
-        Cells may hold line breaks, which costs one task per file; files written here are the
-        size of one task's output. Turn `multiline` off to split a huge file from elsewhere.
+        With `multiline`, cells may hold line breaks, but a file is not split over tasks. That
+        suits the files written here, whose size is bounded. Jobs turn it off for other input.
         """
         schema = ", ".join(f"`{field.header}` {field.data_type}" for field in self.fields)
         rows = spark.read.csv(
@@ -58,11 +61,12 @@ class CsvLayout:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Replace `path` with `rows`. Sorted rows keep their order from one file to the next."""
-        self._with_headers(rows).write.csv(path, mode="overwrite", **_DIALECT)
+        self._with_headers(rows).write.save(path, "csv", "overwrite", **_DIALECT, **_FILE_LIMIT)
 
     def write_partitions(self, rows: DataFrame, path: str, columns: Sequence[str]) -> None:
         """Write a folder per value of `columns`, replacing only the folders that get rows."""
-        partition_writer(self._with_headers(rows, *columns), columns).csv(path, **_DIALECT)
+        writer = partition_writer(self._with_headers(rows, *columns), columns)
+        writer.save(path, "csv", **_DIALECT, **_FILE_LIMIT)
 
     def replace_partitions(
         self, rows: DataFrame, path: str, column: str, values: Collection[object] | None

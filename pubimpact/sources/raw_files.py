@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pubimpact.functions.periods import utc_clock
 from pubimpact.functions.text import blank_as_null, file_name, percent_decode
 from pubimpact.sources.folders import absolute_path
+from pubimpact.sources.tables import BYTES_PER_TRIGGER
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -19,7 +20,8 @@ def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_record_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same files as a stream that takes each up once."""
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return _as_record_files(files, folder)
 
 

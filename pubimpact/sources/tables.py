@@ -5,22 +5,17 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pubimpact.schemas import TABLE_SCHEMAS
 from pubimpact.sources.folders import child_names, exists, partition_folders
 
-# Tables whose rows are costly to parse, with a column that spreads them evenly.
-_SPREAD_BY = {
-    "paper_rows": "paper_id",
-    "paper_messages": "msg_offset",
-    "record_files": "file_path",
-    "record_archives": "archive_name",
-    "citedby_pages": "url",
-    "search_pages": "page_id",
-    "article_pages": "fetch_id",
-    "listing_files": "file_path",
-}
+# A stream that is far behind catches up in steps of this size, each committed on its own.
+BYTES_PER_TRIGGER = 256 * 2**30
+
+# The tables whose rows cost much more to parse than to move.
+_COSTLY_TO_PARSE = set(TABLE_SCHEMAS) - {"series_rows", "citation_lookups", "subject_classes"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream that starts with its oldest file."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     # A stream needs a folder or a pattern, and the braces make a pattern of a single file's name.
-    rows = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
     return _spread(rows, name, scan=_scan(spark, data_dir, name))
 
 
@@ -41,11 +38,12 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, name: str, scan: DataFrame) -> DataFrame:
-    """Shuffle a table over the cores only if it has too few splits to keep half of them busy."""
+    """Deal a table's rows out evenly, but only if it has too few splits to occupy the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if name in _SPREAD_BY and 2 * scan.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores, _SPREAD_BY[name])
-    return rows
+    if name not in _COSTLY_TO_PARSE or 2 * scan.rdd.getNumPartitions() > cores:
+        return rows
+    numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
+    return numbered.repartition(cores, "_row").drop("_row")
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pubimpact.functions.periods import utc_clock
 from pubimpact.schemas import TABLE_SCHEMAS, TOPIC_PREFIX
 from pubimpact.sources.folders import exists
+from pubimpact.sources.tables import BYTES_PER_TRIGGER
 
 _STORED_MESSAGE = f"{TABLE_SCHEMAS['paper_messages']}, msg_key string"
 
@@ -31,7 +32,7 @@ class FolderTopics:
     """Topics as Parquet files in `<folder>/topic=<name>/`, for one publisher at a time."""
 
     folder: str
-    files_per_trigger: int | None = None
+    bytes_per_trigger: int = BYTES_PER_TRIGGER
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages. Their offsets follow row order, with gaps, after all earlier ones."""
@@ -48,8 +49,7 @@ class FolderTopics:
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All topics as one stream, from the earliest message."""
         reader = spark.readStream.schema(_STORED_MESSAGE)
-        if self.files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", self.bytes_per_trigger)
         return reader.parquet(self.folder).drop("msg_key")
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -47,7 +47,7 @@ def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None
     spark = stream.sparkSession
     with using_settings(spark, unset_among(spark, _STATE_SETTINGS)):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -5,7 +5,8 @@ import pytest
 from pubimpact.session import build_session
 from pubimpact.workspace import Workspace
 from tests import samples
-from tests.support import write_tables
+from tests.scrambling import scramble
+from tests.support import load_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,10 +28,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of input tables: the given ones by scale, hand-made odd rows, and no rows."""
+    """Folders of input tables: the given ones, those scrambled, hand-made odd rows, no rows."""
     given = os.environ["TEST_DATA_DIR"]
+    scrambled = scramble(load_tables(f"{given}/sf0.01"), seed=1)
     return {
         **{scale: f"{given}/{scale}" for scale in ("sf0.001", "sf0.01", "sf0.1")},
+        "scrambled": write_tables(tmp_path_factory.mktemp("scrambled"), **scrambled),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **samples.ODD_TABLES),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

@@ -257,6 +257,20 @@ def pending_article_fetches(tables):
     return rows
 
 
+def listing_cards(tables):
+    meta = ("Article Type", "Open Access", "Publication Date", "Journal Title", "Volume and Pages")
+    rows = []
+    for file in tables["listing_files"]:
+        unit = re.fullmatch(r".*/data_research_(.*)_(\d+)\.json", file["file_path"])
+        listings = load_json(file["file_text"])
+        for pos, card in enumerate(listings if unit and isinstance(listings, list) else (), 1):
+            if isinstance(card, dict):
+                texts = [at(card, key, "") for key in ("Title", "Link", "Summary", *meta)]
+                texts.insert(3, list(filter(None, at(card, "Authors", ()))))
+                rows.append((file["file_path"], pos, unit[1], int(unit[2]), *texts))
+    return rows
+
+
 def convert_listings(tables):
     ids = [row["paper_id"] for row in tables["paper_rows"]]
     number = max((int(i[1:]) for i in ids if re.fullmatch("N[0-9]+", i)), default=0)

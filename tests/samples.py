@@ -157,7 +157,7 @@ def fetch(fetch_id, name, html, status=200, seconds=0):
 
 def listing(published, **lists):
     detail = {"Published Date": published, "Authors List": ["A", None], "Cited": [{}], **lists}
-    return {"Title": "T", "Detail": detail}
+    return {"Title": "T", "Authors": [""], "Detail": detail}
 
 
 # A batch whose maxima are 100 citations, 50 references and 10 authors.

@@ -53,7 +53,7 @@ def odd(data_dirs):
 def test_a_folder_of_record_files_reads_like_the_table(spark, folders):
     with using_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         found = raw_files.read_record_files(spark, str(folders / "records")).collect()
-    assert_rows(found, [row for row in samples.RECORD_FILES if not records.is_junk(row[0], row[3])])
+    assert_rows(found, [f for f in samples.RECORD_FILES if not records.is_junk(f[0], f[3])])
 
 
 def test_the_index_branch_step_by_step_and_in_one_go(spark, workspace, run, folders, odd):

@@ -40,7 +40,7 @@ def frames_run_by(spark, name, folder):
 
     with (
         patch.object(DataFrameWriter, "__init__", record),
-        patch.dict(tables._SPREAD_BY, clear=True),
+        patch.object(tables, "_COSTLY_TO_PARSE", set()),
         using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
     ):
         result = QUERIES[name](spark, folder)

@@ -1,5 +1,7 @@
 """Every query with an exact result returns the rows of its brute-force version and of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -45,18 +47,35 @@ def test_every_query_is_checked():
     assert set(stated_queries()) <= set(BRUTE_FORCE)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected queries' columns and rows. They are small jobs, so several run at a time."""
+
+    def run(tables, name):
+        result = QUERIES[name](spark.newSession(), data_dirs[tables])
+        return result.columns, result.collect()
+
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-@pytest.mark.parametrize("tables", ["odd", "empty", "sf0.01"])
-def test_query_equals_brute_force_and_sql(spark, data_dirs, tables, name):
+@pytest.mark.parametrize("tables", ["odd", "empty", "scrambled", "sf0.01"])
+def test_query_equals_brute_force_and_sql(results, data_dirs, tables, name):
     folder = data_dirs[tables]
     expected = BRUTE_FORCE[name](load_tables(folder))
     assert expected or tables == "empty", "the tables must give the query something to return"
-    result = QUERIES[name](spark, folder)
-    rows = result.collect()
+    columns, rows = results.pop((tables, name)).result()
     assert_rows(rows, expected, TOLERANCES.get(name, 1e-9))
     # DuckDB accepts NaN, keeps the first of repeated keys and respells numbers, so the odd
     # messages, which have all three, are checked by brute force alone.
     if name in stated_queries() and not (tables == "odd" and "paper_messages" in statement(name)):
-        columns, stated_rows = run_sql(name, folder)
-        assert result.columns == columns
+        stated_columns, stated_rows = run_sql(name, folder)
+        assert columns == stated_columns
         assert_rows(rows, stated_rows)
