@@ -108,7 +108,7 @@ def topic_impact(files: DataFrame, citation_counts: DataFrame, topics: int = TOP
     papers = materialize(current_papers(files, citation_counts, words=words))
     scored = with_period(score_papers(papers, scope=["batch_year"]))
     totals = (
-        with_topics(materialize(scored.select(*PERIOD, "score", "words")), topics)
+        with_topics(scored.select(*PERIOD, "score", "words"), topics)
         .groupBy("topic_id", "top_terms", *PERIOD)
         .agg(F.count("*").alias("paper_count"), sum_scores("score").alias("total_score"))
     )

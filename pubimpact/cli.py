@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pubimpact.functions.periods import COVERED_QUARTERS, QuarterRange
 from pubimpact.functions.scores import Weights
-from pubimpact.operators.papers import best_versions, type_cells
+from pubimpact.operators.papers import distinct_papers
 from pubimpact.plans import impact, index, site, trends, updates
 from pubimpact.plans.daily import STAGES, DailyRun, Deliveries
 from pubimpact.queries.catalog import all_queries
@@ -22,7 +22,7 @@ from pubimpact.sources.csv_files import BATCH, PAPERS, read_batch_reports
 from pubimpact.sources.folders import remove_scratch
 from pubimpact.sources.tables import read_table, stream_table
 from pubimpact.sources.topics import FolderTopics, KafkaTopics, Topics
-from pubimpact.streaming import landing, tracking, traffic
+from pubimpact.streaming import arrivals, landing, tracking, traffic
 from pubimpact.workspace import Workspace
 
 # The tables that can also be given as a folder of the files that they stand for.
@@ -57,7 +57,7 @@ _OPTIONS = {
     "--record-archives": {"help": "folder of ZIP files that have their year in their name"},
     "--listing-files": {"help": "folder of JSON listing files"},
     "--kafka": {"help": "Kafka bootstrap servers (default: the workspace's topic folder)"},
-    "--year": {"type": int, "help": "only this batch year (default: all)"},
+    "--year": {"type": int, "action": "append", "help": "only this batch year; may be repeated"},
     "--batch": {"action": "append", "help": "only this batch; may be repeated (default: all)"},
     "--csv": {"nargs": "+", "required": True, "help": "paper CSV files or folders"},
     "--complete-only": {"action": "store_true", "help": "leave out papers that lack a value"},
@@ -232,14 +232,14 @@ def track_records(call: Call) -> None:
         files = raw_files.stream_record_files(call.spark, call.args.record_files)
     else:
         files = stream_table(call.spark, call.tables, "record_files")
-    tracking.track_records(files, call.workspace)
+    arrivals.track_records(files, call.workspace)
 
 
 @_job("--workspace", "--tables", "--paper-rows")
 def load_papers(call: Call) -> None:
     """Load the landed rows into the table of current papers, and write all of its reports."""
     table = updates.paper_table(call.spark, call.workspace.papers)
-    table.merge(best_versions(type_cells(call.table("paper_rows"))))
+    table.load(distinct_papers(call.table("paper_rows")))
     updates.write_reports(table.read(), call.workspace.reports)
 
 

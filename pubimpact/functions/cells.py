@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _COUNT = r"\A *[0-9]+ *\z"
-_DECIMAL = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+) *\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 _DAY_FIRST_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SITE_ID = r"\AN[0-9]+\z"
@@ -40,17 +40,26 @@ def format_date(date: Column) -> Column:
     return F.date_format(date, "dd/MM/yyyy")
 
 
+def read_class_list(text: Column) -> Column:
+    """The cell `['MEDI', 'COMP']` as the bare list `MEDI,COMP`. A bare code stays as it is."""
+    return F.regexp_replace(F.translate(text, "[]'\"", ""), r"(?U),\s+", ",")
+
+
+def split_class_list(class_list: Column) -> Column:
+    """The codes of a bare list. An empty list gives the one class ""."""
+    return F.split(class_list, ",")
+
+
 def read_classes(text: Column) -> Column:
-    """The codes in `['MEDI', 'COMP']` or in a bare `MEDI`; `[]` gives the one class ""."""
-    codes = F.translate(text, "[]'\"", "")
-    # `split` compiles any pattern but a single character anew for each row.
-    return F.split(F.regexp_replace(codes, r"(?U),\s+", ","), ",")
+    """The codes in a cell, in order and with repeats."""
+    return split_class_list(read_class_list(text))
 
 
 def format_classes(classes: Column) -> Column:
-    """An array of codes as the cell `['MEDI', 'COMP']`."""
+    """An array of codes as the cell `['MEDI', 'COMP']`. Nulls in it are left out."""
     listed = F.concat(F.lit("['"), F.array_join(classes, "', '"), F.lit("']"))
-    return F.when(F.array_size(classes) == 0, "[]").otherwise(listed)
+    has_a_code = F.array_max(classes).isNotNull()
+    return F.when(has_a_code, listed).when(classes.isNotNull(), "[]")
 
 
 def read_site_number(paper_id: Column) -> Column:

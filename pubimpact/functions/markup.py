@@ -50,6 +50,10 @@ class Tag:
     attributes: dict[str, str] = field(default_factory=dict)
     inside: Tag | None = None
 
+    def needed_text(self) -> str:
+        """Text that the attributes of every matching element hold, unless entities spell it."""
+        return self.has_class or next(iter(self.attributes.values()), "")
+
 
 class Page:
     """A page cut at its tags. An element is the number of its start tag; the page itself is -1."""
@@ -60,9 +64,13 @@ class Page:
         self._ends = [len(self._raw_attributes)] * len(self._texts)
         self._by_name: dict[str, list[int]] = defaultdict(list)
         self._by_tag: dict[Tag, list[int]] = {}
+        self._pair_tags(closings=pieces[1::4], names=pieces[2::4])
+
+    def _pair_tags(self, closings: list[str], names: list[str | None]) -> None:
+        """Note where each element ends. An end tag also closes whatever was left open inside."""
         open_elements: list[tuple[str, int]] = []
         open_counts: dict[str, int] = defaultdict(int)
-        for number, (closing, name) in enumerate(zip(pieces[1::4], pieces[2::4])):
+        for number, (closing, name) in enumerate(zip(closings, names)):
             if name is None:
                 continue
             name = name.lower()
@@ -84,7 +92,7 @@ class Page:
     def find(self, tag: Tag, parent: int) -> list[int]:
         """The matching elements inside `parent`, in page order."""
         if tag not in self._by_tag:
-            found = [number for number in self._by_name[tag.name] if self._matches(tag, number)]
+            found = self._matching(tag)
             if tag.inside:
                 outer = self.find(tag.inside, -1)
                 found = [n for n in found if any(start < n < self._ends[start] for start in outer)]
@@ -96,15 +104,27 @@ class Page:
         return [unescape(text) for text in self._texts[element + 1 : self._ends[element] + 1]]
 
     def attribute(self, element: int, name: str) -> str | None:
-        for key, *value in _ATTRIBUTE.findall(self._raw_attributes[element]):
-            if key.lower() == name:
-                return _ENTITY.sub(_decode_in_attribute, "".join(value))
-        return None
-
-    def _matches(self, tag: Tag, element: int) -> bool:
-        if tag.has_class and tag.has_class not in (self.attribute(element, "class") or "").split():
-            return False
-        return all(self.attribute(element, key) == value for key, value in tag.attributes.items())
+        return _attribute(self._raw_attributes[element], name)
+
+    def _matching(self, tag: Tag) -> list[int]:
+        # The items of a list repeat their attributes, so each spelling is checked only once.
+        named, raw, needed = self._by_name[tag.name], self._raw_attributes, tag.needed_text()
+        spellings = {raw[n] for n in named if needed in raw[n] or "&" in raw[n]}
+        matching = {spelling for spelling in spellings if _has_attributes(spelling, tag)}
+        return [n for n in named if raw[n] in matching]
+
+
+def _has_attributes(raw: str, tag: Tag) -> bool:
+    if tag.has_class and tag.has_class not in (_attribute(raw, "class") or "").split():
+        return False
+    return all(_attribute(raw, key) == value for key, value in tag.attributes.items())
+
+
+def _attribute(raw: str, name: str) -> str | None:
+    for key, *value in _ATTRIBUTE.findall(raw):
+        if key.lower() == name:
+            return _ENTITY.sub(_decode_in_attribute, "".join(value))
+    return None
 
 
 def _decode_in_attribute(entity: re.Match[str]) -> str:

@@ -84,6 +84,11 @@ def unpack(archives: DataFrame) -> DataFrame:
     return unpacked.where(path.isNull() | ~is_junk(path, F.col("member_bytes")))
 
 
+def opened_archives(unpacked: DataFrame) -> DataFrame:
+    """The name and batch year of every archive that was opened, readable or not."""
+    return unpacked.where(F.col("member_path").isNull()).select("archive_name", "batch_year")
+
+
 def member_files(unpacked: DataFrame) -> DataFrame:
     """The members as record files, named by their archive and their path in it."""
     return unpacked.where(F.col("member_path").isNotNull()).select(

@@ -33,8 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def least_neighbour(graph: DataFrame, _scratch: Scratch) -> DataFrame:
         # Ordering by hash keeps the chains of partners short even where ids follow a path.
-        least = F.min(F.struct(F.xxhash64("dst"), "dst"))["dst"]
-        return _between_nodes(graph).groupBy("src").agg(least.alias("partner"))
+        neighbour = F.when(F.col("src") != F.col("dst"), F.struct(F.xxhash64("dst"), "dst"))
+        return _partner_or_self(graph, F.min(neighbour)["dst"])
 
     return _agglomerate(edges.withColumn("weight", F.lit(1.0)), least_neighbour)
 
@@ -55,15 +55,11 @@ def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
         tie_break = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
         waits = F.col("dst_degree") < F.col("src_degree")
         partner = F.when(waits, F.col("src")).otherwise(F.col("dst")).alias("partner")
-        return (
-            _between_nodes(graph)
-            .join(degrees, "src")
-            .join(degrees.toDF("dst", "dst_degree"), "dst")
-            .withColumn("gain", F.col("weight") - by_chance)
-            .where(F.col("gain") > 0)
-            .groupBy("src")
-            .agg(F.max(F.struct("gain", tie_break, partner))["partner"].alias("partner"))
-        )
+        gain = F.col("weight") - by_chance
+        worthwhile = (F.col("src") != F.col("dst")) & (gain > 0)
+        best = F.max(F.when(worthwhile, F.struct(gain, tie_break, partner)))["partner"]
+        measured = graph.join(degrees, "src").join(degrees.toDF("dst", "dst_degree"), "dst")
+        return _partner_or_self(measured, best)
 
     return _agglomerate(edges.withColumn("weight", _in_whole_units(F.col("weight"))), best_gain)
 
@@ -108,8 +104,9 @@ def _in_whole_units(weight: Column) -> Column:
     return F.greatest(F.rint(weight * 1e6), F.lit(1.0))
 
 
-def _between_nodes(graph: DataFrame) -> DataFrame:
-    return graph.where(F.col("src") != F.col("dst"))
+def _partner_or_self(graph: DataFrame, chosen: Column) -> DataFrame:
+    """Each node `src` with the `partner` that an aggregate over its edges picks, or else itself."""
+    return graph.groupBy("src").agg(F.coalesce(chosen, F.col("src")).alias("partner"))
 
 
 def _agglomerate(
@@ -125,17 +122,18 @@ def _agglomerate(
             return scratch.table(rows.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
         graph = summed(edges.select(F.inline(both_ways), "weight"))
-        levels = [graph.select("src", "src").distinct().toDF("node", "cluster")]
-        while not (partners := scratch.table(choose_partners(graph, scratch))).isEmpty():
+        levels = []
+        while True:
+            partners = scratch.table(choose_partners(graph, scratch))
+            if partners.where(F.col("src") != F.col("partner")).isEmpty():
+                break
             levels.append(scratch.table(_clusters_of(partners)))
             graph = summed(_relabel(_relabel(graph, "src", levels[-1]), "dst", levels[-1]))
 
         # Going from the last level back, each join is only as large as its own level.
-        clusters = levels.pop()
+        clusters = partners.toDF("node", "cluster")
         for level in reversed(levels):
-            later = scratch.table(clusters)
-            merged_only_later = later.join(level, "node", "left_anti")
-            clusters = _relabel(level, "cluster", later).unionByName(merged_only_later)
+            clusters = _relabel(level, "cluster", clusters)
         return materialize(clusters)
 
 
@@ -148,13 +146,13 @@ def _clusters_of(partners: DataFrame) -> DataFrame:
     for hop in range(1, _HOPS):
         walks = walks.join(partners.toDF(f"hop_{hop}", f"hop_{hop + 1}"), f"hop_{hop}")
     third_last, second_last, last = (F.col(f"hop_{_HOPS - back}") for back in (2, 1, 0))
-    arrived = walks.where(last == third_last)
-    return arrived.select("node", F.least(second_last, last).alias("cluster"))
+    end_of_chain = F.when(last == third_last, F.least(second_last, last))
+    return walks.select("node", F.coalesce(end_of_chain, F.col("node")).alias("cluster"))
 
 
 def _relabel(rows: DataFrame, column: str, clusters: DataFrame) -> DataFrame:
-    renamed = rows.join(clusters.toDF(column, "_merged"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
+    renamed = rows.join(clusters.toDF(column, "_merged"), column)
+    return renamed.withColumn(column, F.col("_merged")).select(rows.columns)
 
 
 def page_rank(
@@ -208,23 +206,25 @@ def _settle_masses(links: DataFrame, tolerance: float, scratch: Scratch) -> Data
     target = [F.col("target").alias("id"), F.col("shards")]
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     mass = (1 + F.sum(F.col("share") * F.coalesce("mass", F.lit(1.0)))).alias("mass")
+    # What a step adds to the masses flows along the same links, and so needs no comparison.
+    move = F.sum(F.col("share") * F.col("move")).alias("move")
 
     def step(masses: DataFrame) -> DataFrame:
         # Without shards the masses are already partitioned for the join: one shuffle per step.
         sources = masses.withColumn("shard", every_shard) if sharded else masses
         keys = ["id", "shard"] if sharded else ["id"]
         inflows = links.join(sources.drop("shards").hint("shuffle_hash"), keys, "left")
-        return inflows.groupBy(*target).agg(mass)
+        return inflows.groupBy(*target).agg(mass, move)
 
     # All steps have one plan and one size, so planning each anew at run time only adds delay.
     partitions = min(shuffle_partitions(spark), 2 + link_count // _LINKS_PER_TASK)
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
-    masses = links.withColumn("mass", F.lit(1.0)).groupBy(*target).agg(mass)
+    start = links.withColumns({"mass": F.lit(1.0), "move": F.lit(1.0)})
+    masses = start.groupBy(*target).agg(mass, move)
     with using_settings(spark, fixed):
         while True:
             for _ in range(_STEPS_PER_BLOCK):
                 masses = step(masses)
             masses = scratch.table(masses)
-            moves = step(masses).join(masses.select("id", F.col("mass").alias("before")), "id")
-            if (moves.agg(F.max(F.col("mass") - F.col("before"))).first()[0] or 0) <= tolerance:
+            if masses.where(F.col("move") > tolerance).isEmpty():
                 return masses

@@ -1,4 +1,10 @@
-"""From landed text cells to one typed row per paper."""
+"""From landed text cells to one typed row per paper.
+
+*Cells* are the seven paper fields as text, the way CSV files and messages carry them. *Papers*
+have typed values and an array of `classes`. A paper can be delivered many times, also with other
+values. Each distinct set of values is a *version*, and the most cited one counts, so that neither
+replays nor the order of the rows change a result.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubimpact.functions.cells import read_classes, read_count, read_date, read_decimal
+from pubimpact.functions.cells import (
+    read_class_list,
+    read_classes,
+    read_count,
+    read_date,
+    read_decimal,
+    split_class_list,
+)
 from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import PAPER_VALUES
 
@@ -22,14 +35,53 @@ _CELL_READERS = {
 }
 
 # Among the versions of a paper, the one that is greatest in these values is kept.
-_PREFERENCE = ("citation_count", "ref_count", "author_count", "public_date", "source_weight")
+_PREFERENCE = (
+    "citation_count",
+    "ref_count",
+    "author_count",
+    "public_date",
+    "source_weight",
+    "class_list",
+)
+
+
+def _read_values(cells: DataFrame, class_list: Column) -> DataFrame:
+    typed = {name: read(F.col(name)) for name, read in _CELL_READERS.items()}
+    return cells.withColumns({**typed, "class_list": class_list})
 
 
 def type_cells(cells: DataFrame) -> DataFrame:
     """Replace the text cells by typed values, and `class_list` by the array `classes`."""
-    typed = {name: read(F.col(name)) for name, read in _CELL_READERS.items()}
-    typed["classes"] = read_classes(F.col("class_list"))
-    return cells.withColumns(typed).drop("class_list")
+    typed = _read_values(cells, read_classes(F.col("class_list")))
+    return typed.withColumnRenamed("class_list", "classes")
+
+
+def _versions(cells: DataFrame) -> DataFrame:
+    # The classes stay one string until a version is chosen: arrays cost more to sort and shuffle.
+    return _read_values(cells, read_class_list(F.col("class_list")))
+
+
+def _choose(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    kept = keep_greatest(rows, keys, _PREFERENCE, **totals)
+    split = kept.withColumn("class_list", split_class_list(F.col("class_list")))
+    return split.withColumnRenamed("class_list", "classes")
+
+
+def distinct_papers(cells: DataFrame, scope: Sequence[str] = ("batch",)) -> DataFrame:
+    """One typed row per id within `scope`, from the cells of the paper's most cited version."""
+    return _choose(_versions(cells), [*scope, "paper_id"])
+
+
+def count_versions(cells: DataFrame) -> DataFrame:
+    """`distinct_papers` per batch, with each paper's number of `copies` and of `versions`."""
+    versions = _versions(cells).groupBy(*PAPER_KEY, *_CELL_READERS, "class_list").count()
+    return _choose(versions, PAPER_KEY, copies=F.sum("count"), versions=F.count("*")).drop("count")
+
+
+def best_versions(papers: DataFrame, scope: Sequence[str] = ("batch",)) -> DataFrame:
+    """Like `distinct_papers`, for papers that are typed already."""
+    listed = papers.withColumn("class_list", F.array_join("classes", ","))
+    return keep_greatest(listed, [*scope, "paper_id"], _PREFERENCE).drop("class_list")
 
 
 def with_period(papers: DataFrame) -> DataFrame:
@@ -39,21 +91,6 @@ def with_period(papers: DataFrame) -> DataFrame:
     )
 
 
-def best_versions(
-    papers: DataFrame, scope: Sequence[str] = ("batch",), **totals: Column
-) -> DataFrame:
-    """One row per id within `scope`: the most cited version, whatever the order of the rows."""
-    comparable = papers.withColumn("_classes", F.array_join("classes", ","))
-    kept = keep_greatest(comparable, [*scope, "paper_id"], [*_PREFERENCE, "_classes"], **totals)
-    return kept.drop("_classes")
-
-
-def count_versions(papers: DataFrame) -> DataFrame:
-    """`best_versions` per batch, with each paper's number of `copies` and distinct `versions`."""
-    versions = papers.groupBy(*PAPER_KEY, *PAPER_VALUES).agg(F.count("*").alias("_rows"))
-    return best_versions(versions, copies=F.sum("_rows"), versions=F.count("*")).drop("_rows")
-
-
 def per_distinct_class(papers: DataFrame) -> DataFrame:
     """A row per paper and `class_code`, once even if the paper lists the code twice."""
     return papers.withColumn("class_code", F.explode(F.array_distinct("classes"))).drop("classes")

@@ -38,16 +38,17 @@ def keep_greatest(
 ) -> DataFrame:
     """One whole row per key: the greatest by `order`, then by the other columns, nulls lowest.
 
-    `totals` are further aggregates over all rows of the key. Every task reduces its own rows
-    first, so a key's copies are never gathered in one place.
+    `totals` are further aggregates over all rows of the key, which replace columns of their name.
+    Every task reduces its own rows first, so a key's copies are never gathered in one place.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
+    kept = [name for name in rows.columns if name not in totals]
+    others = [name for name in kept if name not in (*keys, *order)]
     best = F.max(F.struct(*order, *others)).alias("_best")
     # The aggregate sorts by its keys. Ids share long prefixes, so a leading hash sorts faster.
     grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         best, *[total.alias(name) for name, total in totals.items()]
     )
-    return grouped.select(*[n if n in keys else f"_best.{n}" for n in rows.columns], *totals)
+    return grouped.select(*[n if n in keys else f"_best.{n}" for n in kept], *totals)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pubimpact.functions.scores import (
     impact_score,
     sum_scores,
 )
-from pubimpact.operators.papers import best_versions, type_cells, with_period
+from pubimpact.operators.papers import distinct_papers, with_period
 from pubimpact.operators.relational import join_summary
 from pubimpact.schemas import PAPER_VALUES
 from pubimpact.sources.folders import materialize
@@ -64,12 +64,19 @@ def quarterly_totals(scored: DataFrame, scope: Sequence[str] = ("batch",)) -> Da
     )
 
 
-def impact_by_quarter(
+def impact_of_papers(
     papers: DataFrame, scope: Sequence[str] = ("batch",), weights: Weights = DEFAULT_WEIGHTS
 ) -> DataFrame:
-    """The impact report of typed papers that may have been delivered more than once."""
-    kept = materialize(best_versions(papers, scope).select(*scope, *PAPER_VALUES))
-    return quarterly_totals(score_papers(kept, scope, weights), scope)
+    """The impact report of typed papers that have one row each. They are computed only once."""
+    values = materialize(papers.select(*scope, *PAPER_VALUES))
+    return quarterly_totals(score_papers(values, scope, weights), scope)
+
+
+def impact_by_quarter(
+    cells: DataFrame, scope: Sequence[str] = ("batch",), weights: Weights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """The impact report of landed rows, among which a paper may be any number of times."""
+    return impact_of_papers(distinct_papers(cells, scope), scope, weights)
 
 
 def corpus_papers(cells: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def corpus_papers(cells: DataFrame) -> DataFrame:
     complete = F.col("_has_date")
     for value in ("source_weight", *MAXIMUM_OF, "classes"):
         complete &= F.col(value).isNotNull()
-    papers = best_versions(type_cells(dated), scope=())
+    papers = distinct_papers(dated, scope=())
     return papers.withColumn("complete", complete).drop("_has_date")
 
 

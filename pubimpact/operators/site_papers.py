@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pubimpact.functions.cells import format_site_id, list_size, read_iso_date, read_site_number
 from pubimpact.functions.json_values import JsonValue
 from pubimpact.functions.text import file_name
-from pubimpact.operators.relational import number_rows, with_json
+from pubimpact.operators.relational import join_summary, number_rows, with_json
 from pubimpact.schemas import SITE_WEIGHT
 
 UNKNOWN_CLASS = "UNKNOWN"
@@ -79,8 +79,8 @@ def card_candidates(cards: DataFrame, overviews: DataFrame, on: Sequence[str]) -
 
 def with_subject_class(rows: DataFrame, subject_classes: DataFrame) -> DataFrame:
     """Add the `class_code` of each row's `subject`."""
-    joined = rows.join(subject_classes.select("subject", "class_code"), "subject", "left")
-    return joined.fillna(UNKNOWN_CLASS, subset=["class_code"])
+    classes = subject_classes.select("subject", "class_code")
+    return join_summary(rows, classes, ["subject"], "left").fillna({"class_code": UNKNOWN_CLASS})
 
 
 def last_site_number(papers: DataFrame) -> int:

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from pubimpact.operators.articles import summarize_details
 from pubimpact.operators.site_papers import card_candidates
 from pubimpact.plans import impact, index, site
+from pubimpact.session import run_together
 from pubimpact.sources.folders import child_names, create_marker, exists, materialize
 from pubimpact.sources.tables import read_table
 from pubimpact.sources.topics import FolderTopics
@@ -47,9 +46,9 @@ class Deliveries:
 class DailyRun:
     """The run that is due in a workspace: the last one if it is unfinished, else a new one.
 
-    Unpacked archives, cards and details are shared by all runs, so finished work is skipped.
-    Topics and landed files belong to one run, under `runs/<number>/`, because citation counts
-    and site ids change between runs and an outdated version must not reach a report.
+    Unpacked archives, checked records, cards and details are shared by all runs, so finished work
+    is skipped. Topics and landed files belong to one run, under `runs/<number>/`, because citation
+    counts and site ids change between runs and an outdated version must not reach a report.
     """
 
     def __init__(self, spark: SparkSession, deliveries: Deliveries, workspace: Workspace) -> None:
@@ -64,16 +63,11 @@ class DailyRun:
     def run(self, until: str = STAGES[-1]) -> None:
         """Do the stages up to `until` that are not done yet. Each is safe to repeat."""
         wanted = STAGES[: STAGES.index(until) + 1]
-        with ThreadPoolExecutor() as pool:
-            running = [
-                pool.submit(
-                    inheritable_thread_target(self._spark)(self._finish),
-                    [stage for stage in branch if stage in wanted],
-                )
-                for branch in (_INDEX_BRANCH, _SITE_BRANCH)
-            ]
-        for branch in running:
-            branch.result()
+        run_together(
+            self._spark,
+            lambda: self._finish([stage for stage in _INDEX_BRANCH if stage in wanted]),
+            lambda: self._finish([stage for stage in _SITE_BRANCH if stage in wanted]),
+        )
         self._finish(wanted)
 
     def _finish(self, stages: Sequence[str]) -> None:
@@ -93,13 +87,10 @@ class DailyRun:
         index.unpack_deliveries(self._deliveries.record_archives, self._workspace)
 
     def _publish_records(self) -> None:
-        index.publish_records(
-            self._deliveries.record_files,
-            self._deliveries.citation_lookups,
-            self._topics,
-            self._workspace,
-            unpacked=index.unpacked_store(self._spark, self._workspace).read(),
-        )
+        unpacked = index.unpacked_store(self._spark, self._workspace).read()
+        files, lookups = self._deliveries.record_files, self._deliveries.citation_lookups
+        checked = index.check_new_deliveries(files, unpacked, self._workspace)
+        index.publish_accepted(checked, lookups, self._topics)
 
     def _extract_pages(self) -> None:
         cards = materialize(site.harvest_cards(self._deliveries.search_pages, self._workspace))

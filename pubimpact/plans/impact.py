@@ -55,8 +55,8 @@ def report_batches(
         logger.warning("No papers are landed in %s for %s", landed, missing or "any batch")
     if found:
         cells = PAPERS.read_partitions(spark, landed, BATCH, multiline)
-        papers = type_cells(cells.where(F.col("batch").isin(found)))
-        write_batch_reports(impact_by_quarter(papers, weights=weights), reports, found)
+        totals = impact_by_quarter(cells.where(F.col("batch").isin(found)), weights=weights)
+        write_batch_reports(totals, reports, found)
     return missing
 
 
@@ -73,4 +73,4 @@ def report_corpus(
     if complete_only:
         write_report(complete_impact_by_quarter(cells, weights), report)
     else:
-        write_report(impact_by_quarter(type_cells(cells), (), weights), report)
+        write_report(impact_by_quarter(cells, (), weights), report)

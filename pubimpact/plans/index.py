@@ -1,37 +1,44 @@
 """Jobs of the index branch, from delivered archives and record files to messages and reports.
 
-A job that takes a `year` works on that batch year alone and leaves the others' outputs as they
-are; without one it runs all years at once.
+A job that is given `years` works on those batch years alone and leaves the others' outputs as
+they are; otherwise it runs all years at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubimpact.operators import archives, records
 from pubimpact.operators.citations import latest_counts
 from pubimpact.operators.messages import record_messages
-from pubimpact.operators.scoring import impact_by_quarter
+from pubimpact.operators.papers import best_versions
+from pubimpact.operators.scoring import impact_of_papers
+from pubimpact.plans.progress import Progress
+from pubimpact.session import run_together
 from pubimpact.sources.csv_files import BATCH_YEAR, write_batch_reports
 from pubimpact.sources.folders import Scratch
 from pubimpact.sources.stores import AppendOnlyTable
-from pubimpact.sources.tables import replace_partitions
+from pubimpact.sources.tables import partition_values, read_if_written, replace_partitions
 from pubimpact.sources.topics import Topics
 from pubimpact.workspace import Workspace
 
+Years = Sequence[int] | None
+
 # Up to this many new archives are picked by name, so that the others are not even read.
 MAX_NAMED_ARCHIVES = 1_000
 
 
-def _of_year(rows: DataFrame, year: int | None) -> DataFrame:
-    return rows if year is None else rows.where(F.col("batch_year") == year)
+def _of_years(rows: DataFrame, years: Years) -> DataFrame:
+    return rows if years is None else rows.where(F.col("batch_year").isin(*years))
 
 
-def _write_years(rows: DataFrame, table: str, year: int | None) -> DataFrame:
-    replace_partitions(rows, table, "batch_year", None if year is None else [year])
-    written = rows.sparkSession.read.schema(rows.schema).parquet(table)
-    return _of_year(written, year).select(rows.columns)
+def _write_years(rows: DataFrame, table: str, years: Years) -> DataFrame:
+    """Replace those years of a table with their `rows`, and return them as written."""
+    replace_partitions(_of_years(rows, years), table, "batch_year", years)
+    return _of_years(read_if_written(rows, table), years)
 
 
 def unpacked_store(spark: SparkSession, workspace: Workspace) -> AppendOnlyTable:
@@ -45,7 +52,7 @@ def unpack_deliveries(
     """Add the archives that the store has not seen to it, and return the whole store."""
     store = unpacked_store(deliveries.sparkSession, workspace)
     if store.runs():
-        seen = store.read().where(F.col("member_path").isNull()).select("archive_name")
+        seen = archives.opened_archives(store.read()).select("archive_name")
         unseen = deliveries.join(seen, "archive_name", "left_anti")
         names = [row[0] for row in unseen.select("archive_name").take(max_named + 1)]
         if not names:
@@ -56,9 +63,9 @@ def unpack_deliveries(
     return store.read()
 
 
-def store_texts(files: DataFrame, workspace: Workspace, year: int | None = None) -> DataFrame:
+def store_texts(files: DataFrame, workspace: Workspace, years: Years = None) -> DataFrame:
     """Decode the files into one Unicode text table divided by batch year, and return it."""
-    return _write_years(records.describe_files(_of_year(files, year)), workspace.record_texts, year)
+    return _write_years(records.describe_files(files), workspace.record_texts, years)
 
 
 def snapshot_citations(lookups: DataFrame, workspace: Workspace) -> DataFrame:
@@ -77,9 +84,31 @@ def check_deliveries(files: DataFrame, unpacked: DataFrame | None = None) -> Dat
     return checked.unionByName(archives.unreadable_archives(unpacked), allowMissingColumns=True)
 
 
-def quarantine(checked: DataFrame, workspace: Workspace, year: int | None = None) -> DataFrame:
+def quarantine(checked: DataFrame, workspace: Workspace, years: Years = None) -> DataFrame:
     """Keep the rejected files with their bytes and reason, and return them."""
-    return _write_years(records.rejected_files(checked), workspace.quarantine("records"), year)
+    return _write_years(records.rejected_files(checked), workspace.quarantine("records"), years)
+
+
+def check_new_deliveries(files: DataFrame, unpacked: DataFrame, workspace: Workspace) -> DataFrame:
+    """Bring the table of checked files and their quarantine up to date, and return the table.
+
+    Parsing is by far the costliest step of the branch, so it is repeated only for the batch years
+    that have received a file or an archive since they were last checked.
+    """
+    delivered = files.select("batch_year", "file_path", "modified_at").unionByName(
+        archives.opened_archives(unpacked), allowMissingColumns=True
+    )
+    progress = Progress(workspace.checked_records, delivered, ["batch_year"])
+    checked = check_deliveries(files, unpacked)
+    if years := partition_values(progress.pending_units, "batch_year"):
+        quarantine(_write_years(checked, workspace.checked_records, years), workspace, years)
+        progress.record()
+    return read_if_written(checked, workspace.checked_records)
+
+
+def publish_accepted(checked: DataFrame, lookups: DataFrame, topics: Topics) -> None:
+    """Send a paper, with its latest citation count, for each checked file that was accepted."""
+    topics.publish(record_messages(records.accepted_records(checked, latest_counts(lookups))))
 
 
 def publish_records(
@@ -87,14 +116,18 @@ def publish_records(
     lookups: DataFrame,
     topics: Topics,
     workspace: Workspace,
-    year: int | None = None,
+    years: Years = None,
     unpacked: DataFrame | None = None,
 ) -> None:
     """Send a paper for each accepted record to its year's topic, and quarantine the others."""
-    with Scratch(files.sparkSession, "records") as scratch:
-        checked = scratch.table(_of_year(check_deliveries(files, unpacked), year))
-        quarantine(checked, workspace, year)
-        topics.publish(record_messages(records.accepted_records(checked, latest_counts(lookups))))
+    spark = files.sparkSession
+    with Scratch(spark, "records") as scratch:
+        checked = scratch.table(_of_years(check_deliveries(files, unpacked), years))
+        run_together(
+            spark,
+            lambda: publish_accepted(checked, lookups, topics),
+            lambda: quarantine(checked, workspace, years),
+        )
 
 
 def report_records(
@@ -102,15 +135,18 @@ def report_records(
     files: DataFrame,
     lookups: DataFrame,
     workspace: Workspace,
-    year: int | None = None,
+    years: Years = None,
 ) -> None:
     """Unpack and validate, write the papers, and replace the report of each batch year."""
-    unpacked = unpack_deliveries(_of_year(deliveries, year), workspace)
-    with Scratch(files.sparkSession, "records") as scratch:
-        checked = scratch.table(_of_year(check_deliveries(files, unpacked), year))
-        quarantine(checked, workspace, year)
-        papers = records.record_papers(checked, latest_counts(lookups))
-        papers = _write_years(papers, workspace.record_papers, year)
-    reports = impact_by_quarter(papers, scope=["batch_year"])
-    years = None if year is None else [year]
+    spark = files.sparkSession
+    unpacked = unpack_deliveries(_of_years(deliveries, years), workspace)
+    with Scratch(spark, "records") as scratch:
+        checked = scratch.table(_of_years(check_deliveries(files, unpacked), years))
+        accepted = records.record_papers(checked, latest_counts(lookups))
+        papers, _ = run_together(
+            spark,
+            lambda: _write_years(accepted, workspace.record_papers, years),
+            lambda: quarantine(checked, workspace, years),
+        )
+    reports = impact_of_papers(best_versions(papers, ["batch_year"]), ["batch_year"])
     write_batch_reports(reports, workspace.record_reports, years, BATCH_YEAR)

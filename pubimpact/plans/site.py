@@ -2,56 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.operators import articles, cards, site_papers
 from pubimpact.operators.cards import SEARCH_UNIT
 from pubimpact.operators.messages import site_messages
-from pubimpact.operators.relational import is_small, join_summary
+from pubimpact.operators.relational import is_small
 from pubimpact.operators.scoring import quarterly_totals, score_papers
+from pubimpact.plans.progress import Progress, fingerprint
+from pubimpact.session import run_together
 from pubimpact.sources.csv_files import write_report
 from pubimpact.sources.folders import Scratch, materialize
-from pubimpact.sources.stores import AppendOnlyTable
 from pubimpact.sources.tables import partition_writer
 from pubimpact.sources.topics import Topics
 from pubimpact.workspace import Workspace
 
-_WRITTEN_UNIT = "subject string, search_year int, fingerprint bigint"
-
-
-def _fingerprint(*columns: str) -> Column:
-    """An aggregate over distinct rows that changes when one is added, whatever their order."""
-    return F.bit_xor(F.xxhash64(*columns))
-
-
-class _Progress:
-    """Which subject-years of a folder are not yet fully written from the given input rows.
-
-    A subject-year is recorded, with a fingerprint of its input, only after it has been written.
-    So it is written again if a run stops midway, and when new input arrives for it.
-    """
-
-    def __init__(self, folder: str, inputs: DataFrame) -> None:
-        self._written = AppendOnlyTable(inputs.sparkSession, f"{folder}_written", _WRITTEN_UNIT)
-        self._first_run = not self._written.runs()
-        latest = F.max_by("fingerprint", "run").alias("fingerprint")
-        done = self._written.read().groupBy(*SEARCH_UNIT).agg(latest)
-        due = inputs.groupBy(*SEARCH_UNIT).agg(_fingerprint(*inputs.columns).alias("fingerprint"))
-        self._pending = materialize(due.join(done, due.columns, "left_anti"))
-
-    def is_complete(self) -> bool:
-        return not self._first_run and self._pending.isEmpty()
-
-    def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows of the subject-years that are to be written."""
-        if self._first_run:
-            return rows
-        return join_summary(rows, self._pending.select(*SEARCH_UNIT), SEARCH_UNIT)
-
-    def record(self) -> None:
-        self._written.append(self._pending)
-
 
 def _write_units(rows: DataFrame, folder: str) -> None:
     # Ranges give each subject-year few files, yet spread a very large one over many tasks.
@@ -70,14 +36,18 @@ def harvest_cards(search_pages: DataFrame, workspace: Workspace) -> DataFrame:
     Incomplete cards go to the quarantine. Subject-years without new pages are skipped.
     """
     fetches = search_pages.select(*SEARCH_UNIT, "page_id", "fetched_at")
-    progress = _Progress(workspace.cards, fetches)
+    progress = Progress(workspace.cards, fetches, SEARCH_UNIT)
+    checked = cards.check_cards(progress.pending(search_pages))
     if not progress.is_complete():
         with Scratch(search_pages.sparkSession, "cards") as scratch:
-            checked = scratch.table(cards.check_cards(progress.pending(search_pages)))
-            _write_units(cards.rejected_cards(checked), workspace.quarantine("cards"))
-            _write_units(cards.accepted_cards(checked), workspace.cards)
+            parsed = scratch.table(checked)
+            run_together(
+                parsed.sparkSession,
+                lambda: _write_units(cards.accepted_cards(parsed), workspace.cards),
+                lambda: _write_units(cards.rejected_cards(parsed), workspace.quarantine("cards")),
+            )
         progress.record()
-    return _read_units(cards.accepted_cards(cards.check_cards(search_pages)), workspace.cards)
+    return _read_units(cards.accepted_cards(checked), workspace.cards)
 
 
 def _linked_pages(article_pages: DataFrame, harvested: DataFrame) -> DataFrame:
@@ -94,19 +64,19 @@ def enrich_cards(harvested: DataFrame, article_pages: DataFrame, workspace: Work
     Subject-years with neither new cards nor new fetches of their links are skipped.
     """
     fetches = article_pages.groupBy(F.col("url").alias("link")).agg(
-        _fingerprint(*articles.FETCH_ORDER).alias("fetches")
+        fingerprint(*articles.FETCH_ORDER).alias("fetches")
     )
     listed = harvested.groupBy(*SEARCH_UNIT, "link").agg(
-        _fingerprint("page_id", "pos").alias("cards")
+        fingerprint("page_id", "pos").alias("cards")
     )
-    progress = _Progress(workspace.articles, listed.join(fetches, "link"))
+    progress = Progress(workspace.articles, listed.join(fetches, "link"), SEARCH_UNIT)
+    pending = progress.pending(harvested)
+    enriched = articles.attach_details(pending, _linked_pages(article_pages, pending))
     if not progress.is_complete():
-        pending = progress.pending(harvested)
-        enriched = articles.attach_details(pending, _linked_pages(article_pages, pending))
         with Scratch(harvested.sparkSession, "articles") as scratch:
             _write_units(scratch.table(enriched), workspace.articles)
         progress.record()
-    return _read_units(articles.attach_details(harvested, article_pages), workspace.articles)
+    return _read_units(enriched, workspace.articles)
 
 
 def write_papers(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pubimpact.functions.periods import COVERED_QUARTERS, QuarterRange
 from pubimpact.operators import series
 from pubimpact.schemas import ARTICLE_BATCH
+from pubimpact.session import run_together
 from pubimpact.sources import csv_files
 from pubimpact.sources.csv_files import CsvLayout
 from pubimpact.workspace import Workspace
@@ -21,6 +22,11 @@ from pubimpact.workspace import Workspace
 _YEAR_KEY = ("class_code", "pub_year")
 
 
+def _in_class_ranges(rows: DataFrame) -> DataFrame:
+    # This one shuffle serves both the running totals of each class and the order of the files.
+    return rows.repartitionByRange("class_code")
+
+
 def _write_sorted(layout: CsvLayout, rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     layout.write(rows.orderBy(*order), path)
     return layout.read(rows.sparkSession, path)
@@ -33,14 +39,16 @@ def _write_labelled(layout: CsvLayout, rows: DataFrame, path: str) -> DataFrame:
 
 def write_cumulative(quarters: DataFrame, path: str) -> DataFrame:
     """Write a series with its running total."""
-    return _write_labelled(csv_files.CUMULATIVE, series.cumulative(quarters), path)
+    accumulated = series.accumulate(_in_class_ranges(series.sum_by_quarter(quarters)))
+    return _write_labelled(csv_files.CUMULATIVE, accumulated, path)
 
 
 def write_filled(
     quarters: DataFrame, path: str, covered: QuarterRange = COVERED_QUARTERS
 ) -> DataFrame:
     """Write a series with scores carried into its gaps, and its running total."""
-    return _write_labelled(csv_files.LABELLED, series.filled(quarters, covered), path)
+    filled = series.filled(_in_class_ranges(series.sum_by_quarter(quarters)), covered)
+    return _write_labelled(csv_files.LABELLED, filled, path)
 
 
 def write_merged(existing: DataFrame, new: DataFrame, path: str) -> DataFrame:
@@ -55,7 +63,7 @@ def write_yearly(years: DataFrame, path: str) -> DataFrame:
 
 def write_cumulative_yearly(years: DataFrame, path: str) -> DataFrame:
     """Write yearly scores with their running total."""
-    accumulated = series.accumulate_years(years)
+    accumulated = series.accumulate_years(_in_class_ranges(years))
     return _write_sorted(csv_files.CUMULATIVE_YEARLY, accumulated, _YEAR_KEY, path)
 
 
@@ -75,11 +83,12 @@ def run_trends(
         csv_files.QUARTERLY.read(spark, files, multiline=multiline)
         for files in (existing_files, new_files)
     )
-    merged = write_merged(
-        write_filled(existing, workspace.trend("filled"), covered),
-        write_cumulative(new, workspace.trend("cumulative")),
-        workspace.trend("merged"),
+    filled, cumulative = run_together(
+        spark,
+        lambda: write_filled(existing, workspace.trend("filled"), covered),
+        lambda: write_cumulative(new, workspace.trend("cumulative")),
     )
+    merged = write_merged(filled, cumulative, workspace.trend("merged"))
     return write_yearly(series.yearly(merged), workspace.trend("yearly"))
 
 

@@ -25,7 +25,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return papers.best_versions(papers.type_cells(_rows(spark, data_dir)))
+    return papers.distinct_papers(_rows(spark, data_dir))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def impact_report_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def papers_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's yearly and cumulative impact, from the landed papers of both sources."""
-    reports = scoring.impact_by_quarter(papers.type_cells(_rows(spark, data_dir)))
+    reports = scoring.impact_by_quarter(_rows(spark, data_dir))
     return trends.trends_from_reports(reports, Workspace.temporary(spark))
 
 
@@ -72,7 +72,7 @@ def typed_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per paper and batch, with how often and in how many versions it was landed."""
-    return papers.count_versions(papers.type_cells(_rows(spark, data_dir)))
+    return papers.count_versions(_rows(spark, data_dir))
 
 
 def paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def paper_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored papers after the messages are merged in, and what that did to each."""
     table = updates.paper_table(spark, Workspace.temporary(spark).papers)
-    table.merge(_papers(spark, data_dir))
+    table.load(_papers(spark, data_dir))
     changes = updates.merge_messages(table, read_table(spark, data_dir, "paper_messages"))
     merged = table.read().join(changes.select(*PAPER_KEY, "outcome"), list(PAPER_KEY), "left")
     return merged.fillna("unchanged", subset=["outcome"])

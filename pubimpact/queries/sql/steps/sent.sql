@@ -20,7 +20,7 @@ sent AS (
         nullif(item ->> 'refCount', '') AS ref_count,
         CASE
             WHEN json_type(item, '$.Class') <> 'ARRAY' THEN nullif(item ->> 'Class', '')
-            WHEN json_array_length(item, '$.Class') = 0 THEN '[]'
+            WHEN list_count(item ->> '$.Class[*]') = 0 AND json_exists(item, '$.Class') THEN '[]'
             WHEN json_array_length(item, '$.Class') > 0
                 THEN '[''' || array_to_string(item ->> '$.Class[*]', ''', ''') || ''']'
         END AS class_list

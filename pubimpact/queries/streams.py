@@ -11,7 +11,7 @@ from pubimpact.schemas import PAPER_FIELDS
 from pubimpact.sources.csv_files import BATCH, PAPERS, read_batch_reports
 from pubimpact.sources.folders import Scratch
 from pubimpact.sources.tables import read_table, stream_table
-from pubimpact.streaming import landing, tracking, traffic
+from pubimpact.streaming import arrivals, landing, tracking, traffic
 from pubimpact.workspace import Workspace
 
 
@@ -79,7 +79,7 @@ def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_record_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every record after all record files have arrived."""
     files = stream_table(spark, data_dir, "record_files")
-    return tracking.track_records(files, Workspace.temporary(spark))
+    return arrivals.track_records(files, Workspace.temporary(spark))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

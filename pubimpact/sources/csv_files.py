@@ -20,9 +20,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# By default Spark reads both a blank cell and "" as null. With a null text that no file holds,
-# a blank cell still reads as null while "" stays the empty string, which is a valid class.
-_UNUSED_NULL_TEXT = "\x00null\x00"
+_READING = {
+    # Cells are read by position, so a file with other headers must fail, not swap two counts.
+    "enforceSchema": False,
+    # By default Spark reads both a blank cell and "" as null. With a null text that no file holds,
+    # a blank cell still reads as null while "" stays the empty string, which is a valid class.
+    "nullValue": "\x00null\x00",
+}
 
 # Only reports, which are wanted as one file each, are not cut after this many rows.
 _FILE_LIMIT = {"maxRecordsPerFile": 2_000_000}
@@ -41,15 +45,13 @@ class CsvLayout:
     fields: tuple[Field, ...]
 
     def read(self, spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
-        """Read files or folders under their column names. A missing path is an error.
+        """Read files or folders under their column names. A missing path or wrong header fails.
 
         With `multiline`, cells may hold line breaks, but a file is not split over tasks. That
         suits the files written here, whose size is bounded. Jobs turn it off for other input.
         """
         schema = ", ".join(f"`{field.header}` {field.data_type}" for field in self.fields)
-        rows = spark.read.csv(
-            path, schema, multiLine=multiline, nullValue=_UNUSED_NULL_TEXT, **_DIALECT
-        )
+        rows = spark.read.csv(path, schema, multiLine=multiline, **_DIALECT, **_READING)
         return rows.selectExpr(*[f"`{field.header}` AS {field.column}" for field in self.fields])
 
     def read_partitions(

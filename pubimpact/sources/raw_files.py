@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from pubimpact.functions.periods import utc_clock
 from pubimpact.functions.text import blank_as_null, file_name, percent_decode
+from pubimpact.session import unset_among, using_settings
 from pubimpact.sources.folders import absolute_path
 from pubimpact.sources.tables import BYTES_PER_TRIGGER
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files under `<folder>/<year>/`, shaped like the table `record_files`."""
-    return _as_record_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+    return _as_record_files(_read_tree(spark, folder, "binaryFile"), folder)
 
 
 def stream_record_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +28,8 @@ def stream_record_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_record_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files under `folder`, whose names hold their year, shaped like `record_archives`."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
+    """The ZIP files under `folder` that have a year in their name, like `record_archives`."""
+    files = _read_tree(spark, folder, "binaryFile", pathGlobFilter="*[0-9][0-9][0-9][0-9]*.zip")
     path = _relative_path(spark, folder)
     year = F.regexp_substr(file_name(path), F.lit("[0-9]{4}"))
     return files.select(
@@ -39,7 +41,7 @@ def read_record_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole text of each file under `folder`, shaped like the table `listing_files`."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = _read_tree(spark, folder, "text", wholetext=True)
     path = _relative_path(spark, folder)
     written_for = blank_as_null(F.regexp_extract(path, r"\Afile_path=([^/]+)/part-", 1))
     return files.select(
@@ -53,6 +55,13 @@ def write_listing_files(listing_files: DataFrame, folder: str) -> None:
     listing_files.write.partitionBy("file_path").text(folder)
 
 
+def _read_tree(spark: SparkSession, folder: str, file_format: str, **options: object) -> DataFrame:
+    # Unless it is given a limit, Spark lists every single subfolder in a task of its own.
+    limit = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    with using_settings(spark, unset_among(spark, limit)):
+        return spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
+
+
 def _as_record_files(files: DataFrame, folder: str) -> DataFrame:
     path = _relative_path(files.sparkSession, folder)
     return files.select(
@@ -60,7 +69,7 @@ def _as_record_files(files: DataFrame, folder: str) -> DataFrame:
         F.substring_index(path, "/", 1).try_cast("int").alias("batch_year"),
         utc_clock(F.col("modificationTime")).alias("modified_at"),
         F.col("content").alias("file_bytes"),
-    )
+    ).dropna(subset=["batch_year"])
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:

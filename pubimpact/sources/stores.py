@@ -58,21 +58,24 @@ class KeyedTable:
     partition_by: str
 
     def read(self) -> DataFrame:
+        """All rows; none if the table has not been written yet."""
         self._finish_stopped_merge()
-        if not self._partitions():
+        if not partition_folders(self.spark, self.path, self.partition_by):
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def load(self, rows: DataFrame) -> None:
+        """Make `rows`, one per key, the whole content of their partitions. Repeat it if stopped."""
+        self._finish_stopped_merge()
+        self._replace_partitions(rows)
+
     def merge(self, rows: DataFrame) -> None:
-        """Insert `rows`, one per key, in place of the stored rows with their keys.
+        """Insert `rows`, one per key, in place of the stored rows with their keys: all or none.
 
         Merging the same rows again changes nothing. They are read more than once, so pass
         them materialized if they are costly to compute.
         """
         stored = self.read()
-        if not self._partitions():
-            self._replace_partitions(rows)
-            return
         touched = partition_values(rows, self.partition_by)
         if not touched:
             return
@@ -89,9 +92,6 @@ class KeyedTable:
     def _staging(self) -> str:
         return f"{self.path}/_merges"
 
-    def _partitions(self) -> dict[str, str]:
-        return partition_folders(self.spark, self.path, self.partition_by)
-
     def _replace_partitions(self, rows: DataFrame) -> None:
         partition_writer(rows, [self.partition_by]).parquet(self.path)
 

@@ -1,8 +1,8 @@
-"""Stateful consumers: new versions of papers, running maxima, and the current index records.
+"""Stateful consumers: the new versions of papers, and each batch's running maxima.
 
-None uses a watermark, because a replay or an older version can arrive at any time. All keep their
-state in streaming aggregations, which every task reduces before the shuffle, so one key that
-floods a stream does not flood a task.
+Neither uses a watermark, because a replay can arrive at any time. Both keep their state in
+streaming aggregations, which every task reduces before the shuffle, so one key that floods a
+stream does not flood a task, as it would with `dropDuplicates`.
 """
 
 from __future__ import annotations
@@ -12,27 +12,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pubimpact.functions import record_fields as fields
 from pubimpact.functions.scores import MAXIMUM_OF
 from pubimpact.operators.messages import sent_papers
 from pubimpact.operators.papers import PAPER_KEY
-from pubimpact.operators.records import VERSION_ORDER, record_versions
-from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import PAPER_VALUES
-from pubimpact.sources.folders import Scratch
-from pubimpact.sources.stores import KeyedTable
 from pubimpact.sources.tables import read_if_written
 from pubimpact.streaming.drain import drain_by_batch, write_epoch
 from pubimpact.workspace import Workspace
 
-# The number of folders of the record store. It must stay the same for the life of a store.
-RECORD_BUCKETS = 16
-
-_STORED_RECORD = (
-    "record_id string, file_path string, batch_year int, modified_at timestamp_ntz, "
-    "doi string, title string, deliveries bigint, bucket bigint"
-)
-
 
 def pass_new_versions(messages: DataFrame, workspace: Workspace) -> DataFrame:
     """Append each version of a paper to a table when it is first seen, and return the table."""
@@ -79,22 +66,3 @@ def track_maxima(messages: DataFrame, workspace: Workspace) -> DataFrame:
 
     drain_by_batch(maxima, write, workspace.checkpoint("maxima"), "complete")
     return read_if_written(maxima, workspace.maxima)
-
-
-def track_records(
-    files: DataFrame, workspace: Workspace, buckets: int = RECORD_BUCKETS
-) -> DataFrame:
-    """Merge a stream of record files into a table of current records, and return the table."""
-    store = KeyedTable(
-        files.sparkSession, workspace.current_records, _STORED_RECORD, ["record_id"], "bucket"
-    )
-    versions = record_versions(files, doi=fields.DOI.text(), title=fields.TITLE.text())
-    current = keep_greatest(versions, ["record_id"], VERSION_ORDER, deliveries=F.count("*"))
-
-    def merge(changed: DataFrame, _epoch: int) -> None:
-        bucketed = changed.withColumn("bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)))
-        with Scratch(store.spark, "arrivals") as scratch:
-            store.merge(scratch.table(bucketed))
-
-    drain_by_batch(current, merge, workspace.checkpoint("current_records"), "update")
-    return store.read().drop("bucket")

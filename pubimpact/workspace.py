@@ -15,7 +15,9 @@ class Workspace:
 
         self.unpacked = f"{root}/index/unpacked"
         self.record_texts = f"{root}/index/texts"
+        self.checked_records = f"{root}/index/checked"
         self.citation_counts = f"{root}/index/citation_counts"
+        self.record_arrivals = f"{root}/index/arrivals"
         self.current_records = f"{root}/index/current_records"
         self.record_papers = f"{root}/index/papers"
         self.record_reports = f"{root}/index/reports"

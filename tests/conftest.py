@@ -8,6 +8,8 @@ from tests import samples
 from tests.scrambling import scramble
 from tests.support import load_tables, write_tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run many tiny jobs, whose code is not worth the optimizing compiler's time.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },

@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tests.plain import papers
-from tests.plain.common import INVALID, group, load_json
+from tests.plain.common import INVALID, group, known, load_json
 
 KEYS = {
     "paper_id": "id",
@@ -18,7 +18,7 @@ KEYS = {
 
 def cell(value):
     if isinstance(value, list):
-        return "[" + ", ".join(f"'{code}'" for code in value) + "]"
+        return "[" + ", ".join(f"'{code}'" for code in known(value)) + "]"
     return value or None
 
 

@@ -74,7 +74,7 @@ def test_the_index_branch_step_by_step_and_in_one_go(spark, workspace, run, fold
 
 def test_arriving_files_are_tracked(spark, workspace, run, folders):
     run("track-records", "--record-files", folders / "records")
-    stored = spark.read.parquet(workspace.current_records).drop("bucket")
+    stored = spark.read.parquet(workspace.current_records).drop("epoch", "bucket")
     assert_rows(stored, records.stream_record_arrivals(TABLES))
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pubimpact.functions.periods import QuarterRange
 from pubimpact.functions.scores import Weights
 from pubimpact.operators import archives, articles
-from pubimpact.operators.papers import best_versions, type_cells
+from pubimpact.operators.papers import distinct_papers
 from pubimpact.plans import impact, index, site, trends, updates
 from pubimpact.sources import stores
 from pubimpact.sources.csv_files import BATCH_YEAR, QUARTERLY, read_batch_reports
@@ -109,7 +109,7 @@ def test_the_trend_job_writes_every_step_in_order(spark, workspace, tmp_path):
 @pytest.fixture
 def paper_table(spark, workspace):
     table = updates.paper_table(spark, workspace.papers)
-    table.merge(best_versions(type_cells(frame(spark, "paper_rows", samples.PAPER_ROWS))))
+    table.load(distinct_papers(frame(spark, "paper_rows", samples.PAPER_ROWS)))
     updates.write_reports(table.read(), workspace.reports)
     return table
 
@@ -173,8 +173,8 @@ def test_unpacking_skips_finished_archives_and_redoes_a_stopped_run(spark, works
 def test_one_year_of_records_is_reported_without_touching_the_others(spark, workspace):
     names = ("record_archives", "record_files", "citation_lookups")
     inputs = [frame(spark, name, samples.ODD_TABLES[name]) for name in names]
-    index.report_records(*inputs, workspace, year=2021)
-    index.report_records(*inputs, workspace, year=2020)
+    index.report_records(*inputs, workspace, years=[2021])
+    index.report_records(*inputs, workspace, years=[2020])
 
     expected = records.records_to_report(as_dicts(**samples.ODD_TABLES))
     reports = read_batch_reports(spark, workspace.record_reports, BATCH_YEAR)
@@ -190,9 +190,9 @@ def test_published_records_go_to_their_topic_under_rising_offsets(spark, workspa
     topics = FolderTopics(workspace.topics)
     files = frame(spark, "record_files", samples.RECORD_FILES)
     lookups = frame(spark, "citation_lookups", samples.CITATION_LOOKUPS)
-    index.publish_records(files, lookups, topics, workspace, year=2022)
+    index.publish_records(files, lookups, topics, workspace, years=[2022])
     first = {row.msg_offset for row in topics.read(spark).collect()}
-    index.publish_records(files, lookups, topics, workspace, year=2022)
+    index.publish_records(files, lookups, topics, workspace, years=[2022])
     second = {row.msg_offset for row in topics.read(spark).collect()} - first
 
     assert len(first) == len(second) and max(first) < min(second)
@@ -262,3 +262,34 @@ def test_listings_that_make_no_paper_are_quarantined_with_their_reason(spark, wo
     expected = [(year, None, "unreadable_file") for year in ("2018", "2021", "2023")]
     expected += [("2020", pos, "no_detail" if pos < 4 else "no_date") for pos in (2, 3, 4, 5)]
     assert_rows([(row.file_path[-9:-5], row.pos, row.reason) for row in rejected], expected)
+
+
+def test_only_years_with_new_files_or_archives_are_checked_again(spark, workspace):
+    def check(files, deliveries):
+        unpacked = index.unpack_deliveries(frame(spark, "record_archives", deliveries), workspace)
+        checked = index.check_new_deliveries(frame(spark, "record_files", files), unpacked, workspace)
+        return checked.select("file_path", "batch_year", "reason")
+
+    def rewritten_years(before):
+        return {int(file.parent.name[-4:]) for file in set(written()) - set(before)}
+
+    def written():
+        return data_files(workspace.checked_records)
+
+    files = [file for file in samples.RECORD_FILES if file[0] != "2021/x/5"]
+    deliveries = [archive for archive in samples.RECORD_ARCHIVES if archive[0] != "b.zip"]
+    check(files, deliveries)
+    first_day = written()
+    with stop_at(index, "quarantine"):
+        check(samples.RECORD_FILES, samples.RECORD_ARCHIVES)
+    check(samples.RECORD_FILES, samples.RECORD_ARCHIVES)
+    assert rewritten_years(first_day) == {2018, 2021}
+
+    second_day = written()
+    unpacked = archives.unpack(frame(spark, "record_archives", samples.RECORD_ARCHIVES))
+    at_once = index.check_deliveries(frame(spark, "record_files", samples.RECORD_FILES), unpacked)
+    checked = check(samples.RECORD_FILES, samples.RECORD_ARCHIVES)
+    assert_rows(checked, at_once.select(checked.columns))
+    assert written() == second_day
+    quarantined = spark.read.parquet(workspace.quarantine("records"))
+    assert_rows(quarantined.select(checked.columns), checked.dropna())

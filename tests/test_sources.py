@@ -12,6 +12,7 @@ from pubimpact.plans.impact import land_rows
 from pubimpact.queries.records import normalized_records
 from pubimpact.sources.csv_files import BATCH, PAPERS
 from pubimpact.sources.folders import Scratch, materialize, shared_folder
+from tests import samples
 from tests.plain import records
 from tests.support import assert_rows, frame, load_tables
 
@@ -65,3 +66,16 @@ def test_the_nested_record_holds_every_section_table(spark, data_dirs, tables):
     }
     for column, (flatten, expected) in sections.items():
         assert_rows(flatten(nested, F.col(column)), expected(load_tables(data_dirs[tables])))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_headers_are_checked_but_a_byte_order_mark_is_fine(spark, tmp_path, multiline):
+    swapped = samples.PAPER_HEADER.replace("citationCount,refCount", "refCount,citationCount")
+    for name, header in (("marked", samples.PAPER_HEADER), ("swapped", swapped)):
+        (tmp_path / name).write_text(f"{header}\n{samples.PAPER_LINES[0]}\n", "utf-8-sig")
+
+    marked = PAPERS.read(spark, f"{tmp_path}/marked", multiline)
+    assert_rows(marked.select("ref_count", "paper_id"), [("50", "a")])
+    assert marked.count() == 1
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        PAPERS.read(spark, f"{tmp_path}/swapped", multiline).collect()

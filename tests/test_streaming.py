@@ -2,6 +2,7 @@
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +12,12 @@ from pubimpact.operators.messages import decode, sent_cells
 from pubimpact.schemas import PAPER_FIELDS, TABLE_SCHEMAS
 from pubimpact.session import using_settings
 from pubimpact.sources.csv_files import BATCH, PAPERS
+from pubimpact.sources.stores import KeyedTable
 from pubimpact.sources.topics import messages_from_kafka
-from pubimpact.streaming import landing, tracking, traffic
+from pubimpact.streaming import arrivals, landing, tracking, traffic
 from tests import samples
 from tests.plain import messages, records
-from tests.support import Stopped, as_dicts, assert_rows, data_files, frame
+from tests.support import Stopped, as_dicts, assert_rows, data_files, frame, stop_at
 
 
 def land_papers(stream, workspace):
@@ -45,7 +47,7 @@ CONSUMERS = {
     landing.land_dead_letters: dead_letters_with_payload,
     tracking.pass_new_versions: messages.stream_dedup_papers,
     tracking.track_maxima: messages.stream_running_maxima,
-    tracking.track_records: records.stream_record_arrivals,
+    arrivals.track_records: records.stream_record_arrivals,
 }
 
 # These write through Spark's own file sink, which commits a micro-batch in one step.
@@ -54,7 +56,7 @@ ATOMIC = {gather_topics, landing.land_article_papers, landing.land_dead_letters}
 
 @pytest.mark.parametrize("consumer", CONSUMERS)
 def test_restarts_neither_lose_nor_repeat(spark, workspace, tmp_path, monkeypatch, consumer):
-    table = "record_files" if consumer is tracking.track_records else "paper_messages"
+    table = "record_files" if consumer is arrivals.track_records else "paper_messages"
     rows, inbox = samples.ODD_TABLES[table], str(tmp_path / "inbox")
     for_each_batch = DataStreamWriter.foreachBatch
 
@@ -124,3 +126,21 @@ def test_kafka_records_become_messages_with_distinct_offsets(spark):
     cells = sent_cells(decode(messages_from_kafka(from_kafka))).collect()
     assert {(row.batch, row.paper_id) for row in cells} == {("2020", "é")}
     assert len({row.msg_offset for row in cells}) == 4
+
+
+@pytest.mark.parametrize("stopped_in", ["merge", "_replace_partitions"])
+def test_a_backlog_of_records_is_merged_once_and_survives_a_stopped_merge(
+    spark, workspace, tmp_path, stopped_in
+):
+    def track(*deliveries):
+        for files in deliveries:
+            frame(spark, "record_files", files).coalesce(1).write.parquet(inbox, "append")
+        reader = spark.readStream.schema(TABLE_SCHEMAS["record_files"])
+        return arrivals.track_records(reader.load(inbox, maxFilesPerTrigger=1), workspace)
+
+    inbox, rows = f"{tmp_path}/inbox", samples.RECORD_FILES
+    track(rows[0::4], rows[3::4])
+    assert len(list(Path(workspace.current_records).rglob("*.applied"))) == 1
+    with stop_at(KeyedTable, stopped_in):
+        track(rows[1::4])
+    assert_rows(track(rows[2::4]), records.stream_record_arrivals(as_dicts(record_files=rows)))
