@@ -1,4 +1,4 @@
-"""Linking things that share no id: references to records, articles to records, two counts.
+"""Linking what shares no id, by title and year: references to records, and articles to records.
 
 Titles are matched by their key. Records are reduced to one row per key and year before any join,
 so a title that thousands of records share never multiplies rows.
@@ -13,7 +13,6 @@ from pubimpact.functions import record_fields as fields
 from pubimpact.functions.cells import read_count, read_iso_date
 from pubimpact.functions.json_values import JsonValue
 from pubimpact.functions.text import title_key
-from pubimpact.operators.citations import CITED_BY, with_citation_counts, with_page_citations
 from pubimpact.operators.records import current_records
 from pubimpact.sources.folders import materialize
 
@@ -26,16 +25,16 @@ def _titled_records(files: DataFrame, **values: Column) -> DataFrame:
     )
 
 
-def _works(records: DataFrame) -> DataFrame:
-    """Per title key and year, the number of `records` and the least `record_id`."""
-    works = records.dropna(subset=_WORK).groupBy(*_WORK)
-    return materialize(
-        works.agg(F.count("*").alias("records"), F.min("record_id").alias("record_id"))
-    )
+def _works(records: DataFrame, *facts: str) -> DataFrame:
+    """Per title key and year, the number of `records`, and the `first` one's id and `facts`."""
+    first = F.min(F.struct("record_id", *facts)).alias("first")
+    works = records.dropna(subset=_WORK).groupBy(*_WORK).agg(F.count("*").alias("records"), first)
+    # Spark splits a hot key in a join with a table, but not in one with an aggregate on that key.
+    return materialize(works)
 
 
-def citation_edges(files: DataFrame) -> DataFrame:
-    """The references whose title and year fit exactly one other record, with self-citations."""
+def citing_records(files: DataFrame, **values: Column) -> DataFrame:
+    """A table of the current records with their `year`, the works they cite, and `values`."""
 
     def cited_work(cited: JsonValue) -> Column:
         return F.struct(
@@ -43,19 +42,40 @@ def citation_edges(files: DataFrame) -> DataFrame:
             read_count(cited[fields.CITED_YEAR].text()).alias("year"),
         )
 
-    records = materialize(
-        _titled_records(files, authors=fields.author_ids(), cites=fields.REFERENCES.map(cited_work))
-    )
+    return materialize(_titled_records(files, cites=fields.REFERENCES.map(cited_work), **values))
+
+
+def resolve(records: DataFrame, *facts: str) -> DataFrame:
+    """One row per reference among `citing_records` that fits exactly one other record.
+
+    `pos` is its place in the bibliography. The structs `citing` and `cited` hold the `record_id`
+    and the `facts` of the two ends.
+    """
     references = records.select(
-        F.col("record_id").alias("citing_id"), F.posexplode("cites").alias("index", "work")
-    ).select("citing_id", (F.col("index") + 1).alias("pos"), "work.*")
-    unambiguous = _works(records).where(F.col("records") == 1)
-    edges = references.join(unambiguous.withColumnRenamed("record_id", "cited_id"), _WORK)
-    edges = edges.where(F.col("citing_id") != F.col("cited_id"))
-    for side in ("cited", "citing"):
-        authors = records.select("record_id", "authors").toDF(f"{side}_id", f"{side}_authors")
-        edges = edges.join(authors, f"{side}_id")
-    shares_author = F.arrays_overlap("citing_authors", "cited_authors")
+        F.struct("record_id", *facts).alias("citing"), F.posexplode("cites").alias("index", "work")
+    ).select("citing", (F.col("index") + 1).alias("pos"), "work.*")
+    return (
+        references.join(_works(records, *facts).where(F.col("records") == 1), _WORK)
+        .select("citing", "pos", F.col("first").alias("cited"))
+        .where(F.col("citing.record_id") != F.col("cited.record_id"))
+    )
+
+
+def citation_edges(files: DataFrame) -> DataFrame:
+    """The corpus's own citation graph. An edge is a self-citation if its ends share an author."""
+    records = citing_records(files, authors=fields.author_ids())
+    ends = [F.struct(f"{end}.team_size", f"{end}.record_id") for end in ("citing", "cited")]
+    edges = resolve(records.withColumn("team_size", F.size("authors")), "team_size").select(
+        F.col("citing.record_id").alias("citing_id"),
+        "pos",
+        F.col("cited.record_id").alias("cited_id"),
+        F.least(*ends)["record_id"].alias("smaller"),
+        F.greatest(*ends)["record_id"].alias("larger"),
+    )
+    # Only the team that is joined first travels with each edge, so that must be the smaller one.
+    for end in ("smaller", "larger"):
+        edges = edges.join(records.select("record_id", "authors").toDF(end, f"{end}_team"), end)
+    shares_author = F.arrays_overlap("smaller_team", "larger_team")
     return edges.select("citing_id", "pos", "cited_id", shares_author.alias("self_citation"))
 
 
@@ -67,7 +87,7 @@ def article_matches(details: DataFrame, files: DataFrame, max_years_apart: int =
         title_key(F.col("title")).alias("title_key"),
         F.year(read_iso_date(F.col("published_date"))).alias("article_year"),
     ).withColumn("year", F.explode(F.sequence(year - max_years_apart, year + max_years_apart)))
-    nearest = F.min(F.struct(F.abs(F.col("year") - year), "record_id", "year"))
+    nearest = F.min(F.struct(F.abs(F.col("year") - year), "first.record_id", "year"))
     return (
         searches.join(_works(_titled_records(files)), _WORK)
         .groupBy("url", "article_year")
@@ -80,26 +100,3 @@ def article_matches(details: DataFrame, files: DataFrame, max_years_apart: int =
             "candidates",
         )
     )
-
-
-def citation_agreement(
-    files: DataFrame, citation_counts: DataFrame, citedby_pages: DataFrame
-) -> DataFrame:
-    """Per batch year, how the count looked up by DOI compares with the cited-by page's."""
-    records = current_records(files, doi=fields.DOI.text(), url=fields.link_to(CITED_BY))
-    both = with_page_citations(with_citation_counts(records, citation_counts), citedby_pages)
-    lookup, page = F.col("citation_count"), F.col("page_citations")
-    verdict = (
-        F.when(page == lookup, "equal")
-        .when(page > lookup, "page_higher")
-        .when(page < lookup, "lookup_higher")
-        .when(lookup.isNotNull(), "lookup_only")
-        .when(page.isNotNull(), "page_only")
-        .otherwise("neither")
-    )
-    gap = F.abs(page - lookup)
-    return both.groupBy("batch_year", verdict.alias("verdict")).agg(
-        F.count("*").alias("record_count"),
-        F.sum(gap).alias("total_gap"),
-        F.max(gap).alias("max_gap"),
-    )

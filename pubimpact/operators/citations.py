@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubimpact.functions.cells import read_count
@@ -15,26 +15,52 @@ HTTP_OK = 200
 # The relation of a record's link to its cited-by page.
 CITED_BY = "citedby"
 
+# Of the lookups of one DOI, the greatest in these columns is the latest.
+_LOOKUP_ORDER = ("fetched_at", "lookup_id")
+
 _PAGE_HEADLINE = first(Tag("span", attributes={"id": "pageTitleHeader"}), TIGHT_TEXT)
 
 
-def latest_counts(lookups: DataFrame) -> DataFrame:
-    """One row per DOI with the count of its latest successful lookup, and how many failed."""
+def _replies(lookups: DataFrame) -> DataFrame:
+    """Each lookup with the `citation_count` that it brought back; null if it failed in any way."""
     answered = F.when(F.col("http_status") == HTTP_OK, F.col("response_body"))
     count = JsonValue.parsed("reply")["search-results.entry[0].citedby-count"]
-    replies = with_json(lookups, "reply", answered).select(
-        "doi", read_count(count.text()).alias("citation_count"), "fetched_at", "lookup_id"
+    return with_json(lookups, "reply", answered).select(
+        "doi", read_count(count.text()).alias("citation_count"), *_LOOKUP_ORDER
     )
+
+
+def latest_counts(lookups: DataFrame) -> DataFrame:
+    """One row per DOI with the count of its latest successful lookup, and how many failed."""
     latest = keep_greatest(
-        replies.withColumn("succeeded", F.col("citation_count").isNotNull()),
+        _replies(lookups).withColumn("succeeded", F.col("citation_count").isNotNull()),
         ["doi"],
-        ["succeeded", "fetched_at", "lookup_id"],
+        ["succeeded", *_LOOKUP_ORDER],
         lookups=F.count("*"),
         failures=F.count_if(~F.col("succeeded")),
     )
     return latest.where("succeeded").drop("succeeded", "lookup_id")
 
 
+def count_history(lookups: DataFrame) -> DataFrame:
+    """One row for each stretch of days over which a DOI's known citation count stayed the same.
+
+    A day's count is that of its last successful lookup. `valid_until` is the first day of the next
+    stretch, and null for the current one; `change` is null for the first. Lookups are reduced to
+    days before the window, so a DOI that is asked for all the time brings it one row a day.
+    """
+    successes = _replies(lookups).dropna(subset=["citation_count"])
+    days = successes.withColumn("valid_from", F.col("fetched_at").cast("date"))
+    in_time = Window.partitionBy("doi").orderBy("valid_from")
+    return (
+        keep_greatest(days, ["doi", "valid_from"], _LOOKUP_ORDER)
+        .withColumn("change", F.col("citation_count") - F.lag("citation_count").over(in_time))
+        .where(~F.col("change").eqNullSafe(0))
+        .withColumn("valid_until", F.lead("valid_from").over(in_time))
+        .select("doi", "valid_from", "valid_until", "citation_count", "change")
+    )
+
+
 def with_citation_counts(rows: DataFrame, citation_counts: DataFrame) -> DataFrame:
     """Add the `citation_count` of each row's `doi` from a table with one row per DOI."""
     return rows.join(citation_counts.select("doi", "citation_count"), "doi", "left")

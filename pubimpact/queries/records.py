@@ -50,6 +50,14 @@ def latest_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.snapshot_citations(_lookups(spark, data_dir), Workspace.temporary(spark))
 
 
+def citation_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which day to which each citation count of a DOI held, and by how much it changed.
+
+    It gives the counts as of any past day, and shows where the service has corrected one downward.
+    """
+    return citations.count_history(_lookups(spark, data_dir))
+
+
 def citedby_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's citation count as shown on the stored cited-by page that it links to."""
     link = fields.link_to(citations.CITED_BY).alias("url")

@@ -1,12 +1,5 @@
 WITH
-replies AS (
-    SELECT *, CASE WHEN http_status = 200 AND json_valid(response_body)
-        THEN response_body ->> '$."search-results".entry[0]."citedby-count"' END AS answer
-    FROM citation_lookups
-),
-counts AS (
-    SELECT *, try_cast(regexp_extract(answer, '^ *(\d+) *$', 1) AS INT) AS cited FROM replies
-)
+{lookup_counts}
 SELECT doi,
     any_value(cited ORDER BY fetched_at DESC, lookup_id DESC) AS citation_count,
     max(fetched_at) FILTER (cited IS NOT NULL) AS fetched_at,

@@ -1,10 +1,14 @@
-"""Profiles, networks, record linkage and text models over records and articles."""
+"""Profiles, networks, record linkage, audits and text models over records and articles.
+
+Unless a query says otherwise, it counts every index record once, in its current version, whether
+or not the record passes the checks for becoming a paper. Authors are told apart by their id.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pubimpact.analytics import linkage, networks, profiles, text_models
+from pubimpact.analytics import audits, citation_flows, linkage, networks, profiles, text_models
 from pubimpact.operators import articles
 from pubimpact.operators.citations import latest_counts
 from pubimpact.schemas import COVERED_YEARS
@@ -20,77 +24,136 @@ def _citations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's papers, fractional credit, citations and h-index."""
+    """Each author's papers, fractional credit, citations and h-index.
+
+    Fractional credit divides a paper among its authors, so that members of huge teams do not top
+    the list. A paper whose citations are unknown counts as uncited.
+    """
     return profiles.author_profiles(_files(spark, data_dir), _citations(spark, data_dir))
 
 
 def institution_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each institution's score per publication year, with whole and with shared credit."""
+    """Each institution's score per publication year, with whole and with shared credit.
+
+    Only accepted records have a score. Whole credit shows what an institution took part in, while
+    shared credit divides each score among the paper's institutions and so can be added up.
+    """
     return profiles.institution_totals(_files(spark, data_dir), _citations(spark, data_dir))
 
 
 def journal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each journal's papers and their mean and median citations per publication year."""
+    """Each journal's papers and their mean and median citations per publication year.
+
+    Papers with unknown citations are counted as output, but stay out of the mean and the median.
+    """
     return profiles.journal_totals(_files(spark, data_dir), _citations(spark, data_dir))
 
 
+def journal_impact_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each journal's two-year impact factor per year, from the citations within the corpus.
+
+    Looked-up counts grow with a paper's age. These citations are dated, so years can be compared.
+    """
+    return citation_flows.impact_factors(_files(spark, data_dir))
+
+
+def class_citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the records of each main class cite those of each other, to show what feeds what."""
+    return citation_flows.class_flows(_files(spark, data_dir))
+
+
 def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many papers use each author keyword, year by year and accumulated."""
+    """How many papers use each author keyword, year by year and accumulated.
+
+    Case and spacing are evened out. The share of the year tells a rising subject from a growing
+    corpus.
+    """
     return profiles.keyword_use(_files(spark, data_dir))
 
 
 def reference_age_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old the literature is that each class cites, per publication year."""
+    """How old the literature is that each class cites, per publication year.
+
+    A class with a high share of works up to five years old moves fast. References without a year,
+    or with one after the citing paper's, are left out.
+    """
     return profiles.reference_ages(_files(spark, data_dir))
 
 
 def country_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joint papers of every two countries, and how strong that tie is for their size."""
+    """The joint papers of every two countries, and how strong that tie is for their size.
+
+    `strength` divides the joint papers by the geometric mean of the two countries' output.
+    """
     return profiles.country_ties(_files(spark, data_dir))
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different authors in each class, per batch year and in all."""
+    """The estimated number of different authors in each class, per batch year and in all.
+
+    The row with a null year counts an author once over all years. The standard error is under
+    one percent.
+    """
     return profiles.author_headcounts(_files(spark, data_dir))
 
 
 def approx_top_cited_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journals that draw at least half a percent of all references."""
+    """The journals that draw at least half a percent of all references, with their counts."""
     return profiles.most_cited_sources(_files(spark, data_dir))
 
 
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors who publish together repeatedly, with small teams weighted above large ones."""
+    """The pairs of authors with at least two joint records, and the years that these span.
+
+    A record of n authors adds 1 / (n - 1) to a pair's `tie_weight`, so small teams count most.
+    """
     return networks.repeated_coauthors(networks.author_teams(_files(spark, data_dir)))
 
 
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's connected group in the co-authorship network."""
+    """Each author's connected group in the co-authorship network, and the group's size."""
     return networks.author_components(networks.author_teams(_files(spark, data_dir)))
 
 
 def coauthor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's research community in the co-authorship network."""
+    """Each author's research community in the co-authorship network, and its size.
+
+    A few huge teams connect nearly everybody. Communities are the groups within that network
+    whose members work together far more than chance would have it.
+    """
     return networks.author_communities(networks.author_teams(_files(spark, data_dir)))
 
 
 def cocited_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of works that at least three records cite together."""
+    """The pairs of works that at least three records cite together, a sign of related content.
+
+    A work is named by the letters and digits of its title, so spellings of it fall together.
+    """
     return networks.cocitations(_files(spark, data_dir))
 
 
 def article_citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The PageRank of every article and citing work in the site's citation network."""
+    """The PageRank of every article and citing work in the site's citation network.
+
+    A citation is worth more if it comes from a work that is itself well cited and cites little.
+    """
     return networks.article_ranks(read_table(spark, data_dir, "article_pages"))
 
 
 def resolve_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus's own citation graph, with self-citations marked."""
+    """The corpus's own citation graph, with self-citations marked.
+
+    A reference is linked only if its title and year fit exactly one record; doubtful ones are not.
+    """
     return linkage.citation_edges(_files(spark, data_dir))
 
 
 def match_articles_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that the index delivers too, which a combined trend would count twice."""
+    """The articles that the index delivers too, which a combined trend would count twice.
+
+    Titles must agree but for case, spacing and punctuation. The years may differ by one, since a
+    paper often appears online before its issue.
+    """
     details = articles.details(read_table(spark, data_dir, "article_pages"))
     return linkage.article_matches(details, _files(spark, data_dir))
 
@@ -98,14 +161,38 @@ def match_articles_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and by how much, the lookup service and the cited-by pages disagree."""
     pages = read_table(spark, data_dir, "citedby_pages")
-    return linkage.citation_agreement(_files(spark, data_dir), _citations(spark, data_dir), pages)
+    return audits.citation_agreement(_files(spark, data_dir), _citations(spark, data_dir), pages)
+
+
+def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch year, what keeps delivered files from adding a score to a class and quarter.
+
+    Every file but junk counts, so the shares tell how much of a year its report rests on.
+    """
+    return audits.file_outcomes(_files(spark, data_dir), _citations(spark, data_dir))
+
+
+def declared_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch year, how far the declared author and reference counts are from the listed ones.
+
+    Scores rest on the declared counts, and one inflated maximum shrinks a whole batch's scores.
+    """
+    return audits.declared_counts(_files(spark, data_dir))
 
 
 def predict_subject_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested class for unclassified records and for those from the last covered year on."""
+    """A suggested class for unclassified records and for those from the last covered year on.
+
+    The model learns from the words of all earlier records. Where a record has a class of its own,
+    that stands beside the suggestion to measure it by.
+    """
     return text_models.suggest_classes(_files(spark, data_dir), learn_before=COVERED_YEARS[-1])
 
 
 def abstract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topics learned from titles and abstracts, with their papers and score per quarter."""
+    """Topics learned from titles and abstracts, with their papers and score per quarter.
+
+    Topics are finer than the subject classes, and each is described by its most telling words.
+    Every accepted record belongs to exactly one.
+    """
     return text_models.topic_impact(_files(spark, data_dir), _citations(spark, data_dir))

@@ -180,13 +180,29 @@ def quarantine_records(tables):
     return [(f.path, f.year, f.reason()) for f in files(tables) if f.reason()]
 
 
-def latest_citation_counts(tables):
-    def answer(lookup):
-        entries = at(load_json(lookup["response_body"]), "search-results.entry")
-        if lookup["http_status"] == 200 and isinstance(entries, list) and entries:
-            return count(at(entries[0], "citedby-count"))
-        return None
+def answer(lookup):
+    entries = at(load_json(lookup["response_body"]), "search-results.entry")
+    if lookup["http_status"] == 200 and isinstance(entries, list) and entries:
+        return count(at(entries[0], "citedby-count"))
+    return None
+
+
+def citation_count_history(tables):
+    successes = [lookup for lookup in tables["citation_lookups"] if answer(lookup) is not None]
+    successes.sort(key=lambda lookup: (lookup["fetched_at"], lookup["lookup_id"]))
+    rows = []
+    for doi, own in group(successes, lambda lookup: lookup["doi"]).items():
+        stretch = None
+        for day, cited in {lookup["fetched_at"].date(): answer(lookup) for lookup in own}.items():
+            if stretch is None:
+                rows.append(stretch := [doi, day, None, cited, None])
+            elif cited != stretch[3]:
+                stretch[2] = day
+                rows.append(stretch := [doi, day, None, cited, cited - stretch[3]])
+    return rows
 
+
+def latest_citation_counts(tables):
     rows = []
     for doi, lookups in group(tables["citation_lookups"], lambda row: row["doi"]).items():
         if good := [row for row in lookups if answer(row) is not None]:

@@ -9,7 +9,7 @@ import numpy as np
 
 from tests.plain import pages, papers, records
 from tests.plain.common import at, count, group, iso_date, known, ratio, title_key, total
-from tests.plain.records import DOI, GROUPS, KEYWORDS, REFERENCES, TITLE, citations, current
+from tests.plain.records import DOI, GROUPS, KEYWORDS, REFERENCES, TAIL, TITLE, citations, current
 
 CITED_TITLE = "ref-info.ref-title.ref-titletext"
 CITED_YEAR = "ref-info.ref-publicationyear.@first"
@@ -63,12 +63,13 @@ def institution_impact(tables):
     return [(*key, len(g), *map(total, zip(*g))) for key, g in collect(credits).items()]
 
 
+def journal(file):
+    return file.at("coredata.prism:publicationName", "Publication Name Not Available")
+
+
 def journal_impact(tables):
-    cited, unnamed = citations(tables), "Publication Name Not Available"
-    counts = collect(
-        ((f.at("coredata.prism:publicationName", unnamed), f.pub_year), cited.get(f.at(DOI)))
-        for f in current(tables)
-    )
+    cited = citations(tables)
+    counts = collect(((journal(f), f.pub_year), cited.get(f.at(DOI))) for f in current(tables))
     rows = []
     for key, g in counts.items():
         some = known(g)
@@ -205,3 +206,62 @@ def reconcile_citation_counts(tables):
     return [
         (*key, len(g), total(g), max(known(g), default=None)) for key, g in collect(gaps).items()
     ]
+
+
+def citing_and_cited(tables):
+    by_id = {f.id: f for f in current(tables)}
+    return [(by_id[a], by_id[b]) for a, b in {row[0:3:2] for row in resolve_references(tables)}]
+
+
+def class_citation_flows(tables):
+    flows = [([*a.codes, ""][0], [*b.codes, ""][0]) for a, b in citing_and_cited(tables)]
+    made = Counter(citing for citing, _ in flows)
+    return [(*flow, n, n / made[flow[0]]) for flow, n in Counter(flows).items()]
+
+
+def journal_impact_factors(tables):
+    dated = [f for f in current(tables) if f.pub_year is not None]
+    citers = collect(((b.id, a.pub_year), a) for a, b in citing_and_cited(tables))
+    rows = []
+    for name, published in group(dated, journal).items():
+        for year in {f.pub_year for f in dated}:
+            if citable := [f for f in published if year - f.pub_year in (1, 2)]:
+                sources = [journal(a) for f in citable for a in citers.get((f.id, year), ())]
+                counts = len(sources), len(sources) - sources.count(name)
+                factors = [n / len(citable) for n in counts]
+                rows.append((name, year, len(citable), len(sources), *factors))
+    return rows
+
+
+def record_outcomes(tables):
+    cited, outcomes = citations(tables), []
+    for f in records.files(tables):
+        outcome = f.reason()
+        if not outcome:
+            paper = f.paper(cited)
+            needed = {
+                "no_doi": f.at(DOI),
+                "no_citation_count": paper.citations,
+                "no_ref_count": paper.refs,
+                "no_date": paper.date,
+                "no_class": f.codes or None,
+            }
+            outcome = next((name for name, value in needed.items() if value is None), "complete")
+        outcomes.append((f.year, outcome))
+    years = Counter(year for year, _ in outcomes)
+    return [(*key, n, n / years[key[0]]) for key, n in Counter(outcomes).items()]
+
+
+def declared_count_audit(tables):
+    compared = []
+    for f in current(tables):
+        last_author = max(known(count(at(a, "@seq")) for a in f.authors), default=None)
+        refcount = f.at(f"{TAIL}.bibliography.@refcount", "0") if f.at(TAIL) else None
+        compared.append(((f.year, "author_count"), (last_author, len(f.team))))
+        compared.append(((f.year, "ref_count"), (count(refcount), len(f.each(REFERENCES)))))
+    rows = []
+    for key, g in collect(compared).items():
+        gaps = [declared - listed for declared, listed in g if declared is not None]
+        verdicts = gaps.count(0), sum(gap > 0 for gap in gaps), sum(gap < 0 for gap in gaps)
+        rows.append((*key, len(g) - len(gaps), *verdicts, max(map(abs, gaps), default=None)))
+    return rows

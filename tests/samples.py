@@ -308,6 +308,18 @@ RECORD_FILES = [
             ],
         ),
     ),
+    *[
+        record_file(
+            f"2022/x/later{year}",
+            record(
+                f"Looking back from {year}",
+                "ij",
+                cites=[reference("Café", "2020"), reference("café", "2020")],
+                changes={f"{_DATE}.year": year, "coredata.prism:publicationName": journal},
+            ),
+        )
+        for year, journal in (("2021", "Acta Probe"), ("2022", None), ("2147483647", "Far Out"))
+    ],
     *[record_file(f"2022/x/flaw{n}", record(changes=flaw)) for n, flaw in enumerate(_FLAWS)],
     record_file("2020/bad/2", record()[:-1], seconds=9),
     record_file("2020/bad/trailing", record() + "}"),
