@@ -83,13 +83,14 @@ def estimate_citations(papers: DataFrame, held_out: Column | None = None) -> Dat
     learn = F.col("citation_count").isNotNull()
     if held_out is not None:
         learn &= ~held_out
-    featured = _with_citation_features(materialize(papers))
-    training, wanted = featured.where(learn), featured.where(~learn)
+    papers = materialize(papers)
+    training, wanted = papers.where(learn), papers.where(~learn)
     if training.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0.0))
     else:
         labelled = training.withColumn("label", _to_log(F.col("citation_count")))
-        predicted = GeneralizedLinearRegression(regParam=1e-3).fit(labelled).transform(wanted)
+        model = GeneralizedLinearRegression(regParam=1e-3).fit(_with_citation_features(labelled))
+        predicted = model.transform(_with_citation_features(wanted))
     estimate = _from_log(F.col("prediction")).alias("predicted_citations")
     return predicted.select(*PAPER_KEY, "citation_count", estimate)
 

@@ -29,7 +29,6 @@ def _tie_strength() -> Column:
 def repeated_coauthors(teams: DataFrame, min_papers: int = 2) -> DataFrame:
     """The pairs of authors with at least `min_papers` joint records, and their tie's weight."""
     groups = teams.select(
-        F.col("record_id").alias("group_id"),
         F.col("authors").alias("members"),
         _tie_strength().alias("tie_weight"),
         F.col("batch_year").alias("first_batch"),
@@ -48,7 +47,7 @@ def cocitations(files: DataFrame, min_papers: int = 3) -> DataFrame:
     """The pairs of works, by title key, that at least `min_papers` records both cite."""
     works = fields.REFERENCES.map(lambda cited: title_key(cited[fields.CITED_TITLE].text()))
     records = current_records(files, members=fields.distinct_texts(works))
-    return repeated_pairs(records.withColumnRenamed("record_id", "group_id"), min_papers).select(
+    return repeated_pairs(records, min_papers).select(
         F.col("member_a").alias("work_a"),
         F.col("member_b").alias("work_b"),
         F.col("shared").alias("cociting_papers"),

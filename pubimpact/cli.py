@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pubimpact.functions.periods import COVERED_QUARTERS, QuarterRange
 from pubimpact.functions.scores import Weights
 from pubimpact.operators.papers import distinct_papers
-from pubimpact.plans import impact, index, site, trends, updates
+from pubimpact.plans import impact, index, quarantines, site, trends, updates
 from pubimpact.plans.daily import STAGES, DailyRun, Deliveries
-from pubimpact.queries.catalog import all_queries
+from pubimpact.queries.catalog import all_queries, describe_queries
 from pubimpact.session import build_session
 from pubimpact.sources import raw_files
 from pubimpact.sources.csv_files import BATCH, PAPERS, read_batch_reports
@@ -81,7 +81,7 @@ _OPTIONS = {
     "--until": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
     "--output": {"help": "write the result here as Parquet (default: print its first rows)"},
     "consumer": {"choices": _CONSUMERS},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
 }
 
 
@@ -112,6 +112,7 @@ class Call:
         return Weights(*self.args.weights)
 
     def table(self, name: str) -> DataFrame:
+        """An input, from its own folder of files if one was given, else from the tables."""
         if folder := getattr(self.args, name, None):
             return _FOLDER_READERS[name](self.spark, folder)
         return read_table(self.spark, self.tables, name)
@@ -194,6 +195,24 @@ def report_records(call: Call) -> None:
     index.report_records(*inputs, call.workspace, call.args.year)
 
 
+@_job("--workspace", "--tables", "--record-files", "--year")
+def decode_records(call: Call) -> None:
+    """Decode record files of any encoding into one table of Unicode texts."""
+    index.store_texts(call.table("record_files"), call.workspace, call.args.year)
+
+
+@_job("--workspace", "--tables", "--record-files", "--year")
+def normalize_records(call: Call) -> None:
+    """Parse the records into one nested, fully typed table with all of their sections."""
+    index.store_normalized(call.table("record_files"), call.workspace, call.args.year)
+
+
+@_job("--workspace", "--tables")
+def snapshot_citations(call: Call) -> None:
+    """Replace the table with the latest known citation count of each DOI."""
+    index.snapshot_citations(call.table("citation_lookups"), call.workspace)
+
+
 @_job("--workspace", "--tables")
 def harvest(call: Call) -> None:
     """Save the cards of the search pages, and then the cards with their article details."""
@@ -250,6 +269,13 @@ def update_papers(call: Call) -> None:
     updates.merge_messages(table, call.table("paper_messages"), call.workspace.reports)
 
 
+@_job("--workspace")
+def quarantined(call: Call) -> None:
+    """Print how much input the jobs have set aside, by kind and reason."""
+    for row in quarantines.summarize(call.spark, call.workspace).sort("kind", "reason").collect():
+        print(*row, sep="\t")
+
+
 @_job("name", "--tables", "--output")
 def query(call: Call) -> None:
     """Run one of the ready-made queries over a folder of tables."""
@@ -266,7 +292,13 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job, options in _JOBS.items():
         name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=describe_queries() if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
@@ -282,6 +314,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name in a session of its own, and return the exit status."""
     args = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pubimpact").setLevel(logging.INFO)

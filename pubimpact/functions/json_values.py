@@ -9,8 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end of the parsed text"
+
+# Every object, and nothing else, can be cast to this type, and none of its content is copied.
 _ANY_OBJECT = "struct<_: string>"
 
+# First whole strings and whatever else cannot start a number, then a number that is not a key.
 _UP_TO_NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
@@ -62,9 +65,11 @@ class JsonValue:
         return leaf if default is None else F.coalesce(leaf, F.lit(default))
 
     def is_object(self) -> Column:
+        """Whether the value is an object, with or without keys."""
         return self.cast(_ANY_OBJECT).isNotNull()
 
     def is_array(self) -> Column:
+        """Whether the value is an array, whatever its elements are."""
         return self.cast(f"array<{_ANY_OBJECT}>").isNotNull()
 
     def is_present(self) -> Column:

@@ -101,9 +101,11 @@ class Page:
         return found[bisect_right(found, parent) : bisect_left(found, self._ends[parent])]
 
     def text_nodes(self, element: int) -> list[str]:
+        """The decoded texts between the tags inside an element."""
         return [unescape(text) for text in self._texts[element + 1 : self._ends[element] + 1]]
 
     def attribute(self, element: int, name: str) -> str | None:
+        """The decoded value of an element's attribute, if it has one of that name."""
         return _attribute(self._raw_attributes[element], name)
 
     def _matching(self, tag: Tag) -> list[int]:

@@ -58,6 +58,7 @@ class QuarterRange:
             raise ValueError(f"{self.first} to {self.last} is no range of quarters")
 
     def contains(self, year: Column, quarter: Column) -> Column:
+        """Whether the columns name a real quarter within the range."""
         number = quarter_number(year.cast("bigint"), quarter)
         in_range = number.between(quarter_number(*self.first), quarter_number(*self.last))
         return quarter.between(1, 4) & in_range

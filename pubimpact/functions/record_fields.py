@@ -60,10 +60,12 @@ def distinct_texts(texts: Column) -> Column:
 
 
 def journal() -> Column:
+    """The name of the journal as written, or a stand-in for it."""
     return COREDATA["prism:publicationName"].text(UNKNOWN_JOURNAL)
 
 
 def publication_year() -> Column:
+    """The year of publication, which many records have without a day."""
     return read_count(PUBLICATION_DATE["year"].text())
 
 

@@ -97,10 +97,11 @@ def source_info() -> Column:
 def references() -> Column:
     """Each cited work, with the number of references that the bibliography declares."""
 
-    def reference(cited: JsonValue) -> Column:
+    def reference(element: Column, declared_count: Column) -> Column:
+        cited = JsonValue(element)
         credited = cited["ref-info.ref-authors"]
         return F.struct(
-            fields.DECLARED_REFERENCES.text("0").alias("declared_count"),
+            declared_count.alias("declared_count"),
             *cited.texts(
                 ref_id="@id",
                 ref_fulltext="ref-fulltext",
@@ -114,7 +115,10 @@ def references() -> Column:
             credited["collaboration"].leaves("ce:text", "").alias("collaborations"),
         )
 
-    return fields.REFERENCES.map(reference)
+    # Every access to the document copies it, so the count is not read again for each reference.
+    elements = fields.REFERENCES.elements()
+    declared = F.array_repeat(fields.DECLARED_REFERENCES.text("0"), F.array_size(elements))
+    return F.zip_with(elements, declared, reference)
 
 
 def coredata() -> Column:

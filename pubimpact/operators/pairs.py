@@ -14,6 +14,8 @@ from pubimpact.sources.folders import materialize
 # A large group is cut into tiles of about this many members, and each task meets two tiles.
 TILE_SIZE = 256
 
+_PAIR = ("first", "second")
+
 
 def repeated_pairs(
     groups: DataFrame,
@@ -23,7 +25,7 @@ def repeated_pairs(
 ) -> DataFrame:
     """Exactly the pairs of members that share at least `min_shared` groups, two or more.
 
-    `groups` has a unique `group_id`, an array of distinct `members`, and a column for each of
+    `groups` has a row per group with an array of distinct `members`, and a column for each of
     `measures`, which say how (`F.sum`, `F.min` or `F.max`) it is combined over a pair's groups.
     The result has `member_a` before `member_b`, their `shared` groups, the measures, and the
     number of all groups of each, `groups_a` and `groups_b`.
@@ -36,53 +38,47 @@ def repeated_pairs(
     """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
-    rank = F.struct(F.array_size("members").alias("size"), "group_id")
-    links = materialize(
-        groups.withColumn("rank", rank).select(
-            "group_id", "rank", *measures, F.explode("members").alias("member")
-        )
-    )
-    members = materialize(_members_with_groups_set_aside(links, min_shared))
 
     def total(rows: DataFrame, *keys: str) -> DataFrame:
         combined = [combine(name).alias(name) for name, combine in measures.items()]
         return rows.groupBy(*keys).agg(F.sum("shared").alias("shared"), *combined)
 
-    pair = ("first", "second")
-    kept_links = links.join(members, "member").where(F.col("rank") < F.col("cutoff"))
-    met = _meet_in_tiles(kept_links, tile_size, list(measures)).withColumn("shared", F.lit(1))
-    candidates = materialize(total(met, *pair, "set_aside"))
+    links, members = _number_links(groups.select("members", *measures), min_shared)
+    counted = ["shared", *measures]
+    links = links.withColumn("shared", F.lit(1))
+    met = _meet_in_tiles(links.where(F.col("rank") < F.col("cutoff")), tile_size, counted)
+    candidates = materialize(total(met, *_PAIR, "set_aside"))
 
     # `first` has the earlier cutoff, so any shared group not yet counted is one that it set aside.
-    looked_up = (
-        candidates.select(*pair, "second.member", F.explode("set_aside").alias("group_id"))
-        .join(links, ["member", "group_id"])
-        .select(*pair, F.lit(1).alias("shared"), *measures)
-    )
-    pairs = total(candidates.drop("set_aside").unionByName(looked_up), *pair)
-    a, b = F.least(*pair), F.greatest(*pair)
-    return pairs.where(F.col("shared") >= min_shared).select(
-        a["member"].alias("member_a"),
-        b["member"].alias("member_b"),
-        "shared",
-        *measures,
-        a["groups"].alias("groups_a"),
-        b["groups"].alias("groups_b"),
+    memberships = links.select(F.col("id").alias("second"), "rank.group", *counted)
+    looked_up = candidates.select(*_PAIR, F.explode("set_aside").alias("group")).join(
+        memberships, ["second", "group"]
     )
+    pairs = total(candidates.drop("set_aside").unionByName(looked_up.drop("group")), *_PAIR)
+    return _with_names(pairs.where(F.col("shared") >= min_shared), members, counted)
 
 
-def _members_with_groups_set_aside(links: DataFrame, min_shared: int) -> DataFrame:
-    """The members with enough `groups`, their largest ones, and the least rank among those."""
+def _number_links(groups: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """The links between groups and the members that have enough of them, and those members.
+
+    Candidates far outnumber both, so they refer to them by numbers, however long the names are.
+    A group's `rank` is its size and number. A member has its `id`, its number of `groups`, those
+    that it has `set_aside`, and as `cutoff` the least rank among these.
+    """
+    number = F.monotonically_increasing_id()
+    rank = F.struct(F.array_size("members").alias("size"), number.alias("group"))
+    links = materialize(
+        groups.withColumn("rank", rank).withColumn("member", F.explode("members")).drop("members")
+    )
     counts = links.groupBy("member").agg(F.count("*").alias("groups"))
-    largest = top_rows(links, ["member"], [F.desc("rank")], min_shared - 1)
-    return (
-        largest.groupBy("member")
-        .agg(
-            F.min("rank").alias("cutoff"),
-            F.sort_array(F.collect_list("group_id")).alias("set_aside"),
-        )
+    members = materialize(
+        top_rows(links, ["member"], [F.desc("rank")], min_shared - 1)
+        .groupBy("member")
+        .agg(F.min("rank").alias("cutoff"), F.collect_list("rank.group").alias("set_aside"))
         .join(counts.where(F.col("groups") >= min_shared), "member")
+        .withColumn("id", F.monotonically_increasing_id())
     )
+    return materialize(links.join(members, "member").drop("member", "groups")), members
 
 
 def _meet_in_tiles(links: DataFrame, tile_size: int, carried: list[str]) -> DataFrame:
@@ -91,23 +87,37 @@ def _meet_in_tiles(links: DataFrame, tile_size: int, carried: list[str]) -> Data
 
     def side(name: str, own_tile: str, other_tile: str, *columns: str) -> DataFrame:
         return links.select(
-            "group_id",
-            F.pmod(F.xxhash64("member"), tiles).alias(own_tile),
+            "rank.group",
+            F.pmod(F.xxhash64("id"), tiles).alias(own_tile),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(other_tile),
-            F.struct("member", "groups").alias(name),
-            F.struct("cutoff", "member").alias(f"{name}_order"),
+            F.col("id").alias(name),
+            F.struct("cutoff", "id").alias(f"{name}_order"),
             *columns,
         )
 
-    cell = ["group_id", "first_tile", "second_tile"]
+    cell = ["group", "first_tile", "second_tile"]
     # The join returns far more than it reads, so its partitions must not be merged by input size.
     firsts = side("first", "first_tile", "second_tile", "set_aside", *carried).repartition(
         shuffle_partitions(links.sparkSession), *cell
     )
-    seconds = side("second", "second_tile", "first_tile")
+    seconds = side("second", "second_tile", "first_tile").hint("shuffle_merge")
     return firsts.join(seconds, cell).where(F.col("first_order") < F.col("second_order"))
 
 
+def _with_names(pairs: DataFrame, members: DataFrame, carried: list[str]) -> DataFrame:
+    for end in _PAIR:
+        names = members.select("id", F.struct("member", "groups")).toDF(end, f"{end}_member")
+        pairs = pairs.join(names, end)
+    a, b = F.least("first_member", "second_member"), F.greatest("first_member", "second_member")
+    return pairs.select(
+        a["member"].alias("member_a"),
+        b["member"].alias("member_b"),
+        *carried,
+        a["groups"].alias("groups_a"),
+        b["groups"].alias("groups_b"),
+    )
+
+
 def code_pairs(rows: DataFrame, *amounts: str) -> DataFrame:
     """How often every two codes of a small vocabulary, such as classes or countries, co-occur.
 

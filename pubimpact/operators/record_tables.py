@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from pubimpact.functions import record_fields as fields
 from pubimpact.functions import record_sections as sections
@@ -81,6 +82,16 @@ def normalize(records: DataFrame) -> DataFrame:
     )
 
 
+def flat_tables(normalized: DataFrame) -> dict[str, DataFrame]:
+    """A flat table for each section of the rows of `normalize`, under the section's name."""
+    flatten = {StructType: section_table, ArrayType: element_table}
+    return {
+        section.name: flatten[type(section.dataType)](normalized, F.col(section.name))
+        for section in normalized.schema
+        if type(section.dataType) in flatten
+    }
+
+
 def section_profile(records: DataFrame) -> DataFrame:
     """Per year, how many records have each key of their outer objects, and how often as null."""
 

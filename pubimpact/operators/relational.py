@@ -13,8 +13,9 @@ from pubimpact.functions.json_values import parse_with_end_mark, reached_end_mar
 from pubimpact.session import shuffle_partitions
 from pubimpact.sources.folders import materialize
 
-# The most rows, of a few short columns each, that are copied to every executor.
+# The most that is ever copied to every executor.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 * 2**20
 
 # `monotonically_increasing_id` keeps the place within a partition in this many low bits.
 _PLACE_BITS = 33
@@ -61,9 +62,12 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: i
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def is_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """Whether `rows` has at most `max_rows` rows. This runs a job."""
-    return rows.count() <= max_rows
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """`rows`, computed now and marked for broadcast; None if they are too many or too large."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
 def join_summary(
@@ -75,12 +79,12 @@ def join_summary(
 ) -> DataFrame:
     """Join many rows per key to a narrow `summary` that has one.
 
-    The summary is broadcast if a count shows it to be small. Otherwise each key's rows are
-    salted over the shuffle partitions, and its summary row is copied once per salt in use.
+    The summary is broadcast if it proves to be small. Otherwise each key's rows are salted over
+    the shuffle partitions, and its summary row is copied once per salt in use.
     """
     keys = list(keys)
-    if is_small(summary, max_broadcast_rows):
-        return rows.join(F.broadcast(summary), keys, how)
+    if (small := broadcast_if_small(summary, max_broadcast_rows)) is not None:
+        return rows.join(small, keys, how)
     salts = F.lit(shuffle_partitions(rows.sparkSession))
     salted = materialize(rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts)))
     copies = salted.select(*keys, "_salt").distinct().join(summary, keys)

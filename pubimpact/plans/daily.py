@@ -71,10 +71,18 @@ class DailyRun:
         self._finish(wanted)
 
     def _finish(self, stages: Sequence[str]) -> None:
+        steps = {
+            "unpack": self._unpack,
+            "publish_records": self._publish_records,
+            "extract_pages": self._extract_pages,
+            "publish_articles": self._publish_articles,
+            "land": self._land,
+            "report": self._report,
+        }
         for stage in stages:
             if not self._is_done(stage):
                 logger.info("Stage %s of %s", stage, self._own.root)
-                getattr(self, f"_{stage}")()
+                steps[stage]()
                 create_marker(self._spark, self._marker(stage))
 
     def _marker(self, stage: str) -> str:

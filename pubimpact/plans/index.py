@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubimpact.operators import archives, records
+from pubimpact.operators import archives, record_tables, records
 from pubimpact.operators.citations import latest_counts
 from pubimpact.operators.messages import record_messages
 from pubimpact.operators.papers import best_versions
@@ -68,6 +68,16 @@ def store_texts(files: DataFrame, workspace: Workspace, years: Years = None) ->
     return _write_years(records.describe_files(files), workspace.record_texts, years)
 
 
+def store_normalized(files: DataFrame, workspace: Workspace, years: Years = None) -> DataFrame:
+    """Parse the records once into a nested table divided by batch year, and return it.
+
+    Parquet keeps each section in columns of its own, so `record_tables.flat_tables` gives the
+    authors or the references from there without reading the rest of the records.
+    """
+    nested = record_tables.normalize(records.all_records(files))
+    return _write_years(nested, workspace.normalized_records, years)
+
+
 def snapshot_citations(lookups: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the table with the latest citation count of each DOI, and return it."""
     counts = latest_counts(lookups)

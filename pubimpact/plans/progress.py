@@ -44,9 +44,8 @@ class Progress:
         """The rows of the units that are to be written."""
         if self._first_run:
             return rows
-        return join_summary(rows, self.pending_units, self.pending_units.columns).select(
-            rows.columns
-        )
+        units = self.pending_units
+        return join_summary(rows, units, units.columns).select(rows.columns)
 
     def record(self) -> None:
         """Note that all pending units have been written."""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pubimpact.operators import articles, cards, site_papers
 from pubimpact.operators.cards import SEARCH_UNIT
 from pubimpact.operators.messages import site_messages
-from pubimpact.operators.relational import is_small
+from pubimpact.operators.relational import broadcast_if_small
 from pubimpact.operators.scoring import quarterly_totals, score_papers
 from pubimpact.plans.progress import Progress, fingerprint
-from pubimpact.session import run_together
+from pubimpact.session import run_together, shuffle_partitions
 from pubimpact.sources.csv_files import write_report
 from pubimpact.sources.folders import Scratch, materialize
 from pubimpact.sources.tables import partition_writer
@@ -21,7 +21,7 @@ from pubimpact.workspace import Workspace
 
 def _write_units(rows: DataFrame, folder: str) -> None:
     # Ranges give each subject-year few files, yet spread a very large one over many tasks.
-    ranges = rows.repartitionByRange(rows.rdd.getNumPartitions() or 1, *SEARCH_UNIT, "page_id")
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *SEARCH_UNIT, "page_id")
     partition_writer(ranges, SEARCH_UNIT).json(folder)
 
 
@@ -52,10 +52,8 @@ def harvest_cards(search_pages: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _linked_pages(article_pages: DataFrame, harvested: DataFrame) -> DataFrame:
     # With too many links to broadcast, parsing every page in place beats shuffling the HTML.
-    links = harvested.select(F.col("link").alias("url")).distinct()
-    if is_small(links):
-        return article_pages.join(F.broadcast(links), "url", "left_semi")
-    return article_pages
+    links = broadcast_if_small(harvested.select(F.col("link").alias("url")).distinct())
+    return article_pages if links is None else article_pages.join(links, "url", "left_semi")
 
 
 def enrich_cards(harvested: DataFrame, article_pages: DataFrame, workspace: Workspace) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from inspect import isfunction
+from inspect import getdoc, isfunction
+from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,3 +19,9 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in vars(module).items()
         if isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def describe_queries() -> str:
+    """A listing of every query's name and what it returns."""
+    entries = (f"{name}\n{indent(getdoc(query), '    ')}" for name, query in all_queries().items())
+    return "\n\n".join(entries)

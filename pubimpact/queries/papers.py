@@ -1,4 +1,8 @@
-"""Reports and studies over the landed paper rows."""
+"""Reports and studies over the landed paper rows.
+
+A paper is an id within a batch, and counts once, in its most cited version. The queries on the
+whole corpus ignore the batches, so there an id is one paper wherever it was landed.
+"""
 
 from __future__ import annotations
 
@@ -41,7 +45,12 @@ def _landed(spark: SparkSession, data_dir: str) -> Iterator[str]:
 
 
 def impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's total score and paper count per class and quarter, as written to its CSV."""
+    """Each batch's total score and paper count per class and quarter, as written to its CSV.
+
+    This is the library's main result. A paper's citations, references and authors are scaled by
+    their maxima in its batch and weighted into a score, which each of its classes gets in full. A
+    paper that lacks a count is still counted, and those without a date form their own group.
+    """
     workspace = Workspace.temporary(spark)
     with _landed(spark, data_dir) as landed:
         impact.report_batches(spark, landed, workspace.reports, multiline=True)
@@ -49,7 +58,11 @@ def impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impact_report_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report over all batches together, from the papers that lack no value."""
+    """One report over all batches together, from the papers that lack no value.
+
+    Here the count and the total cover the same papers, so their ratio is a fair mean. Incomplete
+    papers still take part in the maxima.
+    """
     report = Workspace.temporary(spark).corpus_report
     with _landed(spark, data_dir) as landed:
         impact.report_corpus(spark, landed, report, complete_only=True, multiline=True)
@@ -57,13 +70,20 @@ def impact_report_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def papers_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's yearly and cumulative impact, from the landed papers of both sources."""
+    """Each class's yearly and cumulative impact, from the landed papers of both sources.
+
+    The site's report is sparse, so its scores are carried through the gaps before the index's
+    reports are added. Papers without a date have no place in a trend.
+    """
     reports = scoring.impact_by_quarter(_rows(spark, data_dir))
     return trends.trends_from_reports(reports, Workspace.temporary(spark))
 
 
 def typed_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed row with typed values, where whatever cannot be read is null."""
+    """Every landed row with typed values, where whatever cannot be read is null.
+
+    No row is dropped and repeats stay, so the table is a faithful, queryable copy of the files.
+    """
     path = Workspace.temporary(spark).typed_papers
     with _landed(spark, data_dir) as landed:
         table = impact.load_typed_papers(spark, landed, path, multiline=True)
@@ -71,17 +91,26 @@ def typed_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per paper and batch, with how often and in how many versions it was landed."""
+    """One row per paper and batch, with how often and in how many versions it was landed.
+
+    More than one copy means replays. More than one version means that the deliveries disagree.
+    """
     return papers.count_versions(_rows(spark, data_dir))
 
 
 def paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each paper's impact score, with the maxima of its batch that scaled it."""
+    """Each paper's impact score, with the maxima of its batch that scaled it.
+
+    The score is null if the paper lacks its weight or a count, or if a maximum is 0.
+    """
     return _scored(spark, data_dir).select(*PAPER_KEY, *MAXIMUM_OF.values(), "score")
 
 
 def class_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each class is listed in the whole corpus, and by how many papers."""
+    """How often each class is listed in the whole corpus, and by how many papers.
+
+    The two numbers differ where papers list a class twice, which also doubles their score in it.
+    """
     return scoring.count_classes(scoring.corpus_papers(_rows(spark, data_dir)))
 
 
@@ -91,12 +120,19 @@ def corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch and field, the blank and unreadable cells that cost papers a score or period."""
+    """Per batch and field, the blank and unreadable cells that cost papers a score or period.
+
+    The commonest unreadable text points to the formatting fault that is most worth fixing.
+    """
     return papers.audit_cells(_rows(spark, data_dir))
 
 
 def upsert_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored papers after the messages are merged in, and what that did to each."""
+    """The stored papers after the messages are merged in, and what that did to each.
+
+    The version that arrived last replaces all values of the stored one, even with nulls. The
+    `outcome` is 'inserted', 'updated' or 'unchanged'; nothing is ever deleted.
+    """
     table = updates.paper_table(spark, Workspace.temporary(spark).papers)
     table.load(_papers(spark, data_dir))
     changes = updates.merge_messages(table, read_table(spark, data_dir, "paper_messages"))
@@ -105,7 +141,11 @@ def upsert_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_changed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report rows that move when the batches touched by the messages are scored again."""
+    """The report rows that move when the batches touched by the messages are scored again.
+
+    One new maximum moves every score of its batch, so batches are scored whole. A row that only one
+    of the two reports has shows a null score and a count of 0 on the other side.
+    """
     reports = Workspace.temporary(spark).reports
     with Scratch(spark, "stored") as scratch:
         stored = scratch.table(_papers(spark, data_dir))
@@ -117,17 +157,27 @@ def refresh_changed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_papers_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-scoring papers of every class and publication year."""
+    """The ten highest-scoring papers of every class and publication year.
+
+    Papers of all batches compete, once in each of their classes. Ties go to the lesser id.
+    """
     return classes.top_papers(_scored(spark, data_dir))
 
 
 def class_citation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each paper's citations stand among those of its class and year."""
+    """Where each paper's citations stand among those of its class and year.
+
+    Citation habits differ between fields and counts grow with age, so only such peers are
+    comparable. Papers without a date or a count are left out.
+    """
     return classes.citation_percentiles(_papers(spark, data_dir))
 
 
 def class_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much every two classes overlap, in papers and in score."""
+    """How much every two classes overlap, in papers and in score.
+
+    The shared score is what the reports credit to both, and what a sum over classes counts twice.
+    """
     return classes.overlaps(_scored(spark, data_dir))
 
 
@@ -137,6 +187,10 @@ def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated citations for papers without a count, and for a held-out tenth to check them by."""
+    """Estimated citations for papers without a count, and for a held-out tenth to check them by.
+
+    A missing count leaves a paper unscored. The model learns from all papers with a count except
+    those whose id ends in 0, which are returned with their true count beside the estimate.
+    """
     held_out = F.col("paper_id").endswith("0")
     return forecasts.estimate_citations(_papers(spark, data_dir), held_out)

@@ -1,4 +1,9 @@
-"""Jobs and tables of the index branch: archives, record files and citation counts."""
+"""Jobs and tables of the index branch: archives, record files and citation counts.
+
+A *record* is a file that holds the index's JSON envelope. It is *accepted* if it also has what a
+paper needs. The profiles and section tables cover every record, accepted or not, copies included,
+and name it by its `file_path`. In them an absent text is "" and `pos` counts from 1.
+"""
 
 from __future__ import annotations
 
@@ -29,24 +34,37 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and checksum of every unpacked member, and the archives that cannot be read."""
+    """The size and checksum of every unpacked member, and the archives that cannot be read.
+
+    Members go into a store by batch year as they are, without folders and junk. A damaged archive
+    gives no members at all, so that half a delivery is never taken for a whole one.
+    """
     deliveries = read_table(spark, data_dir, "record_archives")
     return archives.inventory(index.unpack_deliveries(deliveries, Workspace.temporary(spark)))
 
 
 def decode_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's encoding, the length and checksum of its text, and whether it is a record."""
+    """Each file's encoding, the length and checksum of its text, and whether it is a record.
+
+    Deliveries mix UTF-8, UTF-16 and Latin-1. The decoded texts are stored as one table by year.
+    """
     return index.store_texts(_files(spark, data_dir), Workspace.temporary(spark)).drop("text")
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that cannot become a paper, with the first check that each fails."""
+    """The files that cannot become a paper, with the first check that each fails.
+
+    They are kept with their bytes, so that they can be examined and delivered again.
+    """
     checked = records.check_files(_files(spark, data_dir))
     return index.quarantine(checked, Workspace.temporary(spark)).drop("file_bytes")
 
 
 def latest_citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest known citation count of each DOI, with its lookups and their failures."""
+    """The latest known citation count of each DOI, with its lookups and their failures.
+
+    The latest successful lookup counts even if an earlier one was higher. A failure erases nothing.
+    """
     return index.snapshot_citations(_lookups(spark, data_dir), Workspace.temporary(spark))
 
 
@@ -59,7 +77,10 @@ def citation_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citedby_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's citation count as shown on the stored cited-by page that it links to."""
+    """Each record's citation count as shown on the stored cited-by page that it links to.
+
+    It is the first number in the page's headline, 0 if there is none, and null without a page.
+    """
     link = fields.link_to(citations.CITED_BY).alias("url")
     counts = citations.with_page_citations(
         _records(spark, data_dir).select("file_path", link),
@@ -69,13 +90,20 @@ def citedby_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def papers_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed paper for each accepted record, with its citations looked up by DOI."""
+    """A typed paper for each accepted record, with its citations looked up by DOI.
+
+    Authors and references are counted as the record declares them, not as it lists them. A failed
+    lookup leaves the paper in, with a null count.
+    """
     counts = citations.latest_counts(_lookups(spark, data_dir))
     return records.record_papers(records.check_files(_files(spark, data_dir)), counts)
 
 
 def publish_record_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON message that each accepted record is published as, and its topic."""
+    """The JSON message that each accepted record is published as, and its topic.
+
+    Dates and declared counts are passed on as written; it is the consumer that reads them.
+    """
     workspace = Workspace.temporary(spark)
     topics = FolderTopics(workspace.topics)
     index.publish_records(_files(spark, data_dir), _lookups(spark, data_dir), topics, workspace)
@@ -83,7 +111,11 @@ def publish_record_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch year's impact report, from its archives and its unpacked files."""
+    """Each batch year's impact report, from its archives and its unpacked files.
+
+    This is the index branch without the topics in between. Scores are scaled within the year a
+    record was delivered for, which need not be the year it was published in.
+    """
     workspace = Workspace.temporary(spark)
     deliveries = read_table(spark, data_dir, "record_archives")
     index.report_records(deliveries, _files(spark, data_dir), _lookups(spark, data_dir), workspace)
@@ -96,12 +128,18 @@ def normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_sections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sections the records of each year have, and how often they are null."""
+    """Which sections the records of each year have, and how often they are null.
+
+    The keys are discovered from the data, so a change in the delivered format shows up here first.
+    """
     return record_tables.section_profile(_records(spark, data_dir))
 
 
 def profile_field_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each repeatable field is absent, null, a lone value or an array."""
+    """How often each repeatable field is absent, null, a lone value or an array.
+
+    The index writes a list of one as a lone value, which a reader with a fixed schema would lose.
+    """
     return record_tables.shape_profile(_records(spark, data_dir))
 
 
@@ -111,12 +149,19 @@ def affiliation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def affiliation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's numbers of affiliations, universities, countries and cities."""
+    """Each record's numbers of affiliations, universities, countries and cities.
+
+    A university is a distinct institution name with "University" in it. A missing country or city
+    counts as one unknown place.
+    """
     return record_tables.institution_counts_table(_records(spark, data_dir))
 
 
 def record_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's authors, with the affiliation of their author group."""
+    """Each record's authors, with the affiliation of their author group.
+
+    An author who belongs to two groups has two rows.
+    """
     return element_table(_records(spark, data_dir), sections.authors())
 
 
@@ -136,7 +181,10 @@ def record_source_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's bibliography, one row per cited work."""
+    """Each record's bibliography, one row per cited work.
+
+    Every row also has the number of references that the record declares, which can be another.
+    """
     return element_table(_records(spark, data_dir), sections.references())
 
 

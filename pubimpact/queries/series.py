@@ -1,4 +1,7 @@
-"""Trends over the two delivered score series: the sparse `existing` one and the `new` one."""
+"""Trends over the two delivered score series: the sparse `existing` one and the `new` one.
+
+Rows without a class or a quarter are left out, and several rows of one quarter are added up.
+"""
 
 from __future__ import annotations
 
@@ -27,7 +30,11 @@ def _accumulated_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly scores per class, after filling the existing series and merging the new one in."""
+    """Yearly scores per class, after filling the existing series and merging the new one in.
+
+    Both series are read from CSV, and the filled, cumulative and merged quarters are written on the
+    way, so that each yearly figure can be traced back.
+    """
     with Scratch(spark, "feeds") as files:
         existing, new = files / "existing", files / "new"
         QUARTERLY.write(_feed(spark, data_dir, "existing"), existing)
@@ -36,20 +43,30 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new series per class and quarter, with its running total."""
+    """The new series per class and quarter, with its running total.
+
+    Gaps stay gaps. A quarter without a score has no running total, and the next one carries on.
+    """
     path = Workspace.temporary(spark).trend("cumulative")
     written = trends.write_cumulative(_feed(spark, data_dir, "new"), path)
     return written.select(*_LABELLED, "period_key")
 
 
 def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing series over every covered quarter, with scores carried into the gaps."""
+    """The existing series over every covered quarter, with scores carried into the gaps.
+
+    Paper counts are never carried, so a null count marks a quarter that was not delivered. The
+    running total counts a carried score each time.
+    """
     path = Workspace.temporary(spark).trend("filled")
     return trends.write_filled(_feed(spark, data_dir, "existing"), path).select(*_LABELLED)
 
 
 def merge_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled existing series and the new one, added up by class and quarter."""
+    """The filled existing series and the new one, added up by class and quarter.
+
+    The running totals are added too, so the sum dips in a quarter that the new series lacks.
+    """
     path = Workspace.temporary(spark).trend("merged")
     return trends.write_merged(*_accumulated_feeds(spark, data_dir), path).select(*_LABELLED)
 
@@ -73,21 +90,34 @@ def series_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_series_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both series over every covered quarter, with zeros in the gaps and a running total."""
+    """Both series over every covered quarter, with zeros in the gaps and a running total.
+
+    Nothing is carried forward, so a class's last running total is exactly what was delivered.
+    """
     return series.filled(series.within(_feed(spark, data_dir, "existing", "new")), gaps="zero")
 
 
 def leading_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter's ten classes with the most accumulated impact, and their place before."""
+    """Each quarter's ten classes with the most accumulated impact, and their place before.
+
+    The previous place is among all classes, so it also shows how far a newcomer has climbed.
+    """
     return classes.leaders(combined_series_zero_filled(spark, data_dir))
 
 
 def class_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's share of a year's impact, and its growth over the year before."""
+    """Each class's share of a year's impact, and its growth over the year before.
+
+    A class that lacks the very year before has no growth, rather than one that spans the gap.
+    """
     years = series.yearly_trend(_feed(spark, data_dir, "existing"), _feed(spark, data_dir, "new"))
     return classes.yearly_growth(years)
 
 
 def forecast_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's quarterly scores of the last covered year, forecast from the years before."""
+    """Each class's quarterly scores of the last covered year, forecast from the years before.
+
+    Only classes with at least eight earlier scores are forecast. The actual score stands beside
+    each forecast, and has no influence on it.
+    """
     return forecasts.forecast_year(_feed(spark, data_dir, "new"))

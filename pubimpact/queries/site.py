@@ -1,4 +1,9 @@
-"""Jobs and tables of the site branch: search pages, article pages and listing files."""
+"""Jobs and tables of the site branch: search pages, article pages and listing files.
+
+A *card* is one result on a search page. Of all fetches of a card's link, the latest that brought
+a page is current, and that page is an *article* if it has an article's header. A *listing* is a
+card that an earlier crawl stored together with its article's details.
+"""
 
 from __future__ import annotations
 
@@ -54,7 +59,11 @@ def _papers_of_listings(files: DataFrame, data_dir: str, workspace: Workspace) -
 
 
 def harvest_search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete cards among the top ten results of every search page."""
+    """The complete cards among the top ten results of every search page.
+
+    They are saved as JSON by subject and year. A card that is set aside still takes up its place
+    among the ten, so `pos` is always the rank that the site gave.
+    """
     return site.harvest_cards(_searches(spark, data_dir), Workspace.temporary(spark))
 
 
@@ -64,7 +73,11 @@ def rejected_search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_article_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An overview of the cards after each was saved with the details of its article page."""
+    """An overview of the cards after each was saved with the details of its article page.
+
+    Cards without a stored page are left out. If the page is no article, the card stays without
+    details.
+    """
     harvested = materialize(_cards(spark, data_dir))
     enriched = site.enrich_cards(harvested, _pages(spark, data_dir), Workspace.temporary(spark))
     return articles.summarize_details(enriched)
@@ -77,7 +90,11 @@ def papers_from_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site's impact report over all years, from its search and article pages."""
+    """The site's impact report over all years, from its search and article pages.
+
+    Every card whose article has a date is one paper, in the class of the subject it was found
+    under. So an article that is found under two subjects counts for both.
+    """
     workspace = Workspace.temporary(spark)
     site.report_papers(_papers_of_pages(spark, data_dir, workspace), workspace)
     return QUARTERLY.read(spark, workspace.site_report)
@@ -89,7 +106,10 @@ def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings of earlier crawls as papers, with ids that continue after the landed ones."""
+    """The listings of earlier crawls as papers, with ids that continue after the landed ones.
+
+    Ids follow file and position without gaps. The class comes from the subject in the file's name.
+    """
     with Scratch(spark, "listings") as scratch:
         write_listing_files(read_table(spark, data_dir, "listing_files"), scratch.folder)
         files = read_listing_files(spark, scratch.folder)
@@ -98,14 +118,20 @@ def convert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_listing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The array messages, of up to 50 papers each, that the converted listings are sent as."""
+    """The array messages, of up to 50 papers each, that the converted listings are sent as.
+
+    The bound keeps every message within a broker's size limit, however many papers there are.
+    """
     workspace = Workspace.temporary(spark)
     papers = _papers_of_listings(read_table(spark, data_dir, "listing_files"), data_dir, workspace)
     return site.publish_papers(papers, FolderTopics(workspace.topics))
 
 
 def article_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's header fields, metrics, abstract and publication date."""
+    """Each article's header fields, metrics, abstract and publication date.
+
+    Values are given as the page shows them, and a field that it lacks is null.
+    """
     return articles.details(_pages(spark, data_dir))
 
 
@@ -125,10 +151,16 @@ def article_cited_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_search_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned subject-years without a stored search page, with file name and address."""
+    """The planned subject-years without a stored search page, with file name and address.
+
+    This is the crawler's work list. A failed fetch leaves a search open, an empty result does not.
+    """
     return cards.pending_searches(_subjects(spark, data_dir), _searches(spark, data_dir))
 
 
 def pending_article_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links on harvested cards without a usable page, with the attempts made so far."""
+    """The links on harvested cards without a usable page, with the attempts made so far.
+
+    The last status and the number of cards that wait for a link tell which ones are worth a retry.
+    """
     return cards.pending_fetches(_cards(spark, data_dir), _pages(spark, data_dir))

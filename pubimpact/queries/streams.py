@@ -1,4 +1,8 @@
-"""The stream consumers, each run over a table until it is drained, and the daily run."""
+"""The stream consumers, each run over a table until it is drained, and the daily run.
+
+A message holds one paper or an array of them, and anything with an id counts as a paper. Every
+consumer keeps its read position, and its result depends neither on restarts nor on arrival order.
+"""
 
 from __future__ import annotations
 
@@ -20,14 +24,21 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_paper_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV cells of every sent paper, replays included, as landed per batch."""
+    """The CSV cells of every sent paper, replays included, as landed per batch.
+
+    Values keep their spelling and are not checked. Whatever is no paper goes to the quarantine.
+    """
     workspace = Workspace.temporary(spark)
     landing.land_papers(_messages(spark, data_dir), workspace)
     return PAPERS.read_partitions(spark, workspace.landed, BATCH).select("batch", *PAPER_FIELDS)
 
 
 def stream_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's impact report after its topic is landed, with every paper scored once."""
+    """Each batch's impact report after its topic is landed, with every paper scored once.
+
+    Scoring waits for the drain, because the very last message can raise a maximum and so change
+    every score of its batch.
+    """
     workspace = Workspace.temporary(spark)
     landing.land_papers(_messages(spark, data_dir), workspace)
     impact.report_batches(spark, workspace.landed, workspace.reports, multiline=True)
@@ -35,7 +46,10 @@ def stream_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article topic's papers, landed by two runs between which its later messages arrive."""
+    """The article topic's papers, landed by two runs between which its later messages arrive.
+
+    The second run goes on where the first stopped, so every paper is landed exactly once.
+    """
     workspace = Workspace.temporary(spark)
     messages = read_table(spark, data_dir, "paper_messages")
     topic = messages.where(F.col("topic") == landing.ARTICLE_TOPIC)
@@ -49,41 +63,64 @@ def resume_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_year_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of the yearly topics contributed to the table that gathers them."""
+    """What each of the yearly topics contributed to the table that gathers them.
+
+    `shared_papers` are ids that another year's topic sent too, and which two reports would count.
+    """
     gathered = landing.gather_topics(_messages(spark, data_dir), Workspace.temporary(spark))
     return landing.topic_contributions(gathered)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message or array element that is no paper, and why."""
+    """Every message or array element that is no paper, and why.
+
+    The stored letters keep their payload. Position 0 stands for a message that is unreadable as a
+    whole.
+    """
     letters = landing.land_dead_letters(_messages(spark, data_dir), Workspace.temporary(spark))
     return letters.drop("payload")
 
 
 def stream_dedup_papers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version of each sent paper, once however often it was replayed."""
+    """Each version of each sent paper, once however often it was replayed.
+
+    Versions are compared by their typed values, so the count "5" is a replay of the count 5.
+    """
     return tracking.pass_new_versions(_messages(spark, data_dir), Workspace.temporary(spark))
 
 
 def stream_running_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's three maxima, and the offset at which the last of them was reached."""
+    """Each batch's three maxima, and the offset at which the last of them was reached.
+
+    Scores that were computed before that offset are stale.
+    """
     return tracking.track_maxima(_messages(spark, data_dir), Workspace.temporary(spark))
 
 
 def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's bursts of messages without a pause of more than 20 seconds."""
+    """Each topic's bursts of messages without a pause of more than 20 seconds.
+
+    A consumer that stops after such a pause would see each burst as a delivery of its own.
+    """
     slots = traffic.count_traffic(_messages(spark, data_dir), Workspace.temporary(spark))
     return traffic.producer_runs(slots)
 
 
 def stream_record_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every record after all record files have arrived."""
+    """The current version of every record after all record files have arrived.
+
+    The latest modification wins, in whatever order the files come.
+    """
     files = stream_table(spark, data_dir, "record_files")
     return arrivals.track_records(files, Workspace.temporary(spark))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch's report after one daily run from raw records and pages."""
+    """Every batch's report after one daily run from raw records and pages.
+
+    Both branches publish their papers, which are landed as CSV and scored. Each stage is recorded
+    when it is done, so a run that is stopped can simply be started again.
+    """
     workspace = Workspace.temporary(spark)
     DailyRun(spark, Deliveries.from_tables(spark, data_dir), workspace).run()
     return read_batch_reports(spark, workspace.reports)

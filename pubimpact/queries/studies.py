@@ -58,7 +58,7 @@ def journal_impact_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_citation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the records of each main class cite those of each other, to show what feeds what."""
+    """How often the records of one main class cite those of another: which field feeds which."""
     return citation_flows.class_flows(_files(spark, data_dir))
 
 

@@ -33,6 +33,8 @@ _FILE_LIMIT = {"maxRecordsPerFile": 2_000_000}
 
 
 class Field(NamedTuple):
+    """A column, with the header and the type that it has in a file."""
+
     column: str
     header: str
     data_type: str

@@ -23,6 +23,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -101,6 +102,7 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
+        """Remove this folder. DataFrames that read from it can no longer be used."""
         _remove_own_folder(self._spark, self.folder)
 
 

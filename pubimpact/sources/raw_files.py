@@ -1,4 +1,7 @@
-"""Folders of delivered files, read as tables with one row per file."""
+"""Folders of delivered files, read as tables with one row per file.
+
+Spark does not list files and folders whose names start with a dot or an underscore.
+"""
 
 from __future__ import annotations
 

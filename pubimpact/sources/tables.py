@@ -15,7 +15,7 @@ from pubimpact.sources.folders import child_names, exists, partition_folders
 BYTES_PER_TRIGGER = 256 * 2**30
 
 # The tables whose rows cost much more to parse than to move.
-_COSTLY_TO_PARSE = set(TABLE_SCHEMAS) - {"series_rows", "citation_lookups", "subject_classes"}
+_COSTLY_TO_PARSE = set(TABLE_SCHEMAS) - {"series_rows", "subject_classes"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,14 +38,22 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, name: str, scan: DataFrame) -> DataFrame:
-    """Deal a table's rows out evenly, but only if it has too few splits to occupy the cores."""
+    """Deal a small table's rows out evenly if most cores would be idle while it is parsed."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if name not in _COSTLY_TO_PARSE or 2 * scan.rdd.getNumPartitions() > cores:
+    if name not in _COSTLY_TO_PARSE or 2 * _busy_tasks(scan, cores) > cores:
         return rows
     numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
     return numbered.repartition(cores, "_row").drop("_row")
 
 
+def _busy_tasks(scan: DataFrame, cores: int) -> int:
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # A row group goes to one split as a whole, so a file of few groups leaves splits empty.
+        return scan.select(F.spark_partition_id()).distinct().count()
+    return splits
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """No rows, with the columns of `schema`. The limit lets the planner see that it is empty."""
     return spark.createDataFrame([], schema).limit(0)

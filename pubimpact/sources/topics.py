@@ -22,9 +22,13 @@ _STORED_MESSAGE = f"{TABLE_SCHEMAS['paper_messages']}, msg_key string"
 
 
 class Topics(Protocol):
-    def publish(self, messages: DataFrame) -> None: ...
+    """What the jobs need of a message transport."""
 
-    def subscribe(self, spark: SparkSession) -> DataFrame: ...
+    def publish(self, messages: DataFrame) -> None:
+        """Send each message to its topic."""
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """All paper topics as one stream, from the earliest message."""
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,7 @@ class KafkaTopics:
     offsets_per_trigger: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
+        """Send each message to its topic. Those with one key go to one partition, in order."""
         records = messages.select(
             "topic", F.col("msg_key").alias("key"), F.col("payload").alias("value")
         )
@@ -77,6 +82,7 @@ class KafkaTopics:
         writer.option("kafka.bootstrap.servers", self.bootstrap_servers).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """All paper topics as one stream, from the earliest message."""
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)

@@ -16,6 +16,7 @@ class Workspace:
         self.unpacked = f"{root}/index/unpacked"
         self.record_texts = f"{root}/index/texts"
         self.checked_records = f"{root}/index/checked"
+        self.normalized_records = f"{root}/index/normalized"
         self.citation_counts = f"{root}/index/citation_counts"
         self.record_arrivals = f"{root}/index/arrivals"
         self.current_records = f"{root}/index/current_records"

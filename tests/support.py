@@ -35,6 +35,14 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
+def new_session(spark, settings):
+    """A session on the same cluster whose settings are its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def as_dicts(**tables):
     """All input tables as the brute-force versions take them; those not given are empty."""
     return {name: arrow_table(name, tables.get(name, ())).to_pylist() for name in TABLE_SCHEMAS}

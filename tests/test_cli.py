@@ -1,11 +1,14 @@
 """The jobs from the command line, over real folders of files."""
 
 import os
+from collections import Counter
 from datetime import UTC
 
 import pytest
 
 from pubimpact import cli
+from pubimpact.operators.record_tables import flat_tables
+from pubimpact.queries.catalog import all_queries
 from pubimpact.session import using_settings
 from pubimpact.sources import raw_files
 from pubimpact.sources.csv_files import BATCH_YEAR, QUARTERLY, read_batch_reports
@@ -53,7 +56,10 @@ def odd(data_dirs):
 def test_a_folder_of_record_files_reads_like_the_table(spark, folders):
     with using_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         found = raw_files.read_record_files(spark, str(folders / "records")).collect()
-    assert_rows(found, [f for f in samples.RECORD_FILES if not records.is_junk(f[0], f[3])])
+    expected = {f[0]: f for f in samples.RECORD_FILES if not records.is_junk(f[0], f[3])}
+    # This file is no junk, but Spark never lists a name that starts with an underscore.
+    del expected["2020/bad/__MACOSX"]
+    assert_rows(found, expected.values())
 
 
 def test_the_index_branch_step_by_step_and_in_one_go(spark, workspace, run, folders, odd):
@@ -72,6 +78,36 @@ def test_the_index_branch_step_by_step_and_in_one_go(spark, workspace, run, fold
     assert_rows(read_batch_reports(spark, workspace.reports), as_batches)
 
 
+def test_texts_sections_and_citation_counts_are_stored(spark, workspace, run, odd):
+    run("decode-records", *odd)
+    run("normalize-records", *odd, "--year", 2020, "--year", 2021)
+    run("snapshot-citations", *odd)
+
+    texts = spark.read.parquet(workspace.record_texts).where("is_record")
+    assert_rows(texts["file_path", "text"], [(f.path, f.text) for f in records.records(TABLES)])
+    authors = flat_tables(spark.read.parquet(workspace.normalized_records))["authors"]
+    expected = [row for row in records.record_authors(TABLES) if row[0][:4] in ("2020", "2021")]
+    assert_rows(authors, expected)
+    counts = spark.read.parquet(workspace.citation_counts)
+    assert_rows(counts, records.latest_citation_counts(TABLES))
+
+
+def test_the_quarantines_are_summarized(run, odd, capsys):
+    run("publish-records", *odd)
+    run("harvest", *odd)
+    run("quarantined")
+    kept = Counter(("records", row[-1]) for row in records.quarantine_records(TABLES))
+    kept += Counter(("cards", row[-1]) for row in pages.rejected_search_cards(TABLES))
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert printed == [[*key, str(count)] for key, count in sorted(kept.items())]
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(["query", "--help"])
+    assert set(all_queries()) <= set(capsys.readouterr().out.splitlines())
+
+
 def test_arriving_files_are_tracked(spark, workspace, run, folders):
     run("track-records", "--record-files", folders / "records")
     stored = spark.read.parquet(workspace.current_records).drop("epoch", "bucket")

@@ -267,7 +267,8 @@ def test_listings_that_make_no_paper_are_quarantined_with_their_reason(spark, wo
 def test_only_years_with_new_files_or_archives_are_checked_again(spark, workspace):
     def check(files, deliveries):
         unpacked = index.unpack_deliveries(frame(spark, "record_archives", deliveries), workspace)
-        checked = index.check_new_deliveries(frame(spark, "record_files", files), unpacked, workspace)
+        loose = frame(spark, "record_files", files)
+        checked = index.check_new_deliveries(loose, unpacked, workspace)
         return checked.select("file_path", "batch_year", "reason")
 
     def rewritten_years(before):

@@ -83,6 +83,13 @@ def test_a_summary_too_large_to_broadcast_joins_the_same(spark, how):
     assert_rows(salted, rows.join(summary, "key", how))
 
 
+def test_neither_many_rows_nor_a_few_huge_ones_are_broadcast(spark):
+    assert_rows(relational.broadcast_if_small(spark.range(3), max_rows=3), spark.range(3))
+    assert relational.broadcast_if_small(spark.range(4), max_rows=3) is None
+    half_the_limit = F.repeat(F.col("id").cast("string"), relational.BROADCAST_BYTES // 2)
+    assert relational.broadcast_if_small(spark.range(3).withColumn("text", half_the_limit)) is None
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     rows = spark.range(5000).select(F.greatest(F.col("id") * 7 % 30, F.lit(10)).alias("file"), "id")
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether a query holds up on large, skewed input."""
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import pytest
@@ -12,7 +14,7 @@ from pubimpact.queries.catalog import all_queries
 from pubimpact.session import using_settings
 from pubimpact.sources import tables
 from tests import samples
-from tests.support import frame
+from tests.support import frame, new_session
 
 QUERIES = all_queries()
 
@@ -24,49 +26,74 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_columns(rows):
+def shuffles(rows):
+    """The columns that go into each shuffle or broadcast."""
     plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
     inputs = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+]: \[(.*)]", plan)
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
-def frames_run_by(spark, name, folder):
-    """Everything that a query writes or returns, planned as for an input of many splits."""
-    frames, make_writer = [], DataFrameWriter.__init__
+@pytest.fixture(scope="module")
+def frames_run_by(spark, data_dirs):
+    """Per query, everything that it writes or returns, planned as for an input of many splits."""
+    frames, make_writer = defaultdict(list), DataFrameWriter.__init__
 
-    def record(writer, rows):
-        frames.append((plan_of(rows), shuffled_columns(rows)))
+    def record(rows):
+        query = rows.sparkSession.conf.get("tests.query")
+        frames[query].append((plan_of(rows), set().union(*shuffles(rows))))
+
+    def record_and_write(writer, rows):
+        record(rows)
         make_writer(writer, rows)
 
+    def run(name):
+        settings = {"tests.query": name, "spark.sql.maxMetadataStringLength": "1000"}
+        record(QUERIES[name](new_session(spark, settings), data_dirs["sf0.001"]))
+
     with (
-        patch.object(DataFrameWriter, "__init__", record),
+        patch.object(DataFrameWriter, "__init__", record_and_write),
         patch.object(tables, "_COSTLY_TO_PARSE", set()),
-        using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
+        ThreadPoolExecutor(4) as pool,
     ):
-        result = QUERIES[name](spark, folder)
-        return [*frames, (plan_of(result), shuffled_columns(result))]
+        list(pool.map(run, QUERIES))
+    return dict(frames)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_plans_hold_no_step_that_fails_at_scale(spark, data_dirs, name):
-    frames = frames_run_by(spark, name, data_dirs["sf0.001"])
+def test_plans_hold_no_step_that_fails_at_scale(frames_run_by, name):
+    frames = frames_run_by[name]
     for plan, shuffled in frames:
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
         assert not re.search(r"windowspecdefinition\((?:specified|\w+#\w+ (?:ASC|DESC))", plan)
         assert not shuffled & {"html", "file_bytes", "zip_bytes", "file_text", "document"}
         assert all(re.search("html#|zip_bytes#", stage) for stage in PYTHON_STAGE.findall(plan))
     scans = re.findall(r"FileScan.*record_files\.parquet", "\n".join(plan for plan, _ in frames))
+    if name == "daily_refresh":
+        assert "file_bytes" not in scans.pop(0), "new deliveries are told by their names alone"
     assert len(scans) <= 1, "record files are parsed once"
 
 
-def test_only_the_needed_columns_and_rows_are_read(spark, data_dirs):
-    ((plan, _),) = frames_run_by(spark, "article_cited_by", data_dirs["sf0.001"])
+def test_only_the_needed_columns_and_rows_are_read(frames_run_by):
+    ((plan, _),) = frames_run_by["article_cited_by"]
     assert re.search(r"PushedFilters: \[.*EqualTo\(http_status,200\)", plan)
     assert len(PYTHON_STAGE.findall(plan)) == 1
-    (plan, _), _ = frames_run_by(spark, "cumulative_yearly", data_dirs["sf0.001"])
+    (plan, _), _ = frames_run_by["cumulative_yearly"]
     assert "EqualTo(feed,new)" in plan and "paper_count" not in plan
 
 
+@pytest.mark.parametrize("name", ["cumulative_quarterly", "filled_series", "cumulative_yearly"])
+def test_one_shuffle_serves_the_running_totals_and_the_order_of_a_series(frames_run_by, name):
+    (plan, _), _ = frames_run_by[name]
+    assert re.findall(r"Exchange (\w+)partitioning", plan) == ["range", "hash"]
+
+
+def test_only_the_smaller_team_travels_with_a_citation(spark, data_dirs):
+    session = new_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = QUERIES["resolve_references"](session, data_dirs["sf0.001"])
+    per_edge = [columns for columns in shuffles(edges) if "pos" in columns]
+    assert per_edge and not any({"authors", "larger_team"} & columns for columns in per_edge)
+
+
 def test_top_papers_are_cut_before_the_shuffle(spark, data_dirs):
     plan = plan_of(QUERIES["top_papers_per_class"](spark, data_dirs["sf0.001"]))
     assert re.search(r"Exchange hashpartitioning\(class_code.*\n.*WindowGroupLimit.*Partial", plan)

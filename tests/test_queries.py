@@ -1,6 +1,9 @@
 """Every query with an exact result returns the rows of its brute-force version and of its SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -9,7 +12,7 @@ from pubimpact.queries.catalog import all_queries
 from pubimpact.queries.sql import stated_queries, statement
 from pubimpact.schemas import TABLE_SCHEMAS
 from tests.plain import messages, pages, papers, records, series, studies
-from tests.support import assert_rows, load_tables
+from tests.support import assert_rows, load_tables, new_session
 
 QUERIES = all_queries()
 BRUTE_FORCE = {
@@ -33,6 +36,20 @@ TESTED_ELSEWHERE = {
 # PageRank is iterated to a tolerance; all other floats differ by rounding error only.
 TOLERANCES = {"article_citation_rank": 1e-6}
 
+# Results may not depend on how the caller's session is set up.
+SETTINGS = {
+    "usual": {},
+    "unusual": {
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.caseSensitive": "true",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.shuffle.partitions": "3",
+    },
+}
+CASES = [*product(["odd", "empty", "scrambled", "sf0.01"], ["usual"]), ("odd", "unusual")]
+
 
 def run_sql(name, folder):
     with duckdb.connect() as connection:
@@ -47,16 +64,22 @@ def test_every_query_is_checked():
     assert set(stated_queries()) <= set(BRUTE_FORCE)
 
 
+def test_every_query_is_in_the_catalog_page():
+    page = Path(__file__).parents[1].joinpath("docs/queries.md").read_text()
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in QUERIES.items()}
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE)) == summaries
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
     """The selected queries' columns and rows. They are small jobs, so several run at a time."""
 
-    def run(tables, name):
-        result = QUERIES[name](spark.newSession(), data_dirs[tables])
+    def run(tables, settings, name):
+        result = QUERIES[name](new_session(spark, SETTINGS[settings]), data_dirs[tables])
         return result.columns, result.collect()
 
     selected = [
-        (item.callspec.params["tables"], item.callspec.params["name"])
+        tuple(item.callspec.params[key] for key in ("tables", "settings", "name"))
         for item in request.session.items
         if item.module is request.module and "results" in item.fixturenames
     ]
@@ -66,12 +89,12 @@ def results(request, spark, data_dirs):
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-@pytest.mark.parametrize("tables", ["odd", "empty", "scrambled", "sf0.01"])
-def test_query_equals_brute_force_and_sql(results, data_dirs, tables, name):
+@pytest.mark.parametrize(("tables", "settings"), CASES)
+def test_query_equals_brute_force_and_sql(results, data_dirs, tables, settings, name):
     folder = data_dirs[tables]
     expected = BRUTE_FORCE[name](load_tables(folder))
     assert expected or tables == "empty", "the tables must give the query something to return"
-    columns, rows = results.pop((tables, name)).result()
+    columns, rows = results.pop((tables, settings, name)).result()
     assert_rows(rows, expected, TOLERANCES.get(name, 1e-9))
     # DuckDB accepts NaN, keeps the first of repeated keys and respells numbers, so the odd
     # messages, which have all three, are checked by brute force alone.

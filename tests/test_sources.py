@@ -4,17 +4,20 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pubimpact.operators.record_tables import element_table, section_table
+from pubimpact.operators.record_tables import flat_tables
 from pubimpact.plans.impact import land_rows
 from pubimpact.queries.records import normalized_records
 from pubimpact.sources.csv_files import BATCH, PAPERS
 from pubimpact.sources.folders import Scratch, materialize, shared_folder
+from pubimpact.sources.tables import read_table, stream_table
+from pubimpact.streaming.drain import drain_to_table
 from tests import samples
 from tests.plain import records
-from tests.support import assert_rows, frame, load_tables
+from tests.support import arrow_table, assert_rows, frame, load_tables, new_session
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -51,21 +54,23 @@ def test_any_cell_survives_being_landed(spark):
 def test_the_nested_record_holds_every_section_table(spark, data_dirs, tables):
     nested = materialize(normalized_records(spark, data_dirs[tables]))
     sections = {
-        "source_info": (section_table, records.record_source_info),
-        "coredata": (section_table, records.record_coredata),
-        "affiliation_stats": (section_table, records.affiliation_stats),
-        "authors": (element_table, records.record_authors),
-        "creators": (element_table, records.record_creators),
-        "correspondence": (element_table, records.record_correspondence),
-        "places": (element_table, records.affiliation_hierarchy),
-        "classifications": (element_table, records.record_classifications),
-        "subject_areas": (element_table, records.record_subject_areas),
-        "keywords": (element_table, records.record_keywords),
-        "links": (element_table, records.record_links),
-        "references": (element_table, records.record_references),
+        "source_info": records.record_source_info,
+        "coredata": records.record_coredata,
+        "affiliation_stats": records.affiliation_stats,
+        "authors": records.record_authors,
+        "creators": records.record_creators,
+        "correspondence": records.record_correspondence,
+        "places": records.affiliation_hierarchy,
+        "classifications": records.record_classifications,
+        "subject_areas": records.record_subject_areas,
+        "keywords": records.record_keywords,
+        "links": records.record_links,
+        "references": records.record_references,
     }
-    for column, (flatten, expected) in sections.items():
-        assert_rows(flatten(nested, F.col(column)), expected(load_tables(data_dirs[tables])))
+    flat = flat_tables(nested)
+    assert flat.keys() == sections.keys()
+    for name, expected in sections.items():
+        assert_rows(flat[name], expected(load_tables(data_dirs[tables])))
 
 
 @pytest.mark.parametrize("multiline", [False, True])
@@ -79,3 +84,24 @@ def test_headers_are_checked_but_a_byte_order_mark_is_fine(spark, tmp_path, mult
     assert marked.count() == 1
     with pytest.raises(Exception, match="CSV header does not conform"):
         PAPERS.read(spark, f"{tmp_path}/swapped", multiline).collect()
+
+
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (200, False)])
+def test_a_table_is_dealt_out_only_if_its_row_groups_leave_cores_idle(
+    spark, tmp_path, row_groups, shuffled
+):
+    files = arrow_table("listing_files", [(str(n), str(n) * 100) for n in range(2000)])
+    pq.write_table(files, tmp_path / "listing_files.parquet", len(files) // row_groups)
+    session = new_session(spark, {"spark.sql.files.openCostInBytes": "0"})
+    rows = read_table(session, str(tmp_path), "listing_files")
+    assert ("Repartition" in rows._jdf.queryExecution().logical().toString()) == shuffled
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    assert 2 * busy > spark.sparkContext.defaultParallelism
+
+
+def test_a_table_can_be_a_folder_of_files(spark, workspace, tmp_path):
+    sent = frame(spark, "paper_messages", samples.PAPER_MESSAGES)
+    sent.repartition(2).write.parquet(f"{tmp_path}/paper_messages.parquet")
+    assert_rows(read_table(spark, str(tmp_path), "paper_messages"), sent)
+    stream = stream_table(spark, str(tmp_path), "paper_messages")
+    assert_rows(drain_to_table(stream, workspace.topics, workspace.checkpoint("copy")), sent)
