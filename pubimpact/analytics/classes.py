@@ -43,7 +43,7 @@ def citation_percentiles(papers: DataFrame) -> DataFrame:
         (F.col("below") / F.col("total")).alias("share_below"),
         F.try_divide(citations, mean).alias("relative_citations"),
     )
-    placed = join_summary(entries, materialize(standings), place)
+    placed = join_summary(entries, standings, place)
     return placed.select(*entries.columns, "share_below", "relative_citations")
 
 

@@ -15,7 +15,7 @@ from pubimpact.operators.papers import with_period
 from pubimpact.operators.records import current_papers, current_records
 from pubimpact.operators.scoring import score_papers
 from pubimpact.operators.series import PERIOD
-from pubimpact.operators.site_papers import UNKNOWN_CLASS
+from pubimpact.schemas import UNKNOWN_CLASS
 from pubimpact.sources.folders import materialize
 
 # About twice as many topics as there are subject classes.

@@ -25,8 +25,8 @@ from pubimpact.functions.markup import (
     read_html,
 )
 from pubimpact.functions.text import first_word
-from pubimpact.operators.citations import HTTP_OK
 from pubimpact.operators.relational import keep_greatest
+from pubimpact.schemas import HTTP_OK
 
 # Of the fetches of one address, the greatest in these columns is the latest.
 FETCH_ORDER = ("fetched_at", "fetch_id")

@@ -11,7 +11,8 @@ from pubimpact.functions.json_values import JsonValue
 from pubimpact.functions.markup import HREF, Tag, every, fields, first, read_html
 from pubimpact.functions.text import percent_encode
 from pubimpact.operators.articles import FETCH_ORDER, is_usable_fetch
-from pubimpact.operators.relational import keep_greatest, with_json
+from pubimpact.operators.parsing import with_json
+from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import COVERED_YEARS
 
 SITE = "https://journals.example"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pubimpact.functions.cells import read_count
 from pubimpact.functions.json_values import JsonValue
 from pubimpact.functions.markup import TIGHT_TEXT, Tag, first, read_html
-from pubimpact.operators.relational import keep_greatest, with_json
-
-HTTP_OK = 200
+from pubimpact.operators.parsing import with_json
+from pubimpact.operators.relational import keep_greatest
+from pubimpact.schemas import HTTP_OK
 
 # The relation of a record's link to its cited-by page.
 CITED_BY = "citedby"

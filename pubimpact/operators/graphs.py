@@ -71,6 +71,17 @@ def reassign_members(edges: DataFrame, clusters: DataFrame, resolution: float =
     group pulls each member towards the cluster that holds most of its other members.
     """
     memberships = materialize(edges.join(clusters.toDF("src", "cluster"), "src"))
+    ties = materialize(_ties_to_clusters(memberships))
+    degrees = ties.groupBy("src").agg(F.sum("weight").alias("degree"))
+    volumes = ties.groupBy("cluster").agg(F.sum("weight").alias("volume"))
+    by_chance = resolution * F.col("degree") * F.col("volume") / ties.agg(F.sum("weight")).scalar()
+    gains = join_summary(ties, volumes, ["cluster"]).join(degrees, "src")
+    best = F.max(F.struct(F.col("weight") - by_chance, "cluster"))["cluster"]
+    return gains.groupBy(F.col("src").alias("node")).agg(best.alias("cluster"))
+
+
+def _ties_to_clusters(memberships: DataFrame) -> DataFrame:
+    """The `weight` with which the groups `dst` of each member `src` pull it to each `cluster`."""
     shares = memberships.groupBy("dst", "cluster").agg(F.count("*").alias("inside"))
     # Leaving one member out can only swap the two largest shares of a group.
     groups = (
@@ -85,18 +96,12 @@ def reassign_members(edges: DataFrame, clusters: DataFrame, resolution: float =
         return share.withField("inside", share["inside"] - own)
 
     pull = F.col("weight") * F.col("others.inside") / F.col("members")
-    ties = materialize(
+    return (
         memberships.join(materialize(groups), "dst")
         .withColumn("others", F.array_max(F.transform("largest", without_member)))
         .groupBy("src", "others.cluster")
         .agg(F.sum(_in_whole_units(pull)).alias("weight"))
     )
-    degrees = ties.groupBy("src").agg(F.sum("weight").alias("degree"))
-    volumes = ties.groupBy("cluster").agg(F.sum("weight").alias("volume"))
-    by_chance = resolution * F.col("degree") * F.col("volume") / ties.agg(F.sum("weight")).scalar()
-    gains = join_summary(ties, volumes, ["cluster"]).join(degrees, "src")
-    best = F.max(F.struct(F.col("weight") - by_chance, "cluster"))["cluster"]
-    return gains.groupBy(F.col("src").alias("node")).agg(best.alias("cluster"))
 
 
 def _in_whole_units(weight: Column) -> Column:

@@ -9,7 +9,8 @@ from pubimpact.functions.cells import format_classes, format_date, list_size
 from pubimpact.functions.json_values import JsonValue, quote_numbers
 from pubimpact.functions.text import blank_as_null
 from pubimpact.operators.papers import PAPER_KEY, type_cells
-from pubimpact.operators.relational import keep_greatest, with_json
+from pubimpact.operators.parsing import with_json
+from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import ARTICLE_BATCH, INDEX_WEIGHT, PAPER_FIELDS, PAPER_VALUES, TOPIC_PREFIX
 
 PAPERS_PER_MESSAGE = 50

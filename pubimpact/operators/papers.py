@@ -124,6 +124,8 @@ def audit_cells(cells: DataFrame) -> DataFrame:
         .groupBy(*field, F.col("fault").isNotNull().alias("faulty"), "fault.paper_id", "fault.text")
         .agg(F.count("*").alias("cells"))
     )
+    # One pass gives a row per text, for the counts, and a row per paper, for the distinct ids.
+    # `faulty` is null in the rows per paper, and `paper_id` in those per text.
     by_text_and_by_paper = tallies.groupingSets(
         [[*field, "faulty", "text"], [*field, "paper_id"]], *field, "faulty", "text", "paper_id"
     ).agg(F.sum("cells").alias("cells"))

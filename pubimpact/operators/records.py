@@ -13,7 +13,8 @@ from pubimpact.functions.cells import read_count, read_date
 from pubimpact.functions.json_values import JsonValue
 from pubimpact.functions.text import decode_text, detect_encoding, file_name, is_junk
 from pubimpact.operators.citations import with_citation_counts
-from pubimpact.operators.relational import keep_greatest, with_computed_once, with_json
+from pubimpact.operators.parsing import with_computed_once, with_json
+from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import INDEX_WEIGHT
 
 # Of the files with one record id, the greatest in these columns is the current record.

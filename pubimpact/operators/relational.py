@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pubimpact.functions.json_values import parse_with_end_mark, reached_end_mark
 from pubimpact.session import shuffle_partitions
 from pubimpact.sources.folders import materialize
 
@@ -21,19 +20,6 @@ BROADCAST_BYTES = 16 * 2**20
 _PLACE_BITS = 33
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column such that later filters use its result and do not compute it again."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add `text` parsed for `JsonValue.parsed(name)`; null unless it is valid JSON to its end."""
-    # A repeated key is valid JSON, and the parser only takes this option from the session.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = with_computed_once(rows, name, parse_with_end_mark(text))
-    return parsed.withColumn(name, F.when(reached_end_mark(F.col(name)), F.col(name)))
-
-
 def keep_greatest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:

@@ -112,6 +112,7 @@ def summarize_corpus(cells: DataFrame) -> DataFrame:
     entries = corpus_papers(cells).select(
         "complete", *MAXIMUM_OF, F.posexplode_outer("classes").alias("index", "class_code")
     )
+    # A paper is counted under its first class, or under null if it has none.
     per_class = entries.groupBy("class_code").agg(
         F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("papers"),
         F.count_if("complete").alias("entries"),

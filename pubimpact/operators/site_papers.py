@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pubimpact.functions.cells import format_site_id, list_size, read_iso_date, read_site_number
 from pubimpact.functions.json_values import JsonValue
 from pubimpact.functions.text import file_name
-from pubimpact.operators.relational import join_summary, number_rows, with_json
-from pubimpact.schemas import SITE_WEIGHT
-
-UNKNOWN_CLASS = "UNKNOWN"
+from pubimpact.operators.parsing import with_json
+from pubimpact.operators.relational import join_summary, number_rows
+from pubimpact.schemas import SITE_WEIGHT, UNKNOWN_CLASS
 
 # What is read of a listing file. The elements of the three lists are only counted.
 LISTINGS_SCHEMA = """array<struct<Detail: struct<

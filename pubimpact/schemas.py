@@ -59,3 +59,9 @@ SITE_WEIGHT = 1.5
 COVERED_YEARS = range(2018, 2024)
 ARTICLE_BATCH = "articles"
 TOPIC_PREFIX = "papers-"
+
+# The class of a paper whose subject has none.
+UNKNOWN_CLASS = "UNKNOWN"
+
+# The `http_status` of a fetch or lookup that was answered.
+HTTP_OK = 200

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pubimpact.functions import record_fields as fields
 from pubimpact.operators.records import VERSION_ORDER, record_versions
 from pubimpact.operators.relational import keep_greatest
-from pubimpact.sources.folders import Scratch, exists
+from pubimpact.sources.folders import Scratch, partition_folders
 from pubimpact.sources.stores import KeyedTable
 from pubimpact.streaming.drain import drain_by_batch, write_epoch
 from pubimpact.workspace import Workspace
@@ -50,16 +50,19 @@ def track_records(
     versions = record_versions(files, doi=fields.DOI.text(), title=fields.TITLE.text())
     drain_by_batch(versions, log, workspace.checkpoint("current_records"))
     store = record_store(spark, workspace)
-    if exists(spark, workspace.record_arrivals):
-        _merge_log(store, spark.read.schema(_ARRIVAL).parquet(workspace.record_arrivals), buckets)
+    _merge_log(store, workspace.record_arrivals, buckets)
     return store.read().drop("epoch", "bucket")
 
 
-def _merge_log(store: KeyedTable, log: DataFrame, buckets: int) -> None:
+def _merge_log(store: KeyedTable, log: str, buckets: int) -> None:
     # A merge lands as a whole, so the store itself tells up to which epoch it has counted.
     stored = store.read().drop("bucket")
     counted = stored.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0]
-    arrivals = log.where(F.col("epoch") > counted)
+    logged = partition_folders(store.spark, log, "epoch")
+    uncounted = [folder for epoch, folder in logged.items() if int(epoch) > counted]
+    if not uncounted:
+        return
+    arrivals = store.spark.read.schema(_ARRIVAL).option("basePath", log).parquet(*uncounted)
     both = arrivals.unionByName(stored.join(arrivals, "record_id", "left_semi"))
     current = keep_greatest(
         both, ["record_id"], VERSION_ORDER, deliveries=F.sum("deliveries"), epoch=F.max("epoch")

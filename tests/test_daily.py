@@ -31,7 +31,8 @@ def test_every_stage_can_be_stopped_before_it_is_recorded_and_done_again(spark,
 
 def test_later_runs_skip_finished_work_and_drop_outdated_versions(spark, workspace):
     def extracted():
-        return [data_files(f) for f in (workspace.unpacked, workspace.cards, workspace.articles)]
+        kept = workspace.unpacked, workspace.checked_records, workspace.cards, workspace.articles
+        return [data_files(folder) for folder in kept]
 
     # On the first day a count is still higher, and the page of the very first cards is missing.
     first_day = samples.ODD_TABLES | {

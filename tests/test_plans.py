@@ -53,7 +53,7 @@ def frames_run_by(spark, data_dirs):
     with (
         patch.object(DataFrameWriter, "__init__", record_and_write),
         patch.object(tables, "_COSTLY_TO_PARSE", set()),
-        ThreadPoolExecutor(4) as pool,
+        ThreadPoolExecutor(6) as pool,
     ):
         list(pool.map(run, QUERIES))
     return dict(frames)

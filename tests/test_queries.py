@@ -83,7 +83,7 @@ def results(request, spark, data_dirs):
         for item in request.session.items
         if item.module is request.module and "results" in item.fixturenames
     ]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {case: pool.submit(run, *case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
