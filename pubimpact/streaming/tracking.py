@@ -16,10 +16,14 @@ from pubimpact.functions.scores import MAXIMUM_OF
 from pubimpact.operators.messages import sent_papers
 from pubimpact.operators.papers import PAPER_KEY
 from pubimpact.schemas import PAPER_VALUES
+from pubimpact.session import using_settings
 from pubimpact.sources.tables import read_if_written
 from pubimpact.streaming.drain import drain_by_batch, write_epoch
 from pubimpact.workspace import Workspace
 
+# The maxima are one row per topic, so a state store for every shuffle partition would be a waste.
+_MAXIMA_STORES = "2"
+
 
 def pass_new_versions(messages: DataFrame, workspace: Workspace) -> DataFrame:
     """Append each version of a paper to a table when it is first seen, and return the table."""
@@ -64,5 +68,6 @@ def track_maxima(messages: DataFrame, workspace: Workspace) -> DataFrame:
     def write(rows: DataFrame, _epoch: int) -> None:
         rows.write.parquet(workspace.maxima, "overwrite")
 
-    drain_by_batch(maxima, write, workspace.checkpoint("maxima"), "complete")
+    with using_settings(messages.sparkSession, {"spark.sql.shuffle.partitions": _MAXIMA_STORES}):
+        drain_by_batch(maxima, write, workspace.checkpoint("maxima"), "complete")
     return read_if_written(maxima, workspace.maxima)

@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -13,6 +14,8 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Threads that build queries would otherwise wait for a brute-force loop after every JVM call.
+    sys.setswitchinterval(1e-4)
     session = build_session(
         "tests",
         "local[*]",
