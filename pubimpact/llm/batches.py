@@ -53,6 +53,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def row_codes(rows: np.ndarray) -> np.ndarray:
+    """Numbers for the rows of a matrix, from 0 in order of first appearance; equal if they are."""
+    as_bytes = pa.binary(rows.shape[1] * rows.itemsize)
+    values = pa.Array.from_buffers(as_bytes, len(rows), [None, pa.py_buffer(rows.ravel())])
+    return values.dictionary_encode().indices.to_numpy()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers (the SplitMix64 finalizer)."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubimpact.llm import quality
+from pubimpact.llm import bpe, quality
 from pubimpact.llm.documents import in_fold
+from pubimpact.llm.embedding_dedup import embedding_near_duplicates
 from pubimpact.llm.exact_dedup import exact_duplicates
+from pubimpact.llm.jaccard_join import jaccard_components
+from pubimpact.llm.lm_scoring import score_documents
 from pubimpact.llm.mixing import Recipe, lexical_variety, plan_mix
 from pubimpact.llm.sharding import assign_shards
+from pubimpact.llm.suffix_dedup import remove_repeats
+from pubimpact.llm.vocabulary import tokenizer_file
 from pubimpact.sources.folders import materialize
 
 QUALITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
+BPE_TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_MODEL_SUBWORDS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 8
 RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
@@ -71,3 +79,48 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_components(read_corpus_table(spark, data_dir)).drop("row_key")
+
+
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its group under a cosine of 0.9."""
+    return embedding_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under models that learned from four fifths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(LANGUAGE_MODEL_FOLDS)
+    return score_documents(docs, held_out, tokenizer_file(LANGUAGE_MODEL_SUBWORDS))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of its ids and of their decoding."""
+    return round_trip_digests(read_corpus_table(spark, data_dir))
+
+
+def round_trip_digests(docs: DataFrame) -> DataFrame:
+    """Encode and decode `docs`, and report `n_tokens`, `ids_sha256` and `decoded_sha256`."""
+    tokenizer = bpe.ByteBpe.from_file(tokenizer_file(BPE_TOKENIZER))
+    encoded = bpe.encode(docs, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = bpe.decode(encoded, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier 100 bytes, with a digest of what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
