@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from pubimpact.llm.batches import expand_ranges, run_starts, scramble
+from pubimpact.llm.batches import expand_ranges, owners_of, run_starts, scramble
 
 # Windows are hashed this many at a time, however long a text is.
 _STEP = 2**16
@@ -54,16 +54,17 @@ class Cutter:
             chunk = data[first : first + _STEP + window - 1]
             seeds, places = self._anchor_places(chunk)
             begins = run_starts(places)
-            begins[offsets[slice(*offsets.searchsorted([first, first + len(places)]))] - first] = True
+            new_texts = slice(*offsets.searchsorted([first, first + len(places)]))
+            begins[offsets[new_texts] - first] = True
             starts = np.flatnonzero(begins)
             owners = offsets.searchsorted(first + starts, "right") - 1
             ends = np.append(starts[1:], len(places))
             windows = np.minimum(ends, offsets[owners + 1] - first - window + 1) - starts
             anchors = scramble(seeds[places[starts]]).view(np.int64)
 
-            crowded = np.subtract(*[self._crowded.searchsorted(anchors, s) for s in ("right", "left")])
+            crowded = self._is_crowded(anchors)
             copies = np.clip(windows, 0, np.where(crowded, window, 1))
-            starts, source = expand_ranges(starts, copies), np.repeat(np.arange(len(copies)), copies)
+            starts, source = expand_ranges(starts, copies), owners_of(copies)
             lengths = np.where(crowded, window, windows + window - 1)[source]
             raw, spans = chunk.tobytes(), zip(starts.tolist(), (starts + lengths).tolist())
             digests = np.array([xxh3_64_intdigest(raw[a:b]) for a, b in spans], np.uint64)
@@ -71,6 +72,9 @@ class Cutter:
             anchors = np.where(crowded[source], digests, anchors[source])
             yield np.stack([owners[source], first + starts, lengths, anchors, digests])
 
+    def _is_crowded(self, anchors: np.ndarray) -> np.ndarray:
+        return self._crowded.searchsorted(anchors) < self._crowded.searchsorted(anchors, "right")
+
     def _anchor_places(self, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rolling hash of every seed, and for every window the place of its first least."""
         sums = np.zeros(len(chunk) + 1, np.uint64)

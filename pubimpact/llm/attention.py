@@ -13,7 +13,7 @@ from types import SimpleNamespace
 
 import numpy as np
 
-# Scores are held within this before a softmax, so that single precision neither over- nor underflows.
+# Scores are held within this before a softmax, so that it stays in the range of single precision.
 _SCORE_LIMIT = 30.0
 
 
@@ -35,7 +35,8 @@ class Network:
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Small random parameters."""
         count = sum(map(prod, self._shapes().values()))
-        return np.random.default_rng(seed).normal(0, 0.5 / self.width**0.5, count).astype(np.float32)
+        spread = 0.5 / self.width**0.5
+        return np.random.default_rng(seed).normal(0, spread, count).astype(np.float32)
 
     def log_probabilities(
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray

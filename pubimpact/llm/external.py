@@ -115,7 +115,8 @@ class SpillingQueue:
     def drop_through(self, key: int) -> None:
         """Remove every row up to the one that starts with `key`."""
         for runs in (self._in_memory, self._on_disk):
-            runs[:] = [run[run[:, 0].searchsorted(key, "right") :] for run in runs if run[-1, 0] > key]
+            remaining = [run for run in runs if run[-1, 0] > key]
+            runs[:] = [run[run[:, 0].searchsorted(key, "right") :] for run in remaining]
 
 
 def _merged(runs: list[np.ndarray]) -> np.ndarray:

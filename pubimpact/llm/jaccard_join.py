@@ -72,7 +72,8 @@ def jaccard_components(
         sets = stages.table(_with_texts(stages.table(_screen(rows, classes, percent)), texts))
         sign = partial(_sign, shingle_words, Bands.for_similarity(percent))
         signatures = sets.select("node", "text").mapInArrow(sign, SIGNATURES)
-        entries = stages.table(_list_entries(signatures, stages.table(cheapest_lookups(signatures))))
+        lookups = stages.table(cheapest_lookups(signatures))
+        entries = stages.table(_list_entries(signatures, lookups))
         placed = stages.table(_place_in_blocks(entries, sets, block_sets, stages))
         verify = partial(_verify, shingle_words, percent)
         summaries = _tiles(entries, placed, sets).mapInArrow(verify, TILE_SUMMARY)

@@ -57,7 +57,8 @@ class LanguageModel:
         """The log10 probability of each sequence. Every token is scored in exactly one window."""
         totals = np.zeros(len(sequences))
         for owners, windows, targets, real in self.batches(sequences):
-            scores = self.network.log_probabilities(self.parameters, windows, self.class_of[targets])
+            classes = self.class_of[targets]
+            scores = self.network.log_probabilities(self.parameters, windows, classes)
             np.add.at(totals, owners, ((scores + self.log_share_of_class[targets]) * real).sum(1))
         return totals / np.log(10)
 
@@ -92,7 +93,8 @@ def train(model: LanguageModel, sequences: DataFrame) -> LanguageModel:
     percentile, done = F.pmod(F.xxhash64("ids"), F.lit(100)), 0
     for percent, rate in PHASES:
         chosen = sequences.select("ids").where(percentile.between(done, done + percent - 1))
-        summed = sum_partitions(chosen, partial(_train_copy, model, rate), model.parameters.size + 1)
+        train_copy = partial(_train_copy, model, rate)
+        summed = sum_partitions(chosen, train_copy, model.parameters.size + 1)
         if steps := summed[-1]:
             model = replace(model, parameters=(summed[:-1] / steps).astype(np.float32))
         done += percent

@@ -73,8 +73,8 @@ def score_documents(
         counts = stages.table(tallies.groupBy("word").agg(F.sum("count").alias("count")))
         frequent, rare = split_by_frequency(counts, frequent_words)
         encode = partial(_encode, ranks, context.broadcast(frequent.toArrow().combine_chunks()))
-        numbered = texts.mapInArrow(encode, _ENCODED).withColumn("row", F.monotonically_increasing_id())
-        encoded = stages.table(numbered)
+        encoded = texts.mapInArrow(encode, _ENCODED)
+        encoded = stages.table(encoded.withColumn("row", F.monotonically_increasing_id()))
 
         size = Subwords(ranks.value).size
         subword_counts = sum_partitions(counts, partial(_count_subwords, ranks), size)
@@ -89,7 +89,7 @@ def score_documents(
 def _rare_word_totals(encoded: DataFrame, rare: DataFrame) -> DataFrame:
     lift = F.col("uses") * F.log10(1 + F.col("count") / SMOOTHING)
     known = encoded.select("row", F.inline("rare")).join(rare, "word")
-    return known.groupBy("row").agg(F.sum("uses").alias("rare_known"), F.sum(lift).alias("rare_lift"))
+    return known.groupBy("row").agg(F.sum("uses"), F.sum(lift)).toDF("row", "rare_known", "rare_lift")
 
 
 def _baseline(counts: DataFrame, ends: int) -> list[Column]:
@@ -120,7 +120,8 @@ def _count_subwords(
     for batch in batches:
         subwords = subwords or Subwords(ranks.value)
         ids, offsets = subwords.cut(batch["word"])
-        yield np.bincount(ids, np.repeat(batch["count"].to_numpy(), np.diff(offsets)), subwords.size)
+        uses = np.repeat(batch["count"].to_numpy(), np.diff(offsets))
+        yield np.bincount(ids, uses, subwords.size)
 
 
 def _encode(
@@ -130,8 +131,8 @@ def _encode(
     for batch in arrays.text_slices(batches, _SLICE_BYTES):
         subwords = subwords or Subwords(ranks.value)
         words = arrays.lower_words(batch["text"])
-        columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_words": words.counts}
-        columns |= _look_up(words, frequent.value)
+        columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"]}
+        columns |= {"n_words": words.counts} | _look_up(words, frequent.value)
         yield pa.record_batch(columns | {"ids": _subword_sequences(words, subwords)})
 
 

@@ -105,7 +105,8 @@ def _targets(drawn: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
         is_full = most <= level * F.col("weight")
         open_words = F.sum(size) * recipe.volume - F.sum(F.when(is_full, most).otherwise(0))
         open_weight = F.sum(F.when(~is_full, F.col("weight")))
-        full, raised = sources.agg(F.count_if(is_full), F.try_divide(open_words, open_weight)).head()
+        next_level = F.try_divide(open_words, open_weight)
+        full, raised = sources.agg(F.count_if(is_full), next_level).head()
         if raised is None or full == full_before:
             break
         level, full_before = max(level, raised), full

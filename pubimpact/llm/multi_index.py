@@ -1,4 +1,4 @@
-"""An inverted multi-index: a codebook for each half of a vector, and a cell for each pair of codes."""
+"""An inverted multi-index: a codebook per half of a vector, and a cell per pair of codes."""
 
 from __future__ import annotations
 

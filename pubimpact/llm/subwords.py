@@ -7,7 +7,7 @@ from base64 import b64decode
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
+from tiktoken import Encoding
 
 from pubimpact.llm.batches import offsets_of, raw_bytes
 
@@ -24,7 +24,7 @@ class Subwords:
     def __init__(self, rank_file: bytes) -> None:
         fields = rank_file.split()
         ranks = dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2])))
-        self._merger = tiktoken.Encoding("", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
+        self._merger = Encoding("", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
         spellings = sorted(ranks)
         self._lengths = np.array([len(spelling) for spelling in spellings])
         self._id_of = np.zeros(max(ranks.values()) + 1, np.int64)

@@ -37,6 +37,7 @@ _MOST_CROWDED = 100_000
 _TEXT = ["doc", "variant"]
 _SPANS = "doc long, variant long, start int, length int"
 _PIECES = f"{_SPANS}, anchor long, digest long, is_copy boolean"
+_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
 
 # The symbols of a shard: its end, the end of a piece, then the 256 bytes.
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
@@ -70,16 +71,10 @@ def remove_repeats(
         shards = _shards(pieces.where(~F.col("is_copy")), texts)
         found = shards.mapInArrow(partial(_repeats_in_shard, min_bytes, storage), _SPANS)
         spans = found.unionByName(pieces.where("is_copy").select(found.columns))
-        spans = spans.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-        spans = Stages(spark, "spans").table(spans)
-    return (
-        texts.join(spans, _TEXT, "left")
-        .select("doc_id", "text", "spans")
-        .mapInArrow(
-            _remove_spans,
-            "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary",
-        )
-    )
+        of_text = F.collect_list(F.struct("start", "length")).alias("spans")
+        spans = Stages(spark, "spans").table(spans.groupBy(*_TEXT).agg(of_text))
+    marked = texts.join(spans, _TEXT, "left").select("doc_id", "text", "spans")
+    return marked.mapInArrow(_remove_spans, _RESULT)
 
 
 def _crowded_anchors(texts: DataFrame, min_bytes: int, crowded_pieces: int) -> np.ndarray:
