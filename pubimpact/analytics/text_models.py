@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from pubimpact.functions import record_fields as fields
 from pubimpact.functions.scores import SCORE_DECIMALS, sum_scores
 from pubimpact.operators.papers import with_period
 from pubimpact.operators.records import current_papers, current_records
+from pubimpact.operators.relational import join_summary, top_rows
 from pubimpact.operators.scoring import score_papers
 from pubimpact.operators.series import PERIOD
 from pubimpact.schemas import UNKNOWN_CLASS
@@ -21,9 +22,9 @@ from pubimpact.sources.folders import materialize
 # About twice as many topics as there are subject classes.
 TOPICS = 60
 
-# These bound the models' sizes, whatever the size of the corpus.
+# Every word is hashed to one of this many features, which bounds the models and drops no word.
 _HASHED_WORDS = 2**16
-_TOPIC_VOCABULARY = 2**15
+_HASHED_TERMS = 2**15
 
 _TERMS_PER_TOPIC = 8
 _SEED = 7
@@ -67,35 +68,41 @@ def suggest_classes(files: DataFrame, learn_before: int) -> DataFrame:
 def with_topics(documents: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Cluster rows by their `words`, and add each one's `topic_id` and the topic's `top_terms`.
 
-    This is k-means by cosine distance on TF-IDF vectors. A row without any telling word gets no
-    topic. `documents` is read several times, so pass it materialized.
+    This is k-means by cosine distance on hashed TF-IDF vectors, to which every word but the stop
+    words adds, however rare. A row without any telling word gets no topic. `documents` is read
+    several times, so pass it materialized.
     """
     no_topic = {"topic_id": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
     remover = StopWordsRemover(inputCol="words", outputCol="terms", locale="en_US")
-    terms = remover.transform(documents)
-    counter = CountVectorizer(
-        minDF=2, vocabSize=_TOPIC_VOCABULARY, inputCol="terms", outputCol="counts"
-    ).fit(terms)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    hasher = HashingTF(numFeatures=_HASHED_TERMS, inputCol="terms", outputCol="counts")
+    counted = hasher.transform(remover.transform(documents))
+    if counted.where(F.size("terms") > 0).isEmpty():
         return documents.withColumns(no_topic)
 
-    counted = counter.transform(terms)
     weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    vectors = materialize(weighted.select(*documents.columns, "features"))
+    vectors = materialize(weighted.drop("counts"))
     telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
     if vectors.where(telling).isEmpty():
         return documents.withColumns(no_topic)
 
     clustering = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic_id", seed=_SEED)
     model = clustering.fit(vectors.where(telling))
-    labels = [
-        " ".join(vocabulary[i] for i in (-centre).argsort()[:_TERMS_PER_TOPIC] if centre[i] > 0)
-        for centre in model.clusterCenters()
-    ]
-    assigned = model.transform(vectors.where(telling))
-    assigned = assigned.withColumn("top_terms", F.get(F.lit(labels), "topic_id"))
-    return assigned.unionByName(vectors.where(~telling).withColumns(no_topic)).drop("features")
+    assigned = materialize(model.transform(vectors.where(telling)).drop("features"))
+    labelled = join_summary(assigned.drop("terms"), _top_terms(assigned, topics), ["topic_id"])
+    unassigned = vectors.where(~telling).select(documents.columns).withColumns(no_topic)
+    return unassigned.unionByName(labelled)
+
+
+def _top_terms(assigned: DataFrame, topics: int) -> DataFrame:
+    """Each topic's terms that are in many of its rows and in few rows of other topics."""
+    terms = assigned.select("topic_id", F.explode(F.array_distinct("terms")).alias("term"))
+    # A term has one row per topic here, however common it is.
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
+    weight = F.col("count") * F.log(topics * own_share)
+    weighted = terms.groupBy("topic_id", "term").count().withColumn("weight", weight)
+    best = top_rows(weighted, ["topic_id"], [F.desc("weight"), F.asc("term")], _TERMS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("topic_id").agg(F.array_join(in_order, " ").alias("top_terms"))
 
 
 def topic_impact(files: DataFrame, citation_counts: DataFrame, topics: int = TOPICS) -> DataFrame:
