@@ -37,6 +37,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_CLOSING = ('"/', "'/", " /")
 
@@ -59,7 +60,7 @@ class Page:
     """A page cut at its tags. An element is the number of its start tag; the page itself is -1."""
 
     def __init__(self, html: str) -> None:
-        pieces = _MARKUP.split(html)
+        pieces = _MARKUP.split(_LONG_NUMBER.sub(_shortened, html))
         self._texts, self._raw_attributes = pieces[0::4], pieces[3::4]
         self._ends = [len(self._raw_attributes)] * len(self._texts)
         self._by_name: dict[str, list[int]] = defaultdict(list)
@@ -116,6 +117,11 @@ class Page:
         return [n for n in named if raw[n] in matching]
 
 
+def _shortened(entity: re.Match[str]) -> str:
+    # Python refuses to read very long numbers. Eight digits are beyond every character already.
+    return f"&#0{entity[1].lstrip('0')[:8]}"
+
+
 def _has_attributes(raw: str, tag: Tag) -> bool:
     if tag.has_class and tag.has_class not in (_attribute(raw, "class") or "").split():
         return False
@@ -191,13 +197,10 @@ def fields(**readings: Reading) -> Reading:
 
 
 def read_html(html: Column, reading: Reading) -> Column:
-    """`reading` of each whole page; null for a null page and for one that cannot be decoded."""
+    """`reading` of each whole page; null for a null page."""
 
     def read_page(text: str | None) -> Any:
-        try:
-            return None if text is None else reading.take(Page(text), -1)
-        except ValueError:
-            return None
+        return None if text is None else reading.take(Page(text), -1)
 
     def read_pages(pages: pa.Array) -> pa.Array:
         return pa.array([read_page(page.as_py()) for page in pages], reading.data_type)
