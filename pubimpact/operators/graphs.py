@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.operators.relational import join_summary, top_rows
-from pubimpact.session import shuffle_partitions, using_settings
+from pubimpact.session import own_session, shuffle_partitions
 from pubimpact.sources.folders import Scratch, materialize
 
-# How many partners in a row are followed, within one level, to find a node's cluster.
-_HOPS = 6
+# How often, within one level, the pointers from nodes towards their cluster are doubled.
+_DOUBLINGS = 2
 
 # How many PageRank steps run as one query before their result is written and checked.
 _STEPS_PER_BLOCK = 8
@@ -31,10 +31,10 @@ EDGES_PER_SHARD = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `cluster` of each `node` of the undirected edges `src`, `dst`; one per component."""
 
-    def least_neighbour(graph: DataFrame, _scratch: Scratch) -> DataFrame:
+    def least_neighbour(graph: DataFrame, _all_weight: float) -> DataFrame:
         # Ordering by hash keeps the chains of partners short even where ids follow a path.
-        neighbour = F.when(F.col("src") != F.col("dst"), F.struct(F.xxhash64("dst"), "dst"))
-        return _partner_or_self(graph, F.min(neighbour)["dst"])
+        neighbour = F.min(F.struct(F.xxhash64("dst"), "dst"))["dst"]
+        return graph.where(~_is_loop()).groupBy("src").agg(neighbour.alias("partner"))
 
     return _agglomerate(edges.withColumn("weight", F.lit(1.0)), least_neighbour)
 
@@ -47,19 +47,23 @@ def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     fragment into another. A higher `resolution` gives smaller communities.
     """
 
-    def best_gain(graph: DataFrame, scratch: Scratch) -> DataFrame:
-        degrees = scratch.table(graph.groupBy("src").agg(F.sum("weight").alias("src_degree")))
-        all_weight = degrees.agg(F.sum("src_degree")).scalar()
+    def best_gain(graph: DataFrame, all_weight: float) -> DataFrame:
+        degrees = graph.where(_is_loop()).select("src", "weight")
         by_chance = resolution * (F.col("src_degree") * F.col("dst_degree")) / all_weight
         # Both ends must rank an edge alike, so that chains of partners never run in a circle.
         tie_break = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
         waits = F.col("dst_degree") < F.col("src_degree")
         partner = F.when(waits, F.col("src")).otherwise(F.col("dst")).alias("partner")
+        # Gains add up when neighbours merge, so a cluster that has none now will never have any.
         gain = F.col("weight") - by_chance
-        worthwhile = (F.col("src") != F.col("dst")) & (gain > 0)
-        best = F.max(F.when(worthwhile, F.struct(gain, tie_break, partner)))["partner"]
-        measured = graph.join(degrees, "src").join(degrees.toDF("dst", "dst_degree"), "dst")
-        return _partner_or_self(measured, best)
+        return (
+            graph.where(~_is_loop())
+            .join(degrees.toDF("src", "src_degree"), "src")
+            .join(degrees.toDF("dst", "dst_degree"), "dst")
+            .where(gain > 0)
+            .groupBy("src")
+            .agg(F.max(F.struct(gain, tie_break, partner))["partner"].alias("partner"))
+        )
 
     return _agglomerate(edges.withColumn("weight", _in_whole_units(F.col("weight"))), best_gain)
 
@@ -109,55 +113,75 @@ def _in_whole_units(weight: Column) -> Column:
     return F.greatest(F.rint(weight * 1e6), F.lit(1.0))
 
 
-def _partner_or_self(graph: DataFrame, chosen: Column) -> DataFrame:
-    """Each node `src` with the `partner` that an aggregate over its edges picks, or else itself."""
-    return graph.groupBy("src").agg(F.coalesce(chosen, F.col("src")).alias("partner"))
+def _is_loop() -> Column:
+    return F.col("src") == F.col("dst")
 
 
 def _agglomerate(
-    edges: DataFrame, choose_partners: Callable[[DataFrame, Scratch], DataFrame]
+    edges: DataFrame, choose_partners: Callable[[DataFrame, float], DataFrame]
 ) -> DataFrame:
-    """Merge every node with its partner, shrink the graph, and repeat until none has a partner."""
-    both_ways = F.array(
-        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    """Merge every node with its partner, shrink the graph, and repeat until no edge is left.
+
+    The graph has every edge both ways, and for every node a loop whose weight is its degree. A
+    node for which no partner is chosen is finished, and leaves the graph with its edges.
+    """
+    loops = [_edge("src", "src"), _edge("dst", "dst")]
+    entries = F.when(_is_loop(), F.array(*loops)).otherwise(
+        F.array(*loops, _edge("src", "dst"), _edge("dst", "src"))
     )
     with Scratch(edges.sparkSession, "clusters") as scratch:
-
-        def summed(rows: DataFrame) -> DataFrame:
-            return scratch.table(rows.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-
-        graph = summed(edges.select(F.inline(both_ways), "weight"))
+        graph = scratch.table(_summed(edges.select(F.inline(entries), "weight")))
+        nodes = graph.where(_is_loop())
+        all_weight = nodes.agg(F.sum("weight")).first()[0]
         levels = []
-        while True:
-            partners = scratch.table(choose_partners(graph, scratch))
-            if partners.where(F.col("src") != F.col("partner")).isEmpty():
-                break
+        while not graph.where(~_is_loop()).isEmpty():
+            partners = scratch.table(choose_partners(graph, all_weight))
             levels.append(scratch.table(_clusters_of(partners)))
-            graph = summed(_relabel(_relabel(graph, "src", levels[-1]), "dst", levels[-1]))
+            graph = scratch.table(_summed(_contracted(graph, levels[-1])))
 
         # Going from the last level back, each join is only as large as its own level.
-        clusters = partners.toDF("node", "cluster")
+        levels.insert(0, nodes.select("src", "dst").toDF("node", "cluster"))
+        clusters = levels.pop()
         for level in reversed(levels):
-            clusters = _relabel(level, "cluster", clusters)
+            later = level.join(clusters.toDF("cluster", "merged"), "cluster", "left")
+            clusters = later.select("node", F.coalesce("merged", "cluster").alias("cluster"))
         return materialize(clusters)
 
 
+def _edge(src: str, dst: str) -> Column:
+    return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+
+
+def _summed(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
 def _clusters_of(partners: DataFrame) -> DataFrame:
     """Name each node after the end of its chain of partners: a mutual pair or a node that waits.
 
-    A node whose chain is longer stays on its own until the next level.
+    A walk of two steps shows whether it has reached that end, and two walks in a row make one of
+    twice the length. A node whose chain is longer still stays on its own until the next level.
     """
-    walks = partners.toDF("node", "hop_1")
-    for hop in range(1, _HOPS):
-        walks = walks.join(partners.toDF(f"hop_{hop}", f"hop_{hop + 1}"), f"hop_{hop}")
-    third_last, second_last, last = (F.col(f"hop_{_HOPS - back}") for back in (2, 1, 0))
-    end_of_chain = F.when(last == third_last, F.least(second_last, last))
-    return walks.select("node", F.coalesce(end_of_chain, F.col("node")).alias("cluster"))
+    walks = partners.toDF("node", "last_but_one").join(
+        partners.toDF("last_but_one", "last"), "last_but_one"
+    )
+    circles = (F.col("last") == F.col("node")) | (F.col("last") == F.col("last_but_one"))
+    walks = walks.select("node", "last", F.when(circles, F.least("last_but_one", "last")))
+    for _ in range(_DOUBLINGS):
+        onward = walks.toDF("middle", "last", "end")
+        walks = walks.toDF("node", "middle", "_").join(onward, "middle").select("node", "last", "end")
+    return walks.select("node", F.coalesce("end", "node").alias("cluster"))
 
 
-def _relabel(rows: DataFrame, column: str, clusters: DataFrame) -> DataFrame:
-    renamed = rows.join(clusters.toDF(column, "_merged"), column)
-    return renamed.withColumn(column, F.col("_merged")).select(rows.columns)
+def _contracted(graph: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The loops of clustered nodes and the edges between different clusters, by cluster."""
+    return (
+        graph.join(clusters.toDF("src", "src_cluster"), "src")
+        .join(clusters.toDF("dst", "dst_cluster"), "dst")
+        .where(_is_loop() | (F.col("src_cluster") != F.col("dst_cluster")))
+        .select("src_cluster", "dst_cluster", "weight")
+        .toDF("src", "dst", "weight")
+    )
 
 
 def page_rank(
@@ -224,12 +248,14 @@ def _settle_masses(links: DataFrame, tolerance: float, scratch: Scratch) -> Data
     # All steps have one plan and one size, so planning each anew at run time only adds delay.
     partitions = min(shuffle_partitions(spark), 2 + link_count // _LINKS_PER_TASK)
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    session = own_session(spark, fixed)
+    links = session.read.schema(links.schema).parquet(*links.inputFiles())
+    blocks = Scratch(session, "masses", parent=scratch.folder)
     start = links.withColumns({"mass": F.lit(1.0), "move": F.lit(1.0)})
     masses = start.groupBy(*target).agg(mass, move)
-    with using_settings(spark, fixed):
-        while True:
-            for _ in range(_STEPS_PER_BLOCK):
-                masses = step(masses)
-            masses = scratch.table(masses)
-            if masses.where(F.col("move") > tolerance).isEmpty():
-                return masses
+    while True:
+        for _ in range(_STEPS_PER_BLOCK):
+            masses = step(masses)
+        masses = blocks.table(masses)
+        if masses.where(F.col("move") > tolerance).isEmpty():
+            return spark.read.schema(masses.schema).parquet(*masses.inputFiles())
