@@ -9,6 +9,7 @@ from pubimpact.functions import record_fields as fields
 from pubimpact.functions.text import title_key
 from pubimpact.operators import graphs
 from pubimpact.operators.articles import citing_links
+from pubimpact.operators.overlaps import top_overlaps
 from pubimpact.operators.pairs import repeated_pairs
 from pubimpact.operators.records import current_records
 from pubimpact.operators.relational import join_summary
@@ -43,11 +44,22 @@ def repeated_coauthors(teams: DataFrame, min_papers: int = 2) -> DataFrame:
     )
 
 
+def _bibliographies(files: DataFrame) -> DataFrame:
+    works = fields.REFERENCES.map(lambda cited: title_key(cited[fields.CITED_TITLE].text()))
+    return current_records(files, members=fields.distinct_texts(works))
+
+
+def further_reading(files: DataFrame, count: int = 10) -> DataFrame:
+    """For each record, the `count` records whose bibliographies share the most works with it."""
+    related = top_overlaps(_bibliographies(files).withColumnRenamed("record_id", "id"), count)
+    return related.select("id", "place", "other", "shared", "other_size").toDF(
+        "record_id", "place", "related_id", "shared_works", "related_works"
+    )
+
+
 def cocitations(files: DataFrame, min_papers: int = 3) -> DataFrame:
     """The pairs of works, by title key, that at least `min_papers` records both cite."""
-    works = fields.REFERENCES.map(lambda cited: title_key(cited[fields.CITED_TITLE].text()))
-    records = current_records(files, members=fields.distinct_texts(works))
-    return repeated_pairs(records, min_papers).select(
+    return repeated_pairs(_bibliographies(files), min_papers).select(
         F.col("member_a").alias("work_a"),
         F.col("member_b").alias("work_b"),
         F.col("shared").alias("cociting_papers"),

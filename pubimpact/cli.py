@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pubimpact.functions.periods import COVERED_QUARTERS, QuarterRange
 from pubimpact.functions.scores import Weights
 from pubimpact.operators.papers import distinct_papers
-from pubimpact.plans import impact, index, quarantines, site, trends, updates
+from pubimpact.plans import history, impact, index, quarantines, site, trends, updates
 from pubimpact.plans.daily import STAGES, DailyRun, Deliveries
 from pubimpact.queries.catalog import all_queries, describe_queries
+from pubimpact.schemas import TABLE_SCHEMAS
 from pubimpact.session import build_session
 from pubimpact.sources import raw_files
 from pubimpact.sources.csv_files import BATCH, PAPERS, read_batch_reports
 from pubimpact.sources.folders import remove_scratch
-from pubimpact.sources.tables import read_table, stream_table
+from pubimpact.sources.tables import empty_table, read_table, stream_table
 from pubimpact.sources.topics import FolderTopics, KafkaTopics, Topics
 from pubimpact.streaming import arrivals, landing, tracking, traffic
 from pubimpact.workspace import Workspace
@@ -78,6 +80,12 @@ _OPTIONS = {
         "metavar": ("FIRST", "LAST"),
         "help": "the range to fill, such as 2018.1 2023.4",
     },
+    "--series": {"nargs": 2, "required": True, "help": "two stored Year.Quarter CSV files"},
+    "--day": {
+        "type": date.fromisoformat,
+        "action": "append",
+        "help": "only this day, such as 2024-06-03; may be repeated",
+    },
     "--until": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
     "--output": {"help": "write the result here as Parquet (default: print its first rows)"},
     "consumer": {"choices": _CONSUMERS},
@@ -111,12 +119,30 @@ class Call:
     def weights(self) -> Weights:
         return Weights(*self.args.weights)
 
+    @property
+    def deliveries(self) -> Deliveries:
+        return Deliveries(*[self.table(field.name) for field in fields(Deliveries)])
+
+    @property
+    def messages(self) -> DataFrame:
+        """The topics as a stream, or the table paper_messages if tables are given."""
+        if self.args.tables:
+            return stream_table(self.spark, self.tables, "paper_messages")
+        return self.topics.subscribe(self.spark)
+
     def table(self, name: str) -> DataFrame:
         """An input, from its own folder of files if one was given, else from the tables."""
-        if folder := getattr(self.args, name, None):
+        if folder := self.folder(name):
             return _FOLDER_READERS[name](self.spark, folder)
         return read_table(self.spark, self.tables, name)
 
+    def folder(self, name: str) -> str | None:
+        """An input's own folder, if it has one. Delivered files that it hides are reported."""
+        folder = getattr(self.args, name, None)
+        if folder and name != "paper_rows":
+            quarantines.report_unread_files(self.spark, folder, name, self.workspace)
+        return folder
+
 
 Job = Callable[[Call], int | None]
 _JOBS: dict[Job, Sequence[str]] = {}
@@ -133,8 +159,13 @@ def _job(*options: str) -> Callable[[Job], Job]:
 @_job("--workspace", "--tables", "--record-archives", "--record-files", "--until")
 def daily(call: Call) -> None:
     """Run or finish the daily refresh, from raw records and pages to every batch's report."""
-    deliveries = Deliveries(*[call.table(field.name) for field in fields(Deliveries)])
-    DailyRun(call.spark, deliveries, call.workspace).run(call.args.until)
+    DailyRun(call.spark, call.deliveries, call.workspace).run(call.args.until)
+
+
+@_job("--workspace", "--tables", "--record-archives", "--record-files", "--day")
+def backfill(call: Call) -> None:
+    """Rebuild the reports of past days from what had been delivered by each of them."""
+    history.backfill(call.deliveries, call.workspace, call.args.day)
 
 
 @_job("--workspace", "--paper-rows", "--batch", "--weights", "--multiline")
@@ -167,6 +198,12 @@ def trend(call: Call) -> None:
     trends.run_trends(call.spark, args.existing, args.new, call.workspace, covered, args.multiline)
 
 
+@_job("--workspace", "--series", "--multiline")
+def merge_series(call: Call) -> None:
+    """Merge two stored, already accumulated series, and roll the result up to years."""
+    trends.merge_stored(call.spark, *call.args.series, call.workspace, call.args.multiline)
+
+
 @_job("--workspace", "--quarters")
 def trend_reports(call: Call) -> None:
     """Turn the workspace's batch reports into each class's yearly and cumulative impact."""
@@ -204,7 +241,9 @@ def decode_records(call: Call) -> None:
 @_job("--workspace", "--tables", "--record-files", "--year")
 def normalize_records(call: Call) -> None:
     """Parse the records into one nested, fully typed table with all of their sections."""
-    index.store_normalized(call.table("record_files"), call.workspace, call.args.year)
+    no_pages = empty_table(call.spark, TABLE_SCHEMAS["citedby_pages"])
+    pages = call.table("citedby_pages") if call.args.tables else no_pages
+    index.store_normalized(call.table("record_files"), pages, call.workspace, call.args.year)
 
 
 @_job("--workspace", "--tables")
@@ -217,7 +256,8 @@ def snapshot_citations(call: Call) -> None:
 def harvest(call: Call) -> None:
     """Save the cards of the search pages, and then the cards with their article details."""
     cards = site.harvest_cards(call.table("search_pages"), call.workspace)
-    site.enrich_cards(cards, call.table("article_pages"), call.workspace)
+    fetches = site.parse_new_fetches(call.table("article_pages"), call.workspace)
+    site.enrich_cards(cards, fetches, call.workspace)
 
 
 @_job("--workspace", "--tables")
@@ -237,18 +277,21 @@ def publish_listings(call: Call) -> None:
 @_job("consumer", "--workspace", "--tables", "--kafka")
 def consume(call: Call) -> None:
     """Drain the topics, or the table paper_messages if --tables is given, with one consumer."""
-    if call.args.tables:
-        messages = stream_table(call.spark, call.tables, "paper_messages")
-    else:
-        messages = call.topics.subscribe(call.spark)
-    _CONSUMERS[call.args.consumer](messages, call.workspace)
+    _CONSUMERS[call.args.consumer](call.messages, call.workspace)
+
+
+@_job("--workspace", "--tables", "--kafka")
+def report_topics(call: Call) -> None:
+    """Gather the yearly topics into one CSV, and score its complete papers as one corpus."""
+    gathered = landing.gather_topics_as_csv(call.messages, call.workspace)
+    impact.report_cells(gathered, call.workspace.corpus_report, complete_only=True)
 
 
 @_job("--workspace", "--tables", "--record-files")
 def track_records(call: Call) -> None:
     """Merge newly arrived record files into the table of current records."""
-    if call.args.record_files:
-        files = raw_files.stream_record_files(call.spark, call.args.record_files)
+    if folder := call.folder("record_files"):
+        files = raw_files.stream_record_files(call.spark, folder)
     else:
         files = stream_table(call.spark, call.tables, "record_files")
     arrivals.track_records(files, call.workspace)
@@ -269,6 +312,13 @@ def update_papers(call: Call) -> None:
     updates.merge_messages(table, call.table("paper_messages"), call.workspace.reports)
 
 
+@_job("--workspace")
+def compact(call: Call) -> None:
+    """Fold the merged changes into the tables of current papers and current records."""
+    updates.paper_table(call.spark, call.workspace.papers).compact()
+    arrivals.record_store(call.spark, call.workspace).compact()
+
+
 @_job("--workspace")
 def quarantined(call: Call) -> None:
     """Print how much input the jobs have set aside, by kind and reason."""

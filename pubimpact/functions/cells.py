@@ -62,6 +62,16 @@ def format_classes(classes: Column) -> Column:
     return F.when(has_a_code, listed).when(classes.isNotNull(), "[]")
 
 
+def escape_classes(classes: Column) -> Column:
+    """Codes in a form that a cell keeps exactly. Letters, digits and `-` stay as they are."""
+    return F.transform(classes, F.url_encode)
+
+
+def unescape_classes(classes: Column) -> Column:
+    """The inverse of `escape_classes`."""
+    return F.transform(classes, F.url_decode)
+
+
 def read_site_number(paper_id: Column) -> Column:
     """The number in a site paper's id such as `N0042`; null for any other id."""
     return F.when(paper_id.rlike(_SITE_ID), F.substr(paper_id, F.lit(2)).try_cast("bigint"))

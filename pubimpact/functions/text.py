@@ -77,9 +77,14 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def is_junk_path(path: Column) -> Column:
+    """Whether a path is that of metadata which macOS leaves in folders and archives."""
+    return path.rlike(r"(?:\A|/)(?:\.DS_Store\z|__MACOSX/)")
+
+
 def is_junk(path: Column, data: Column) -> Column:
-    """Whether a file is empty or is metadata that macOS leaves in folders and archives."""
-    return (F.length(data) == 0) | path.rlike(r"(?:\A|/)(?:\.DS_Store\z|__MACOSX/)")
+    """Whether a file is empty or has a junk path."""
+    return (F.length(data) == 0) | is_junk_path(path)
 
 
 def percent_encode(text: Column) -> Column:

@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.functions.text import file_name, is_junk
@@ -61,7 +61,8 @@ def _contents(data: bytes) -> Iterator[dict]:
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
-        for archive in batch.to_pylist():
+        for row in range(len(batch)):
+            (archive,) = batch.slice(row, 1).to_pylist()
             for content in _contents(archive.pop("zip_bytes")):
                 rows.append(archive | content)
                 size += len(content.get("member_bytes", b""))
@@ -89,19 +90,23 @@ def opened_archives(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("member_path").isNull()).select("archive_name", "batch_year")
 
 
-def member_files(unpacked: DataFrame) -> DataFrame:
+def member_files(unpacked: DataFrame, *kept: Column) -> DataFrame:
     """The members as record files, named by their archive and their path in it."""
     return unpacked.where(F.col("member_path").isNotNull()).select(
         F.concat_ws("/", "archive_name", "member_path").alias("file_path"),
         "batch_year",
         F.col("member_bytes").alias("file_bytes"),
+        *kept,
     )
 
 
-def unreadable_archives(unpacked: DataFrame) -> DataFrame:
+def unreadable_archives(unpacked: DataFrame, *kept: Column) -> DataFrame:
     """The archives that could not be read, as rows for the quarantine of record files."""
     return unpacked.where(F.col("error").isNotNull()).select(
-        F.col("archive_name").alias("file_path"), "batch_year", F.lit("bad_archive").alias("reason")
+        F.col("archive_name").alias("file_path"),
+        "batch_year",
+        F.lit("bad_archive").alias("reason"),
+        *kept,
     )
 
 

@@ -42,10 +42,12 @@ def _section(label: str) -> Tag:
 
 # The site's markup for an article. The first header is the site's banner, the second the article's.
 _HEADER = Tag("header")
+_AUTHOR = _labelled("a", "author-name")
 _REFERENCE_ITEM = Tag("li", "c-article-references__item", inside=_section("Bib1"))
 _CITING_SECTION = Tag("div", attributes={"id": "further-reading-section"})
 _CITING_ITEM = Tag("li", "c-article-further-reading__item", inside=_CITING_SECTION)
 _CITING_TITLE = Tag("h3", "c-article-further-reading__title")
+_CITING_LINK = first(_CITING_TITLE, first(Tag("a"), HREF))
 _FRONT_MATTER = {
     "header": nth(
         2,
@@ -55,7 +57,7 @@ _FRONT_MATTER = {
             category=first(
                 _labelled("li", "article-category", "c-article-identifiers__item"), TIGHT_TEXT
             ),
-            authors=every(_labelled("a", "author-name"), TIGHT_TEXT),
+            authors=every(_AUTHOR, TIGHT_TEXT),
             journal=first(_labelled("a", "journal-link"), TIGHT_TEXT),
             volume=first(_labelled("b", "journal-volume"), TIGHT_TEXT),
             article_number=first(_labelled("span", "article-number"), TIGHT_TEXT),
@@ -82,7 +84,7 @@ _CITED_BY = every(
     _CITING_ITEM,
     fields(
         title=first(_CITING_TITLE),
-        link=first(_CITING_TITLE, first(Tag("a"), HREF)),
+        link=_CITING_LINK,
         authors=first(Tag("ul", "c-author-list"), every(Tag("li"))),
         journal_title=first(Tag("p", "c-article-further-reading__journal-title")),
     ),
@@ -104,13 +106,21 @@ def is_usable_fetch() -> Column:
     return (F.col("http_status") == HTTP_OK) & (F.col("html") != "")
 
 
-def _current_pages(article_pages: DataFrame, **parts: Reading) -> DataFrame:
-    """One row per `url` with `parts` of its latest usable page and whether that `is_article`."""
+def _parsed_fetches(article_pages: DataFrame, **parts: Reading) -> DataFrame:
+    """One row per usable fetch with `parts` of its page and whether that `is_article`."""
     page = read_html(F.col("html"), fields(headers=count(_HEADER), **parts))
     parsed = article_pages.where(is_usable_fetch()).select("url", *FETCH_ORDER, page.alias("page"))
-    return keep_greatest(parsed, ["url"], FETCH_ORDER).select(
-        "url", F.coalesce(F.col("page.headers") >= 2, F.lit(False)).alias("is_article"), "page.*"
-    )
+    is_article = (F.col("page.headers") >= 2).alias("is_article")
+    return parsed.select("url", *FETCH_ORDER, is_article, *[f"page.{name}" for name in parts])
+
+
+def latest_fetches(fetches: DataFrame, *keys: str) -> DataFrame:
+    """Of the rows of each `link` and other `keys`, that of the latest fetch."""
+    return keep_greatest(fetches, ["link", *keys], FETCH_ORDER)
+
+
+def _current_pages(article_pages: DataFrame, **parts: Reading) -> DataFrame:
+    return keep_greatest(_parsed_fetches(article_pages, **parts), ["url"], FETCH_ORDER)
 
 
 def _published_date() -> Column:
@@ -175,8 +185,9 @@ def cited_by(article_pages: DataFrame) -> DataFrame:
 
 def citing_links(article_pages: DataFrame) -> DataFrame:
     """One row per article, cited or not, with the distinct `links` of the works that cite it."""
-    articles = _current_pages(article_pages, items=_CITED_BY).where("is_article")
-    return articles.select("url", F.array_distinct(F.array_compact("items.link")).alias("links"))
+    pages = _current_pages(article_pages, links=every(_CITING_ITEM, _CITING_LINK))
+    links = F.array_distinct(F.array_compact("links")).alias("links")
+    return pages.where("is_article").select("url", links)
 
 
 def recommendations(article_pages: DataFrame) -> DataFrame:
@@ -184,27 +195,33 @@ def recommendations(article_pages: DataFrame) -> DataFrame:
     return _listed(article_pages, _RECOMMENDATIONS).select("url", "pos", "item.*")
 
 
-def overviews(article_pages: DataFrame) -> DataFrame:
-    """One row per `link` with a usable page, holding no more than what a paper is made of."""
-    pages = _current_pages(
-        article_pages,
-        **_FRONT_MATTER,
-        ref_count=count(_REFERENCE_ITEM),
-        cited_count=count(_CITING_ITEM),
-    )
-    return pages.select(
+def _overview(authors: Column, references: Column, citations: Column) -> list[Column]:
+    return [
         F.col("url").alias("link"),
+        *map(F.col, FETCH_ORDER),
         F.col("is_article").alias("has_detail"),
         _published_date(),
-        "header.authors",
-        "ref_count",
-        "cited_count",
+        authors.alias("author_count"),
+        references.alias("ref_count"),
+        citations.alias("citation_count"),
+    ]
+
+
+def fetch_overviews(article_pages: DataFrame) -> DataFrame:
+    """One row per usable fetch of a `link`, holding no more than what a paper is made of."""
+    pages = _parsed_fetches(
+        article_pages,
+        history=_FRONT_MATTER["history"],
+        authors=nth(2, _HEADER, count(_AUTHOR)),
+        references=count(_REFERENCE_ITEM),
+        cited_by=count(_CITING_ITEM),
     )
+    return pages.select(_overview(*map(F.col, ("authors", "references", "cited_by"))))
 
 
-def nested_details(article_pages: DataFrame) -> DataFrame:
-    """One row per address with a usable page: its whole `detail`, or null if it is no article."""
-    pages = _current_pages(
+def fetch_details(article_pages: DataFrame) -> DataFrame:
+    """`fetch_overviews` with each page's whole `detail`, which is null if it is no article."""
+    pages = _parsed_fetches(
         article_pages,
         **_FRONT_MATTER,
         references=_REFERENCES,
@@ -217,13 +234,19 @@ def nested_details(article_pages: DataFrame) -> DataFrame:
         F.transform("cited_by", _citing_work).alias("cited_by"),
         "recommendations",
     )
-    return pages.select("url", F.when(F.col("is_article"), detail).alias("detail"))
+    overview = _overview(*map(F.array_size, ("header.authors", "references", "cited_by")))
+    return pages.select(*overview, F.when(F.col("is_article"), detail).alias("detail"))
+
+
+def with_current_fetch(cards: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The cards whose link is among the usable `fetches`, each with the latest `fetch_id`."""
+    latest = latest_fetches(fetches.select("link", *FETCH_ORDER))
+    return cards.join(latest, "link").select(*cards.columns, "fetch_id")
 
 
-def attach_details(cards: DataFrame, article_pages: DataFrame) -> DataFrame:
-    """The cards whose link has a usable page, each with that page's `detail`."""
-    pages = nested_details(article_pages).withColumnRenamed("url", "link")
-    return cards.join(pages, "link").select(*cards.columns, "detail")
+def attach_details(cards: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Cards with the `detail` of their fetch in place of its `fetch_id`."""
+    return cards.join(fetches.select("fetch_id", "detail"), "fetch_id").drop("fetch_id")
 
 
 def summarize_details(enriched: DataFrame) -> DataFrame:

@@ -61,9 +61,10 @@ def count_history(lookups: DataFrame) -> DataFrame:
     )
 
 
-def with_citation_counts(rows: DataFrame, citation_counts: DataFrame) -> DataFrame:
-    """Add the `citation_count` of each row's `doi` from a table with one row per DOI."""
-    return rows.join(citation_counts.select("doi", "citation_count"), "doi", "left")
+def with_citation_counts(rows: DataFrame, citation_counts: DataFrame, *scope: str) -> DataFrame:
+    """Add the `citation_count` of each row's `doi` from a table with one per DOI and `scope`."""
+    keys = ["doi", *scope]
+    return rows.join(citation_counts.select(*keys, "citation_count"), keys, "left")
 
 
 def with_page_citations(rows: DataFrame, citedby_pages: DataFrame) -> DataFrame:

@@ -169,7 +169,8 @@ def _clusters_of(partners: DataFrame) -> DataFrame:
     walks = walks.select("node", "last", F.when(circles, F.least("last_but_one", "last")))
     for _ in range(_DOUBLINGS):
         onward = walks.toDF("middle", "last", "end")
-        walks = walks.toDF("node", "middle", "_").join(onward, "middle").select("node", "last", "end")
+        walks = walks.toDF("node", "middle", "_").join(onward, "middle")
+        walks = walks.select("node", "last", "end")
     return walks.select("node", F.coalesce("end", "node").alias("cluster"))
 
 

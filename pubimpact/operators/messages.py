@@ -9,7 +9,7 @@ from pubimpact.functions.cells import format_classes, format_date, list_size
 from pubimpact.functions.json_values import JsonValue, quote_numbers
 from pubimpact.functions.text import blank_as_null
 from pubimpact.operators.papers import PAPER_KEY, type_cells
-from pubimpact.operators.parsing import with_json
+from pubimpact.operators.parsing import with_computed_once, with_json
 from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import ARTICLE_BATCH, INDEX_WEIGHT, PAPER_FIELDS, PAPER_VALUES, TOPIC_PREFIX
 
@@ -91,48 +91,59 @@ def _has_id(element: Column) -> Column:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """One row per element of each message, with the seven paper fields as text cells.
+    """One row per message with its `elements`, and a dead letter for each that is no paper.
 
-    `reason` is null for a paper. Any other row keeps the `payload`; if the whole message is
-    unreadable it has `pos` 0. An empty array gives no row.
+    The `letters` have a `pos`, which is 0 if the whole message is unreadable, and a `reason`. Only
+    a message with letters keeps its `payload`, once however many they are.
     """
-    element, unreadable = F.col("element"), F.col("unreadable")
-    elements = _parse(messages).select(
+    unreadable = F.col("document").isNull()
+    fault = F.when(F.col("payload").isNull(), "no_payload").when(unreadable, "bad_json")
+
+    def letter(element: Column, index: Column) -> Column:
+        reason = F.when(element.isNull(), "not_object").when(~_has_id(element), "no_id")
+        return F.struct((index + 1).alias("pos"), reason.alias("reason"))
+
+    letters = F.when(unreadable, F.array(F.struct(F.lit(0).alias("pos"), fault.alias("reason"))))
+    letters = letters.otherwise(
+        F.filter(F.transform("elements", letter), lambda each: each["reason"].isNotNull())
+    )
+    decoded = with_computed_once(_parse(messages), "elements", _elements())
+    return decoded.withColumn("letters", letters).select(
         "topic",
         "msg_offset",
-        "payload",
-        F.col("document").isNull().alias("unreadable"),
-        F.posexplode(_elements()).alias("index", "element"),
-    )
-    reason = (
-        F.when(F.col("payload").isNull(), "no_payload")
-        .when(unreadable, "bad_json")
-        .when(element.isNull(), "not_object")
-        .when(~_has_id(element), "no_id")
+        "elements",
+        "letters",
+        F.when(F.size("letters") > 0, F.col("payload")).alias("payload"),
     )
+
+
+def sent_cells(decoded: DataFrame) -> DataFrame:
+    """One row per paper in decoded messages, with the seven paper fields as text cells."""
+    element = F.col("element")
     classes = JsonValue(element[_CLASS_KEY])
     cells = {name: element[key] for name, key in PAPER_FIELDS.items()}
     cells["class_list"] = F.coalesce(format_classes(classes.cast("array<string>")), classes.text())
-    return elements.select(
-        "topic",
-        F.regexp_replace("topic", f"^{TOPIC_PREFIX}", "").alias("batch"),
-        "msg_offset",
-        F.when(unreadable, 0).otherwise(F.col("index") + 1).alias("pos"),
-        *[blank_as_null(cell).alias(name) for name, cell in cells.items()],
-        reason.alias("reason"),
-        F.when(~_has_id(element), F.col("payload")).alias("payload"),
+    return (
+        decoded.select("topic", "msg_offset", F.posexplode("elements").alias("index", "element"))
+        .where(_has_id(element))
+        .select(
+            "topic",
+            F.regexp_replace("topic", f"^{TOPIC_PREFIX}", "").alias("batch"),
+            "msg_offset",
+            (F.col("index") + 1).alias("pos"),
+            *[blank_as_null(cell).alias(name) for name, cell in cells.items()],
+        )
     )
 
 
-def sent_cells(decoded: DataFrame) -> DataFrame:
-    """The papers among decoded elements, as text cells."""
-    return decoded.where(F.col("paper_id").isNotNull()).drop("reason", "payload")
+def bad_messages(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that have dead letters, in the form in which they are stored."""
+    return decoded.where(F.size("letters") > 0).drop("elements")
 
 
-def dead_letters(decoded: DataFrame) -> DataFrame:
-    """The decoded elements that are no paper, with their reason and their message's payload."""
-    rejected = decoded.where(F.col("paper_id").isNull())
-    return rejected.select("topic", "msg_offset", "pos", "reason", "payload")
+def dead_letters(bad: DataFrame) -> DataFrame:
+    """One row per dead letter of `bad_messages`, with its reason and its message's payload."""
+    return bad.select("topic", "msg_offset", F.inline("letters"), "payload")
 
 
 def sent_papers(messages: DataFrame) -> DataFrame:

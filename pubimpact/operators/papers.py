@@ -81,7 +81,7 @@ def count_versions(cells: DataFrame) -> DataFrame:
 def best_versions(papers: DataFrame, scope: Sequence[str] = ("batch",)) -> DataFrame:
     """Like `distinct_papers`, for papers that are typed already."""
     listed = papers.withColumn("class_list", F.array_join("classes", ","))
-    return keep_greatest(listed, [*scope, "paper_id"], _PREFERENCE).drop("class_list")
+    return keep_greatest(listed, [*scope, "paper_id"], [*_PREFERENCE, "classes"]).drop("class_list")
 
 
 def with_period(papers: DataFrame) -> DataFrame:

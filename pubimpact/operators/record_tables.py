@@ -1,6 +1,6 @@
 """Normalized tables and structure profiles of parsed index records.
 
-The functions take the result of `operators.records.all_records`. The normalized tables need no
+The functions take the result of `operators.records.all_records`. The section tables need no
 shuffle, because everything is grouped and counted within a record's own arrays.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from pubimpact.functions import record_fields as fields
 from pubimpact.functions import record_sections as sections
 from pubimpact.functions.json_values import JsonValue
+from pubimpact.operators.citations import CITED_BY, with_page_citations
 from pubimpact.sources.folders import materialize
 
 _PROFILED_OBJECTS = {
@@ -59,14 +60,20 @@ def institution_counts_table(records: DataFrame) -> DataFrame:
     return section_table(records, sections.institution_counts(institutions))
 
 
-def normalize(records: DataFrame) -> DataFrame:
-    """One nested, fully typed row per record with all of its sections."""
+def normalize(records: DataFrame, citedby_pages: DataFrame) -> DataFrame:
+    """One nested, fully typed row per record with all of its sections.
+
+    `declared_count` is the number of references that the record declares, whether or not it lists
+    any. `page_citations` comes from the stored cited-by page that it links to; null without one.
+    """
     records, institutions = _with_institutions(records)
-    return records.select(
+    nested = records.select(
         "file_path",
         "batch_year",
         "record_id",
         fields.DOI.text().alias("doi"),
+        fields.link_to(CITED_BY).alias("url"),
+        fields.DECLARED_REFERENCES.text("0").alias("declared_count"),
         sections.source_info().alias("source_info"),
         sections.coredata().alias("coredata"),
         sections.authors().alias("authors"),
@@ -80,6 +87,7 @@ def normalize(records: DataFrame) -> DataFrame:
         sections.links().alias("links"),
         sections.references().alias("references"),
     )
+    return with_page_citations(nested, citedby_pages).drop("url")
 
 
 def flat_tables(normalized: DataFrame) -> dict[str, DataFrame]:

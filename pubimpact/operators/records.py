@@ -5,6 +5,8 @@ A file is parsed once, in the task that reads it. Only the fields asked for are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,14 +126,16 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     return rejected.select("file_path", "batch_year", "reason", "file_bytes")
 
 
-def accepted_records(checked: DataFrame, citation_counts: DataFrame) -> DataFrame:
+def accepted_records(checked: DataFrame, citation_counts: DataFrame, *scope: str) -> DataFrame:
     """The checked files that pass, each with its `citation_count` if one is known."""
-    return with_citation_counts(checked.where(F.col("reason").isNull()), citation_counts)
+    return with_citation_counts(checked.where(F.col("reason").isNull()), citation_counts, *scope)
 
 
-def record_papers(checked: DataFrame, citation_counts: DataFrame, *kept: str) -> DataFrame:
+def record_papers(
+    checked: DataFrame, citation_counts: DataFrame, *kept: str, scope: Sequence[str] = ()
+) -> DataFrame:
     """A typed paper for each accepted record. Its author count is the highest author number."""
-    return accepted_records(checked, citation_counts).select(
+    return accepted_records(checked, citation_counts, *scope).select(
         "file_path",
         "batch_year",
         "doi",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pubimpact.functions.cells import format_site_id, list_size, read_iso_date, read_site_number
 from pubimpact.functions.json_values import JsonValue
 from pubimpact.functions.text import file_name
+from pubimpact.operators.articles import latest_fetches
 from pubimpact.operators.parsing import with_json
 from pubimpact.operators.relational import join_summary, number_rows
 from pubimpact.schemas import SITE_WEIGHT, UNKNOWN_CLASS
@@ -57,14 +58,15 @@ def listing_candidates(listing_files: DataFrame) -> DataFrame:
     )
 
 
-def card_candidates(cards: DataFrame, overviews: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every card, with the date and counts from the overview of its page, if it has one."""
-    facts = overviews.select(
+def card_candidates(cards: DataFrame, fetches: DataFrame, *scope: str) -> DataFrame:
+    """Every card, with the date and counts of its link's latest fetch within `scope`, if any."""
+    on = ["link", *scope]
+    facts = latest_fetches(fetches.drop("detail"), *scope).select(
         *on,
         "has_detail",
         read_iso_date(F.col("published_date")).alias("public_date"),
-        F.array_size("authors").alias("author_count"),
-        F.col("cited_count").alias("citation_count"),
+        "author_count",
+        "citation_count",
         "ref_count",
     )
     reason = (
@@ -72,8 +74,8 @@ def card_candidates(cards: DataFrame, overviews: DataFrame, on: Sequence[str]) -
         .when(~F.col("has_detail"), "no_detail")
         .when(F.col("public_date").isNull(), "no_date")
     )
-    listed = cards.select("page_id", "pos", "subject", "search_year", "title", "link")
-    return listed.join(facts, list(on), "left").withColumn("reason", reason).drop("has_detail")
+    listed = cards.select("page_id", "pos", "subject", "search_year", "title", *on)
+    return listed.join(facts, on, "left").withColumn("reason", reason).drop("has_detail")
 
 
 def with_subject_class(rows: DataFrame, subject_classes: DataFrame) -> DataFrame:

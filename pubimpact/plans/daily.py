@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pubimpact.operators.articles import summarize_details
+from pubimpact.functions.cells import escape_classes, unescape_classes
+from pubimpact.operators.papers import best_versions, type_cells
+from pubimpact.operators.scoring import impact_of_papers
 from pubimpact.operators.site_papers import card_candidates
-from pubimpact.plans import impact, index, site
+from pubimpact.plans import index, site
 from pubimpact.session import run_together
-from pubimpact.sources.folders import child_names, create_marker, exists, materialize
+from pubimpact.sources.csv_files import BATCH, PAPERS, write_batch_reports
+from pubimpact.sources.folders import child_names, create_marker, exists, removing_scratch
 from pubimpact.sources.tables import read_table
 from pubimpact.sources.topics import FolderTopics
 from pubimpact.streaming.landing import land_papers
@@ -49,6 +53,7 @@ class DailyRun:
     Unpacked archives, checked records, cards and details are shared by all runs, so finished work
     is skipped. Topics and landed files belong to one run, under `runs/<number>/`, because citation
     counts and site ids change between runs and an outdated version must not reach a report.
+    Class codes travel escaped, since a list cell cannot hold commas, quotes or brackets.
     """
 
     def __init__(self, spark: SparkSession, deliveries: Deliveries, workspace: Workspace) -> None:
@@ -82,7 +87,8 @@ class DailyRun:
         for stage in stages:
             if not self._is_done(stage):
                 logger.info("Stage %s of %s", stage, self._own.root)
-                steps[stage]()
+                with removing_scratch():
+                    steps[stage]()
                 create_marker(self._spark, self._marker(stage))
 
     def _marker(self, stage: str) -> str:
@@ -98,20 +104,33 @@ class DailyRun:
         unpacked = index.unpacked_store(self._spark, self._workspace).read()
         files, lookups = self._deliveries.record_files, self._deliveries.citation_lookups
         checked = index.check_new_deliveries(files, unpacked, self._workspace)
-        index.publish_accepted(checked, lookups, self._topics)
+        escaped = checked.withColumn("classes", escape_classes(F.col("classes")))
+        index.publish_accepted(escaped, lookups, self._topics)
 
     def _extract_pages(self) -> None:
-        cards = materialize(site.harvest_cards(self._deliveries.search_pages, self._workspace))
-        enriched = site.enrich_cards(cards, self._deliveries.article_pages, self._workspace)
-        candidates = card_candidates(cards, summarize_details(enriched), ["page_id", "pos"])
-        site.write_papers(candidates, self._deliveries.subject_classes, self._workspace)
+        delivered, workspace = self._deliveries, self._workspace
+        cards, fetches = run_together(
+            self._spark,
+            lambda: site.harvest_cards(delivered.search_pages, workspace),
+            lambda: site.parse_new_fetches(delivered.article_pages, workspace),
+        )
+        candidates = card_candidates(cards, fetches)
+        run_together(
+            self._spark,
+            lambda: site.enrich_cards(cards, fetches, workspace),
+            lambda: site.write_papers(candidates, delivered.subject_classes, workspace),
+        )
 
     def _publish_articles(self) -> None:
-        site.publish_papers(self._spark.read.parquet(self._workspace.site_papers), self._topics)
+        papers = self._spark.read.parquet(self._workspace.site_papers)
+        escaped = papers.withColumn("class_code", escape_classes(F.array("class_code")))
+        site.publish_papers(escaped, self._topics)
 
     def _land(self) -> None:
         land_papers(self._topics.subscribe(self._spark), self._own)
 
     def _report(self) -> None:
-        landed, reports = self._own.landed, self._workspace.reports
-        impact.report_batches(self._spark, landed, reports, multiline=True)
+        landed = type_cells(PAPERS.read_partitions(self._spark, self._own.landed, BATCH))
+        papers = best_versions(landed.withColumn("classes", unescape_classes(F.col("classes"))))
+        # This run landed all papers, so a batch that got none loses its earlier report.
+        write_batch_reports(impact_of_papers(papers), self._workspace.reports)

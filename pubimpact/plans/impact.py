@@ -15,7 +15,7 @@ from pubimpact.functions.scores import DEFAULT_WEIGHTS, Weights
 from pubimpact.operators.papers import type_cells, with_period
 from pubimpact.operators.scoring import complete_impact_by_quarter, impact_by_quarter
 from pubimpact.sources.csv_files import BATCH, PAPERS, write_batch_reports, write_report
-from pubimpact.sources.folders import partition_folders
+from pubimpact.sources.folders import partition_folders, removing_scratch
 from pubimpact.sources.tables import replace_partitions
 
 logger = logging.getLogger(__name__)
@@ -35,6 +35,7 @@ def load_typed_papers(
     return spark.read.schema(papers.schema).parquet(table)
 
 
+@removing_scratch()
 def report_batches(
     spark: SparkSession,
     landed: str,
@@ -70,6 +71,14 @@ def report_corpus(
 ) -> None:
     """Score any paper CSV files or folders as one input, and replace `report` with one file."""
     cells = PAPERS.read(spark, paper_files, multiline=multiline)
+    report_cells(cells, report, complete_only, weights)
+
+
+@removing_scratch()
+def report_cells(
+    cells: DataFrame, report: str, complete_only: bool = False, weights: Weights = DEFAULT_WEIGHTS
+) -> None:
+    """Score landed rows as one input, and replace `report` with one file."""
     if complete_only:
         write_report(complete_impact_by_quarter(cells, weights), report)
     else:

@@ -16,12 +16,12 @@ from pubimpact.operators.citations import latest_counts
 from pubimpact.operators.messages import record_messages
 from pubimpact.operators.papers import best_versions
 from pubimpact.operators.scoring import impact_of_papers
-from pubimpact.plans.progress import Progress
+from pubimpact.plans.progress import parse_once
 from pubimpact.session import run_together
 from pubimpact.sources.csv_files import BATCH_YEAR, write_batch_reports
-from pubimpact.sources.folders import Scratch
+from pubimpact.sources.folders import Scratch, removing_scratch
 from pubimpact.sources.stores import AppendOnlyTable
-from pubimpact.sources.tables import partition_values, read_if_written, replace_partitions
+from pubimpact.sources.tables import read_if_written, replace_partitions
 from pubimpact.sources.topics import Topics
 from pubimpact.workspace import Workspace
 
@@ -68,13 +68,15 @@ def store_texts(files: DataFrame, workspace: Workspace, years: Years = None) ->
     return _write_years(records.describe_files(files), workspace.record_texts, years)
 
 
-def store_normalized(files: DataFrame, workspace: Workspace, years: Years = None) -> DataFrame:
+def store_normalized(
+    files: DataFrame, citedby_pages: DataFrame, workspace: Workspace, years: Years = None
+) -> DataFrame:
     """Parse the records once into a nested table divided by batch year, and return it.
 
     Parquet keeps each section in columns of its own, so `record_tables.flat_tables` gives the
     authors or the references from there without reading the rest of the records.
     """
-    nested = record_tables.normalize(records.all_records(files))
+    nested = record_tables.normalize(records.all_records(files), citedby_pages)
     return _write_years(nested, workspace.normalized_records, years)
 
 
@@ -100,20 +102,28 @@ def quarantine(checked: DataFrame, workspace: Workspace, years: Years = None) ->
 
 
 def check_new_deliveries(files: DataFrame, unpacked: DataFrame, workspace: Workspace) -> DataFrame:
-    """Bring the table of checked files and their quarantine up to date, and return the table.
+    """`check_deliveries`, parsing only the files and archives that earlier calls have not seen.
 
-    Parsing is by far the costliest step of the branch, so it is repeated only for the batch years
-    that have received a file or an archive since they were last checked.
+    Parsing is by far the costliest step of the branch. A file counts as new if its path or its
+    time does. The rejects of each call are added to the quarantine of deliveries.
     """
-    delivered = files.select("batch_year", "file_path", "modified_at").unionByName(
-        archives.opened_archives(unpacked), allowMissingColumns=True
-    )
-    progress = Progress(workspace.checked_records, delivered, ["batch_year"])
-    checked = check_deliveries(files, unpacked)
-    if years := partition_values(progress.pending_units, "batch_year"):
-        quarantine(_write_years(checked, workspace.checked_records, years), workspace, years)
-        progress.record()
-    return read_if_written(checked, workspace.checked_records)
+    unpacked_in = F.col("run").alias("unpacked_in")
+    delivered = files
+    for part in (archives.member_files, archives.unreadable_archives):
+        delivered = delivered.unionByName(part(unpacked, unpacked_in), allowMissingColumns=True)
+
+    def check(some: DataFrame) -> DataFrame:
+        readable = F.col("reason").isNull()
+        checked = records.check_files(some.where(readable).drop("reason"))
+        return checked.unionByName(some.where(~readable), allowMissingColumns=True)
+
+    def set_aside(checked: DataFrame, run: int) -> None:
+        folder = f"{workspace.quarantine('deliveries')}/run={run}"
+        records.rejected_files(checked).write.parquet(folder, "overwrite")
+
+    stamps = ["modified_at", "unpacked_in"]
+    key = ["file_path", "batch_year", *stamps]
+    return parse_once(delivered, check, workspace.checked_records, key, stamps, set_aside)
 
 
 def publish_accepted(checked: DataFrame, lookups: DataFrame, topics: Topics) -> None:
@@ -140,6 +150,7 @@ def publish_records(
         )
 
 
+@removing_scratch()
 def report_records(
     deliveries: DataFrame,
     files: DataFrame,

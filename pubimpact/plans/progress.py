@@ -1,38 +1,104 @@
-"""Telling which parts of a divided output are up to date, so that a rerun can skip them."""
+"""Telling which input has been parsed and which output is up to date, so a rerun can skip them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.operators.relational import join_summary
-from pubimpact.sources.folders import materialize
+from pubimpact.sources.folders import Scratch, materialize
 from pubimpact.sources.stores import AppendOnlyTable
 
+# New input is marked in a bitmap with this many 64-bit words, which bounds its broadcast.
+_BITMAP_WORDS = 2**20
 
-def fingerprint(*columns: str) -> Column:
-    """An aggregate over distinct rows that changes when one is added, whatever their order."""
-    return F.bit_xor(F.xxhash64(*columns))
+
+def parse_once(
+    inputs: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    folder: str,
+    key: Sequence[str],
+    rising: Sequence[str],
+    set_aside: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame:
+    """What `parse(inputs)` gives, parsing only the rows that no earlier call on `folder` has seen.
+
+    The `key` columns identify an input without its content, and `parse` must pass them on. The
+    `rising` ones among them tend to be greater in later input, so the scan can skip old files.
+    `set_aside` gets the newly parsed rows and the number of their run before that run counts.
+    """
+    spark, identity = inputs.sparkSession, F.struct(*key).alias("identity")
+    parsed, delivered = parse(inputs), inputs.select(identity)
+    columns = ", ".join(map(" ".join, parsed.dtypes))
+    store = AppendOnlyTable(spark, folder, f"{columns}, part string", ["part"])
+
+    def stored(part: str, runs: Sequence[int] | None = None) -> DataFrame:
+        return store.read(runs).where(F.col("part") == part).select(parsed.columns)
+
+    def among(rows: DataFrame, identities: DataFrame) -> DataFrame:
+        return rows.select("*", identity).join(identities, "identity", "semi").drop("identity")
+
+    def add(rows: DataFrame, identities: DataFrame) -> None:
+        # An input need not give any row, so the inputs are recorded beside the rows.
+        seen = identities.select("identity.*", F.lit("seen").alias("part"))
+        both = rows.withColumn("part", F.lit("parsed")).unionByName(seen, allowMissingColumns=True)
+        run = store.write_run(both)
+        if set_aside:
+            set_aside(stored("parsed", [run]), run)
+        store.complete(run)
+
+    if not store.runs():
+        add(parsed, delivered)
+        return stored("parsed")
+    with Scratch(spark, "unseen") as scratch:
+        unseen = scratch.table(delivered.join(stored("seen").select(identity), "identity", "anti"))
+        if not unseen.isEmpty():
+            add(among(parse(_likely_among(inputs, identity, unseen, rising)), unseen), unseen)
+    return among(stored("parsed"), delivered)
+
+
+def _likely_among(
+    inputs: DataFrame, identity: Column, wanted: DataFrame, rising: Sequence[str]
+) -> DataFrame:
+    """The `wanted` inputs, and rarely another, picked out without moving any input."""
+    # As text, a time without a zone comes back as it was whatever the session's zone is.
+    lows = wanted.select("identity.*").agg(*[F.min(name).cast("string") for name in rising]).first()
+    types = dict(inputs.dtypes)
+    recent = [F.col(name) >= F.lit(low).cast(types[name]) for name, low in zip(rising, lows)]
+    recent.append(reduce(and_, map(F.isnull, rising)))
+
+    def place(value: Column) -> dict[str, Column]:
+        hashed = F.xxhash64(value)
+        return {"word": F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), "bit": F.pmod(hashed, 64)}
+
+    marks = wanted.withColumns(place(F.col("identity"))).groupBy("word")
+    bitmap = marks.agg(F.bit_or(F.expr("shiftleft(1L, int(bit))")).alias("bits"))
+    placed = inputs.where(reduce(or_, recent)).withColumns(place(identity))
+    marked = placed.join(F.broadcast(bitmap), "word").where(F.getbit("bits", "bit") == 1)
+    return marked.select(inputs.columns)
 
 
 class Progress:
     """The units of `folder`, such as years, that are not yet fully written from their input.
 
-    `inputs` has the `unit` columns and whatever identifies each piece of input, but none of its
-    content. A unit is recorded, with a fingerprint of those rows, only after it has been written.
-    So it is written again if a run stops midway, and when new input arrives for it.
+    `inputs` has distinct rows with the `unit` columns and whatever identifies a piece of input. A
+    unit is recorded, with a fingerprint of those rows, only after it has been written. So it is
+    written again if a run stops midway, and when it gains or loses input, even all of it.
     """
 
     def __init__(self, folder: str, inputs: DataFrame, unit: Sequence[str]) -> None:
-        due = inputs.groupBy(*unit).agg(fingerprint(*inputs.columns).alias("fingerprint"))
+        fingerprint = F.bit_xor(F.xxhash64(*inputs.columns)).alias("fingerprint")
+        due = inputs.groupBy(*unit).agg(fingerprint)
         self._written = AppendOnlyTable(due.sparkSession, f"{folder}_written", due.schema.toDDL())
         self._first_run = not self._written.runs()
         if not self._first_run:
-            latest = F.max_by("fingerprint", "run").alias("fingerprint")
-            done = self._written.read().groupBy(*unit).agg(latest)
-            due = due.join(done, due.columns, "left_anti")
+            latest = F.max_by("fingerprint", "run").alias("written")
+            both = due.join(self._written.read().groupBy(*unit).agg(latest), list(unit), "full")
+            due = both.where(~F.col("fingerprint").eqNullSafe(F.col("written"))).drop("written")
         self._due = materialize(due)
         self.pending_units = self._due.select(*unit)
 

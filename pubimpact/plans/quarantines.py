@@ -2,28 +2,47 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubimpact.sources.folders import exists
+from pubimpact.sources.raw_files import unread_files
 from pubimpact.sources.tables import empty_table
 from pubimpact.workspace import Workspace
 
-# Each kind of input with the format of its quarantine. All of them have a `reason` column.
+logger = logging.getLogger(__name__)
+
+# Each kind of input with the format of its quarantine.
 _FORMATS = {
+    "files": "parquet",
     "records": "parquet",
+    "deliveries": "parquet",
     "cards": "json",
     "articles": "parquet",
     "listings": "parquet",
     "messages": "parquet",
 }
 
+# A row has one `reason`, or, if it is a message, one for each of its dead `letters`.
+_REASONS = "reason string, letters array<struct<reason: string>>"
+
+
+def report_unread_files(spark: SparkSession, folder: str, table: str, workspace: Workspace) -> None:
+    """List in the quarantine what cannot be read as `table` from `folder`, and warn of it."""
+    path = f"{workspace.quarantine('files')}/input={table}"
+    unread_files(spark, folder, table).write.parquet(path, "overwrite")
+    if count := spark.read.parquet(path).count():
+        logger.warning("%d files or folders in %s are not read; see %s", count, folder, path)
+
 
 def summarize(spark: SparkSession, workspace: Workspace) -> DataFrame:
     """The `count` of items in the quarantine per `kind` of input and `reason`."""
     items = empty_table(spark, "kind string, reason string")
     for kind, file_format in _FORMATS.items():
         if exists(spark, folder := workspace.quarantine(kind)):
-            kept = spark.read.load(folder, file_format, "reason string")
-            items = items.unionByName(kept.select(F.lit(kind).alias("kind"), "reason"))
+            kept = spark.read.load(folder, file_format, _REASONS)
+            reasons = F.explode(F.coalesce("letters.reason", F.array("reason")))
+            items = items.union(kept.select(F.lit(kind), reasons))
     return items.groupBy("kind", "reason").count()

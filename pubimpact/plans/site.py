@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 from pubimpact.operators import articles, cards, site_papers
 from pubimpact.operators.cards import SEARCH_UNIT
 from pubimpact.operators.messages import site_messages
-from pubimpact.operators.relational import broadcast_if_small
 from pubimpact.operators.scoring import quarterly_totals, score_papers
-from pubimpact.plans.progress import Progress, fingerprint
+from pubimpact.plans.progress import Progress, parse_once
 from pubimpact.session import run_together, shuffle_partitions
 from pubimpact.sources.csv_files import write_report
-from pubimpact.sources.folders import Scratch, materialize
-from pubimpact.sources.tables import partition_writer
+from pubimpact.sources.folders import materialize, partition_folders, removing_scratch
+from pubimpact.sources.tables import NO_PARTITION_VALUE, replace_folders
 from pubimpact.sources.topics import Topics
 from pubimpact.workspace import Workspace
 
 
-def _write_units(rows: DataFrame, folder: str) -> None:
+def _write_units(rows: DataFrame, folder: str, progress: Progress) -> None:
+    """Replace the pending subject-years of `folder`, also those that no longer have any rows."""
+    spark = rows.sparkSession
+    outdated = []
+    if subjects := partition_folders(spark, folder, "subject"):
+        for subject, year in progress.pending_units.collect():
+            if written := subjects.get(subject or NO_PARTITION_VALUE):
+                outdated.append(f"{written}/search_year={year}")
     # Ranges give each subject-year few files, yet spread a very large one over many tasks.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *SEARCH_UNIT, "page_id")
-    partition_writer(ranges, SEARCH_UNIT).json(folder)
+    ranges = rows.repartitionByRange(shuffle_partitions(spark), *SEARCH_UNIT, "page_id")
+    replace_folders(ranges, folder, SEARCH_UNIT, outdated, "json")
 
 
 def _read_units(like: DataFrame, folder: str) -> DataFrame:
@@ -30,6 +36,7 @@ def _read_units(like: DataFrame, folder: str) -> DataFrame:
     return rows.select(like.columns).fillna("", subset=["subject"])
 
 
+@removing_scratch()
 def harvest_cards(search_pages: DataFrame, workspace: Workspace) -> DataFrame:
     """Save the top cards of every search page as JSON by subject and year, and return them all.
 
@@ -39,40 +46,34 @@ def harvest_cards(search_pages: DataFrame, workspace: Workspace) -> DataFrame:
     progress = Progress(workspace.cards, fetches, SEARCH_UNIT)
     checked = cards.check_cards(progress.pending(search_pages))
     if not progress.is_complete():
-        with Scratch(search_pages.sparkSession, "cards") as scratch:
-            parsed = scratch.table(checked)
-            run_together(
-                parsed.sparkSession,
-                lambda: _write_units(cards.accepted_cards(parsed), workspace.cards),
-                lambda: _write_units(cards.rejected_cards(parsed), workspace.quarantine("cards")),
-            )
+        parsed = materialize(checked)
+        accepted, rejected = cards.accepted_cards(parsed), cards.rejected_cards(parsed)
+        run_together(
+            parsed.sparkSession,
+            lambda: _write_units(accepted, workspace.cards, progress),
+            lambda: _write_units(rejected, workspace.quarantine("cards"), progress),
+        )
         progress.record()
     return _read_units(cards.accepted_cards(checked), workspace.cards)
 
 
-def _linked_pages(article_pages: DataFrame, harvested: DataFrame) -> DataFrame:
-    # With too many links to broadcast, parsing every page in place beats shuffling the HTML.
-    links = broadcast_if_small(harvested.select(F.col("link").alias("url")).distinct())
-    return article_pages if links is None else article_pages.join(links, "url", "left_semi")
+def parse_new_fetches(article_pages: DataFrame, workspace: Workspace) -> DataFrame:
+    """`articles.fetch_details`, parsing only the fetches that earlier calls have not seen."""
+    folder, key = workspace.parsed_fetches, articles.FETCH_ORDER
+    return parse_once(article_pages, articles.fetch_details, folder, key, ["fetched_at"])
 
 
-def enrich_cards(harvested: DataFrame, article_pages: DataFrame, workspace: Workspace) -> DataFrame:
+@removing_scratch()
+def enrich_cards(harvested: DataFrame, fetches: DataFrame, workspace: Workspace) -> DataFrame:
     """Save each card with its page's nested detail by subject and year, and return them all.
 
-    Subject-years with neither new cards nor new fetches of their links are skipped.
+    `fetches` are parsed. Subject-years whose cards and current pages are unchanged are skipped.
     """
-    fetches = article_pages.groupBy(F.col("url").alias("link")).agg(
-        fingerprint(*articles.FETCH_ORDER).alias("fetches")
-    )
-    listed = harvested.groupBy(*SEARCH_UNIT, "link").agg(
-        fingerprint("page_id", "pos").alias("cards")
-    )
-    progress = Progress(workspace.articles, listed.join(fetches, "link"), SEARCH_UNIT)
-    pending = progress.pending(harvested)
-    enriched = articles.attach_details(pending, _linked_pages(article_pages, pending))
+    linked = materialize(articles.with_current_fetch(harvested, fetches))
+    progress = Progress(workspace.articles, linked, SEARCH_UNIT)
+    enriched = articles.attach_details(progress.pending(linked), fetches)
     if not progress.is_complete():
-        with Scratch(harvested.sparkSession, "articles") as scratch:
-            _write_units(scratch.table(enriched), workspace.articles)
+        _write_units(enriched, workspace.articles, progress)
         progress.record()
     return _read_units(enriched, workspace.articles)
 
@@ -85,8 +86,8 @@ def write_papers(
     Cards without a page, a detail or a date go to the quarantine.
     """
     spark = candidates.sparkSession
-    with Scratch(spark, "candidates") as scratch:
-        candidates = scratch.table(candidates)
+    with removing_scratch():
+        candidates = materialize(candidates)
         rejected = candidates.where(F.col("reason").isNotNull())
         rejected.write.parquet(workspace.quarantine("articles"), "overwrite")
         papers = site_papers.number_papers(candidates, subject_classes, ["page_id", "pos"])
@@ -102,7 +103,7 @@ def papers_from_pages(
 ) -> DataFrame:
     """`write_papers` straight from the pages, without keeping cards and details."""
     harvested = cards.accepted_cards(cards.check_cards(search_pages))
-    candidates = site_papers.card_candidates(harvested, articles.overviews(article_pages), ["link"])
+    candidates = site_papers.card_candidates(harvested, articles.fetch_overviews(article_pages))
     return write_papers(candidates, subject_classes, workspace)
 
 
@@ -121,8 +122,8 @@ def convert_listings(
     and listings without a date go to the quarantine.
     """
     spark = listing_files.sparkSession
-    with Scratch(spark, "candidates") as scratch:
-        candidates = scratch.table(site_papers.listing_candidates(listing_files))
+    with removing_scratch():
+        candidates = materialize(site_papers.listing_candidates(listing_files))
         rejected = candidates.select("file_path", "pos", "reason").dropna(subset=["reason"])
         rejected.write.parquet(workspace.quarantine("listings"), "overwrite")
         papers = site_papers.number_papers(

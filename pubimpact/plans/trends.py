@@ -88,7 +88,23 @@ def run_trends(
         lambda: write_filled(existing, workspace.trend("filled"), covered),
         lambda: write_cumulative(new, workspace.trend("cumulative")),
     )
-    merged = write_merged(filled, cumulative, workspace.trend("merged"))
+    return _merge_and_roll_up(filled, cumulative, workspace)
+
+
+def merge_stored(
+    spark: SparkSession, first: str, second: str, workspace: Workspace, multiline: bool = False
+) -> DataFrame:
+    """Merge two stored, accumulated Year.Quarter series, and return the combined one.
+
+    Nothing is filled or accumulated again. The yearly scores are written beside the result.
+    """
+    stored = (csv_files.LABELLED.read_by_header(spark, path, multiline) for path in (first, second))
+    _merge_and_roll_up(*map(series.with_period_from_label, stored), workspace)
+    return series.with_period_from_label(csv_files.LABELLED.read(spark, workspace.trend("merged")))
+
+
+def _merge_and_roll_up(first: DataFrame, second: DataFrame, workspace: Workspace) -> DataFrame:
+    merged = write_merged(first, second, workspace.trend("merged"))
     return write_yearly(series.yearly(merged), workspace.trend("yearly"))
 
 

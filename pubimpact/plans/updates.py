@@ -10,7 +10,7 @@ from pubimpact.operators.papers import PAPER_KEY, changed_papers
 from pubimpact.operators.scoring import quarterly_totals, score_papers
 from pubimpact.sources.csv_files import write_batch_reports
 from pubimpact.sources.folders import Scratch, materialize
-from pubimpact.sources.stores import KeyedTable
+from pubimpact.sources.stores import AppendOnlyTable, KeyedTable
 from pubimpact.sources.tables import partition_values
 
 _STORED_PAPER = (
@@ -21,7 +21,7 @@ _STORED_PAPER = (
 
 def paper_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table with the current version of every paper, divided by batch."""
-    return KeyedTable(spark, path, _STORED_PAPER, PAPER_KEY, "batch")
+    return KeyedTable(AppendOnlyTable(spark, path, _STORED_PAPER, ["batch"]), PAPER_KEY)
 
 
 def find_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -58,5 +58,6 @@ def merge_messages(table: KeyedTable, messages: DataFrame, reports: str | None =
     changes = find_changes(stored, messages)
     if reports:
         refresh_reports(stored, changes, reports)
-    table.merge(changes.drop("outcome"))
+    if not changes.isEmpty():
+        table.merge(changes.drop("outcome"))
     return changes

@@ -124,7 +124,8 @@ def records_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as one nested, fully typed row with all of its sections."""
-    return record_tables.normalize(_records(spark, data_dir))
+    pages = read_table(spark, data_dir, "citedby_pages")
+    return record_tables.normalize(_records(spark, data_dir), pages)
 
 
 def profile_sections(spark: SparkSession, data_dir: str) -> DataFrame:

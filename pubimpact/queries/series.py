@@ -12,6 +12,7 @@ from pubimpact.analytics import classes, forecasts
 from pubimpact.operators import series
 from pubimpact.operators.series import SERIES_KEY
 from pubimpact.plans import trends
+from pubimpact.session import run_together
 from pubimpact.sources.csv_files import QUARTERLY
 from pubimpact.sources.folders import Scratch
 from pubimpact.sources.tables import read_table
@@ -71,6 +72,23 @@ def merge_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.write_merged(*_accumulated_feeds(spark, data_dir), path).select(*_LABELLED)
 
 
+def merge_stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged series, from the stored files of the filled and the cumulative series alone.
+
+    It takes back in what earlier runs wrote, and writes the combined quarters and their years.
+    """
+    with Scratch(spark, "series") as files:
+        filled, cumulative = files / "filled", files / "cumulative"
+        run_together(
+            spark,
+            lambda: trends.write_filled(_feed(spark, data_dir, "existing"), filled),
+            lambda: trends.write_cumulative(_feed(spark, data_dir, "new"), cumulative),
+        )
+        workspace = Workspace.temporary(spark)
+        merged = trends.merge_stored(spark, filled, cumulative, workspace, multiline=True)
+    return merged.select(*_LABELLED)
+
+
 def merge_series_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged series with a running total computed afresh, which never dips in a gap."""
     merged = series.merge(*_accumulated_feeds(spark, data_dir), recompute_total=True)

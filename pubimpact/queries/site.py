@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pubimpact.operators import articles, cards
 from pubimpact.plans import site
 from pubimpact.sources.csv_files import QUARTERLY
-from pubimpact.sources.folders import Scratch, materialize
-from pubimpact.sources.raw_files import read_listing_files, write_listing_files
 from pubimpact.sources.tables import read_table
 from pubimpact.sources.topics import FolderTopics
 from pubimpact.workspace import Workspace
@@ -78,8 +76,9 @@ def attach_article_details(spark: SparkSession, data_dir: str) -> DataFrame:
     Cards without a stored page are left out. If the page is no article, the card stays without
     details.
     """
-    harvested = materialize(_cards(spark, data_dir))
-    enriched = site.enrich_cards(harvested, _pages(spark, data_dir), Workspace.temporary(spark))
+    workspace = Workspace.temporary(spark)
+    fetches = site.parse_new_fetches(_pages(spark, data_dir), workspace)
+    enriched = site.enrich_cards(_cards(spark, data_dir), fetches, workspace)
     return articles.summarize_details(enriched)
 
 
@@ -110,10 +109,8 @@ def convert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ids follow file and position without gaps. The class comes from the subject in the file's name.
     """
-    with Scratch(spark, "listings") as scratch:
-        write_listing_files(read_table(spark, data_dir, "listing_files"), scratch.folder)
-        files = read_listing_files(spark, scratch.folder)
-        papers = _papers_of_listings(files, data_dir, Workspace.temporary(spark))
+    files = read_table(spark, data_dir, "listing_files")
+    papers = _papers_of_listings(files, data_dir, Workspace.temporary(spark))
     return papers.select("paper_id", "file_path", *_SITE_PAPER)
 
 

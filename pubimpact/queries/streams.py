@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubimpact.plans import impact
+from pubimpact.plans import history, impact
 from pubimpact.plans.daily import DailyRun, Deliveries
 from pubimpact.schemas import PAPER_FIELDS
-from pubimpact.sources.csv_files import BATCH, PAPERS, read_batch_reports
+from pubimpact.sources.csv_files import BATCH, PAPERS, QUARTERLY, read_batch_reports
 from pubimpact.sources.folders import Scratch
 from pubimpact.sources.tables import read_table, stream_table
 from pubimpact.streaming import arrivals, landing, tracking, traffic
@@ -71,6 +71,17 @@ def merge_year_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.topic_contributions(gathered)
 
 
+def year_topics_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report from the complete papers of all yearly topics, gathered into one CSV first.
+
+    An id counts once whichever topics sent it, and all years are scaled by the same maxima.
+    """
+    workspace = Workspace.temporary(spark)
+    gathered = landing.gather_topics_as_csv(_messages(spark, data_dir), workspace)
+    impact.report_cells(gathered, workspace.corpus_report, complete_only=True)
+    return QUARTERLY.read(spark, workspace.corpus_report)
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message or array element that is no paper, and why.
 
@@ -124,3 +135,11 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.temporary(spark)
     DailyRun(spark, Deliveries.from_tables(spark, data_dir), workspace).run()
     return read_batch_reports(spark, workspace.reports)
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch's report as a daily run would have written it at the end of each day.
+
+    A day sees only what was delivered by then, so its counts, pages and maxima are its own.
+    """
+    return history.backfill(Deliveries.from_tables(spark, data_dir), Workspace.temporary(spark))

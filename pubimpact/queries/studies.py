@@ -8,10 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pubimpact.analytics import audits, citation_flows, linkage, networks, profiles, text_models
+from pubimpact.analytics import (
+    audits,
+    citation_flows,
+    identities,
+    linkage,
+    networks,
+    profiles,
+    text_models,
+    works,
+)
 from pubimpact.operators import articles
 from pubimpact.operators.citations import latest_counts
 from pubimpact.schemas import COVERED_YEARS
+from pubimpact.sources.folders import materialize
 from pubimpact.sources.tables import read_table
 
 
@@ -132,6 +142,33 @@ def cocited_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.cocitations(_files(spark, data_dir))
 
 
+def related_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Further reading for every record: the ten whose bibliographies share the most works.
+
+    Ties go to the shorter bibliography, in which the shared works weigh more, then the lesser id.
+    """
+    return networks.further_reading(_files(spark, data_dir))
+
+
+def cited_works_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of the works that records cite, with how many records and articles cite each.
+
+    A work is a title key and a year. References without those, and all of the site's, are free
+    text and count for the work that they contain. `recovered_records` cite it in that way alone.
+    """
+    references = articles.references(read_table(spark, data_dir, "article_pages"))
+    return materialize(works.catalog(_files(spark, data_dir), references))
+
+
+def identify_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known author behind each entry that lacks an id or is from the last covered year on.
+
+    Namesakes are told apart by affiliation and co-authors; null stands for someone new. An entry's
+    own id has no part in that, and stands beside the prediction to measure it by.
+    """
+    return identities.identify_entries(_files(spark, data_dir), known_before=COVERED_YEARS[-1])
+
+
 def article_citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of every article and citing work in the site's citation network.
 

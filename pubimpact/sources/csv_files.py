@@ -56,6 +56,16 @@ class CsvLayout:
         rows = spark.read.csv(path, schema, multiLine=multiline, **_DIALECT, **_READING)
         return rows.selectExpr(*[f"`{field.header}` AS {field.column}" for field in self.fields])
 
+    def read_by_header(self, spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+        """Read files that have these fields in any order, and perhaps others, which are ignored."""
+        headers = spark.read.csv(path, multiLine=multiline, **_DIALECT).columns
+        own = {field.header: field for field in self.fields}
+        if missing := own.keys() - set(headers):
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+        found = [own.get(name, Field(f"_{n}", name, "string")) for n, name in enumerate(headers)]
+        rows = CsvLayout(tuple(found)).read(spark, path, multiline)
+        return rows.select([field.column for field in self.fields])
+
     def read_partitions(
         self, spark: SparkSession, path: str, by: Field, multiline: bool = True
     ) -> DataFrame:
@@ -85,6 +95,7 @@ class CsvLayout:
 
 BATCH = Field("batch", "batch", "string")
 BATCH_YEAR = Field("batch_year", "batch_year", "int")
+EPOCH = Field("epoch", "epoch", "bigint")
 
 _CLASS = Field("class_code", "Class", "string")
 _YEAR = Field("pub_year", "Year", "int")

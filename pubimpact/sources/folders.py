@@ -7,6 +7,9 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,9 @@ _LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 # The scratch folders that this process has made and not yet removed.
 _own_folders: set[str] = set()
 
+# Those of them that were made within the innermost `removing_scratch`, if any.
+_made_in_block: ContextVar[list[Scratch]] = ContextVar("made_in_block")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -52,6 +58,26 @@ def partition_folders(spark: SparkSession, table: str, column: str) -> dict[str,
     }
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The non-empty files, and the folders (ending in /), that Spark hides under `folder`.
+
+    Their names start with a dot or an underscore. Paths are given from `folder` on.
+    """
+    file_system, _ = _locate(spark, folder)
+    root = absolute_path(spark, folder).rstrip("/")
+
+    def matches(pattern: str):
+        return file_system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or ()
+
+    level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+    while matches(level):
+        for found in matches(f"{level}/[._]*"):
+            if found.isDirectory() or found.getLen():
+                path = found.getPath().toUri().getPath().removeprefix(f"{root}/")
+                yield path + "/" * found.isDirectory()
+        level += "/[^._]*"
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, whose presence records that a step has been completed."""
     file_system, location = _locate(spark, path)
@@ -85,6 +111,7 @@ class Scratch:
         self.folder = f"{parent or shared_folder(spark)}/{self.name}"
         if parent is None:
             _own_folders.add(self.folder)
+            _made_in_block.get([]).append(self)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -114,6 +141,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession, "table").table(rows)
 
 
+@contextmanager
+def removing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block, or a decorated job, has made when it ends.
+
+    It suits work that writes its result, and returns no DataFrame that reads from those folders.
+    """
+    made: list[Scratch] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for scratch in made:
+            scratch.remove()
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Remove this process's scratch folders, once no DataFrame that reads them is needed."""
     for folder in sorted(_own_folders):

@@ -1,6 +1,7 @@
 """Folders of delivered files, read as tables with one row per file.
 
-Spark does not list files and folders whose names start with a dot or an underscore.
+Spark cannot read files and folders whose names start with a dot or an underscore, and a record or
+archive cannot be used without its year. `unread_files` reports whatever a reader has to leave out.
 """
 
 from __future__ import annotations
@@ -9,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubimpact.functions.periods import utc_clock
-from pubimpact.functions.text import blank_as_null, file_name, percent_decode
+from pubimpact.functions.text import file_name, is_junk_path, percent_decode
 from pubimpact.session import unset_among, using_settings
-from pubimpact.sources.folders import absolute_path
+from pubimpact.sources.folders import absolute_path, hidden_paths
 from pubimpact.sources.tables import BYTES_PER_TRIGGER
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,30 +33,39 @@ def stream_record_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_record_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files under `folder` that have a year in their name, like `record_archives`."""
-    files = _read_tree(spark, folder, "binaryFile", pathGlobFilter="*[0-9][0-9][0-9][0-9]*.zip")
     path = _relative_path(spark, folder)
-    year = F.regexp_substr(file_name(path), F.lit("[0-9]{4}"))
-    return files.select(
+    archives = _read_tree(spark, folder, "binaryFile").select(
         path.alias("archive_name"),
-        year.try_cast("int").alias("batch_year"),
+        _archive_year(path).alias("batch_year"),
         F.col("content").alias("zip_bytes"),
     )
+    return archives.dropna(subset=["batch_year"])
 
 
 def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole text of each file under `folder`, shaped like the table `listing_files`."""
     files = _read_tree(spark, folder, "text", wholetext=True)
-    path = _relative_path(spark, folder)
-    written_for = blank_as_null(F.regexp_extract(path, r"\Afile_path=([^/]+)/part-", 1))
-    return files.select(
-        F.coalesce(percent_decode(written_for), path).alias("file_path"),
-        F.col("value").alias("file_text"),
+    return files.select(_relative_path(spark, folder), "value").toDF("file_path", "file_text")
+
+
+def unread_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The `file_path` and `reason` of all but junk that is left out when `folder` is `table`."""
+    path = F.col("file_path")
+    year = {"record_files": _folder_year(path), "record_archives": _archive_year(path)}
+    listed = _read_tree(spark, folder, "binaryFile").select(
+        _relative_path(spark, folder).alias("file_path"), F.lit("no_batch_year").alias("reason")
     )
+    hidden = [(name, "hidden_name") for name in hidden_paths(spark, folder)]
+    misplaced = listed.where(year[table].isNull() if table in year else F.lit(False))
+    return misplaced.union(spark.createDataFrame(hidden, listed.schema)).where(~is_junk_path(path))
+
+
+def _folder_year(path: Column) -> Column:
+    return F.regexp_extract(path, r"\A([0-9]+)/", 1).try_cast("int")
 
 
-def write_listing_files(listing_files: DataFrame, folder: str) -> None:
-    """Write each row as a file. Spark picks file names itself, so its folder carries the path."""
-    listing_files.write.partitionBy("file_path").text(folder)
+def _archive_year(path: Column) -> Column:
+    return F.regexp_extract(file_name(path), r"(?is)([0-9]{4}).*\.zip\z", 1).try_cast("int")
 
 
 def _read_tree(spark: SparkSession, folder: str, file_format: str, **options: object) -> DataFrame:
@@ -69,7 +79,7 @@ def _as_record_files(files: DataFrame, folder: str) -> DataFrame:
     path = _relative_path(files.sparkSession, folder)
     return files.select(
         path.alias("file_path"),
-        F.substring_index(path, "/", 1).try_cast("int").alias("batch_year"),
+        _folder_year(path).alias("batch_year"),
         utc_clock(F.col("modificationTime")).alias("modified_at"),
         F.col("content").alias("file_bytes"),
     ).dropna(subset=["batch_year"])

@@ -11,8 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubimpact.sources.folders import Scratch, child_names, create_marker, partition_folders
-from pubimpact.sources.tables import empty_table, partition_values, partition_writer
+from pubimpact.sources.folders import child_names, create_marker
+from pubimpact.sources.tables import empty_table, partition_values
+
+# Ends the marker of a run that stands for the whole table, so that earlier runs no longer count.
+_WHOLE = ".whole"
 
 
 @dataclass(frozen=True)
@@ -24,85 +27,73 @@ class AppendOnlyTable:
     schema: str
     partition_by: Sequence[str] = ()
 
-    def runs(self) -> list[str]:
-        """The numbers of the completed runs."""
-        return child_names(self.spark, f"{self.path}/_completed")
+    def runs(self) -> list[int]:
+        """The numbers of the completed runs that count, in order."""
+        markers = child_names(self.spark, f"{self.path}/_completed")
+        whole = {int(name.removesuffix(_WHOLE)): name.endswith(_WHOLE) for name in markers}
+        start = max((run for run in whole if whole[run]), default=0)
+        return sorted(run for run in whole if run >= start)
 
-    def read(self) -> DataFrame:
-        """The rows of all completed runs, each with the number of its `run`."""
+    def read(self, runs: Sequence[int] | None = None) -> DataFrame:
+        """The rows of `runs` (default: all that count), each with the number of its `run`."""
         schema = f"{self.schema}, run int"
-        folders = [f"{self.path}/run={run}" for run in self.runs()]
+        folders = [f"{self.path}/run={run}" for run in (self.runs() if runs is None else runs)]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add a run, in place of whatever an unfinished attempt at it has left."""
-        run = len(self.runs())
+    def append(self, rows: DataFrame, whole: bool = False) -> None:
+        """Add a run. If it is `whole`, it stands in place of all earlier runs."""
+        self.complete(self.write_run(rows), whole)
+
+    def write_run(self, rows: DataFrame) -> int:
+        """Write the next run, in place of any unfinished attempt at it, and return its number."""
+        run = max(self.runs(), default=-1) + 1
         rows.write.parquet(f"{self.path}/run={run}", "overwrite", list(self.partition_by))
-        create_marker(self.spark, f"{self.path}/_completed/{run}")
+        return run
+
+    def complete(self, run: int, whole: bool = False) -> None:
+        """Let a written run count."""
+        create_marker(self.spark, f"{self.path}/_completed/{run}{_WHOLE * whole}")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, divided by a column that the key determines.
+    """A table with one row per key: the first run of `log`, as changed by its later runs.
 
-    A merge rewrites only the partitions that it touches. Their new content is first staged in
-    full, so a merge that stops while replacing them is finished from there on the next access.
+    A merge writes only its own rows, once. Reading pays for the changes that have piled up, until
+    `compact` folds them in.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
+    log: AppendOnlyTable
     keys: Sequence[str]
-    partition_by: str
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
-        self._finish_stopped_merge()
-        if not partition_folders(self.spark, self.path, self.partition_by):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        runs, keys = self.log.runs(), list(self.keys)
+        base = self.log.read(runs[:1]).drop("run")
+        if len(runs) <= 1:
+            return base
+        changes = latest = self.log.read(runs[1:])
+        if len(runs) > 2:
+            values = F.max_by(F.struct(*base.drop(*keys).columns), "run").alias("values")
+            latest = changes.groupBy(*keys).agg(values).select(*keys, "values.*")
+        unchanged = base.join(changes, keys, "left_anti")
+        return unchanged.unionByName(latest.drop("run")).select(base.columns)
 
     def load(self, rows: DataFrame) -> None:
-        """Make `rows`, one per key, the whole content of their partitions. Repeat it if stopped."""
-        self._finish_stopped_merge()
-        self._replace_partitions(rows)
+        """Make `rows`, one per key, the whole content of their partitions: all or none."""
+        if self.log.runs() and self.log.partition_by:
+            column = self.log.partition_by[0]
+            others = self.read().where(~F.col(column).isin(partition_values(rows, column)))
+            rows = others.unionByName(rows)
+        self.log.append(rows, whole=True)
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert `rows`, one per key, in place of the stored rows with their keys: all or none.
-
-        Merging the same rows again changes nothing. They are read more than once, so pass
-        them materialized if they are costly to compute.
-        """
-        stored = self.read()
-        touched = partition_values(rows, self.partition_by)
-        if not touched:
-            return
-        kept = stored.where(F.col(self.partition_by).isin(touched)).join(
-            rows.select(*self.keys), list(self.keys), "left_anti"
-        )
-        stage = Scratch(self.spark, "merge", parent=self._staging)
-        kept.unionByName(rows).write.parquet(stage.folder)
-        create_marker(self.spark, f"{stage.folder}.staged")
-        self._apply_stage(stage.name)
-        stage.remove()
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_merges"
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        partition_writer(rows, [self.partition_by]).parquet(self.path)
-
-    def _apply_stage(self, name: str) -> None:
-        stage = f"{self._staging}/{name}"
-        self._replace_partitions(self.spark.read.schema(self.schema).parquet(stage))
-        create_marker(self.spark, f"{stage}.applied")
-
-    def _finish_stopped_merge(self) -> None:
-        names = set(child_names(self.spark, self._staging))
-        for name in names:
-            stage, _, state = name.rpartition(".")
-            if state == "staged" and f"{stage}.applied" not in names:
-                self._apply_stage(stage)
+        """Insert `rows`, one per key, in place of the stored rows with their keys: all or none."""
+        self.log.append(rows)
+
+    def compact(self) -> None:
+        """Write the current rows as one run. The folders of earlier runs can then be expired."""
+        if len(self.log.runs()) > 1:
+            self.log.append(self.read(), whole=True)

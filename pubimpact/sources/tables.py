@@ -14,6 +14,9 @@ from pubimpact.sources.folders import child_names, exists, partition_folders
 # A stream that is far behind catches up in steps of this size, each committed on its own.
 BYTES_PER_TRIGGER = 256 * 2**30
 
+# What Spark names the folder of a null or empty partition value.
+NO_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # The tables whose rows cost much more to parse than to move.
 _COSTLY_TO_PARSE = set(TABLE_SCHEMAS) - {"series_rows", "subject_classes"}
 
@@ -90,14 +93,24 @@ def replace_partitions(
 
     A partition among them that gets no rows is emptied, so that it shows no outdated content.
     """
-    spark = rows.sparkSession
     wanted = None if values is None else {str(value) for value in values}
-    files_before = {
-        folder: child_names(spark, folder)
-        for value, folder in partition_folders(spark, table, column).items()
-        if wanted is None or value in wanted
-    }
-    partition_writer(rows, [column]).save(table, file_format, **options)
+    written = partition_folders(rows.sparkSession, table, column)
+    outdated = [folder for value, folder in written.items() if wanted is None or value in wanted]
+    replace_folders(rows, table, [column], outdated, file_format, **options)
+
+
+def replace_folders(
+    rows: DataFrame,
+    table: str,
+    columns: Sequence[str],
+    outdated: Sequence[str],
+    file_format: str,
+    **options: object,
+) -> None:
+    """Replace the partitions that get `rows`, and empty the other `outdated` ones."""
+    spark = rows.sparkSession
+    files_before = {folder: child_names(spark, folder) for folder in outdated}
+    partition_writer(rows, columns).save(table, file_format, **options)
     for folder, files in files_before.items():
-        if child_names(spark, folder) == files:
-            rows.drop(column).limit(0).write.save(folder, file_format, "overwrite", **options)
+        if files and child_names(spark, folder) == files:
+            rows.drop(*columns).limit(0).write.save(folder, file_format, "overwrite", **options)

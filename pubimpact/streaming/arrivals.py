@@ -1,7 +1,7 @@
 """Ingesting record files as they arrive, into a store with the current version of every record.
 
 Each micro-batch only adds a reduced row per record to a log. The log is merged into the store
-once the stream is drained, so catching up on a large backlog rewrites the store once, and no
+once the stream is drained, so catching up on a large backlog adds one run to the store, and no
 streaming state grows with the records.
 """
 
@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from pubimpact.functions import record_fields as fields
 from pubimpact.operators.records import VERSION_ORDER, record_versions
 from pubimpact.operators.relational import keep_greatest
-from pubimpact.sources.folders import Scratch, partition_folders
-from pubimpact.sources.stores import KeyedTable
+from pubimpact.sources.folders import partition_folders
+from pubimpact.sources.stores import AppendOnlyTable, KeyedTable
 from pubimpact.streaming.drain import drain_by_batch, write_epoch
 from pubimpact.workspace import Workspace
 
-# The number of folders of the record store. It must stay the same for the life of a store.
-RECORD_BUCKETS = 16
-
 # In the store, `epoch` is the last micro-batch that delivered the record.
 _ARRIVAL = (
     "record_id string, file_path string, batch_year int, modified_at timestamp_ntz, "
@@ -29,14 +26,11 @@ _ARRIVAL = (
 
 
 def record_store(spark: SparkSession, workspace: Workspace) -> KeyedTable:
-    """The table of current records, divided by a hash of their id."""
-    schema = f"{_ARRIVAL}, bucket bigint"
-    return KeyedTable(spark, workspace.current_records, schema, ["record_id"], "bucket")
+    """The table of current records."""
+    return KeyedTable(AppendOnlyTable(spark, workspace.current_records, _ARRIVAL), ["record_id"])
 
 
-def track_records(
-    files: DataFrame, workspace: Workspace, buckets: int = RECORD_BUCKETS
-) -> DataFrame:
+def track_records(files: DataFrame, workspace: Workspace) -> DataFrame:
     """Merge a stream of record files into the store, and return all current records.
 
     An older version that arrives late replaces nothing, but counts among the `deliveries`.
@@ -50,23 +44,21 @@ def track_records(
     versions = record_versions(files, doi=fields.DOI.text(), title=fields.TITLE.text())
     drain_by_batch(versions, log, workspace.checkpoint("current_records"))
     store = record_store(spark, workspace)
-    _merge_log(store, workspace.record_arrivals, buckets)
-    return store.read().drop("epoch", "bucket")
+    _merge_log(store, workspace.record_arrivals)
+    return store.read().drop("epoch")
 
 
-def _merge_log(store: KeyedTable, log: str, buckets: int) -> None:
-    # A merge lands as a whole, so the store itself tells up to which epoch it has counted.
-    stored = store.read().drop("bucket")
-    counted = stored.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0]
-    logged = partition_folders(store.spark, log, "epoch")
+def _merge_log(store: KeyedTable, log: str) -> None:
+    # A merge lands as a whole, so the store's last run tells up to which epoch it has counted.
+    spark, last_run = store.log.spark, store.log.read(store.log.runs()[-1:])
+    counted = last_run.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0]
+    logged = partition_folders(spark, log, "epoch")
     uncounted = [folder for epoch, folder in logged.items() if int(epoch) > counted]
     if not uncounted:
         return
-    arrivals = store.spark.read.schema(_ARRIVAL).option("basePath", log).parquet(*uncounted)
-    both = arrivals.unionByName(stored.join(arrivals, "record_id", "left_semi"))
-    current = keep_greatest(
-        both, ["record_id"], VERSION_ORDER, deliveries=F.sum("deliveries"), epoch=F.max("epoch")
-    )
-    bucket = F.pmod(F.xxhash64("record_id"), F.lit(buckets))
-    with Scratch(store.spark, "arrivals") as scratch:
-        store.merge(scratch.table(current.withColumn("bucket", bucket)))
+    arrivals = spark.read.schema(_ARRIVAL).option("basePath", log).parquet(*uncounted)
+    if arrivals.isEmpty():
+        return
+    both = arrivals.unionByName(store.read().join(arrivals, "record_id", "left_semi"))
+    totals = {"deliveries": F.sum("deliveries"), "epoch": F.max("epoch")}
+    store.merge(keep_greatest(both, ["record_id"], VERSION_ORDER, **totals))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,13 +29,16 @@ def drain_by_batch(
     write: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each micro-batch and its epoch number to `write`.
 
     The read position moves on only after `write` returns, and after a failure it is called again
     with the same epoch. It must therefore replace, not add to, what it wrote for that epoch.
+    `settings` hold for the stream alone, which takes a copy of the session's when it starts.
     """
-    _drain(stream, stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
+    _drain(stream, writer, checkpoint, **settings or {})
 
 
 def write_epoch(rows: DataFrame, epoch: int, table: str) -> None:
@@ -43,9 +46,9 @@ def write_epoch(rows: DataFrame, epoch: int, table: str) -> None:
     rows.write.parquet(f"{table}/epoch={epoch}", "overwrite")
 
 
-def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
+def _drain(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, **settings: str) -> None:
     spark = stream.sparkSession
-    with using_settings(spark, unset_among(spark, _STATE_SETTINGS)):
+    with using_settings(spark, unset_among(spark, _STATE_SETTINGS) | settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pubimpact.operators.messages import dead_letters, decode, sent_cells, sent_papers
+from pubimpact.operators.messages import bad_messages, dead_letters, decode, sent_cells, sent_papers
 from pubimpact.schemas import ARTICLE_BATCH, COVERED_YEARS, PAPER_FIELDS, PAPER_VALUES, TOPIC_PREFIX
-from pubimpact.sources.csv_files import PAPERS
+from pubimpact.sources.csv_files import EPOCH, PAPERS
 from pubimpact.streaming.drain import drain_by_batch, drain_to_table, write_epoch
 from pubimpact.workspace import Workspace
 
@@ -29,7 +29,7 @@ def land_papers(messages: DataFrame, workspace: Workspace) -> None:
         try:
             cells = sent_cells(decoded).withColumn("epoch", F.lit(epoch))
             PAPERS.write_partitions(cells, workspace.landed, ["batch", "epoch"])
-            write_epoch(dead_letters(decoded), epoch, workspace.quarantine("messages"))
+            write_epoch(bad_messages(decoded), epoch, workspace.quarantine("messages"))
         finally:
             decoded.unpersist()
 
@@ -48,9 +48,8 @@ def land_article_papers(messages: DataFrame, workspace: Workspace) -> DataFrame:
 
 def land_dead_letters(messages: DataFrame, workspace: Workspace) -> DataFrame:
     """Append what is no paper, with its raw payload, to the dead letters, and return them."""
-    return drain_to_table(
-        dead_letters(decode(messages)), workspace.dead_letters, workspace.checkpoint("dead_letters")
-    )
+    bad, checkpoint = bad_messages(decode(messages)), workspace.checkpoint("dead_letters")
+    return dead_letters(drain_to_table(bad, workspace.dead_letters, checkpoint))
 
 
 def gather_topics(
@@ -65,6 +64,19 @@ def gather_topics(
     )
 
 
+def gather_topics_as_csv(
+    messages: DataFrame, workspace: Workspace, topics: Sequence[str] = YEAR_TOPICS
+) -> DataFrame:
+    """Append the papers of several topics to one CSV data set, and return its cells."""
+
+    def write(cells: DataFrame, epoch: int) -> None:
+        PAPERS.write(cells, f"{workspace.yearly_csv}/epoch={epoch}")
+
+    cells = sent_cells(decode(messages.where(F.col("topic").isin(*topics))))
+    drain_by_batch(cells.select(*PAPER_FIELDS), write, workspace.checkpoint("yearly_csv"))
+    return PAPERS.read_partitions(messages.sparkSession, workspace.yearly_csv, EPOCH).drop("epoch")
+
+
 def topic_contributions(gathered: DataFrame, topics: Sequence[str] = YEAR_TOPICS) -> DataFrame:
     """For each topic: its papers, their distinct ids, those that others sent too, its offsets."""
     per_paper = gathered.groupBy("topic", "paper_id").agg(

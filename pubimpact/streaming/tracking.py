@@ -7,8 +7,6 @@ stream does not flood a task, as it would with `dropDuplicates`.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +14,13 @@ from pubimpact.functions.scores import MAXIMUM_OF
 from pubimpact.operators.messages import sent_papers
 from pubimpact.operators.papers import PAPER_KEY
 from pubimpact.schemas import PAPER_VALUES
-from pubimpact.session import using_settings
+from pubimpact.sources.folders import Scratch, partition_folders
 from pubimpact.sources.tables import read_if_written
 from pubimpact.streaming.drain import drain_by_batch, write_epoch
 from pubimpact.workspace import Workspace
 
 # The maxima are one row per topic, so a state store for every shuffle partition would be a waste.
-_MAXIMA_STORES = "2"
+_FEW_STORES = {"spark.sql.shuffle.partitions": "2"}
 
 
 def pass_new_versions(messages: DataFrame, workspace: Workspace) -> DataFrame:
@@ -31,17 +29,35 @@ def pass_new_versions(messages: DataFrame, workspace: Workspace) -> DataFrame:
     # In a stream the current time is that of the micro-batch, and stays the same on a retry.
     seen = F.col("seen")
     new_versions = (
-        versions.withColumn("seen", F.current_timestamp())
+        versions.withColumn("seen", F.unix_micros(F.current_timestamp()))
         .groupBy(*versions.columns)
-        .agg((F.min(seen) == F.max(seen)).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        .agg(F.when(F.min(seen) == F.max(seen), F.min(seen)).alias("seen"))
+        .dropna(subset=["seen"])
     )
-    write = partial(write_epoch, table=workspace.paper_versions)
+
+    def write(rows: DataFrame, epoch: int) -> None:
+        with Scratch(rows.sparkSession, "versions") as scratch:
+            unpassed = _not_passed_at_the_same_time(scratch.table(rows), epoch, workspace)
+            write_epoch(unpassed, epoch, workspace.paper_versions)
+
     drain_by_batch(new_versions, write, workspace.checkpoint("paper_versions"), "update")
     return read_if_written(versions, workspace.paper_versions)
 
 
+def _not_passed_at_the_same_time(rows: DataFrame, epoch: int, workspace: Workspace) -> DataFrame:
+    """Leave out what an earlier epoch passed under the same time, so the clock decides nothing.
+
+    All rows of an epoch have one time, so Parquet skips the files of every other time unread.
+    """
+    spark = rows.sparkSession
+    epochs = partition_folders(spark, workspace.paper_versions, "epoch")
+    earlier = [folder for number, folder in epochs.items() if int(number) < epoch]
+    if not earlier or not (first := rows.head()):
+        return rows
+    passed = spark.read.schema(rows.schema).parquet(*earlier)
+    return rows.subtract(passed.where(F.col("seen") == first.seen))
+
+
 def track_maxima(messages: DataFrame, workspace: Workspace) -> DataFrame:
     """Keep each batch's three maxima and the offset at which one last rose, and return them.
 
@@ -68,6 +84,5 @@ def track_maxima(messages: DataFrame, workspace: Workspace) -> DataFrame:
     def write(rows: DataFrame, _epoch: int) -> None:
         rows.write.parquet(workspace.maxima, "overwrite")
 
-    with using_settings(messages.sparkSession, {"spark.sql.shuffle.partitions": _MAXIMA_STORES}):
-        drain_by_batch(maxima, write, workspace.checkpoint("maxima"), "complete")
+    drain_by_batch(maxima, write, workspace.checkpoint("maxima"), "complete", _FEW_STORES)
     return read_if_written(maxima, workspace.maxima)

@@ -24,6 +24,7 @@ class Workspace:
         self.record_reports = f"{root}/index/reports"
 
         self.cards = f"{root}/site/cards"
+        self.parsed_fetches = f"{root}/site/fetches"
         self.articles = f"{root}/site/articles"
         self.listing_papers = f"{root}/site/listing_papers"
         self.site_papers = f"{root}/site/papers"
@@ -33,6 +34,7 @@ class Workspace:
         self.landed = f"{root}/stream/landed"
         self.article_papers = f"{root}/stream/article_papers"
         self.yearly_papers = f"{root}/stream/yearly_papers"
+        self.yearly_csv = f"{root}/stream/yearly_csv"
         self.paper_versions = f"{root}/stream/paper_versions"
         self.dead_letters = f"{root}/stream/dead_letters"
         self.maxima = f"{root}/stream/maxima"
@@ -42,6 +44,7 @@ class Workspace:
         self.papers = f"{root}/papers/current"
         self.reports = f"{root}/reports/batches"
         self.corpus_report = f"{root}/reports/corpus"
+        self.report_history = f"{root}/reports/history"
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Workspace:

@@ -33,17 +33,30 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataDirs(dict):
+    """Folders of input tables, each made when it is first asked for.
+
+    They are hand-made "odd" rows, "empty" tables, the sample tables by their scale, and a
+    "scrambled" copy of those. A test that needs the samples is skipped if they are not at hand.
+    """
+
+    def __init__(self, make_folder):
+        self._make_folder = make_folder
+
+    def __missing__(self, name):
+        if name.startswith("sf"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+            return f"{os.environ['TEST_DATA_DIR']}/{name}"
+        tables = {"odd": samples.ODD_TABLES, "empty": {}}.get(name)
+        if tables is None:
+            tables = scramble(load_tables(self["sf0.01"]), seed=1)
+        return self.setdefault(name, write_tables(self._make_folder(name), **tables))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of input tables: the given ones, those scrambled, hand-made odd rows, no rows."""
-    given = os.environ["TEST_DATA_DIR"]
-    scrambled = scramble(load_tables(f"{given}/sf0.01"), seed=1)
-    return {
-        **{scale: f"{given}/{scale}" for scale in ("sf0.001", "sf0.01", "sf0.1")},
-        "scrambled": write_tables(tmp_path_factory.mktemp("scrambled"), **scrambled),
-        "odd": write_tables(tmp_path_factory.mktemp("odd"), **samples.ODD_TABLES),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return DataDirs(tmp_path_factory.mktemp)
 
 
 @pytest.fixture

@@ -71,6 +71,12 @@ def merge_year_topics(tables):
     return result
 
 
+def year_topics_to_report(tables):
+    years = {str(year) for year in range(2018, 2024)}
+    rows = [row for row in sent(tables) if row["batch"] in years]
+    return papers.impact_report_complete({"paper_rows": rows})
+
+
 def stream_dead_letters(tables):
     return [
         (m["topic"], m["msg_offset"], pos, reason)

@@ -253,6 +253,17 @@ def daily_refresh(tables):
     return from_index + [("articles", *row) for row in pages.pages_to_report(tables)]
 
 
+def report_history(tables):
+    stamps = dict.fromkeys(("citation_lookups", "search_pages", "article_pages"), "fetched_at")
+    stamps["record_files"] = "modified_at"
+
+    def known_on(day):
+        return {n: [row for row in tables[n] if row[at].date() <= day] for n, at in stamps.items()}
+
+    days = {row[stamp].date() for name, stamp in stamps.items() for row in tables[name]}
+    return [(day, *row) for day in days for row in daily_refresh(tables | known_on(day))]
+
+
 def stream_record_arrivals(tables):
     deliveries = Counter(f.id for f in records(tables))
     return [

@@ -63,6 +63,9 @@ def merge_series(tables):
     return [(*key, *(sum(r[i] or 0 for r in g) for i in (4, 5, 6))) for key, g in groups.items()]
 
 
+merge_stored_series = merge_series
+
+
 def merge_series_running_total(tables):
     return running({row[:3]: row[4:6] for row in merge_series(tables)})
 

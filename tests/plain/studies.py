@@ -1,6 +1,7 @@
 """The profiles, networks and linkage queries, with every pair spelled out."""
 
 import math
+import re
 import statistics
 from collections import Counter
 from itertools import combinations
@@ -125,6 +126,43 @@ def cocited_works(tables):
     return [row for row in pair_counts([works - {""} for works in sets]) if row[2] >= 3]
 
 
+def top_overlaps(sets, k):
+    for own, members in sets.items():
+        others = [(-len(members & theirs), len(theirs), other) for other, theirs in sets.items()]
+        best = sorted(other for other in others if other[0] and other[2] != own)[:k]
+        for place, (shared, size, other) in enumerate(best, 1):
+            yield own, place, other, -shared, size
+
+
+def related_records(tables):
+    def works(f):
+        return {title_key(at(r, CITED_TITLE)) for r in f.each(REFERENCES)} - {""}
+
+    return list(top_overlaps({f.id: works(f) for f in current(tables)}, 10))
+
+
+def best_match(text, works):
+    key, years = title_key(text), {int(n) for n in re.findall("[0-9]+", text or "")}
+    matches = [work for work in works if work[1] in years and work[0] in key]
+    return min(matches, key=lambda work: (-len(work[0]), work), default=None)
+
+
+def cited_works_catalog(tables):
+    stated, free = [], []
+    for f in current(tables):
+        for r in f.each(REFERENCES):
+            work = title_key(at(r, CITED_TITLE)), count(at(r, CITED_YEAR))
+            if work[0] and work[1] is not None:
+                stated.append((work, f.id))
+            else:
+                free.append((at(r, "ref-fulltext"), f.id))
+    works = collect(set(stated))
+    recovered = {(best_match(text, works), citer) for text, citer in free} - set(stated)
+    from_site = {(best_match(row[2], works), row[0]) for row in pages.article_references(tables)}
+    recovered, from_site = (Counter(work for work, _ in found) for found in (recovered, from_site))
+    return [(*w, len(g) + recovered[w], recovered[w], from_site[w]) for w, g in works.items()]
+
+
 def distinct_authors(tables):
     classes = collect(
         ((code, year), f)

@@ -8,10 +8,12 @@ import pytest
 
 from pubimpact import cli
 from pubimpact.operators.record_tables import flat_tables
+from pubimpact.plans.updates import paper_table
 from pubimpact.queries.catalog import all_queries
 from pubimpact.session import using_settings
 from pubimpact.sources import raw_files
 from pubimpact.sources.csv_files import BATCH_YEAR, QUARTERLY, read_batch_reports
+from pubimpact.streaming.arrivals import record_store
 from tests import samples
 from tests.plain import messages, pages, papers, records
 from tests.support import as_dicts, assert_rows, data_files, text_lines
@@ -57,9 +59,25 @@ def test_a_folder_of_record_files_reads_like_the_table(spark, folders):
     with using_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         found = raw_files.read_record_files(spark, str(folders / "records")).collect()
     expected = {f[0]: f for f in samples.RECORD_FILES if not records.is_junk(f[0], f[3])}
-    # This file is no junk, but Spark never lists a name that starts with an underscore.
-    del expected["2020/bad/__MACOSX"]
-    assert_rows(found, expected.values())
+    unread = raw_files.unread_files(spark, str(folders / "records"), "record_files").collect()
+    assert_rows([*found, *[expected[row.file_path] for row in unread]], expected.values())
+    assert [row.reason for row in unread] == ["hidden_name"]
+
+
+def test_files_that_cannot_be_read_are_reported(spark, workspace, run, tmp_path, caplog):
+    hidden = ["_2020.zip", "deep/er/.2020.zip", "_old/"]
+    read, misnamed = ["2020.ZIP", "deep/er/2021.zip"], ["latest.zip", "deep/2020.txt"]
+    junk = [".DS_Store", "deep/__MACOSX/._2021.zip"]
+    for name in [*read, *misnamed, *junk, *hidden[:2], "_old/2019.zip"]:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(samples.archive({}))
+    run("unpack", "--record-archives", tmp_path / "in")
+
+    assert_rows(spark.read.parquet(workspace.unpacked).select("archive_name"), zip(read))
+    reported = spark.read.parquet(workspace.quarantine("files")).drop("input")
+    expected = dict.fromkeys(hidden, "hidden_name") | dict.fromkeys(misnamed, "no_batch_year")
+    assert_rows(reported, expected.items())
+    assert "5 files or folders" in caplog.text
 
 
 def test_the_index_branch_step_by_step_and_in_one_go(spark, workspace, run, folders, odd):
@@ -110,7 +128,7 @@ def test_the_help_describes_every_query(capsys):
 
 def test_arriving_files_are_tracked(spark, workspace, run, folders):
     run("track-records", "--record-files", folders / "records")
-    stored = spark.read.parquet(workspace.current_records).drop("epoch", "bucket")
+    stored = record_store(spark, workspace).read().drop("epoch")
     assert_rows(stored, records.stream_record_arrivals(TABLES))
 
 
@@ -134,7 +152,9 @@ def test_stored_papers_are_updated_and_turned_into_trends(spark, workspace, run,
     assert trend.columns == ["Class", "Year", "Total Score", "Cumulative Score"]
     assert_rows(trend.fillna(""), papers.papers_to_trends(TABLES))
     run("update-papers", *odd)
-    assert spark.read.parquet(workspace.papers).count() == len(messages.upsert_papers(TABLES))
+    run("compact")
+    table = paper_table(spark, workspace.papers)
+    assert (table.log.runs(), table.read().count()) == ([2], len(messages.upsert_papers(TABLES)))
 
 
 def test_a_csv_file_is_scored_and_its_report_feeds_the_trend(workspace, run, folders):
@@ -143,6 +163,30 @@ def test_a_csv_file_is_scored_and_its_report_feeds_the_trend(workspace, run, fol
     run("trend", "--existing", report, "--new", report, "--quarters", "2020.1", "2020.2")
     assert text_lines(workspace.trend("yearly"))[1:] == ["COMP,2020,31.0", "MEDI,2020,52.5"]
 
+    merged = text_lines(workspace.trend("merged"))
+    run("merge-series", "--series", workspace.trend("cumulative"), workspace.trend("filled"))
+    assert text_lines(workspace.trend("merged")) == merged
+    with pytest.raises(ValueError, match="Year.Quarter"):
+        run("merge-series", "--series", report, report)
+
+
+def test_yearly_topics_are_gathered_once_and_scored(spark, workspace, run, odd):
+    run("report-topics", *odd)
+    gathered = text_lines(workspace.yearly_csv)
+    run("report-topics", *odd)
+    assert text_lines(workspace.yearly_csv) == gathered and gathered[0] == samples.PAPER_HEADER
+    report = QUARTERLY.read(spark, workspace.corpus_report)
+    assert_rows(report, messages.year_topics_to_report(TABLES))
+
+
+def test_a_day_is_backfilled_without_touching_the_others(spark, workspace, run, odd):
+    run("backfill", *odd, "--day", "2024-05-30")
+    before_any_file = data_files(workspace.report_history)
+    run("backfill", *odd)
+    assert before_any_file and set(before_any_file) < set(data_files(workspace.report_history))
+    last_day = spark.read.parquet(f"{workspace.report_history}/report_day=2024-06-01")
+    assert_rows(last_day, records.daily_refresh(TABLES))
+
 
 def test_the_daily_run_stops_where_it_is_told(workspace, run, odd):
     run("daily", *odd, "--until", "unpack")

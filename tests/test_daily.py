@@ -7,7 +7,7 @@ from pubimpact.plans import daily
 from pubimpact.sources.csv_files import read_batch_reports
 from tests import samples
 from tests.plain import records
-from tests.support import as_dicts, assert_rows, data_files, frame, stop_at
+from tests.support import as_dicts, assert_rows, data_files, frame, stop_at, text_lines
 
 
 def start(spark, tables, workspace):
@@ -49,3 +49,43 @@ def test_later_runs_skip_finished_work_and_drop_outdated_versions(spark, workspa
     start(spark, samples.ODD_TABLES, workspace).run()
     assert extracted() == before
     assert_reports(spark, samples.ODD_TABLES, workspace)
+
+
+def test_a_batch_or_subject_year_that_loses_all_its_input_loses_its_rows(spark, workspace):
+    start(spark, samples.ODD_TABLES, workspace).run()
+    scratch = data_files(spark.conf.get("spark.checkpoint.dir"))
+
+    def delivered_again(broken_years, emptied_subjects):
+        # Made up: the files come again as broken JSON, and the search pages without any card.
+        files = [
+            samples.record_file(file[0], "{", seconds=99) if file[1] in broken_years else file
+            for file in samples.RECORD_FILES
+        ]
+        searches = [
+            (*page[:4], samples.moment(99), "<p>") if page[1] in emptied_subjects else page
+            for page in samples.SEARCH_PAGES
+        ]
+        return samples.ODD_TABLES | {"record_files": files, "search_pages": searches}
+
+    tables = delivered_again([2021], ["Cancer", "cancer", ""])
+    start(spark, tables, workspace).run()
+    assert_reports(spark, tables, workspace)
+    folders = workspace.cards, workspace.articles, workspace.quarantine("cards")
+    assert [len(text_lines(folder)) for folder in folders] == [1, 1, 0]
+    assert data_files(spark.conf.get("spark.checkpoint.dir")) == scratch
+
+
+def test_codes_arrive_unchanged_and_a_run_without_papers_empties_the_reports(spark, workspace):
+    codes = ["BIOC, GENE", "WOMEN'S", ' ["x"] ', "100%+é", "", "a\nb"]
+    tables = samples.ODD_TABLES | {
+        "record_archives": [],
+        "record_files": [samples.record_file("2020/x/1", samples.record(codes=codes))],
+        "subject_classes": [("cancer", codes[0], True), ("Cancer", "", True)],
+    }
+    start(spark, tables, workspace).run()
+    assert_reports(spark, tables, workspace)
+    reports = read_batch_reports(spark, workspace.reports)
+    assert_rows(reports.where("batch = '2020'").select("class_code"), zip(codes))
+
+    start(spark, tables | {"record_files": [], "search_pages": []}, workspace).run()
+    assert read_batch_reports(spark, workspace.reports).isEmpty()

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,23 @@ from pubimpact.functions.periods import QuarterRange
 from pubimpact.functions.scores import Weights
 from pubimpact.operators import archives, articles
 from pubimpact.operators.papers import distinct_papers
+from pubimpact.operators.records import check_files
 from pubimpact.plans import impact, index, site, trends, updates
+from pubimpact.queries.catalog import all_queries
 from pubimpact.sources import stores
 from pubimpact.sources.csv_files import BATCH_YEAR, QUARTERLY, read_batch_reports
 from pubimpact.sources.topics import FolderTopics
 from tests import samples
 from tests.plain import messages, pages, papers, records
-from tests.support import Stopped, as_dicts, assert_rows, data_files, frame, stop_at, text_lines
+from tests.support import (
+    as_dicts,
+    assert_rows,
+    data_files,
+    frame,
+    stop_at,
+    text_lines,
+    write_tables,
+)
 
 REPORT_HEADER = "Class,Year,Quarter,Total Score,Paper Count"
 
@@ -121,37 +132,45 @@ def assert_merged(spark, table, workspace):
     assert_rows(read_batch_reports(spark, workspace.reports), papers.report(merged))
 
 
-def test_a_merge_rewrites_only_what_it_touches_and_is_idle_the_second_time(
-    spark, workspace, paper_table
-):
-    def files_of_2022():
-        return [data_files(f"{root}/batch=2022") for root in (workspace.papers, workspace.reports)]
-
-    sent, untouched = frame(spark, "paper_messages", samples.PAPER_MESSAGES), files_of_2022()
-    updates.merge_messages(paper_table, sent, workspace.reports)
-    assert all(untouched) and files_of_2022() == untouched
-
+def test_a_merge_writes_only_its_changes_and_is_idle_the_second_time(spark, workspace, paper_table):
+    base, report = data_files(workspace.papers), data_files(f"{workspace.reports}/batch=2022")
+    sent = frame(spark, "paper_messages", samples.PAPER_MESSAGES)
+    changes = updates.merge_messages(paper_table, sent, workspace.reports)
     written = data_files(workspace.root)
+    assert base and report and {*base, *report} < set(written)
+    added = set(data_files(workspace.papers)) - set(base)
+    assert spark.read.parquet(*map(str, added)).count() == changes.count()
+
     assert updates.merge_messages(paper_table, sent, workspace.reports).isEmpty()
     assert data_files(workspace.root) == written
     assert_merged(spark, paper_table, workspace)
 
 
-def test_a_merge_stopped_with_a_partition_emptied_loses_nothing(
-    spark, workspace, paper_table, monkeypatch
-):
-    def empty_one_partition_and_stop(table, rows):
-        rows.drop("batch").limit(0).write.parquet(f"{table.path}/batch=2020", "overwrite")
-        raise Stopped
+def test_stopped_merges_and_compactions_lose_nothing(spark, workspace, paper_table):
+    def merge(rows):
+        updates.merge_messages(paper_table, frame(spark, "paper_messages", rows), workspace.reports)
 
-    sent = frame(spark, "paper_messages", samples.PAPER_MESSAGES)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(stores.KeyedTable, "_replace_partitions", empty_one_partition_and_stop)
-        updates.merge_messages(paper_table, sent, workspace.reports)
-    updates.merge_messages(paper_table, sent, workspace.reports)
+    merge(samples.PAPER_MESSAGES[:1])
+    before = paper_table.read().collect()
+    with stop_at(stores, "create_marker"):
+        merge(samples.PAPER_MESSAGES)
+    assert_rows(paper_table.read(), before)
+    merge(samples.PAPER_MESSAGES)
+    with stop_at(stores, "create_marker"):
+        paper_table.compact()
+    assert_merged(spark, paper_table, workspace)
+    paper_table.compact()
+    assert paper_table.log.runs() == [3]
     assert_merged(spark, paper_table, workspace)
 
 
+def test_loading_a_batch_again_keeps_the_others(paper_table):
+    others = paper_table.read().where("batch != '2022'").collect()
+    only = paper_table.read().where("paper_id = 't0'")
+    paper_table.load(only)
+    assert_rows(paper_table.read(), others + only.collect())
+
+
 @pytest.mark.parametrize("max_named", [0, 100])
 def test_unpacking_skips_finished_archives_and_redoes_a_stopped_run(spark, workspace, max_named):
     def unpack(rows):
@@ -224,7 +243,8 @@ def test_harvesting_rewrites_only_unfinished_and_grown_subject_years(spark, work
 
 def test_enriched_cards_hold_the_whole_detail_and_follow_new_fetches(spark, workspace):
     def enrich(rows):
-        return site.enrich_cards(cards, frame(spark, "article_pages", rows), workspace)
+        fetches = site.parse_new_fetches(frame(spark, "article_pages", rows), workspace)
+        return site.enrich_cards(cards, fetches, workspace)
 
     cards = site.harvest_cards(frame(spark, "search_pages", samples.SEARCH_PAGES), workspace)
     enrich([fetch for fetch in samples.ARTICLE_PAGES if fetch[0] != 3])
@@ -264,33 +284,79 @@ def test_listings_that_make_no_paper_are_quarantined_with_their_reason(spark, wo
     assert_rows([(row.file_path[-9:-5], row.pos, row.reason) for row in rejected], expected)
 
 
-def test_only_years_with_new_files_or_archives_are_checked_again(spark, workspace):
+def rows_given_to(monkeypatch, name, function):
+    """Let a parsing function note how many rows each call hands to it."""
+    counts = []
+
+    def counting(rows):
+        counts.append(rows.count())
+        return function(rows)
+
+    monkeypatch.setattr(f"pubimpact.operators.{name}", counting)
+    return counts
+
+
+def test_only_new_files_and_archives_are_checked(spark, workspace, monkeypatch):
     def check(files, deliveries):
         unpacked = index.unpack_deliveries(frame(spark, "record_archives", deliveries), workspace)
         loose = frame(spark, "record_files", files)
         checked = index.check_new_deliveries(loose, unpacked, workspace)
         return checked.select("file_path", "batch_year", "reason")
 
-    def rewritten_years(before):
-        return {int(file.parent.name[-4:]) for file in set(written()) - set(before)}
-
-    def written():
-        return data_files(workspace.checked_records)
-
-    files = [file for file in samples.RECORD_FILES if file[0] != "2021/x/5"]
-    deliveries = [archive for archive in samples.RECORD_ARCHIVES if archive[0] != "b.zip"]
+    outdated = samples.record_file("2020/bad/2", samples.record(), seconds=-9)
+    files = [outdated, *(file for file in samples.RECORD_FILES if file[0] != outdated[0])]
+    deliveries = [row for row in samples.RECORD_ARCHIVES if row[0] not in ("b.zip", "cut.zip")]
     check(files, deliveries)
-    first_day = written()
-    with stop_at(index, "quarantine"):
-        check(samples.RECORD_FILES, samples.RECORD_ARCHIVES)
+    first_day = data_files(workspace.checked_records)
+    parsed = rows_given_to(monkeypatch, "records.check_files", check_files)
+    with stop_at(stores, "create_marker"):
+        check(samples.RECORD_FILES, deliveries)
+    assert parsed[-1] == 1
     check(samples.RECORD_FILES, samples.RECORD_ARCHIVES)
-    assert rewritten_years(first_day) == {2018, 2021}
+    assert parsed[-1] == 2
 
-    second_day = written()
+    second_day = data_files(workspace.checked_records)
     unpacked = archives.unpack(frame(spark, "record_archives", samples.RECORD_ARCHIVES))
     at_once = index.check_deliveries(frame(spark, "record_files", samples.RECORD_FILES), unpacked)
     checked = check(samples.RECORD_FILES, samples.RECORD_ARCHIVES)
     assert_rows(checked, at_once.select(checked.columns))
-    assert written() == second_day
-    quarantined = spark.read.parquet(workspace.quarantine("records"))
+    assert set(first_day) < set(second_day) == set(data_files(workspace.checked_records))
+    quarantined = spark.read.parquet(workspace.quarantine("deliveries"))
     assert_rows(quarantined.select(checked.columns), checked.dropna())
+
+
+def test_only_new_fetches_are_parsed(spark, workspace, monkeypatch):
+    site.parse_new_fetches(frame(spark, "article_pages", samples.ARTICLE_PAGES[1:]), workspace)
+    all_pages = frame(spark, "article_pages", samples.ARTICLE_PAGES)
+    expected = articles.fetch_overviews(all_pages)
+    parsed = rows_given_to(monkeypatch, "articles.fetch_details", articles.fetch_details)
+    assert_rows(site.parse_new_fetches(all_pages, workspace).drop("detail"), expected)
+    assert parsed[-1] == 1
+
+
+def test_a_report_job_leaves_no_scratch_table(spark, workspace):
+    land(workspace.landed, "2020", samples.PAPER_LINES)
+    before = data_files(spark.conf.get("spark.checkpoint.dir"))
+    impact.report_batches(spark, workspace.landed, workspace.reports)
+    impact.report_corpus(spark, workspace.landed, workspace.corpus_report, complete_only=True)
+    assert data_files(spark.conf.get("spark.checkpoint.dir")) == before
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("harvest_search_cards", "rejected_search_cards", "citedby_page_counts"),
+        *("article_details", "article_references", "article_recommendations", "article_cited_by"),
+    ],
+)
+def test_no_page_is_lost_to_an_overlong_entity(spark, tmp_path, name):
+    def respelled(row):
+        # Made up: the first character of every text is spelled as a number of 5,000 digits.
+        html = row[-1] and re.sub(r">(\w)", lambda text: f">&#{ord(text[1]):05000};", row[-1])
+        return *row[:-1], html
+
+    with_html = ("search_pages", "article_pages", "citedby_pages")
+    tables = {table: map(respelled, samples.ODD_TABLES[table]) for table in with_html}
+    found = all_queries()[name](spark, write_tables(tmp_path, **samples.ODD_TABLES | tables))
+    brute_force = getattr(pages, name, None) or getattr(records, name)
+    assert_rows(found, brute_force(as_dicts(**samples.ODD_TABLES)))

@@ -8,9 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pubimpact.analytics import forecasts, networks, profiles, text_models
+from pubimpact.analytics import forecasts, identities, networks, profiles, text_models
+from pubimpact.functions import record_fields as fields
 from pubimpact.operators.papers import type_cells
+from pubimpact.operators.records import current_records
 from pubimpact.queries.catalog import all_queries
+from pubimpact.sources.folders import materialize
+from pubimpact.sources.tables import read_table
 from tests import samples
 from tests.plain import papers, records, series, studies
 from tests.plain.common import group, known
@@ -134,6 +138,27 @@ def test_topics_recover_planted_vocabularies(spark):
     assert all(term.startswith(theme) for theme in terms for term in terms[theme].split())
 
 
+def test_a_rare_vocabulary_among_many_commoner_words_gets_its_topic(spark):
+    common = [("common", [f"w{word}" for word in range(45_000)])] * 5
+    rare = [("rare", ["isotope", "varve", "loess"])] * 4
+    documents = spark.createDataFrame(common + rare, ["theme", "words"])
+    found = text_models.with_topics(documents, topics=2).where("theme = 'rare'")
+    assert_rows(found.select("top_terms"), [("isotope loess varve",)] * 4)
+
+
+def test_topics_mostly_lie_within_one_subject_class(spark, data_dirs):
+    text = F.lower(F.concat_ws(" ", fields.TITLE.text(), fields.ABSTRACT.text()))
+    documents = current_records(
+        read_table(spark, data_dirs["sf0.1"], "record_files"),
+        code=F.get(fields.subject_codes(), 0),
+        words=F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0),
+    )
+    found = text_models.with_topics(materialize(documents.select("code", "words").dropna()))
+    classes = studies.collect(found.select("topic_id", "code").collect()).values()
+    in_main_class = sum(max(Counter(codes).values()) for codes in classes)
+    assert len(classes) > 40 and in_main_class >= 0.6 * sum(map(len, classes))
+
+
 @pytest.mark.parametrize("tables", [*SMALL, "sf0.1"])
 def test_distinct_authors_are_within_five_percent(spark, data_dirs, tables):
     exact = studies.distinct_authors(load_tables(data_dirs[tables]))
@@ -154,6 +179,33 @@ def test_distinct_authors_stay_accurate_beyond_the_size_of_the_sketch(spark):
     assert found == pytest.approx({2020: 60_000, 2021: 60_000, None: 61_000}, rel=0.05)
 
 
+@pytest.mark.parametrize("tables", [*SMALL, "sf0.1"])
+def test_entries_are_assigned_to_the_authors_whose_ids_they_carry(spark, data_dirs, tables):
+    given = load_tables(data_dirs[tables])
+    years = {f.path: f.year for f in records.current(given)}
+    entries = [(*e[:2], e[4] or None) for e in records.record_authors(given) if e[0] in years]
+    known_ids = {auid for path, _, auid in entries if years[path] < 2023}
+    rows = QUERIES["identify_authors"](spark, data_dirs[tables]).collect()
+    assert_rows([row[:3] for row in rows], [e for e in entries if not e[2] or years[e[0]] >= 2023])
+    assert {row.predicted_auid for row in rows} <= known_ids | {None}
+    if tables not in SMALL:
+        hits = [guess == (own if own in known_ids else None) for _, _, own, guess in rows if own]
+        assert statistics.mean(hits) >= 0.95
+
+
+def test_namesakes_are_told_apart_whatever_ids_the_new_entries_carry(spark):
+    def entry(path, auid, name, institution):
+        person = {"@auid": auid, "preferred-name": {"ce:indexed-name": name}}
+        team = {"author": person, "affiliation": {"@afid": institution}}
+        record = samples.record(changes={f"{samples.HEAD}.author-group": team})
+        return samples.record_file(path, record)
+
+    files = [entry("2020/1", "a", "Vek A.", "1"), entry("2020/2", "b", "Vek A.", "2")]
+    files += [entry("2023/3", "a", "VEK, Ana", "2"), entry("2023/4", "a", "Vek A.", "3")]
+    found = identities.identify_entries(frame(spark, "record_files", files), known_before=2023)
+    assert_rows(found, [("2023/3", 1, "a", "b"), ("2023/4", 1, "a", None)])
+
+
 def modularity(teams, community_of):
     degrees, inside = Counter(), 0.0
     for team in (team for team in teams if len(team) > 1):

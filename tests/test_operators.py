@@ -6,7 +6,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from pubimpact.operators import graphs, pairs, relational
+from pubimpact.analytics.works import match_free_text
+from pubimpact.operators import graphs, overlaps, pairs, relational
 from pubimpact.session import using_settings
 from tests.plain import studies
 from tests.support import assert_rows
@@ -50,6 +51,40 @@ def test_a_huge_group_is_not_expanded_into_its_pairs(spark):
     assert_rows(summary, [(1, 2, 50_000)])
 
 
+@pytest.mark.parametrize("short_list", [2, 32])
+def test_top_overlaps_are_exact_however_often_lists_are_split(spark, short_list):
+    draw = random.Random(5)
+    sets = {n: {m for m in range(1, 80) if draw.random() < 0.5 / m**0.7} for n in range(500)}
+    sets |= {n: {*range(100, 110), 200 + n % 7} for n in range(500, 550)}
+    rows = spark.createDataFrame([(n, [*own]) for n, own in sets.items()], "a int, b array<int>")
+    found = overlaps.top_overlaps(rows.toDF("id", "members"), 3, short_list)
+    expected = studies.top_overlaps(sets, 3)
+    assert_rows(found.select("id", "place", "other", "shared", "other_size"), expected)
+
+
+def test_a_member_of_every_set_is_not_expanded_into_pairs(spark):
+    # Pairing the sets of the first member would give ten billion rows.
+    members = F.array(F.lit(-1), F.col("id") % 3 - 4, F.floor(F.col("id") / 2))
+    found = overlaps.top_overlaps(spark.range(100_000).withColumn("members", members), 1)
+    assert_rows(found.groupBy("shared").count(), [(2, 100_000)])
+
+
+def test_free_text_finds_its_longest_work_at_any_offset(spark):
+    draw = random.Random(6)
+    works = {("".join(draw.choices("abé", k=n % 45 + 1)), 2000 + n % 4) for n in range(150)}
+    texts = [
+        f"{'b' * draw.randrange(20)}, {key[draw.randrange(2) :].upper()} (0{year}) {year + 1}{tail}"
+        for key, year in sorted(works)
+        for tail in ("", "9" * 12)
+    ]
+    found = match_free_text(
+        spark.createDataFrame(enumerate([*texts, None, "?"]), "citer int, text string"),
+        spark.createDataFrame(works, "work_key string, work_year int"),
+    )
+    expected = {citer: studies.best_match(text, works) for citer, text in enumerate(texts)}
+    assert_rows(found, [(citer, *work) for citer, work in expected.items() if work])
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     draw = random.Random(3)
     edges = [(n, n + 1) for n in range(1500)] + [(2000, n) for n in range(2000, 3000)]

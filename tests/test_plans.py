@@ -9,10 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pubimpact.operators import articles, citations
+from pubimpact.analytics import linkage
+from pubimpact.operators import articles, citations, graphs
+from pubimpact.plans import site
 from pubimpact.queries.catalog import all_queries
 from pubimpact.session import using_settings
 from pubimpact.sources import tables
+from pubimpact.sources.folders import materialize
+from pubimpact.sources.stores import AppendOnlyTable
 from tests import samples
 from tests.support import frame, new_session
 
@@ -69,7 +73,7 @@ def test_plans_hold_no_step_that_fails_at_scale(frames_run_by, name):
         assert all(re.search("html#|zip_bytes#", stage) for stage in PYTHON_STAGE.findall(plan))
     scans = re.findall(r"FileScan.*record_files\.parquet", "\n".join(plan for plan, _ in frames))
     if name == "daily_refresh":
-        assert "file_bytes" not in scans.pop(0), "new deliveries are told by their names alone"
+        assert "file_bytes" not in scans.pop(), "new deliveries are told by their names alone"
     assert len(scans) <= 1, "record files are parsed once"
 
 
@@ -133,4 +137,44 @@ def test_a_hot_or_missing_doi_is_split_over_tasks(spark, doi):
 def test_an_article_on_a_third_of_all_cards_is_split_over_tasks(spark):
     cards = rows_with_hot(spark, "link", f"{samples.SITE}/articles/b")
     pages = frame(spark, "article_pages", samples.ARTICLE_PAGES)
-    assert_skew_is_split(articles.attach_details(cards, pages).select("load", "detail.title"))
+    fetches = materialize(articles.fetch_details(pages))
+    linked = articles.with_current_fetch(cards, fetches)
+    assert_skew_is_split(linked)
+    enriched = articles.attach_details(materialize(linked), fetches)
+    assert_skew_is_split(enriched.select("load", "detail.title"))
+
+
+@pytest.mark.usefixtures("tiny_skew_limits")
+def test_a_title_in_a_third_of_all_references_is_split_over_tasks(spark):
+    work = F.struct(F.col("cited").alias("title_key"), F.lit(2020).alias("year"))
+    own_title = F.monotonically_increasing_id().cast("string")
+    records = rows_with_hot(spark, "cited", "1")
+    records = records.select("load", own_title, work["year"], F.array(work))
+    records = materialize(records.toDF("record_id", "title_key", "year", "cites"))
+    assert_skew_is_split(linkage.resolve(records))
+
+
+@pytest.mark.usefixtures("tiny_skew_limits")
+def test_a_hub_with_a_third_of_all_edges_is_split_over_tasks(spark):
+    graph = rows_with_hot(spark, "src", "hub").select("src", F.col("load").alias("dst"))
+    graph = materialize(graph.withColumn("weight", F.lit(1.0)))
+    nodes = graph.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    clusters = materialize(nodes.withColumn("cluster", nodes.node))
+    assert_skew_is_split(graphs._contracted(graph, clusters))
+
+
+def test_a_later_run_moves_no_html_and_skips_old_fetches_in_the_scan(spark, data_dirs, workspace):
+    session = new_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    pages = session.read.parquet(f"{data_dirs['odd']}/article_pages.parquet")
+    site.parse_new_fetches(pages.where("fetch_id != 3"), workspace)
+    write_run, written = AppendOnlyTable.write_run, []
+
+    def record_and_write(store, rows):
+        written.append((plan_of(rows), set().union(*shuffles(rows))))
+        return write_run(store, rows)
+
+    with patch.object(AppendOnlyTable, "write_run", record_and_write):
+        site.parse_new_fetches(pages, workspace)
+    ((plan, shuffled),) = written
+    assert "html" not in shuffled and "GreaterThanOrEqual(fetched_at" in plan

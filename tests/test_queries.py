@@ -28,6 +28,7 @@ TESTED_ELSEWHERE = {
     "approx_distinct_authors",
     "coauthor_communities",
     "forecast_class_scores",
+    "identify_authors",
     "predict_citations",
     "predict_subject_class",
     "normalized_records",
@@ -70,6 +71,13 @@ def test_every_query_is_in_the_catalog_page():
     assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE)) == summaries
 
 
+@pytest.mark.parametrize("name", ["impact_report", "daily_refresh", "stream_dead_letters"])
+def test_results_are_the_same_for_tables_too_large_to_deal_out(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr("pubimpact.sources.tables._COSTLY_TO_PARSE", set())
+    folder = data_dirs["odd"]
+    assert_rows(QUERIES[name](spark, folder), BRUTE_FORCE[name](load_tables(folder)))
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs):
     """The selected queries' columns and rows. They are small jobs, so several run at a time."""

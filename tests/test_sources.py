@@ -67,10 +67,16 @@ def test_the_nested_record_holds_every_section_table(spark, data_dirs, tables):
         "links": records.record_links,
         "references": records.record_references,
     }
-    flat = flat_tables(nested)
+    flat, given = flat_tables(nested), load_tables(data_dirs[tables])
     assert flat.keys() == sections.keys()
     for name, expected in sections.items():
-        assert_rows(flat[name], expected(load_tables(data_dirs[tables])))
+        assert_rows(flat[name], expected(given))
+    declared = f"{records.TAIL}.bibliography.@refcount"
+    counts = zip(records.records(given), records.citedby_page_counts(given))
+    assert_rows(
+        nested.select("file_path", "declared_count", "page_citations"),
+        [(record.path, record.at(declared, "0"), page[-1]) for record, page in counts],
+    )
 
 
 @pytest.mark.parametrize("multiline", [False, True])

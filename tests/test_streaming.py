@@ -2,19 +2,20 @@
 
 import json
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pubimpact.operators.messages import decode, sent_cells
+from pubimpact.operators.messages import dead_letters, decode, sent_cells
 from pubimpact.schemas import PAPER_FIELDS, TABLE_SCHEMAS
 from pubimpact.session import using_settings
+from pubimpact.sources import stores
 from pubimpact.sources.csv_files import BATCH, PAPERS
-from pubimpact.sources.stores import KeyedTable
 from pubimpact.sources.topics import messages_from_kafka
 from pubimpact.streaming import arrivals, landing, tracking, traffic
+from pubimpact.streaming.drain import drain_by_batch
 from tests import samples
 from tests.plain import messages, records
 from tests.support import Stopped, as_dicts, assert_rows, data_files, frame, stop_at
@@ -99,10 +100,46 @@ def test_landing_sets_bad_messages_aside_and_skips_empty_topics(spark, workspace
     files = data_files(workspace.landed)
     assert {file.parents[1].name[6:] for file in files} == {"2020", "2021", "2030", "articles"}
     assert {file.read_text().splitlines()[0] for file in files} == {samples.PAPER_HEADER}
-    set_aside = spark.read.parquet(workspace.quarantine("messages")).drop("epoch")
+    set_aside = dead_letters(spark.read.parquet(workspace.quarantine("messages")))
     assert_rows(set_aside, dead_letters_with_payload(as_dicts(**samples.ODD_TABLES)))
 
 
+def test_a_payload_is_kept_once_however_many_dead_letters_it_has(spark, workspace, tmp_path):
+    message = samples.message(2020, 0, [samples.paper(None)] * 1200)
+    stream = stream_of(spark, tmp_path, [message])
+    landing.land_papers(stream, workspace)
+    letters = landing.land_dead_letters(stream, workspace)
+    stored = map(spark.read.parquet, (workspace.quarantine("messages"), workspace.dead_letters))
+    for table in (decode(frame(spark, "paper_messages", [message])), *stored):
+        assert_rows(table.select("payload"), [message[3:]])
+    assert letters.where(letters.payload == message[3]).count() == 1200
+
+
+def test_replays_are_held_back_even_if_the_clock_stands_still(
+    spark, workspace, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(0)))
+    sent = frame(spark, "paper_messages", samples.PAPER_MESSAGES)
+    for _ in range(2):
+        sent.write.parquet(f"{tmp_path}/in", "append")
+        stream = spark.readStream.schema(TABLE_SCHEMAS["paper_messages"]).parquet(f"{tmp_path}/in")
+        passed = tracking.pass_new_versions(stream, workspace)
+    assert_rows(passed, messages.stream_dedup_papers(as_dicts(**samples.ODD_TABLES)))
+
+
+def test_a_consumers_own_settings_are_not_the_callers_while_it_runs(spark, workspace, tmp_path):
+    key, seen = "spark.sql.shuffle.partitions", []
+    usual = spark.conf.get(key)
+
+    def write(rows, _epoch):
+        rows.count()
+        seen.append((rows.sparkSession.conf.get(key), spark.conf.get(key)))
+
+    stream = stream_of(spark, tmp_path, samples.PAPER_MESSAGES)
+    drain_by_batch(stream, write, workspace.checkpoint("test"), settings={key: "2"})
+    assert seen == [("2", usual)]
+
+
 def test_runs_are_exact_across_blocks_and_in_any_time_zone(spark, workspace, tmp_path):
     # The clocks of the session's zone change during the night of 31 March 2024.
     draw, rows, clock = random.Random(4), [], -62 * 86400 + 5000
@@ -128,7 +165,7 @@ def test_kafka_records_become_messages_with_distinct_offsets(spark):
     assert len({row.msg_offset for row in cells}) == 4
 
 
-@pytest.mark.parametrize("stopped_in", ["merge", "_replace_partitions"])
+@pytest.mark.parametrize("stopped_in", [(stores.KeyedTable, "merge"), (stores, "create_marker")])
 def test_a_backlog_of_records_is_merged_once_and_survives_a_stopped_merge(
     spark, workspace, tmp_path, stopped_in
 ):
@@ -140,7 +177,7 @@ def test_a_backlog_of_records_is_merged_once_and_survives_a_stopped_merge(
 
     inbox, rows = f"{tmp_path}/inbox", samples.RECORD_FILES
     track(rows[0::4], rows[3::4])
-    assert len(list(Path(workspace.current_records).rglob("*.applied"))) == 1
-    with stop_at(KeyedTable, stopped_in):
+    assert arrivals.record_store(spark, workspace).log.runs() == [0]
+    with stop_at(*stopped_in):
         track(rows[1::4])
     assert_rows(track(rows[2::4]), records.stream_record_arrivals(as_dicts(record_files=rows)))
