@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as link counts and components.
+"""An exact Jaccard self-join on word shingles, reported as components and link counts.
 
 1. Identical texts become one class.
 2. A class that has too many shingles of its very own to reach the threshold is set aside.
@@ -6,26 +6,29 @@
 4. Classes that read the same lists are packed into blocks. Every two blocks that share a list
    form a tile, in which all intersections are counted on the words themselves.
 
-No step can lose a link, and none makes a row per pair of documents.
+No step can lose a link, and none makes a row per pair of documents. A crowd of near copies is
+first compared with one of its blocks only. What that connects need not be compared again, so the
+work stays linear in the crowd, unless every single link is to be counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.llm import batches as arrays
 from pubimpact.llm.documents import row_key, take_rows, whole_text
-from pubimpact.llm.links import TILE_SUMMARY, linked_classes, summarize_links
-from pubimpact.llm.pigeonhole import LIST, SIGNATURES, Bands, cheapest_lookups
+from pubimpact.llm.links import TILE_SUMMARY, clusters_of, linked_classes, summarize_links
+from pubimpact.llm.pigeonhole import LIST, SIGNATURES, Bands, cheapest_lookups, shared_lists
 from pubimpact.llm.shingles import ShingleSets
 from pubimpact.llm.stages import Stages
 from pubimpact.operators.relational import broadcast_if_small, join_summary
+from pubimpact.session import shuffle_partitions
 from pubimpact.sources.folders import materialize
 
 # A block has about this many sets at most, and fewer the more they exceed `_SET_SHINGLES`.
@@ -41,9 +44,13 @@ _SHINGLES_PER_PRODUCT = 2048
 
 
 def jaccard_components(
-    docs: DataFrame, percent: int = 75, shingle_words: int = 5, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    percent: int = 75,
+    shingle_words: int = 5,
+    count_links: bool = False,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """For every row: `doc_id`, `n_shingles`, `component_id`, `n_links` and `row_key`.
+    """For every row: `doc_id`, `n_shingles`, `component_id`, `row_key`, and `n_links` if asked.
 
     A text's set is its distinct runs of `shingle_words` words, lower-cased from A to Z; a shorter
     text is one shingle. Rows link if the intersection is at least `percent` of the union, and the
@@ -72,19 +79,26 @@ def jaccard_components(
         sets = stages.table(_with_texts(stages.table(_screen(rows, classes, percent)), texts))
         sign = partial(_sign, shingle_words, Bands.for_similarity(percent))
         signatures = sets.select("node", "text").mapInArrow(sign, SIGNATURES)
-        lookups = stages.table(cheapest_lookups(signatures))
+        lookups = stages.table(cheapest_lookups(signatures, stages.table(shared_lists(signatures))))
         entries = stages.table(_list_entries(signatures, lookups))
-        placed = stages.table(_place_in_blocks(entries, sets, block_sets, stages))
-        verify = partial(_verify, shingle_words, percent)
-        summaries = _tiles(entries, placed, sets).mapInArrow(verify, TILE_SUMMARY)
-        linked = linked_classes(classes, summaries, stages)
+        verify = partial(_verified, sets, shingle_words, percent)
+
+        families = entries.groupBy("node").agg(F.min("first").alias("family"))
+        families = families.join(sets.select("node", "size", F.lit(False).alias("settled")), "node")
+        placed = _place_in_blocks(families, block_sets, stages)
+        found = []
+        if not count_links and not (crowds := placed.where(F.col("shares") > 1)).isEmpty():
+            found.append(stages.table(verify(crowds, crowds.select(_block(F.lit(0)), "block"))))
+            placed = _place_in_blocks(_settled(placed, found[0], block_sets), block_sets, stages)
+        found.append(verify(placed, _blocks_sharing_a_list(entries, placed, stages)))
+        linked = linked_classes(classes, reduce(DataFrame.union, found), stages)
         return materialize(
             join_summary(rows.drop("screened"), linked, ["key"], "left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.coalesce("component_id", "doc_id").alias("component_id"),
-                F.zeroifnull("n_links").alias("n_links"),
                 "row_key",
+                *[F.zeroifnull("n_links").alias("n_links")] * count_links,
             )
         )
 
@@ -129,37 +143,70 @@ def _list_entries(signatures: DataFrame, lookups: DataFrame) -> DataFrame:
     return readers.unionByName(members.withColumn("reads", F.lit(False)))
 
 
-def _place_in_blocks(
-    entries: DataFrame, sets: DataFrame, block_sets: int, stages: Stages
+def _load() -> Column:
+    """An aggregate: for how many sets of a block these sets count."""
+    return F.sum(F.greatest(F.col("size") / _SET_SHINGLES, F.lit(1.0)))
+
+
+def _block(share: Column) -> Column:
+    return F.xxhash64("family", "settled", share.cast("long"))
+
+
+def _place_in_blocks(families: DataFrame, block_sets: int, stages: Stages) -> DataFrame:
+    """Divide each `family` of nodes into as many `shares` as it fills blocks, and add `block`."""
+    families, family = stages.table(families), ["family", "settled"]
+    shares = families.groupBy(family).agg(F.ceil(_load() / block_sets).alias("shares"))
+    block = _block(F.pmod(F.xxhash64("node"), F.col("shares")))
+    return stages.table(join_summary(families, shares, family).withColumn("block", block))
+
+
+def _settled(placed: DataFrame, summaries: DataFrame, block_sets: int) -> DataFrame:
+    """Make every large component found so far a `settled` family of its own."""
+    clustered = placed.join(clusters_of(summaries), "node")
+    large = clustered.groupBy("cluster").agg((4 * _load() >= block_sets).alias("large"))
+    members = join_summary(clustered, large.where("large"), ["cluster"]).select("node", "cluster")
+    return placed.join(members, "node", "left").select(
+        "node",
+        "size",
+        F.coalesce("cluster", "family").alias("family"),
+        F.isnotnull("cluster").alias("settled"),
+    )
+
+
+def _blocks_sharing_a_list(entries: DataFrame, placed: DataFrame, stages: Stages) -> DataFrame:
+    """Pairs of a block that reads a list and one on it, but none within a settled family."""
+    on_lists = entries.join(placed, "node").select(*LIST, "reads", "family", "settled", "block")
+    on_lists = stages.table(on_lists.distinct())
+    group = F.when(F.col("settled"), F.col("family")).otherwise(-1)
+    readers = on_lists.where("reads").select(*LIST, group, "block").toDF(*LIST, "own", "reader")
+    members = on_lists.where(~F.col("reads")).select(*LIST, group.alias("group"), "block")
+    return (
+        readers.join(members.drop("block").distinct(), LIST)
+        .where((F.col("own") != F.col("group")) | (F.col("own") == -1))
+        .join(members, [*LIST, "group"])
+        .select(F.least("reader", "block"), F.greatest("reader", "block"))
+    )
+
+
+def _verified(
+    sets: DataFrame, shingle_words: int, percent: int, placed: DataFrame, pairs: DataFrame
 ) -> DataFrame:
-    """Each `node` with its `block`: a share of the nodes that meet the same smallest node."""
-    families = entries.groupBy("node").agg(F.min("first").alias("family"))
-    families = stages.table(families.join(sets.select("node", "size"), "node"))
-    load = F.sum(F.greatest(F.col("size") / _SET_SHINGLES, F.lit(1.0)))
-    shares = families.groupBy("family").agg(F.ceil(load / block_sets).alias("shares"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("shares")))
-    return join_summary(families, shares, ["family"]).select("node", block.alias("block"))
-
-
-def _tiles(entries: DataFrame, placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """The `sets` of every two blocks that share a list; the second block starts at `split`."""
-    on_lists = entries.join(placed, "node").select(*LIST, "reads", "block").distinct()
-    readers = on_lists.where("reads").withColumnRenamed("block", "reader")
-    pairs = readers.join(on_lists.where(~F.col("reads")), LIST)
-    pairs = pairs.select(F.least("reader", "block"), F.greatest("reader", "block")).distinct()
-    blocks = sets.join(placed, "node").groupBy("block")
+    """Summaries of the links between the two blocks of each of `pairs`, or within the one."""
+    blocks = sets.join(placed.select("node", "block"), "node").groupBy("block")
     blocks = blocks.agg(F.collect_list(F.struct("node", "copies", "text")))
     alone = F.col("left") == F.col("right")
     return (
         pairs.toDF("left", "right")
+        .distinct()
         .join(blocks.toDF("left", "left_sets"), "left")
         .join(blocks.toDF("right", "right_sets"), "right")
-        .repartition("left", "right")
+        .repartition(shuffle_partitions(sets.sparkSession), "left", "right")
         .select(
             F.when(alone, F.col("left_sets")).otherwise(F.concat("left_sets", "right_sets")),
             F.when(alone, 0).otherwise(F.size("left_sets")),
         )
         .toDF("sets", "split")
+        .mapInArrow(partial(_verify, shingle_words, percent), TILE_SUMMARY)
     )
 
 

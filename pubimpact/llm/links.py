@@ -41,6 +41,12 @@ def summarize_links(
     return summary.filter(links > 0)
 
 
+def clusters_of(summaries: DataFrame) -> DataFrame:
+    """The `cluster` of every `node` that the tile `summaries` link to another."""
+    edges = summaries.where(F.col("node") != F.col("root")).select("node", "root")
+    return connected_components(edges.toDF("src", "dst"))
+
+
 def linked_classes(classes: DataFrame, summaries: DataFrame, scratch: Scratch) -> DataFrame:
     """`key`, `n_links` and `component_id` of the classes whose rows have any link.
 
@@ -49,12 +55,11 @@ def linked_classes(classes: DataFrame, summaries: DataFrame, scratch: Scratch) -
     """
     summaries = scratch.table(summaries)
     links = summaries.groupBy("node").agg(F.sum("links").alias("links"))
-    edges = summaries.where(F.col("node") != F.col("root")).select("node", "root")
     clustered = scratch.table(
         classes.join(links, "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
         .where(F.col("n_links") > 0)
-        .join(connected_components(edges.toDF("src", "dst")), "node", "left")
+        .join(clusters_of(summaries), "node", "left")
         .select("key", "first_id", "n_links", F.coalesce("cluster", "node").alias("cluster"))
     )
     names = clustered.groupBy("cluster").agg(F.min("first_id").alias("component_id"))

@@ -27,6 +27,15 @@ SIGNATURES = "node long, indexed boolean, spare int, segment int, deleted boolea
 LIST = ["signature", "deleted"]
 
 
+def _has_deletions(segment: np.ndarray | Column) -> np.ndarray | Column:
+    """Whether a segment is indexed with its deletions, and so can take an allowance of 2.
+
+    Deletions outnumber segments three to one. A small set needs them all to avoid long lists; for
+    a large one a quarter leaves choice enough. Any allocation is exact.
+    """
+    return (segment < 16) | (segment % 4 == 0)
+
+
 @dataclass(frozen=True)
 class Bands:
     """Size bands so narrow that a set's smaller partners lie in its own band or the one below."""
@@ -67,8 +76,10 @@ class Bands:
         slots += (tokens >> 1).view(np.int64) % np.repeat(counts, sizes)
         sums = scramble((bands[owners] + 1 << 32 | segments).view(np.uint64))
         np.add.at(sums, slots, tokens)
+        doubled = _has_deletions(segments)
+        slots, tokens = slots[doubled[slots]], tokens[doubled[slots]]
         rows = np.concatenate([np.arange(len(sums)), slots])
-        spare = 2 * counts - self.allowance(sizes, bands)
+        spare = counts + np.bincount(owners[doubled]) - self.allowance(sizes, bands)
         return pa.record_batch(
             {
                 "node": nodes[owners[rows]],
@@ -81,7 +92,18 @@ class Bands:
         )
 
 
-def cheapest_lookups(signatures: DataFrame) -> DataFrame:
+def shared_lists(signatures: DataFrame) -> DataFrame:
+    """For each signature that occurs twice, the length and first node of its two lists."""
+    indexed, deleted = F.col("indexed"), F.col("deleted")
+    totals = [F.count("*").alias("count")]
+    for name, listed in {"whole": indexed & ~deleted, "deletion": indexed & deleted}.items():
+        totals.append(F.count_if(listed).alias(f"{name}_count"))
+        totals.append(F.min(F.when(listed, F.col("node"))).alias(f"{name}_first"))
+    lists = signatures.groupBy("signature").agg(*totals).where(F.col("count") > 1)
+    return lists.where(F.col("whole_count") + F.col("deletion_count") > 0).drop("count")
+
+
+def cheapest_lookups(signatures: DataFrame, lists: DataFrame) -> DataFrame:
     """The non-empty lists that each `node` must read, with the `first` node of each list.
 
     A segment's first allowance reads the list of equal segments. Its second also reads the
@@ -90,10 +112,6 @@ def cheapest_lookups(signatures: DataFrame) -> DataFrame:
     """
     deleted = F.col("deleted")
 
-    def list_of(members: Column, name: str) -> list[Column]:
-        first = F.min(F.when(members, F.col("node")))
-        return [F.count_if(members).alias(f"{name}_count"), first.alias(f"{name}_first")]
-
     def lookup(level: Column, name: str, cost: Column) -> Column:
         target = F.struct(
             "signature",
@@ -102,8 +120,6 @@ def cheapest_lookups(signatures: DataFrame) -> DataFrame:
         )
         return F.struct(level.alias("level"), cost.alias("cost"), target.alias("target"))
 
-    lists = signatures.where("indexed").groupBy("signature")
-    lists = lists.agg(*list_of(~deleted, "whole"), *list_of(deleted, "deletion"))
     own_entry = (F.col("indexed") & ~deleted).cast("long")
     wholes = F.col("whole_count") - own_entry
     deletions = F.when(deleted, 0).otherwise(F.col("deletion_count"))
@@ -130,6 +146,7 @@ def cheapest_lookups(signatures: DataFrame) -> DataFrame:
         .groupBy(*probe, "segment")
         .agg(F.array(allowance(1), allowance(2)).alias("allowances"))
         .select(*probe, "segment", F.inline("allowances"))
+        .where((F.col("level") == 1) | _has_deletions(F.col("segment")))
         .withColumn("place", F.row_number().over(dearest))
         .where(F.col("place") > F.col("spare"))
         .select("node", F.inline("targets"))

@@ -6,11 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pubimpact.llm import queries
+from pubimpact.llm import jaccard_join, queries
 from pubimpact.llm.batches import scramble
 from pubimpact.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from pubimpact.llm.links import summarize_links
-from pubimpact.llm.pigeonhole import SIGNATURES, Bands, cheapest_lookups
+from pubimpact.llm.pigeonhole import SIGNATURES, Bands, cheapest_lookups, shared_lists
 from tests.llm.corpus import ODD_ROWS, documents, edited, linked_rows, prose, words
 from tests.support import assert_rows
 
@@ -56,12 +56,29 @@ def borderline_rows():
 )
 def test_links_equal_brute_force(spark, percent, length, block_sets):
     rows = borderline_rows() + ODD_ROWS + [(950, edited(ODD_ROWS[-1][1], 0, 300))]
-    found = jaccard_components(documents(spark, rows), percent, length, block_sets)
+    found = jaccard_components(documents(spark, rows), percent, length, True, block_sets)
     assert_rows(found.drop("row_key"), brute_force(rows, percent, length))
 
 
 def test_given_documents_equal_brute_force(spark, corpus_dir, given_rows):
-    assert_rows(queries.similar_text_groups(spark, corpus_dir), brute_force(given_rows))
+    expected = [row[:3] for row in brute_force(given_rows)]
+    assert_rows(queries.similar_text_groups(spark, corpus_dir), expected)
+
+
+def test_components_are_whole_without_comparing_a_crowd_pair_by_pair(spark, monkeypatch):
+    crowd = [edited(prose(5, 120), seed, 1 if seed % 100 else 6) for seed in range(600)]
+    rows = borderline_rows() + list(enumerate(crowd, 1000))
+    verified, tiles = jaccard_join._verified, []
+
+    def counting(*arguments):
+        tiles.append(arguments[-1].distinct().count())
+        return verified(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    found = jaccard_components(documents(spark, rows), block_sets=4)
+    assert_rows(found.drop("row_key"), [row[:3] for row in brute_force(rows)])
+    # The crowd's 150 blocks alone would make over 11,000 pairs.
+    assert sum(tiles) < 2000
 
 
 def test_one_whole_row_of_each_group_stays(spark):
@@ -82,7 +99,8 @@ def test_boilerplate_makes_no_candidates(spark):
     sets = [np.append(np.arange(40), rng.integers(10**3, 10**12, 60)) for _ in range(50)]
     tokens = scramble(np.concatenate(sets).astype(np.uint64))
     rows = Bands.for_similarity(75).signatures(np.arange(50), np.full(50, 100), tokens, True)
-    assert cheapest_lookups(spark.createDataFrame(rows.to_pandas(), SIGNATURES)).count() == 0
+    signatures = spark.createDataFrame(rows.to_pandas(), SIGNATURES)
+    assert cheapest_lookups(signatures, shared_lists(signatures)).count() == 0
 
 
 @given(st.sets(st.tuples(st.integers(0, 11), st.integers(0, 11)).filter(lambda p: p[0] < p[1])))
