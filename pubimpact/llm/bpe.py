@@ -2,8 +2,9 @@
 
 Spark splits the texts into words, and the tokenizer sees each distinct word of the corpus once.
 The ids are joined back by position: frequent words by broadcast, and the long tail by a shuffle
-that therefore has no hot key. Decoding joins every id to its piece. A broadcast join leaves the
-rows of a text together and in order, so texts are put together again without a shuffle.
+that therefore has no hot key. Decoding joins the ids to the broadcast table of their pieces. Both
+broadcast joins probe whole arrays of words or ids, which spares a row for every token and the
+shuffle that would put such rows together again.
 """
 
 from __future__ import annotations
@@ -13,27 +14,34 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 from tokenizers import Tokenizer
 
-from pubimpact.llm.batches import SLICE_BYTES, bounded_ranges, list_array, raw_bytes
+from pubimpact.llm.batches import (
+    SLICE_BYTES,
+    binary_array,
+    bounded_ranges,
+    list_array,
+    offsets_of,
+    raw_bytes,
+)
 from pubimpact.llm.documents import whole_text
 from pubimpact.llm.stages import Stages
 from pubimpact.llm.vocabulary import split_by_frequency
 
 FREQUENT_WORDS = 400_000
 
-# Unicode white space. No token reaches from other characters into it, so words can be cut there.
-_SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
-_WORD = f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++"
+# No token reaches from other characters into white space, so a word ends where ASCII white space
+# follows a character that is no white space of any kind.
+_WORD = r"(?!\z)\s*+\S*+(?:(?<=\p{IsWhite_Space})\s++\S*+)*+"
 
 # The bytes that byte-level BPE spells as themselves. The others are numbered from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -61,7 +69,7 @@ class ByteBpe:
             raise ValueError(f"{path} is no byte-level tokenizer that encodes words separately")
         return cls(json.dumps(settings))
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """The bytes `piece` of every `id`."""
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
         byte_of = {chr(byte): byte for byte in _PRINTABLE}
@@ -71,7 +79,7 @@ class ByteBpe:
             bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
             for token in vocabulary
         ]
-        return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
+        return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -83,33 +91,29 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, frequent_words: int = FREQUENT_W
     `frequent_words` bounds the broadcast and has no effect on the result.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", whole_text())
-    # Narrower than a row key, as it goes through the shuffle with every rare word.
-    key = F.struct("doc_id", F.xxhash64("text").alias("variant")).alias("key")
-    words = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_WORD), 0)
-    placed = texts.select(key, words.alias("words"))
-    placed = placed.select("key", F.posexplode_outer("words").alias("place", "word"))
-    encode_words = partial(_encode_words, spark.sparkContext.broadcast(tokenizer.definition))
-
-    kept = Stages(spark, "bpe")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).select(
+        # Narrower than a row key, as it goes through the shuffle with every rare word.
+        F.struct("doc_id", F.xxhash64("text").alias("variant")).alias("key"),
+        F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_WORD), 0).alias("words"),
+    )
     with Stages(spark, "words") as stages:
-        counted = placed.where(F.col("word").isNotNull()).groupBy("word").count()
-        table = stages.table(counted.mapInArrow(encode_words, "word string, count long, piece binary"))
-        frequent, rare = split_by_frequency(table, frequent_words)
-        frequent = F.broadcast(kept.table(frequent.select("word", "piece")))
-        in_order = F.sort_array(F.collect_set(F.struct("place", "piece")))["piece"]
-        fillings = kept.table(
-            placed.join(frequent, "word", "left_anti")
-            .join(rare, "word")
-            .groupBy("key")
-            .agg(in_order.alias("fillings"))
-        )
-    with_gaps = _concatenate(placed.join(frequent, "word", "left"), F.col("key"), compress=True)
+        counted = texts.select(F.explode_outer("words").alias("word")).groupBy("word").count()
+        encode_words = partial(_encode_words, spark.sparkContext.broadcast(tokenizer.definition))
+        table = counted.dropna().mapInArrow(encode_words, "word string, count long, ids binary")
+        frequent, rare = split_by_frequency(stages.table(table), frequent_words)
+        frequent = frequent.toArrow().sort_by([("count", "descending")]).drop_columns("count")
+        frequent = spark.sparkContext.broadcast(frequent)
+
+        placed = F.posexplode_outer(_other_words(F.col("words"), frequent)).alias("place", "word")
+        rare_ids = stages.table(texts.select("key", placed).join(rare, "word").drop("word"))
+        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
+        by_text = rare_ids.repartition("key").groupBy("key").agg(in_order)
+        rare_ids = Stages(spark, "ids").table(by_text)
     return (
-        with_gaps.withColumnRenamed("row", "key")
-        .join(fillings, "key", "left")
-        .select("key.doc_id", "joined", "gaps", "fillings")
-        .mapInArrow(_fill_gaps, f"{_id_field(docs)}, ids array<int>, packed binary")
+        texts.select("key", _word_numbers(F.col("words"), frequent).alias("numbers"))
+        .join(rare_ids, "key", "left")
+        .select("key.doc_id", "numbers", "rare_ids")
+        .mapInArrow(partial(_join_ids, frequent), "doc_id long, ids array<int>, packed binary")
     )
 
 
@@ -119,16 +123,19 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     Special tokens are spelled out. Null and unknown ids give nothing, and bytes that form no
     character give U+FFFD. The broadcast is the tokenizer's vocabulary.
     """
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(tokenizer.pieces()))
-    rows = encoded.drop("text").select(F.struct("*").withField("ids", F.lit(0)).alias("row"), "ids")
-    placed = rows.select("row", F.posexplode_outer("ids").alias("place", "id"))
-    text = F.make_valid_utf8(F.col("joined").cast("string"))
-    whole = _concatenate(placed.join(pieces, "id", "left"), F.col("row"))
-    return whole.select(F.col("row").withField("text", text).alias("row")).select("row.*").drop("ids")
+    pieces = encoded.sparkSession.sparkContext.broadcast(tokenizer.pieces())
 
+    @F.arrow_udf("binary")
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        counts, texts = ids.value_lengths().fill_null(0).to_numpy(), []
+        for start, end in bounded_ranges(counts, SLICE_BYTES):
+            matches = pc.index_in(ids[start:end].flatten(), pieces.value["id"])
+            data, offsets = raw_bytes(pieces.value["piece"].take(matches))
+            texts.append(binary_array(data, offsets[offsets_of(counts[start:end])]))
+        return pa.concat_arrays(texts)
 
-def _id_field(docs: DataFrame) -> str:
-    return f"doc_id {docs.select('doc_id').dtypes[0][1]}"
+    text = F.make_valid_utf8(join_pieces("ids").cast("string"))
+    return encoded.withColumn("text", text).drop("ids")
 
 
 def _encode_words(
@@ -139,58 +146,53 @@ def _encode_words(
     for batch in batches:
         tokenizer = tokenizer or Tokenizer.from_str(definition.value)
         encodings = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-        pieces = [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-        yield batch.append_column("piece", pa.array(pieces, pa.binary()))
-
-
-def _concatenate(placed: DataFrame, row: Column, compress: bool = False) -> DataFrame:
-    """Undo an outer explode: each `row`, its `piece`s `joined`, and the offsets of null pieces."""
-    first = F.when(F.coalesce("place", F.lit(0)) == 0, row).alias("row")
-    narrow = placed.select(first, "piece")
-    schema = StructType([narrow.schema["row"]]).add("joined", "binary")
-    join_runs = partial(_join_runs, compress=compress)
-    return narrow.mapInArrow(join_runs, schema.add("gaps", ArrayType(LongType())))
-
-
-def _join_runs(batches: Iterable[pa.RecordBatch], compress: bool) -> Iterator[pa.RecordBatch]:
-    finish = zstandard.ZstdCompressor(level=1).compress if compress else bytes
-
-    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows, pieces = pa.concat_batches(parts).columns
-        data, offsets = raw_bytes(pieces)
-        bounds = np.append(np.flatnonzero(rows.is_valid()), len(rows))
-        gaps = np.flatnonzero(pieces.is_null())
-        gap_counts, starts = np.diff(np.searchsorted(gaps, bounds)), offsets[bounds]
-        texts = pa.array([finish(data[a:b]) for a, b in zip(starts, starts[1:])], pa.binary())
-        gaps = list_array(offsets[gaps] - np.repeat(starts[:-1], gap_counts), gap_counts)
-        return pa.record_batch({"row": rows.take(bounds[:-1]), "joined": texts, "gaps": gaps})
-
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        size += batch.nbytes
-        if size >= SLICE_BYTES and len(firsts := np.flatnonzero(batch["row"].is_valid())):
-            yield joined([*held, batch.slice(0, firsts[-1])])
-            held, size, batch = [], 0, batch.slice(firsts[-1])
-        held.append(batch)
-    if held:
-        yield joined(held)
+        packed = [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+        yield batch.append_column("ids", pa.array(packed, pa.binary()))
+
+
+def _other_words(words: Column, frequent: Broadcast[pa.Table]) -> Column:
+    """The `words` that are not among the `frequent` ones, in order."""
+
+    @F.arrow_udf("array<string>")
+    def other_words(lists: pa.Array) -> pa.Array:
+        places = np.flatnonzero(pc.invert(pc.is_in(lists.flatten(), frequent.value["word"])))
+        counts = np.diff(places.searchsorted(offsets_of(lists.value_lengths().to_numpy())))
+        return list_array(lists.flatten().take(places), counts)
 
+    return other_words(words)
 
-def _fill_gaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decompress = zstandard.ZstdDecompressor().decompress
 
-    def filled(joined: bytes, gaps: list[int], fillings: list[bytes] | None) -> bytes:
-        known, parts, start = decompress(joined), [], 0
-        for gap, filling in zip(gaps, fillings or ()):
-            parts += known[start:gap], filling
-            start = gap
-        return b"".join([*parts, known[start:]])
+def _word_numbers(words: Column, frequent: Broadcast[pa.Table]) -> Column:
+    """Each word's row among the `frequent` ones, or -1.
 
+    This is all of a text that is shuffled. The numbers are laid out byte plane by byte plane, so
+    that their high bytes, which are mostly equal, compress away.
+    """
+
+    @F.arrow_udf("binary")
+    def word_numbers(lists: pa.Array) -> pa.Array:
+        numbers = pc.index_in(lists.flatten(), frequent.value["word"]).fill_null(-1).to_numpy()
+        as_bytes = numbers.view(np.uint8).reshape(-1, numbers.itemsize)
+        texts = np.split(as_bytes, np.cumsum(lists.value_lengths())[:-1])
+        return pa.array([text.T.tobytes() for text in texts], pa.binary())
+
+    return word_numbers(words)
+
+
+def _join_ids(
+    frequent: Broadcast[pa.Table], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, end in bounded_ranges(np.diff(raw_bytes(batch["joined"])[1]), SLICE_BYTES):
-            doc_ids, *columns = batch.slice(start, end - start).columns
-            packed = pa.array(map(filled, *[c.to_pylist() for c in columns]), pa.binary())
-            data, offsets = raw_bytes(packed)
-            ids = list_array(data.view(_ID).astype(np.int32), np.diff(offsets) // _ID.itemsize)
-            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "packed": packed})
+        planes, starts = raw_bytes(batch["numbers"])
+        for first, last in bounded_ranges(np.diff(starts), SLICE_BYTES):
+            bounds = starts[first : last + 1]
+            by_word = np.vstack([planes[a:b].reshape(4, -1).T for a, b in pairwise(bounds)])
+            rows = by_word.ravel().view(np.int32)
+            # The ids of the rare words follow the frequent ones, in the order of their places.
+            rows[rows < 0] = len(frequent.value) + np.arange(np.count_nonzero(rows < 0))
+            table = [*frequent.value["ids"].chunks, batch["rare_ids"][first:last].flatten()]
+            packed, offsets = raw_bytes(pa.concat_arrays(table).take(rows))
+            offsets = offsets[(bounds - bounds[0]) // rows.itemsize]
+            ids = list_array(packed.view(_ID).astype(np.int32), np.diff(offsets) // _ID.itemsize)
+            columns = {"doc_id": batch["doc_id"][first:last], "ids": ids}
+            yield pa.record_batch(columns | {"packed": binary_array(packed, offsets)})
