@@ -13,7 +13,7 @@ from pubimpact.llm.exact_dedup import drop_exact_duplicates
 from pubimpact.llm.jaccard_join import drop_near_duplicates
 from pubimpact.llm.mixing import lexical_variety, mix_sources
 from pubimpact.llm.stages import Stages
-from pubimpact.sources.folders import materialize
+from pubimpact.sources.folders import removing_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in `sf_dir`."""
     docs = queries.read_corpus_table(spark, sf_dir)
-    *filters, (_, last) = STAGES
-    with Stages(spark, "corpus") as written:
-        for _, stage in filters:
+    previous = None
+    for name, stage in STAGES:
+        written = Stages(spark, name)
+        with removing_scratch():
             docs = written.table(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = written
+    return docs

@@ -2,13 +2,15 @@
 
 A batch is a matrix of windows. Only the last `stride` positions of a window predict; the ones
 before them, which overlap the window before, are context. With a single head the key projection
-folds into that of the queries, and the output projection into that of the values.
+folds into that of the queries, and the output projection into that of the values. The softmax is
+factored: it picks a group of classes and then a class in it, so it evaluates two short rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import prod
+from itertools import pairwise
+from math import isqrt, prod
 from types import SimpleNamespace
 
 import numpy as np
@@ -31,6 +33,8 @@ class Network:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError("the stride must be from 1 to the length of a window")
+        if isqrt(self.classes) ** 2 != self.classes:
+            raise ValueError("the number of classes must be a square")
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Small random parameters."""
@@ -42,46 +46,45 @@ class Network:
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The natural log of the probability of each class in `targets` (windows by stride)."""
-        state = self._forward(self._named(parameters), windows)
-        chosen = state.odds[np.arange(targets.size), targets.ravel()]
-        return np.log(chosen / state.all_odds).reshape(targets.shape)
+        weights = self._named(parameters)
+        output = _FactoredSoftmax(weights, self._forward(weights, windows).final, targets.ravel())
+        return output.log_probabilities().reshape(targets.shape)
 
     def gradient(
         self, parameters: np.ndarray, windows: np.ndarray, targets: np.ndarray, real: np.ndarray
     ) -> np.ndarray:
         """The gradient of the mean cross-entropy of the `real` ones among `targets`."""
-        flat = np.empty_like(parameters)
+        flat = np.zeros_like(parameters)
         weights, slope = self._named(parameters), self._named(flat)
         state = self._forward(weights, windows)
-        share = (real.ravel() / real.sum()).astype(flat.dtype)
         by_window = (len(windows), self.stride, self.width)
 
-        d_logits = np.multiply(state.odds, (share / state.all_odds)[:, None], out=state.odds)
-        d_logits[np.arange(targets.size), targets.ravel()] -= share
-        slope.output[:], slope.bias[:] = state.final.T @ d_logits, _column_sums(d_logits)
-        d_final = d_logits @ weights.output.T
-        d_hidden = d_final @ weights.down.T
-        d_hidden *= state.hidden > 0
-        slope.down[:], slope.up[:] = state.hidden.T @ d_final, state.attended.T @ d_hidden
-        d_attended = d_final + d_hidden @ weights.up.T
-        slope.value[:] = state.mixed.T @ d_attended
-
-        d_mixed = (d_attended @ weights.value.T).reshape(by_window)
-        d_scores = d_mixed @ state.keys
-        d_scores -= _row_sums(d_scores * state.attention)[..., None]
+        output = _FactoredSoftmax(weights, state.final, targets.ravel())
+        d_stream = output.backward((real.ravel() / real.sum()).astype(flat.dtype), slope)
+        d_hidden = d_stream @ weights.down.T
+        d_hidden *= state.active
+        slope.down[:], slope.up[:] = state.hidden.T @ d_stream, (d_hidden.T @ state.attended).T
+        d_stream += d_hidden @ weights.up.T
+        slope.value[:] = state.mixed.T @ d_stream
+
+        d_mixed = (d_stream @ weights.value.T).reshape(by_window)
+        d_scores = d_mixed @ state.inputs.mT
+        d_scores -= _spread(_row_sums(d_scores * state.attention), d_scores)
         d_scores *= state.attention
         d_queries = (d_scores @ state.inputs).reshape(-1, self.width)
         slope.query[:] = state.own.T @ d_queries
-        d_inputs = state.attention.mT @ d_mixed + d_scores.mT @ state.queries
-        d_inputs[:, -self.stride :] += (d_attended + d_queries @ weights.query.T).reshape(by_window)
-
-        slope.position.flat = _column_sums(d_inputs.reshape(len(windows), -1))
-        cells = (windows[..., None] * self.width + np.arange(self.width)).ravel()
-        slope.embedding[:] = 0
-        np.add.at(slope.embedding.ravel(), cells, d_inputs.ravel())
+        d_stream += d_queries @ weights.query.T
+        d_inputs = state.attention.mT @ d_mixed
+        d_inputs += d_scores.mT @ state.queries
+        d_inputs[:, -self.stride :] += d_stream.reshape(by_window)
+
+        slope.position[:] = d_inputs.sum(axis=0)
+        cells = np.arange(slope.embedding.size).reshape(-1, self.width).take(windows, axis=0)
+        np.add.at(slope.embedding.ravel(), cells.ravel(), d_inputs.ravel())
         return flat
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
+        groups = isqrt(self.classes)
         return {
             "embedding": (self.embeddings, self.width),
             "position": (self.window, self.width),
@@ -89,35 +92,83 @@ class Network:
             "value": (self.width, self.width),
             "up": (self.width, self.hidden),
             "down": (self.hidden, self.width),
-            "output": (self.width, self.classes),
-            "bias": (self.classes,),
+            # The last row of an output matrix is its bias.
+            "group_output": (self.width + 1, groups),
+            "class_output": (groups, self.width + 1, groups),
         }
 
     def _named(self, flat: np.ndarray) -> SimpleNamespace:
-        shapes = self._shapes()
-        parts = np.split(flat, np.cumsum([prod(shape) for shape in shapes.values()])[:-1])
-        return SimpleNamespace(**{n: p.reshape(s) for (n, s), p in zip(shapes.items(), parts)})
+        named = SimpleNamespace()
+        for name, shape in self._shapes().items():
+            setattr(named, name, flat[: prod(shape)].reshape(shape))
+            flat = flat[prod(shape) :]
+        return named
 
     def _forward(self, weights: SimpleNamespace, windows: np.ndarray) -> SimpleNamespace:
         state = SimpleNamespace(inputs=weights.embedding.take(windows, axis=0))
         state.inputs += weights.position
-        state.keys = np.ascontiguousarray(state.inputs.mT)
         state.own = state.inputs[:, -self.stride :].reshape(-1, self.width)
         state.queries = (state.own @ weights.query).reshape(len(windows), self.stride, -1)
 
-        state.attention = _bounded_exp(state.queries @ state.keys)
+        state.attention = _bounded_exp(state.queries @ state.inputs.mT)
         state.attention *= np.tri(self.stride, self.window, self.window - self.stride, np.float32)
-        state.attention /= _row_sums(state.attention)[..., None]
+        state.attention /= _spread(_row_sums(state.attention), state.attention)
         state.mixed = (state.attention @ state.inputs).reshape(-1, self.width)
-        state.attended = state.own + state.mixed @ weights.value
-
-        state.hidden = np.maximum(state.attended @ weights.up, 0)
-        state.final = state.attended + state.hidden @ weights.down
-        state.odds = _bounded_exp(state.final @ weights.output + weights.bias)
-        state.all_odds = _row_sums(state.odds)
+        state.attended = state.mixed @ weights.value
+        state.attended += state.own
+
+        state.hidden = state.attended @ weights.up
+        state.active = (state.hidden > 0).astype(np.float32)
+        state.hidden *= state.active
+        state.final = state.hidden @ weights.down
+        state.final += state.attended
         return state
 
 
+class _FactoredSoftmax:
+    """The choice of each target's group and of its class there. Rows are sorted by group."""
+
+    def __init__(self, weights: SimpleNamespace, final: np.ndarray, targets: np.ndarray) -> None:
+        groups = len(weights.class_output)
+        self._order = targets.astype(np.min_scalar_type(groups**2)).argsort(kind="stable")
+        self._back = np.empty_like(self._order)
+        self._back[self._order] = np.arange(len(targets))
+        self._final, targets = final.take(self._order, axis=0), targets.take(self._order)
+        bounds = targets.searchsorted(groups * np.arange(groups + 1)).tolist()
+        self._groups = [slice(start, end) for start, end in pairwise(bounds)]
+        shared = weights.group_output[None].repeat(groups, axis=0)
+        self._matrices = np.concatenate([shared, weights.class_output], axis=2)
+
+        logits = np.empty((len(targets), 2 * groups), final.dtype)
+        for rows, matrix in zip(self._groups, self._matrices[:, :-1]):
+            np.dot(self._final[rows], matrix, out=logits[rows])
+        logits += self._matrices[:, -1].repeat(np.diff(bounds), axis=0)
+        self._odds = _bounded_exp(logits).reshape(-1, groups)
+        self._all_odds = _row_sums(self._odds)
+        choices = np.column_stack(np.divmod(np.arange(groups**2), groups)).take(targets, axis=0)
+        self._chosen = np.arange(0, logits.size, groups) + choices.ravel()
+
+    def log_probabilities(self) -> np.ndarray:
+        """For every target, in the order given."""
+        both = np.log(self._odds.take(self._chosen) / self._all_odds)
+        return (both[::2] + both[1::2]).take(self._back)
+
+    def backward(self, shares: np.ndarray, slope: SimpleNamespace) -> np.ndarray:
+        """Fill in the output's part of `slope`, and return the gradient of its input."""
+        self._odds.ravel()[self._chosen] -= self._all_odds
+        self._odds *= _spread(shares.take(self._order).repeat(2) / self._all_odds, self._odds)
+        errors, ones = self._odds.reshape(len(shares), -1), np.ones_like(shares)
+        d_matrices, d_final = np.empty_like(self._matrices), np.empty_like(self._final)
+        for rows, matrix, d_matrix in zip(self._groups, self._matrices[:, :-1], d_matrices):
+            np.dot(self._final[rows].T, errors[rows], out=d_matrix[:-1])
+            np.dot(ones[rows], errors[rows], out=d_matrix[-1])
+            np.dot(errors[rows], matrix.T, out=d_final[rows])
+        groups = len(d_matrices)
+        slope.group_output[:] = d_matrices[..., :groups].sum(axis=0)
+        slope.class_output[:] = d_matrices[..., groups:]
+        return d_final.take(self._back, axis=0)
+
+
 class Adam:
     """Gradient descent with running moments, on its own copy of the `parameters`."""
 
@@ -139,14 +190,13 @@ class Adam:
 
 
 def _bounded_exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
 
 
-# As products with ones, these sums are several times faster than reductions over a short axis.
+# Numpy reduces and broadcasts slowly along a short axis. These two do the same in one pass.
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape[:-1])
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
 
 
-def _column_sums(values: np.ndarray) -> np.ndarray:
-    return np.ones(len(values), values.dtype) @ values
+def _spread(per_row: np.ndarray, like: np.ndarray) -> np.ndarray:
+    return per_row.repeat(like.shape[-1]).reshape(like.shape)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -46,14 +46,23 @@ _WORD = r"(?!\z)\s*+\S*+(?:(?<=\p{IsWhite_Space})\s++\S*+)*+"
 # The bytes that byte-level BPE spells as themselves. The others are numbered from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_ID = np.dtype("<u4")
+# What a text is found again by. It is narrower than a row key, as it goes with every rare word.
+_TEXT = ["doc", "variant"]
+
+# Arrays of words or ids are joined in slices of this many elements, and words encoded in these.
+_JOIN_SLICE = 2**20
+_ENCODE_SLICE = 1000
 
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A byte-level BPE tokenizer, as the JSON `definition` that the tokenizers library reads."""
+    """A byte-level BPE tokenizer, as the JSON `definition` that the tokenizers library reads.
+
+    Its ids travel in `id_type`, the narrowest type that holds them.
+    """
 
     definition: str
+    id_type: np.dtype
 
     @classmethod
     def from_file(cls, path: str | Path) -> ByteBpe:
@@ -67,7 +76,9 @@ class ByteBpe:
         )
         if not by_word or splitter["add_prefix_space"] or settings["normalizer"] or reaches_out:
             raise ValueError(f"{path} is no byte-level tokenizer that encodes words separately")
-        return cls(json.dumps(settings))
+        definition = json.dumps(settings)
+        last_id = max(Tokenizer.from_str(definition).get_vocab().values())
+        return cls(definition, np.min_scalar_type(last_id))
 
     def pieces(self) -> pa.RecordBatch:
         """The bytes `piece` of every `id`."""
@@ -92,28 +103,31 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, frequent_words: int = FREQUENT_W
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).select(
-        # Narrower than a row key, as it goes through the shuffle with every rare word.
-        F.struct("doc_id", F.xxhash64("text").alias("variant")).alias("key"),
+        "doc_id",
+        F.zeroifnull("doc_id").alias("doc"),
+        F.xxhash64("text").alias("variant"),
         F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_WORD), 0).alias("words"),
     )
     with Stages(spark, "words") as stages:
         counted = texts.select(F.explode_outer("words").alias("word")).groupBy("word").count()
-        encode_words = partial(_encode_words, spark.sparkContext.broadcast(tokenizer.definition))
+        definition = spark.sparkContext.broadcast(tokenizer.definition)
+        encode_words = partial(_encode_words, definition, tokenizer.id_type)
         table = counted.dropna().mapInArrow(encode_words, "word string, count long, ids binary")
         frequent, rare = split_by_frequency(stages.table(table), frequent_words)
         frequent = frequent.toArrow().sort_by([("count", "descending")]).drop_columns("count")
         frequent = spark.sparkContext.broadcast(frequent)
 
         placed = F.posexplode_outer(_other_words(F.col("words"), frequent)).alias("place", "word")
-        rare_ids = stages.table(texts.select("key", placed).join(rare, "word").drop("word"))
+        rare_ids = stages.table(texts.select(*_TEXT, placed).join(rare, "word").drop("word"))
         in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
-        by_text = rare_ids.repartition("key").groupBy("key").agg(in_order)
+        by_text = rare_ids.repartition(*_TEXT).groupBy(_TEXT).agg(in_order)
         rare_ids = Stages(spark, "ids").table(by_text)
+    join_ids = partial(_join_ids, frequent, tokenizer.id_type)
     return (
-        texts.select("key", _word_numbers(F.col("words"), frequent).alias("numbers"))
-        .join(rare_ids, "key", "left")
-        .select("key.doc_id", "numbers", "rare_ids")
-        .mapInArrow(partial(_join_ids, frequent), "doc_id long, ids array<int>, packed binary")
+        texts.select("doc_id", *_TEXT, _word_numbers(F.col("words"), frequent).alias("numbers"))
+        .join(rare_ids, _TEXT, "left")
+        .select("doc_id", "numbers", "rare_ids")
+        .mapInArrow(join_ids, "doc_id long, ids array<int>, packed binary")
     )
 
 
@@ -125,41 +139,53 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """
     pieces = encoded.sparkSession.sparkContext.broadcast(tokenizer.pieces())
 
-    @F.arrow_udf("binary")
-    def join_pieces(ids: pa.Array) -> pa.Array:
-        counts, texts = ids.value_lengths().fill_null(0).to_numpy(), []
-        for start, end in bounded_ranges(counts, SLICE_BYTES):
-            matches = pc.index_in(ids[start:end].flatten(), pieces.value["id"])
-            data, offsets = raw_bytes(pieces.value["piece"].take(matches))
-            texts.append(binary_array(data, offsets[offsets_of(counts[start:end])]))
-        return pa.concat_arrays(texts)
+    def join_pieces(ids: pa.Array, offsets: np.ndarray) -> pa.Array:
+        data, starts = raw_bytes(pieces.value["piece"].take(pc.index_in(ids, pieces.value["id"])))
+        return binary_array(data, starts[offsets])
 
-    text = F.make_valid_utf8(join_pieces("ids").cast("string"))
+    text = F.make_valid_utf8(_over_elements(F.col("ids"), join_pieces, "binary").cast("string"))
     return encoded.withColumn("text", text).drop("ids")
 
 
+def _over_elements(
+    arrays: Column, function: Callable[[pa.Array, np.ndarray], pa.Array], result_type: str
+) -> Column:
+    """A value for each of `arrays`, made by `function` from their elements and offsets."""
+
+    @F.arrow_udf(result_type)
+    def in_slices(lists: pa.Array) -> pa.Array:
+        counts = lists.value_lengths().fill_null(0).to_numpy()
+        ranges = bounded_ranges(counts, _JOIN_SLICE)
+        parts = (function(lists[a:b].flatten(), offsets_of(counts[a:b])) for a, b in ranges)
+        result = pa.concat_arrays(list(parts))
+        # Workers are reused, and an idle one would otherwise hold on to all that it has freed.
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return in_slices(arrays)
+
+
 def _encode_words(
-    definition: Broadcast[str], batches: Iterable[pa.RecordBatch]
+    definition: Broadcast[str], id_type: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = None
     for batch in batches:
         tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-        encodings = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-        packed = [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-        yield batch.append_column("ids", pa.array(packed, pa.binary()))
+        for part in pa.table(batch).to_batches(_ENCODE_SLICE):
+            found = tokenizer.encode_batch_fast(part["word"].to_pylist(), add_special_tokens=False)
+            packed = [np.array(encoding.ids, id_type).tobytes() for encoding in found]
+            yield part.append_column("ids", pa.array(packed, pa.binary()))
 
 
 def _other_words(words: Column, frequent: Broadcast[pa.Table]) -> Column:
     """The `words` that are not among the `frequent` ones, in order."""
 
-    @F.arrow_udf("array<string>")
-    def other_words(lists: pa.Array) -> pa.Array:
-        places = np.flatnonzero(pc.invert(pc.is_in(lists.flatten(), frequent.value["word"])))
-        counts = np.diff(places.searchsorted(offsets_of(lists.value_lengths().to_numpy())))
-        return list_array(lists.flatten().take(places), counts)
+    def other_words(elements: pa.Array, offsets: np.ndarray) -> pa.Array:
+        places = np.flatnonzero(pc.invert(pc.is_in(elements, frequent.value["word"])))
+        return list_array(elements.take(places), np.diff(places.searchsorted(offsets)))
 
-    return other_words(words)
+    return _over_elements(words, other_words, "array<string>")
 
 
 def _word_numbers(words: Column, frequent: Broadcast[pa.Table]) -> Column:
@@ -169,18 +195,16 @@ def _word_numbers(words: Column, frequent: Broadcast[pa.Table]) -> Column:
     that their high bytes, which are mostly equal, compress away.
     """
 
-    @F.arrow_udf("binary")
-    def word_numbers(lists: pa.Array) -> pa.Array:
-        numbers = pc.index_in(lists.flatten(), frequent.value["word"]).fill_null(-1).to_numpy()
-        as_bytes = numbers.view(np.uint8).reshape(-1, numbers.itemsize)
-        texts = np.split(as_bytes, np.cumsum(lists.value_lengths())[:-1])
+    def word_numbers(elements: pa.Array, offsets: np.ndarray) -> pa.Array:
+        numbers = pc.index_in(elements, frequent.value["word"]).fill_null(-1).to_numpy()
+        texts = np.split(numbers.view(np.uint8).reshape(-1, numbers.itemsize), offsets[1:-1])
         return pa.array([text.T.tobytes() for text in texts], pa.binary())
 
-    return word_numbers(words)
+    return _over_elements(words, word_numbers, "binary")
 
 
 def _join_ids(
-    frequent: Broadcast[pa.Table], batches: Iterable[pa.RecordBatch]
+    frequent: Broadcast[pa.Table], id_type: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         planes, starts = raw_bytes(batch["numbers"])
@@ -191,8 +215,13 @@ def _join_ids(
             # The ids of the rare words follow the frequent ones, in the order of their places.
             rows[rows < 0] = len(frequent.value) + np.arange(np.count_nonzero(rows < 0))
             table = [*frequent.value["ids"].chunks, batch["rare_ids"][first:last].flatten()]
-            packed, offsets = raw_bytes(pa.concat_arrays(table).take(rows))
-            offsets = offsets[(bounds - bounds[0]) // rows.itemsize]
-            ids = list_array(packed.view(_ID).astype(np.int32), np.diff(offsets) // _ID.itemsize)
-            columns = {"doc_id": batch["doc_id"][first:last], "ids": ids}
-            yield pa.record_batch(columns | {"packed": binary_array(packed, offsets)})
+            data, offsets = raw_bytes(pa.concat_arrays(table).take(rows))
+            offsets = offsets[(bounds - bounds[0]) // rows.itemsize] // id_type.itemsize
+            ids = data.view(id_type).astype("<i4")
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][first:last],
+                    "ids": list_array(ids, np.diff(offsets)),
+                    "packed": binary_array(ids, offsets),
+                }
+            )

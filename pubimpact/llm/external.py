@@ -20,7 +20,7 @@ class Storage:
     @property
     def block_rows(self) -> int:
         """How many rows a scan handles at a time."""
-        return max(self.memory_rows // 8, 2)
+        return max(self.memory_rows // 32, 2)
 
     def blocks(self, count: int) -> Iterator[slice]:
         """The slices in which to scan `count` rows."""
@@ -78,42 +78,49 @@ class SpillingQueue:
 
     def __init__(self, storage: Storage, capacity: int) -> None:
         self._storage, self._capacity = storage, capacity
+        self._arrivals: list[np.ndarray] = []
         self._in_memory: list[np.ndarray] = []
         self._on_disk: list[np.ndarray] = []
         self._free_disk: np.ndarray | None = None
 
     def __bool__(self) -> bool:
-        return bool(self._in_memory or self._on_disk)
+        return bool(self._arrivals or self._in_memory or self._on_disk)
 
     def push(self, rows: np.ndarray) -> None:
         """Add `rows`, in any order."""
-        if not len(rows):
-            return
-        runs, size = [rows], len(rows)
-        spill = size + sum(map(len, self._in_memory)) > self._storage.memory_rows
-        while self._in_memory and (spill or len(self._in_memory[-1]) <= 2 * size):
+        if len(rows):
+            self._arrivals.append(rows)
+        if sum(map(len, self._arrivals + self._in_memory)) > self._storage.memory_rows:
+            self._form_run(spill=True)
+
+    def _form_run(self, spill: bool) -> None:
+        runs, self._arrivals = self._arrivals, []
+        size = sum(map(len, runs))
+        while self._in_memory and (spill or len(self._in_memory[-1]) <= size):
             runs.append(self._in_memory.pop())
             size += len(runs[-1])
         if not spill:
             self._in_memory.append(_merged(runs))
             return
         if self._free_disk is None:
-            self._free_disk = self._storage.zeros(self._capacity, rows.shape[1])
+            self._free_disk = self._storage.zeros(self._capacity, runs[0].shape[1])
         run, self._free_disk = np.split(self._free_disk, [size])
         run[:] = _merged(runs)
         self._on_disk.append(run)
 
     def peek(self, count: int) -> np.ndarray:
-        """The smallest rows in order: at least one, and at most `count`."""
+        """The smallest rows in order: at least one, and at most `count` of each run."""
+        if self._arrivals:
+            self._form_run(spill=False)
         runs = self._in_memory + self._on_disk
         depth = min(count, self._storage.memory_rows // len(runs) + 1)
         if bounds := [run[depth - 1, 0] for run in runs if len(run) > depth]:
             bound = min(bounds)
             runs = [run[: run[:depth, 0].searchsorted(bound, "right")] for run in runs]
-        return _merged(runs)[:count]
+        return _merged(runs)
 
     def drop_through(self, key: int) -> None:
-        """Remove every row up to the one that starts with `key`."""
+        """Remove the rows last peeked at, up to the one that starts with `key`."""
         for runs in (self._in_memory, self._on_disk):
             remaining = [run for run in runs if run[-1, 0] > key]
             runs[:] = [run[run[:, 0].searchsorted(key, "right") :] for run in remaining]
@@ -121,4 +128,5 @@ class SpillingQueue:
 
 def _merged(runs: list[np.ndarray]) -> np.ndarray:
     rows = np.concatenate(runs)
-    return rows.take(rows[:, 0].argsort(kind="stable"), axis=0)
+    keys = rows[:, 0].copy()
+    return rows if (keys[:-1] < keys[1:]).all() else rows.take(keys.argsort(kind="stable"), axis=0)

@@ -14,7 +14,7 @@ beyond the memory limit are mapped files, which are read by position.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -24,6 +24,12 @@ from pubimpact.llm.external import SpillingQueue, Storage
 _ARRIVAL_BITS = 32
 MAX_SYMBOLS = 2**31
 
+# The arrival of a suffix that joins its batch without passing through the queue: after all others.
+_EARLY = 2**_ARRIVAL_BITS - 1
+
+# A sweep takes at least about this many batches, so that few suffixes are early.
+_BATCHES = 128
+
 
 def sort_suffixes(
     text: np.ndarray, alphabet: int, cap: int, storage: Storage
@@ -74,10 +80,8 @@ def _name_stretches(
     seeds = (np.column_stack([valleys[part]] * 2) for part in storage.blocks(len(valleys)))
     names, distinct = storage.zeros(len(valleys), dtype=np.int32), 0
     last_start, last_length = 0, 0
-    found = (
-        rows[induced & (rows[:, 0] > 0) & (text[rows[:, 0] - 1] > text[rows[:, 0]]), 0]
-        for rows, induced in _induce(text, alphabet, seeds, 0, storage)
-    )
+    rising = (rows[:, 0][induced] for rows, induced in _induce(text, alphabet, seeds, 0, storage))
+    found = (starts.compress(text.take(starts - 1) > text.take(starts)) for starts in rising)
     ascending = storage.gather(found)[::-1]
     for part in storage.blocks(len(ascending)):
         starts = ascending[part]
@@ -102,7 +106,9 @@ def _induce(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All suffixes in descending order, and which of them are rising, from the valleys."""
     upwards = _sweep(text, alphabet, valleys, cap, storage, upwards=True)
-    falling = storage.gather(rows[new | (rows[:, 0] == len(text) - 1)] for rows, new in upwards)
+    falling = storage.gather(
+        rows.compress(induced | (rows[:, 0] == len(text) - 1), axis=0) for rows, induced in upwards
+    )
     return _sweep(text, alphabet, _turned(falling, storage), cap, storage, upwards=False)
 
 
@@ -122,8 +128,10 @@ def _sweep(
     """
 
     def lanes_of(positions: np.ndarray) -> np.ndarray:
-        symbols = text[positions].astype(np.int64)
-        return 2 * (symbols if upwards else alphabet - 1 - symbols)
+        symbols = text.take(positions).astype(np.int64)
+        lanes = 2 * (symbols if upwards else alphabet - 1 - symbols)
+        lanes[positions < 0] = -1
+        return lanes
 
     queue, arrived = SpillingQueue(storage, len(text)), 0
     for block in given:
@@ -132,25 +140,65 @@ def _sweep(
         arrived += len(block)
 
     prefixes = _Prefixes(text, alphabet, cap, storage) if cap else None
-    left, batch = 0, storage.block_rows
+    left, batch = 0, min(len(text) // _BATCHES + 16, storage.block_rows)
     while queue:
-        rows = queue.peek(batch)
+        rows, child = _with_early_suffixes(queue.peek(batch), lanes_of, storage.block_rows)
         lanes, entered = rows[:, 0] >> _ARRIVAL_BITS, lanes_of(rows[:, 1] - 1)
-        enters = (entered >= lanes) & (rows[:, 1] > 0)
-        ahead = lanes <= np.minimum.accumulate(np.where(enters, entered, 2 * alphabet))
-        count = int(np.count_nonzero(ahead))
+        enters = entered >= lanes
+        blocking = np.where(enters & (child == len(rows)), entered, 2 * alphabet)
+        count = int(np.count_nonzero(lanes <= np.minimum.accumulate(blocking)))
+        if rows[count - 1, 0] == blocking[:count].min() << _ARRIVAL_BITS | _EARLY:
+            # The early suffixes of this lane may have to wait for one that goes through the queue.
+            count = int(rows[:, 0].searchsorted(rows[count - 1, 0]))
         rows, lanes = rows[:count], lanes[:count]
         queue.drop_through(rows[-1, 0])
 
         keys = np.sort((entered[:count] << _ARRIVAL_BITS | np.arange(count))[enters[:count]])
-        parents = keys % 2**_ARRIVAL_BITS
-        shared = np.zeros_like(keys)
+        parents, shared = keys & _EARLY, np.zeros_like(keys)
         if prefixes:
             rows[:, 2] = prefixes.settle(lanes, rows[:, 1], rows[:, 2])
             shared = prefixes.induce(rows[:, 2], left, parents, keys >> _ARRIVAL_BITS)
-        queue.push(np.column_stack([keys + left, rows[parents, 1] - 1, shared]))
-        yield rows[:, 1:], lanes % 2 == 0
-        left, batch = left + count, min(batch // 2 + count + 32, storage.block_rows)
+        induced = np.column_stack([keys + left, rows[:, 1].take(parents) - 1, shared])
+        queue.push(induced.compress(child.take(parents) >= count, axis=0))
+        yield rows[:, 1:], lanes & 1 == 0
+        left += count
+
+
+def _with_early_suffixes(
+    rows: np.ndarray, lanes_of: Callable[[np.ndarray], np.ndarray], most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A batch with up to about `most` suffixes that it induces into its own lanes, in order.
+
+    Through the queue each of them would end a batch, and with a large alphabet few suffixes could
+    leave at once. Also returned: for each row, that of the suffix it induces, or the row count.
+    """
+    last_lane, levels, parents = rows[-1, 0] >> _ARRIVAL_BITS, [rows], []
+    total = len(rows)
+    if last_lane == rows[0, 0] >> _ARRIVAL_BITS:
+        return rows, np.full(total, total)
+    while len(level := levels[-1]) and total <= len(rows) + most:
+        entered = lanes_of(level[:, 1] - 1)
+        early = np.flatnonzero((entered >= level[:, 0] >> _ARRIVAL_BITS) & (entered < last_lane))
+        keys, unknown = entered[early] << _ARRIVAL_BITS | _EARLY, np.full(len(early), -1)
+        levels.append(np.column_stack([keys, level[early, 1] - 1, unknown]))
+        parents.append(total - len(level) + early)
+        total += len(early)
+    child = np.full(total, total)
+    if total == len(rows):
+        return rows, child
+
+    # Within a lane they follow their parents, so each is ranked by its chain of ancestors.
+    everyone, parents = np.concatenate(levels), np.concatenate(parents)
+    kin = np.concatenate([parents[parents < len(rows)], np.arange(len(rows), total)])
+    ancestor = kin.searchsorted(np.concatenate([parents[parents < len(rows)], parents]))
+    distinct, rank = np.unique(everyone[kin, 0], return_inverse=True)
+    while len(distinct) < len(kin):
+        distinct, rank = np.unique(rank * len(kin) + rank[ancestor], return_inverse=True)
+        ancestor = ancestor[ancestor]
+    early = len(rows) + rank[-len(parents) :].argsort()
+    order = np.insert(np.arange(len(rows)), rows[:, 0].searchsorted(everyone[early, 0]), early)
+    child[parents[early - len(rows)]] = np.flatnonzero(order >= len(rows))
+    return everyone.take(order, axis=0), child.take(order)
 
 
 class _Prefixes:
@@ -165,11 +213,11 @@ class _Prefixes:
         self._low_ranks, self._lows = np.zeros(0, np.int64), np.zeros(0, np.min_scalar_type(cap))
 
     def settle(self, lanes: np.ndarray, positions: np.ndarray, carried: np.ndarray) -> np.ndarray:
-        """Carried values hold within a lane. The first suffix of a lane is compared directly."""
+        """Carried values hold within a lane. Its first suffix, and an early one, is compared."""
         earlier, others = _shifted(lanes, self._last_lane), _shifted(positions, self._last_position)
         self._last_lane, self._last_position = lanes[-1], positions[-1]
         shared = np.where(lanes == earlier, carried, 0)
-        if len(seams := np.flatnonzero(lanes ^ earlier == 1)):
+        if len(seams := np.flatnonzero((lanes ^ earlier == 1) | (shared < 0))):
             limits = np.full(len(seams), self._cap)
             shared[seams] = _common_prefix(self._text, positions[seams], others[seams], limits)
         return shared

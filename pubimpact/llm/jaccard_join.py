@@ -4,7 +4,7 @@
 2. A class that has too many shingles of its very own to reach the threshold is set aside.
 3. The pigeonhole index says which lists of classes each remaining class must be compared with.
 4. Classes that read the same lists are packed into blocks. Every two blocks that share a list
-   form a tile, in which all intersections are counted on the words themselves.
+   meet in a tile, in which all intersections are counted on the words themselves.
 
 No step can lose a link, and none makes a row per pair of documents. A crowd of near copies is
 first compared with one of its blocks only. What that connects need not be compared again, so the
@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubimpact.llm import batches as arrays
@@ -81,7 +81,10 @@ def jaccard_components(
         signatures = sets.select("node", "text").mapInArrow(sign, SIGNATURES)
         lookups = stages.table(cheapest_lookups(signatures, stages.table(shared_lists(signatures))))
         entries = stages.table(_list_entries(signatures, lookups))
-        verify = partial(_verified, sets, shingle_words, percent)
+
+        def verify(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+            tiles = _tiles(sets, blocks, pairs, block_sets)
+            return tiles.mapInArrow(partial(_verify, shingle_words, percent), TILE_SUMMARY)
 
         families = entries.groupBy("node").agg(F.min("first").alias("family"))
         families = families.join(sets.select("node", "size", F.lit(False).alias("settled")), "node")
@@ -149,15 +152,17 @@ def _load() -> Column:
 
 
 def _block(share: Column) -> Column:
-    return F.xxhash64("family", "settled", share.cast("long"))
+    """A block is named with its load first, so of two blocks the greater is the heavier."""
+    name = F.xxhash64("family", "settled", share.cast("long")).alias("name")
+    return F.struct(F.ceil(F.col("load") / F.col("shares")).alias("load"), name)
 
 
 def _place_in_blocks(families: DataFrame, block_sets: int, stages: Stages) -> DataFrame:
     """Divide each `family` of nodes into as many `shares` as it fills blocks, and add `block`."""
     families, family = stages.table(families), ["family", "settled"]
-    shares = families.groupBy(family).agg(F.ceil(_load() / block_sets).alias("shares"))
-    block = _block(F.pmod(F.xxhash64("node"), F.col("shares")))
-    return stages.table(join_summary(families, shares, family).withColumn("block", block))
+    loaded = join_summary(families, families.groupBy(family).agg(_load().alias("load")), family)
+    shared = loaded.withColumn("shares", F.ceil(F.col("load") / block_sets))
+    return stages.table(shared.withColumn("block", _block(F.pmod(F.xxhash64("node"), "shares"))))
 
 
 def _settled(placed: DataFrame, summaries: DataFrame, block_sets: int) -> DataFrame:
@@ -184,29 +189,35 @@ def _blocks_sharing_a_list(entries: DataFrame, placed: DataFrame, stages: Stages
         readers.join(members.drop("block").distinct(), LIST)
         .where((F.col("own") != F.col("group")) | (F.col("own") == -1))
         .join(members, [*LIST, "group"])
-        .select(F.least("reader", "block"), F.greatest("reader", "block"))
+        .select("reader", "block")
     )
 
 
-def _verified(
-    sets: DataFrame, shingle_words: int, percent: int, placed: DataFrame, pairs: DataFrame
-) -> DataFrame:
-    """Summaries of the links between the two blocks of each of `pairs`, or within the one."""
+def _tiles(sets: DataFrame, placed: DataFrame, pairs: DataFrame, block_sets: int) -> DataFrame:
+    """The `sets` of a block, then from `split` on those of its partners; 0 for a block alone.
+
+    The heavier block of a pair is its host. A host's guests are bundled up to the size of a block,
+    so a large block is not copied once for each of many small partners.
+    """
+    pairs = pairs.toDF("a", "b").select(F.greatest("a", "b"), F.least("a", "b"))
+    pairs = pairs.toDF("host", "guest").distinct()
+    bundles = F.ceil(F.sum("guest.load").over(Window.partitionBy("host")) / block_sets)
+    alone = F.col("host") == F.col("guest")
+    tile, is_host = ["host", "bundle"], F.col("block") == F.col("host")
+    parts = pairs.withColumn("bundle", F.when(alone, -1).otherwise(F.pmod("guest.name", bundles)))
+    parts = parts.select(*tile, F.explode(F.array("host", "guest")).alias("block")).distinct()
+
     blocks = sets.join(placed.select("node", "block"), "node").groupBy("block")
-    blocks = blocks.agg(F.collect_list(F.struct("node", "copies", "text")))
-    alone = F.col("left") == F.col("right")
+    blocks = blocks.agg(F.collect_list(F.struct("node", "copies", "text")).alias("sets"))
+    hosts, guests = (
+        F.flatten(F.collect_list(F.when(side, F.col("sets")))) for side in (is_host, ~is_host)
+    )
+    split = F.when(F.col("bundle") < 0, 0).otherwise(F.size(hosts))
     return (
-        pairs.toDF("left", "right")
-        .distinct()
-        .join(blocks.toDF("left", "left_sets"), "left")
-        .join(blocks.toDF("right", "right_sets"), "right")
-        .repartition(shuffle_partitions(sets.sparkSession), "left", "right")
-        .select(
-            F.when(alone, F.col("left_sets")).otherwise(F.concat("left_sets", "right_sets")),
-            F.when(alone, 0).otherwise(F.size("left_sets")),
-        )
-        .toDF("sets", "split")
-        .mapInArrow(partial(_verify, shingle_words, percent), TILE_SUMMARY)
+        parts.join(blocks, "block")
+        .repartition(shuffle_partitions(sets.sparkSession), *tile)
+        .groupBy(tile)
+        .agg(F.concat(hosts, guests).alias("sets"), split.alias("split"))
     )
 
 

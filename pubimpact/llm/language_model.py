@@ -10,14 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.llm.attention import Adam, Network
-from pubimpact.llm.batches import expand_ranges, owners_of, raw_bytes
+from pubimpact.llm.batches import bounded_ranges, expand_ranges, offsets_of, owners_of, raw_bytes
+from pubimpact.llm.subwords import id_type
 from pubimpact.llm.sums import sum_partitions
 
 # The percent of the sequences that each phase reads, and its learning rate. The first is short,
@@ -26,6 +30,9 @@ PHASES = ((4, 0.02), (16, 0.01), (40, 0.005), (40, 0.002))
 
 _WINDOWS_PER_BATCH = 256
 
+# Windows are laid out, and shuffled for training, for this many bytes of ids at a time.
+_SLICE_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -44,9 +51,7 @@ class LanguageModel:
     def untrained(cls, counts: np.ndarray, network: Network, seed: int = 0) -> LanguageModel:
         """A model for subwords with these `counts`. Neighbouring ids share a class."""
         mass = counts + 0.01
-        middle = (np.cumsum(mass) - mass / 2) / mass.sum()
-        class_of = np.unique((middle * network.classes).astype(int), return_inverse=True)[1]
-        network = replace(network, classes=int(class_of[-1]) + 1)
+        class_of = _equal_classes(mass, network.classes)
         # Frequent subwords have an embedding of their own, and the others share the last one.
         rank = np.argsort(np.argsort(-counts, kind="stable"))
         embedding_of = np.minimum(rank, network.embeddings - 1)
@@ -57,9 +62,10 @@ class LanguageModel:
         """The log10 probability of each sequence. Every token is scored in exactly one window."""
         totals = np.zeros(len(sequences))
         for owners, windows, targets, real in self.batches(sequences):
-            classes = self.class_of[targets]
+            classes = self.class_of.take(targets)
             scores = self.network.log_probabilities(self.parameters, windows, classes)
-            np.add.at(totals, owners, ((scores + self.log_share_of_class[targets]) * real).sum(1))
+            scores = scores + self.log_share_of_class.take(targets)
+            np.add.at(totals, owners, np.einsum("ij,ij->i", scores, real))
         return totals / np.log(10)
 
     def batches(
@@ -70,22 +76,35 @@ class LanguageModel:
         data, offsets = raw_bytes(sequences)
         ids = data.view(id_type(len(self.class_of)))
         offsets = offsets // ids.itemsize
-        counts = -(-np.diff(offsets) // stride)
-        owners = owners_of(counts)
-        first_targets = offsets[owners] + stride * expand_ranges(np.zeros_like(counts), counts)
-        order = shuffle.permutation(len(owners)) if shuffle else np.arange(len(owners))
-        for start in range(0, len(order), _WINDOWS_PER_BATCH):
-            chosen = order[start : start + _WINDOWS_PER_BATCH]
-            owner = owners[chosen]
-            places = first_targets[chosen, None] + np.arange(stride - window - 1, stride)
-            inside = (places >= offsets[owner, None]) & (places < offsets[owner + 1, None])
-            tokens = np.where(inside, ids.take(places, mode="clip"), end).astype(np.intp)
-            yield owner, self.embedding_of[tokens[:, :-1]], tokens[:, -stride:], inside[:, -stride:]
-
-
-def id_type(vocabulary_size: int) -> np.dtype:
-    """The type in which the ids of a sequence are packed into a binary value."""
-    return np.min_scalar_type(vocabulary_size).newbyteorder("<")
+        counts, context = -(-np.diff(offsets) // stride), window - stride + 1
+        # Every sequence is laid out between its padding, so that a window is a plain slice.
+        begins = offsets_of(context + counts * stride)
+        tokens = np.full(begins[-1] + window + 1, end, ids.dtype)
+        for begin, (first, last) in zip(begins + context, pairwise(offsets)):
+            tokens[begin : begin + last - first] = ids[first:last]
+        tokens = sliding_window_view(tokens, window + 1)
+
+        owners, passed = owners_of(counts), stride * expand_ranges(np.zeros_like(counts), counts)
+        plan = np.column_stack([owners, begins[owners] + passed, np.diff(offsets)[owners] - passed])
+        if shuffle:
+            plan = plan.take(shuffle.permutation(len(plan)), axis=0)
+        for start in range(0, len(plan), _WINDOWS_PER_BATCH):
+            owner, place, remaining = plan[start : start + _WINDOWS_PER_BATCH].T
+            windows = tokens[place].astype(np.intp)
+            real = np.arange(stride) < remaining[:, None]
+            yield owner, self.embedding_of.take(windows[:, :-1]), windows[:, -stride:].copy(), real
+
+
+def _equal_classes(mass: np.ndarray, classes: int) -> np.ndarray:
+    """Cut the ids into runs, none empty, that each take a fair share of the `mass` still left."""
+    if len(mass) < classes:
+        raise ValueError(f"{len(mass)} subwords cannot fill {classes} classes")
+    below, bounds = np.cumsum(mass) - mass, [0]
+    for left in range(classes, 1, -1):
+        goal = below[bounds[-1]] + mass[bounds[-1] :].sum() / left
+        cut = np.searchsorted(below + mass / 2, goal)
+        bounds.append(np.clip(cut, bounds[-1] + 1, len(mass) - left + 1))
+    return owners_of(np.diff([*bounds, len(mass)]))
 
 
 def train(model: LanguageModel, sequences: DataFrame) -> LanguageModel:
@@ -106,18 +125,23 @@ def log10_probability(model: LanguageModel, ids: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(sequences: pa.Array) -> pa.Array:
-        return pa.array(model.log10_probabilities(sequences))
+        return pa.array(np.concatenate([*map(model.log10_probabilities, _slices(sequences))]))
 
     return score(ids)
 
 
+def _slices(sequences: pa.Array) -> Iterator[pa.Array]:
+    ranges = bounded_ranges(pc.binary_length(sequences).to_numpy(), _SLICE_BYTES)
+    return (sequences[start:end] for start, end in ranges)
+
+
 def _train_copy(
     model: LanguageModel, rate: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
     """The trained parameters times their number of steps, followed by that number."""
     optimizer, shuffle = Adam(model.parameters, rate), np.random.default_rng(0)
-    for batch in batches:
-        for _, windows, targets, real in model.batches(batch["ids"], shuffle):
-            classes = model.class_of[targets]
+    for sequences in (part for batch in batches for part in _slices(batch["ids"])):
+        for _, windows, targets, real in model.batches(sequences, shuffle):
+            classes = model.class_of.take(targets)
             optimizer.step(model.network.gradient(optimizer.parameters, windows, classes, real))
     yield np.append(optimizer.parameters, 1.0) * optimizer.steps

@@ -1,7 +1,7 @@
 """Scoring texts with a self-attention language model and, as a baseline, with word counts.
 
 Both learn from every document that is not held out. Texts are read twice: to count words, and to
-become subword ids. Counts of frequent words are broadcast; all other words are joined to theirs.
+become subword ids. Frequent words are broadcast; all other words are joined to their counts.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pubimpact.llm import batches as arrays
 from pubimpact.llm.attention import Network
 from pubimpact.llm.documents import whole_text
-from pubimpact.llm.language_model import LanguageModel, id_type, log10_probability, train
+from pubimpact.llm.language_model import LanguageModel, log10_probability, train
 from pubimpact.llm.stages import Stages
 from pubimpact.llm.subwords import Subwords
 from pubimpact.llm.sums import sum_partitions
@@ -72,12 +72,13 @@ def score_documents(
         tallies = texts.where(learned).mapInArrow(_count_words, "word string, count long")
         counts = stages.table(tallies.groupBy("word").agg(F.sum("count").alias("count")))
         frequent, rare = split_by_frequency(counts, frequent_words)
-        encode = partial(_encode, ranks, context.broadcast(frequent.toArrow().combine_chunks()))
+        frequent, subwords = frequent.toArrow(), Subwords(ranks.value)
+        frequent = frequent.append_column("ids", subwords.packed(frequent["word"].combine_chunks()))
+        encode = partial(_encode, ranks, context.broadcast(frequent.combine_chunks()))
         encoded = texts.mapInArrow(encode, _ENCODED)
         encoded = stages.table(encoded.withColumn("row", F.monotonically_increasing_id()))
 
-        size = Subwords(ranks.value).size
-        subword_counts = sum_partitions(counts, partial(_count_subwords, ranks), size)
+        subword_counts = sum_partitions(counts, partial(_count_subwords, ranks), subwords.size)
         subword_counts[-1] = ends = encoded.where(learned).count()
         model = train(LanguageModel.untrained(subword_counts, network), encoded.where(learned))
         scored = encoded.withColumn("score", log10_probability(model, F.col("ids")))
@@ -89,7 +90,8 @@ def score_documents(
 def _rare_word_totals(encoded: DataFrame, rare: DataFrame) -> DataFrame:
     lift = F.col("uses") * F.log10(1 + F.col("count") / SMOOTHING)
     known = encoded.select("row", F.inline("rare")).join(rare, "word")
-    return known.groupBy("row").agg(F.sum("uses"), F.sum(lift)).toDF("row", "rare_known", "rare_lift")
+    totals = known.groupBy("row").agg(F.sum("uses"), F.sum(lift))
+    return totals.toDF("row", "rare_known", "rare_lift")
 
 
 def _baseline(counts: DataFrame, ends: int) -> list[Column]:
@@ -131,15 +133,21 @@ def _encode(
     for batch in arrays.text_slices(batches, _SLICE_BYTES):
         subwords = subwords or Subwords(ranks.value)
         words = arrays.lower_words(batch["text"])
-        columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"]}
-        columns |= {"n_words": words.counts} | _look_up(words, frequent.value)
-        yield pa.record_batch(columns | {"ids": _subword_sequences(words, subwords)})
-
-
-def _look_up(words: arrays.Words, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-    """Each text's totals over its frequent words, and its other words with their uses."""
+        places = pc.index_in(words.distinct, frequent.value["word"])
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "held_out": batch["held_out"],
+                "n_words": words.counts,
+                **_look_up(words, places, frequent.value),
+                "ids": _subword_sequences(words, places, frequent.value, subwords),
+            }
+        )
+
+
+def _look_up(words: arrays.Words, places: pa.Array, frequent: pa.Table) -> dict:
+    """Each text's totals over its words at `places` in `frequent`, and its other words' uses."""
     texts, owners = len(words.counts), arrays.owners_of(words.counts)
-    places = pc.index_in(words.distinct, frequent["word"])
     counts = frequent["count"].take(places).fill_null(0).to_numpy()
     missing = (counts == 0)[words.codes]
     keys, uses = np.unique(owners[missing] << 32 | words.codes[missing], return_counts=True)
@@ -152,10 +160,13 @@ def _look_up(words: arrays.Words, frequent: pa.Table) -> dict[str, np.ndarray |
     }
 
 
-def _subword_sequences(words: arrays.Words, subwords: Subwords) -> pa.Array:
-    ids, offsets = subwords.cut(words.distinct)
-    ids = np.append(ids, subwords.end).astype(id_type(subwords.size))
-    spellings = arrays.binary_array(ids, np.append(offsets, len(ids)))
+def _subword_sequences(
+    words: arrays.Words, places: pa.Array, frequent: pa.Table, subwords: Subwords
+) -> pa.Array:
+    """Each text's packed ids and its end. Only the words that are not `frequent` are cut here."""
+    ids, missing = frequent["ids"].take(places).combine_chunks(), places.is_null()
+    ids = pc.replace_with_mask(ids, missing, subwords.packed(words.distinct.filter(missing)))
+    ids = pa.concat_arrays([ids, pa.array([subwords.packed_end])])
     with_ends = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
-    data, offsets = arrays.raw_bytes(spellings.take(with_ends))
+    data, offsets = arrays.raw_bytes(ids.take(with_ends))
     return arrays.binary_array(data, offsets[arrays.offsets_of(words.counts + 1)])

@@ -9,12 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tiktoken import Encoding
 
-from pubimpact.llm.batches import offsets_of, raw_bytes
+from pubimpact.llm.batches import binary_array, offsets_of, raw_bytes
 
 # A word with the space before it. Merging is quadratic, so a very long word is merged in parts.
 _PARTS = r" ?[^ ]{1,100}"
 
 
+def id_type(vocabulary_size: int) -> np.dtype:
+    """The type in which the ids of a sequence are packed into a binary value."""
+    return np.min_scalar_type(vocabulary_size).newbyteorder("<")
+
+
 class Subwords:
     """The subwords of a rank file, numbered by spelling so that similar ones are neighbours.
 
@@ -30,6 +35,7 @@ class Subwords:
         self._id_of = np.zeros(max(ranks.values()) + 1, np.int64)
         self._id_of[[ranks[spelling] for spelling in spellings]] = np.arange(len(ranks))
         self.end, self.size = len(ranks), len(ranks) + 1
+        self.packed_end = np.array(self.end, id_type(self.size)).tobytes()
 
     def cut(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `words` in a row, and the offsets of each word among them."""
@@ -37,3 +43,8 @@ class Subwords:
         ranks = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
         ids = self._id_of[ranks]
         return ids, np.searchsorted(offsets_of(self._lengths[ids]), offsets)
+
+    def packed(self, words: pa.Array) -> pa.Array:
+        """The ids of each of `words` as one binary value."""
+        ids, offsets = self.cut(words)
+        return binary_array(ids.astype(id_type(self.size)), offsets)

@@ -44,18 +44,25 @@ _ZIP_ERRORS = (
 
 
 def _contents(data: bytes) -> Iterator[dict]:
-    """A row on the archive itself, then, if all of it can be read, one on each of its files."""
+    """A row on the archive itself, then, if all of it can be read, one on each of its files.
+
+    Members are kept from that trial as far as they fit a batch. Only the rest are read again.
+    """
+    kept, size = {}, 0
     try:
         archive = zipfile.ZipFile(io.BytesIO(data))
-        if (damaged := archive.testzip()) is not None:
-            raise zipfile.BadZipFile(f"{damaged!r} is damaged")
+        for member in archive.infolist():
+            content = archive.read(member)
+            if (size := size + len(content)) <= _BATCH_BYTES:
+                kept[member] = content
     except _ZIP_ERRORS as error:
         yield {"error": repr(error)}
         return
     yield {}
     for member in archive.infolist():
         if not member.is_dir():
-            yield {"member_path": member.filename, "member_bytes": archive.read(member)}
+            content = kept.pop(member) if member in kept else archive.read(member)
+            yield {"member_path": member.filename, "member_bytes": content}
 
 
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

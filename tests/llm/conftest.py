@@ -5,10 +5,8 @@ import pytest
 
 
 @pytest.fixture(scope="session")
-def corpus_dir():
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def corpus_dir(data_dirs):
+    return data_dirs["sf0.01"]
 
 
 @pytest.fixture(scope="session")

@@ -68,17 +68,17 @@ def test_given_documents_equal_brute_force(spark, corpus_dir, given_rows):
 def test_components_are_whole_without_comparing_a_crowd_pair_by_pair(spark, monkeypatch):
     crowd = [edited(prose(5, 120), seed, 1 if seed % 100 else 6) for seed in range(600)]
     rows = borderline_rows() + list(enumerate(crowd, 1000))
-    verified, tiles = jaccard_join._verified, []
+    make_tiles, compared = jaccard_join._tiles, []
 
-    def counting(*arguments):
-        tiles.append(arguments[-1].distinct().count())
-        return verified(*arguments)
+    def counting(sets, placed, pairs, block_sets):
+        compared.append(pairs.distinct().count())
+        return make_tiles(sets, placed, pairs, block_sets)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
     found = jaccard_components(documents(spark, rows), block_sets=4)
     assert_rows(found.drop("row_key"), [row[:3] for row in brute_force(rows)])
     # The crowd's 150 blocks alone would make over 11,000 pairs.
-    assert sum(tiles) < 2000
+    assert sum(compared) < 2000
 
 
 def test_one_whole_row_of_each_group_stays(spark):

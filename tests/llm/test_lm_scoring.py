@@ -17,7 +17,7 @@ from pubimpact.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_rows
 
-SMALL = Network(embeddings=9, classes=5, width=6, hidden=7, window=5, stride=3)
+SMALL = Network(embeddings=9, classes=9, width=6, hidden=7, window=5, stride=3)
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,7 @@ def test_no_rows(spark, rank_file):
 def test_attention_learns_to_look_three_tokens_back(spark):
     rng = random.Random(0)
     sequences = packed([rng.choices(range(8), k=3) * 20 + [8] for _ in range(30_100)])
-    model = LanguageModel.untrained(np.array([60.0] * 8 + [8.0]), Network(embeddings=9))
+    model = LanguageModel.untrained(np.array([60.0] * 8 + [8.0]), Network(9, classes=9))
     model = train(model, spark.createDataFrame(pa.table({"ids": sequences[100:]})).repartition(2))
     # Without attention the best guess is one of eight.
     assert model.log10_probabilities(sequences[:100]).mean() / 61 > 0.4 * log10(1 / 8)
@@ -83,7 +83,7 @@ def test_attention_learns_to_look_three_tokens_back(spark):
 def test_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
     parameters = 3 * SMALL.initial_parameters(0).astype(float)
-    windows, targets = rng.integers(9, size=(4, 5)), rng.integers(5, size=(4, 3))
+    windows, targets = rng.integers(9, size=(4, 5)), rng.integers(9, size=(4, 3))
     real = rng.random((4, 3)) < 0.8
 
     def loss(at):

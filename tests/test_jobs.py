@@ -189,6 +189,13 @@ def test_unpacking_skips_finished_archives_and_redoes_a_stopped_run(spark, works
     assert {file.parent.name for file in written} == {f"batch_year={y}" for y in range(2018, 2022)}
 
 
+def test_members_beyond_one_batch_are_unpacked_alike(spark, monkeypatch):
+    monkeypatch.setattr(archives, "_BATCH_BYTES", 10)
+    unpacked = archives.unpack(frame(spark, "record_archives", samples.RECORD_ARCHIVES))
+    expected = records.unpack_archives(as_dicts(record_archives=samples.RECORD_ARCHIVES))
+    assert_rows(archives.inventory(unpacked), expected)
+
+
 def test_one_year_of_records_is_reported_without_touching_the_others(spark, workspace):
     names = ("record_archives", "record_files", "citation_lookups")
     inputs = [frame(spark, name, samples.ODD_TABLES[name]) for name in names]
