@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from pubimpact.functions.periods import utc_clock
 from pubimpact.schemas import TABLE_SCHEMAS, TOPIC_PREFIX
-from pubimpact.sources.folders import exists
+from pubimpact.sources.folders import child_names, create_marker, exists
 from pubimpact.sources.tables import BYTES_PER_TRIGGER
 
 _STORED_MESSAGE = f"{TABLE_SCHEMAS['paper_messages']}, msg_key string"
 
+# The folder in which every finished publish leaves a marker named after its first offset.
+_FIRST_OFFSETS = "_first_offsets"
+
 
 class Topics(Protocol):
     """What the jobs need of a message transport."""
@@ -40,7 +43,7 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages. Their offsets follow row order, with gaps, after all earlier ones."""
-        first_offset = self._last_offset(messages.sparkSession) + 1
+        first_offset = self._next_offset(messages.sparkSession)
         stamped = messages.select(
             "topic",
             (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
@@ -49,6 +52,7 @@ class FolderTopics:
             "msg_key",
         )
         stamped.write.mode("append").partitionBy("topic").parquet(self.folder)
+        create_marker(messages.sparkSession, f"{self.folder}/{_FIRST_OFFSETS}/{first_offset}")
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All topics as one stream, from the earliest message."""
@@ -60,10 +64,13 @@ class FolderTopics:
         """All messages published so far, with their keys."""
         return spark.read.schema(_STORED_MESSAGE).parquet(self.folder)
 
-    def _last_offset(self, spark: SparkSession) -> int:
+    def _next_offset(self, spark: SparkSession) -> int:
         if not exists(spark, self.folder):
-            return -1
-        return self.read(spark).agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]
+            return 0
+        # The scan skips all files from before the last finished publish by their statistics.
+        floor = max(map(int, child_names(spark, f"{self.folder}/{_FIRST_OFFSETS}")), default=0)
+        recent = self.read(spark).where(F.col("msg_offset") >= floor)
+        return recent.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(floor))).first()[0]
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from pubimpact.operators.records import check_files
 from pubimpact.plans import impact, index, site, trends, updates
 from pubimpact.queries.catalog import all_queries
 from pubimpact.sources import stores
+from pubimpact.sources import topics as transports
 from pubimpact.sources.csv_files import BATCH_YEAR, QUARTERLY, read_batch_reports
 from pubimpact.sources.topics import FolderTopics
 from tests import samples
@@ -229,6 +230,21 @@ def test_published_records_go_to_their_topic_under_rising_offsets(spark, workspa
     assert_rows(kept.select("file_path", "batch_year", "reason"), of_2022)
 
 
+def test_offsets_keep_rising_after_an_empty_and_a_stopped_publish(spark, workspace):
+    def publish(*payloads):
+        rows = [("papers-2020", None, payload) for payload in payloads]
+        topics.publish(spark.createDataFrame(rows, "topic string, msg_key string, payload string"))
+
+    topics = FolderTopics(workspace.topics)
+    publish("a", "b")
+    publish()
+    with stop_at(transports, "create_marker"):
+        publish("c", "d")
+    publish("e", "f")
+    stored = sorted(topics.read(spark).select("msg_offset", "payload").collect())
+    assert list(dict(stored).values()) == list("abcdef")
+
+
 def test_harvesting_rewrites_only_unfinished_and_grown_subject_years(spark, workspace):
     def harvest(rows):
         return site.harvest_cards(frame(spark, "search_pages", rows), workspace)
