@@ -3,12 +3,14 @@
 Rows are ordered by the digest of their text, which shuffles them and makes equal texts one atomic
 group. A binary search finds the smallest capacity at which filling shards greedily places every
 group. The search runs on a coarse summary of where groups end, and Spark refines that summary
-only around the cuts, so the groups themselves are never collected.
+only around the cuts, so the groups themselves are never collected. A group that exceeds an even
+share may overfill a shard of its own, so that it does not raise the capacity of all the others.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,8 +37,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, fan_out: int = FAN_OUT) -> D
 
     The size is the text's UTF-8 bytes plus one for a separator. Equal texts share a shard, null
     and empty ones too; within a group, rows go by id with nulls first. A repeated row takes a slot
-    each time. Where few or very large groups leave room, the last shards stay empty. No rows give
-    no rows.
+    each time. Where there are only a few groups, the last shards can stay empty. No rows give no
+    rows.
     """
     if shards < 1 or fan_out < 2:
         raise ValueError("shards must be at least 1, and fan_out at least 2")
@@ -49,7 +51,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, fan_out: int = FAN_OUT) -> D
     with Scratch(docs.sparkSession, "shards") as scratch:
         order, totals = ["group", "doc_id"], {"end": F.col("size"), "number": F.lit(1)}
         laid_out = scratch.table(running_totals(scratch.table(measured), order, scratch, **totals))
-        ends = scratch.table(laid_out.groupBy("group").agg(F.max("end").alias("end")).drop("group"))
+        groups = laid_out.groupBy("group").agg(F.max("end"), F.sum("size"))
+        ends = scratch.table(groups.drop("group").toDF("end", "size"))
         cuts = F.lit(minimax_cuts(ends, shards, fan_out))
         placed = laid_out.withColumn("shard", F.size(F.filter(cuts, lambda c: c < F.col("end"))))
         firsts = F.broadcast(placed.groupBy("shard").agg(F.min("number").alias("first")))
@@ -60,7 +63,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, fan_out: int = FAN_OUT) -> D
 
 
 def minimax_cuts(ends: DataFrame, shards: int, fan_out: int = FAN_OUT) -> list[int]:
-    """The offset at which each shard ends, given the offset `end` of every group.
+    """The offset at which each shard ends, given the `size` and the offset `end` of every group.
 
     A stretch that has not been looked into is taken to allow a cut anywhere, which can only lower
     the capacity. So once every cut falls on a known end, that capacity is the true minimum.
@@ -68,9 +71,12 @@ def minimax_cuts(ends: DataFrame, shards: int, fan_out: int = FAN_OUT) -> list[i
     whole = _Stretch(*ends.agg(F.min("end"), F.max("end"), F.count("*")).first())
     known = [_Stretch(0, 0, 1), whole] if whole.ends else [_Stretch(0, 0, 1)]
     total = known[-1].high
+    # Fewer groups than there are shards can exceed an even share.
+    oversized = ends.where(F.col("size") > total // shards).select("end", "size").collect()
+    oversized = [range(end - size, end) for end, size in oversized]
     while True:
-        capacity = bisect_left(range(total), total, key=lambda c: _fill(known, shards, c)[-1])
-        cuts = _fill(known, shards, capacity)
+        fill = partial(_fill, known, oversized, shards)
+        cuts = fill(bisect_left(range(total), total, key=lambda capacity: fill(capacity)[-1]))
         unsure = {s for cut in cuts if (s := _stretch_at(known, cut)).low < cut < s.high}
         if not unsure:
             return cuts
@@ -81,13 +87,14 @@ def _stretch_at(known: list[_Stretch], offset: int) -> _Stretch:
     return known[bisect_right(known, offset, key=lambda stretch: stretch.low) - 1]
 
 
-def _fill(known: list[_Stretch], shards: int, capacity: int) -> list[int]:
-    """Where each shard ends if every one takes as many groups as fit."""
+def _fill(known: list[_Stretch], oversized: list[range], shards: int, capacity: int) -> list[int]:
+    """Where each shard ends if every one takes as many groups as fit, or one `oversized` group."""
     cuts = [0]
     for _ in range(shards):
         limit = cuts[-1] + capacity
         low, high, ends = _stretch_at(known, limit)
-        cuts.append(low if limit < high and ends == 2 else min(limit, high))
+        fitting = low if limit < high and ends == 2 else min(limit, high)
+        cuts.append(max([fitting, *(group.stop for group in oversized if cuts[-1] in group)]))
     return cuts[1:]
 
 
