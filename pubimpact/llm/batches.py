@@ -30,6 +30,19 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of `batches`, which ascend by `key`, in tables that never divide a key's rows."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_group := int(keys.searchsorted(keys[-1])):
+            yield pa.Table.from_batches([*waiting, batch[:last_group]])
+            waiting = []
+        waiting.append(batch[last_group:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive items starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

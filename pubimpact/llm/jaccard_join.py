@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, reported as components and link counts.
 
-1. Identical texts become one class.
-2. A class that has too many shingles of its very own to reach the threshold is set aside.
-3. The pigeonhole index says which lists of classes each remaining class must be compared with.
+1. A text that has too many shingles of its very own to reach the threshold is set aside.
+2. Of the others, identical texts become one class.
+3. The pigeonhole index says which lists of classes each class must be compared with.
 4. Classes that read the same lists are packed into blocks. Every two blocks that share a list
    meet in a tile, in which all intersections are counted on the words themselves.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pubimpact.llm import batches as arrays
 from pubimpact.llm.documents import row_key, take_rows, whole_text
 from pubimpact.llm.links import TILE_SUMMARY, clusters_of, linked_classes, summarize_links
-from pubimpact.llm.pigeonhole import LIST, SIGNATURES, Bands, cheapest_lookups, shared_lists
+from pubimpact.llm.pigeonhole import SIGNATURES, Bands, cheapest_lookups, shared_lists
 from pubimpact.llm.shingles import ShingleSets
 from pubimpact.llm.stages import Stages
 from pubimpact.operators.relational import broadcast_if_small, join_summary
@@ -35,8 +35,8 @@ from pubimpact.sources.folders import materialize
 BLOCK_SETS = 1024
 _SET_SHINGLES = 128
 
-# Shingles of a class's very own are counted in this part of the hashes beyond the share that rules
-# a link out, so that nearly all classes without a partner are recognized.
+# Shingles of a text's very own are counted in this part of the hashes beyond the share that rules
+# a link out, so that nearly all texts without a partner are recognized.
 _SCREEN_MARGIN = 0.08
 
 # The intersections of a tile are summed over this many shingles at a time.
@@ -70,30 +70,25 @@ def jaccard_components(
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        classes = stages.table(
-            rows.where(F.col("size") > 0)
-            .groupBy("key")
-            .agg(F.min("node"), F.min("doc_id"), F.count("*"))
-            .toDF("key", "node", "first_id", "copies")
-        )
-        sets = stages.table(_with_texts(stages.table(_screen(rows, classes, percent)), texts))
-        sign = partial(_sign, shingle_words, Bands.for_similarity(percent))
+        classes = stages.table(_classes(_screen(rows, percent)))
+        sets = stages.table(_with_texts(classes, texts))
+        bands = Bands.for_similarity(percent)
+        sign = partial(_sign, shingle_words, bands)
         signatures = sets.select("node", "text").mapInArrow(sign, SIGNATURES)
-        lookups = stages.table(cheapest_lookups(signatures, stages.table(shared_lists(signatures))))
-        entries = stages.table(_list_entries(signatures, lookups))
+        lists = stages.table(shared_lists(signatures))
+        lookups = stages.table(cheapest_lookups(signatures, lists, bands))
 
         def verify(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
             tiles = _tiles(sets, blocks, pairs, block_sets)
             return tiles.mapInArrow(partial(_verify, shingle_words, percent), TILE_SUMMARY)
 
-        families = entries.groupBy("node").agg(F.min("first").alias("family"))
-        families = families.join(sets.select("node", "size", F.lit(False).alias("settled")), "node")
-        placed = _place_in_blocks(families, block_sets, stages)
-        found = []
+        families = lookups.select("node", "size", "family", F.lit(False).alias("settled"))
+        placed, found = _place_in_blocks(families, block_sets), []
         if not count_links and not (crowds := placed.where(F.col("shares") > 1)).isEmpty():
             found.append(stages.table(verify(crowds, crowds.select(_block(F.lit(0)), "block"))))
-            placed = _place_in_blocks(_settled(placed, found[0], block_sets), block_sets, stages)
-        found.append(verify(placed, _blocks_sharing_a_list(entries, placed, stages)))
+            families = stages.table(_settled(families, clusters_of(found[0], stages), block_sets))
+            placed = _place_in_blocks(families, block_sets)
+        found.append(verify(placed, _blocks_sharing_a_list(lookups, placed, stages)))
         linked = linked_classes(classes, reduce(DataFrame.union, found), stages)
         return materialize(
             join_summary(rows.drop("screened"), linked, ["key"], "left").select(
@@ -113,23 +108,26 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     return take_rows(docs, kept.select("row_key", F.lit(1).alias("copies")).distinct())
 
 
-def _screen(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The classes that other classes may share `percent` of their shingles with."""
-    firsts = rows.join(classes.select("node", "copies"), "node")
+def _screen(rows: DataFrame, percent: int) -> DataFrame:
+    """The rows that other rows may share `percent` of their shingles with."""
     own_shingles = (
-        firsts.select("node", F.explode("screened").alias("shingle"))
+        rows.select("node", F.explode("screened").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
         .where(F.col("owners") == 1)
         .groupBy("node")
         .count()
     )
-    shareable = F.col("size") - F.zeroifnull("count")
-    return (
-        firsts.join(own_shingles, "node", "left")
-        .where(100 * shareable >= percent * F.col("size"))
-        .select("node", "copies", "size", "row_key")
-    )
+    size = F.col("size")
+    may_link = (size > 0) & (100 * (size - F.zeroifnull("count")) >= percent * size)
+    return rows.drop("screened").join(own_shingles, "node", "left").where(may_link)
+
+
+def _classes(rows: DataFrame) -> DataFrame:
+    """For each distinct text its number of `copies`, and the `row_key` of one of them."""
+    least = [F.min(name).alias(name) for name in ("node", "size", "row_key")]
+    first_id, copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    return rows.groupBy("key").agg(*least, first_id, copies)
 
 
 def _with_texts(classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -138,14 +136,6 @@ def _with_texts(classes: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select("node", "copies", "size", "text").dropDuplicates(["node"])
 
 
-def _list_entries(signatures: DataFrame, lookups: DataFrame) -> DataFrame:
-    """For every list that is read: its `first` node, the nodes that `read` it and those on it."""
-    read_lists = lookups.select(*LIST, "first").distinct()
-    members = signatures.where("indexed").select("node", *LIST).join(read_lists, LIST)
-    readers = lookups.withColumn("reads", F.lit(True))
-    return readers.unionByName(members.withColumn("reads", F.lit(False)))
-
-
 def _load() -> Column:
     """An aggregate: for how many sets of a block these sets count."""
     return F.sum(F.greatest(F.col("size") / _SET_SHINGLES, F.lit(1.0)))
@@ -157,20 +147,19 @@ def _block(share: Column) -> Column:
     return F.struct(F.ceil(F.col("load") / F.col("shares")).alias("load"), name)
 
 
-def _place_in_blocks(families: DataFrame, block_sets: int, stages: Stages) -> DataFrame:
+def _place_in_blocks(families: DataFrame, block_sets: int) -> DataFrame:
     """Divide each `family` of nodes into as many `shares` as it fills blocks, and add `block`."""
-    families, family = stages.table(families), ["family", "settled"]
+    family = ["family", "settled"]
     loaded = join_summary(families, families.groupBy(family).agg(_load().alias("load")), family)
     shared = loaded.withColumn("shares", F.ceil(F.col("load") / block_sets))
-    return stages.table(shared.withColumn("block", _block(F.pmod(F.xxhash64("node"), "shares"))))
+    return shared.withColumn("block", _block(F.pmod(F.xxhash64("node"), "shares")))
 
 
-def _settled(placed: DataFrame, summaries: DataFrame, block_sets: int) -> DataFrame:
-    """Make every large component found so far a `settled` family of its own."""
-    clustered = placed.join(clusters_of(summaries), "node")
-    large = clustered.groupBy("cluster").agg((4 * _load() >= block_sets).alias("large"))
-    members = join_summary(clustered, large.where("large"), ["cluster"]).select("node", "cluster")
-    return placed.join(members, "node", "left").select(
+def _settled(families: DataFrame, clusters: DataFrame, block_sets: int) -> DataFrame:
+    """Make every large one of the `clusters` found so far a `settled` family of its own."""
+    loads = families.join(clusters, "node").groupBy("cluster").agg(_load().alias("load"))
+    large = loads.where(4 * F.col("load") >= block_sets).select("cluster")
+    return families.join(join_summary(clusters, large, ["cluster"]), "node", "left").select(
         "node",
         "size",
         F.coalesce("cluster", "family").alias("family"),
@@ -178,17 +167,18 @@ def _settled(placed: DataFrame, summaries: DataFrame, block_sets: int) -> DataFr
     )
 
 
-def _blocks_sharing_a_list(entries: DataFrame, placed: DataFrame, stages: Stages) -> DataFrame:
+def _blocks_sharing_a_list(lookups: DataFrame, placed: DataFrame, stages: Stages) -> DataFrame:
     """Pairs of a block that reads a list and one on it, but none within a settled family."""
-    on_lists = entries.join(placed, "node").select(*LIST, "reads", "family", "settled", "block")
-    on_lists = stages.table(on_lists.distinct())
-    group = F.when(F.col("settled"), F.col("family")).otherwise(-1)
-    readers = on_lists.where("reads").select(*LIST, group, "block").toDF(*LIST, "own", "reader")
-    members = on_lists.where(~F.col("reads")).select(*LIST, group.alias("group"), "block")
+    group = F.when(F.col("settled"), F.col("family")).otherwise(-1).alias("group")
+    of_all = [F.array_distinct(F.flatten(F.collect_list(n))).alias(n) for n in ("reads", "listed")]
+    blocks = lookups.select("node", "reads", "listed").join(placed, "node")
+    blocks = stages.table(blocks.groupBy(group, "block").agg(*of_all))
+    readers = blocks.select("group", "block", F.explode("reads")).toDF("own", "reader", "list")
+    members = blocks.select("group", "block", F.explode("listed").alias("list"))
     return (
-        readers.join(members.drop("block").distinct(), LIST)
+        readers.join(members.drop("block").distinct(), "list")
         .where((F.col("own") != F.col("group")) | (F.col("own") == -1))
-        .join(members, [*LIST, "group"])
+        .join(members, ["list", "group"])
         .select("reader", "block")
     )
 

@@ -6,17 +6,23 @@ and the root of its component in the tile, so a large group of near copies stays
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubimpact.operators.graphs import connected_components
 from pubimpact.operators.relational import join_summary
 from pubimpact.sources.folders import Scratch
 
 TILE_SUMMARY = "node long, root long, links long"
 
+# Components are merged in as many tasks as it takes for each to hold about this many pointers.
+POINTERS_PER_TASK = 2**18
+
+_POINTERS = "node long, root long, asks boolean, moved boolean"
+
 
 def summarize_links(
     nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray
@@ -28,23 +34,27 @@ def summarize_links(
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
-    order = np.argsort(nodes, kind="stable")
-    rank, roots = np.argsort(order), np.arange(len(nodes))
-    left, right = rank[left], rank[right]
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    summary = pa.record_batch({"node": nodes, "root": nodes[order[roots[rank]]], "links": links})
-    return summary.filter(links > 0)
+    distinct, rank = np.unique(nodes, return_inverse=True)
+    roots = distinct[_least_reachable(len(distinct), rank[left], rank[right])[rank]]
+    return pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def clusters_of(summaries: DataFrame) -> DataFrame:
-    """The `cluster` of every `node` that the tile `summaries` link to another."""
-    edges = summaries.where(F.col("node") != F.col("root")).select("node", "root")
-    return connected_components(edges.toDF("src", "dst"))
+def clusters_of(
+    summaries: DataFrame, scratch: Scratch, pointers_per_task: int = POINTERS_PER_TASK
+) -> DataFrame:
+    """For every `node` of the written tile `summaries`, the least node that it reaches: `cluster`.
+
+    In each step a task holds all pointers of some nodes, merges what they connect, and points
+    everything there at the least node. One node of each merged group `asks` that root's task
+    whether the root has moved on, so even the root of a huge component hears once from each task.
+    """
+    tasks = summaries.count() // pointers_per_task + 1
+    holder = F.when(F.col("asks"), F.col("root")).otherwise(F.col("node"))
+    pointers = summaries.select("node", "root").distinct().withColumn("asks", F.lit(False))
+    while True:
+        pointers = scratch.table(pointers.repartition(tasks, holder).mapInArrow(_merge, _POINTERS))
+        if pointers.where("moved").isEmpty():
+            return pointers.where(~F.col("asks")).select("node", F.col("root").alias("cluster"))
 
 
 def linked_classes(classes: DataFrame, summaries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -59,9 +69,38 @@ def linked_classes(classes: DataFrame, summaries: DataFrame, scratch: Scratch) -
         classes.join(links, "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
         .where(F.col("n_links") > 0)
-        .join(clusters_of(summaries), "node", "left")
+        .join(clusters_of(summaries, scratch), "node", "left")
         .select("key", "first_id", "n_links", F.coalesce("cluster", "node").alias("cluster"))
     )
     names = clustered.groupBy("cluster").agg(F.min("first_id").alias("component_id"))
-    named = join_summary(clustered, names, ["cluster"])
-    return scratch.table(named.select("key", "n_links", "component_id"))
+    return join_summary(clustered, names, ["cluster"]).select("key", "n_links", "component_id")
+
+
+def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The new pointers of the nodes held here and of others that moved, then the questions."""
+    if not (held := list(batches)):
+        return
+    pointers = pa.Table.from_batches(held)
+    ends = np.stack([pointers["node"].to_numpy(), pointers["root"].to_numpy()])
+    nodes, (sources, targets) = np.unique(ends, return_inverse=True)
+    roots = _least_reachable(len(nodes), sources, targets)
+    own, moved = np.zeros((2, len(nodes)), bool)
+    own[sources[~pointers["asks"].to_numpy()]] = True
+    outdated = roots[targets] != targets
+    moved[sources[outdated]] = moved[targets[outdated]] = True
+    speakers = np.flatnonzero(own)[np.unique(roots[own], return_index=True)[1]]
+    for places, asks in (np.flatnonzero(own | moved), False), (speakers, True):
+        columns = nodes[places], nodes[roots[places]], np.full(len(places), asks), moved[places]
+        yield pa.record_batch(list(columns), ["node", "root", "asks", "moved"])
+
+
+def _least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of `count` places, the least one that the links from `left` to `right` lead to."""
+    roots = np.arange(count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots

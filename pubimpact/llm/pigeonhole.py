@@ -10,30 +10,46 @@ Partition Based Method for Exact Set Similarity Joins" (2015).
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubimpact.llm.batches import expand_ranges, offsets_of, owners_of, scramble
+from pubimpact.llm.batches import (
+    expand_ranges,
+    list_array,
+    offsets_of,
+    owners_of,
+    run_starts,
+    scramble,
+    whole_groups,
+)
 
 # A signature stands for a segment of a set, whole or with a token `deleted`, in the set's own band
-# (where it is `indexed`) or the one below. `spare` allowances of that set and band may go unused.
-SIGNATURES = "node long, indexed boolean, spare int, segment int, deleted boolean, signature long"
+# (where it is `indexed`) or the one below.
+SIGNATURES = "node long, size int, indexed boolean, segment int, deleted boolean, signature long"
 
-# What names one inverted list.
-LIST = ["signature", "deleted"]
+_PROBES = "node long, size int, family long, reads array<long>, listed array<long>"
 
+# Only a segment that is indexed with its deletions can take an allowance of 2. Deletions outnumber
+# segments three to one. A small set needs them all to avoid long lists; for a large one, those of
+# every few segments leave choice enough. Any allocation is exact.
+_ALWAYS_DELETED, _DELETED_EVERY = 16, 4
 
-def _has_deletions(segment: np.ndarray | Column) -> np.ndarray | Column:
-    """Whether a segment is indexed with its deletions, and so can take an allowance of 2.
 
-    Deletions outnumber segments three to one. A small set needs them all to avoid long lists; for
-    a large one a quarter leaves choice enough. Any allocation is exact.
-    """
-    return (segment < 16) | (segment % 4 == 0)
+def _deleted_below(segment: np.ndarray) -> np.ndarray:
+    """How many of the segments before this one are indexed with their deletions."""
+    always = np.minimum(segment, _ALWAYS_DELETED)
+    return always - (always - segment) // _DELETED_EVERY
+
+
+def _has_deletions(segment: np.ndarray) -> np.ndarray:
+    return _deleted_below(segment + 1) > _deleted_below(segment)
 
 
 @dataclass(frozen=True)
@@ -51,6 +67,10 @@ class Bands:
             largest.append((largest[-1] + 1) * 100 // min(percent, 90))
         return cls(percent, np.array(largest))
 
+    def probed(self, sizes: np.ndarray, own: np.ndarray | bool) -> np.ndarray:
+        """Each set's `own` band, or else the one below it."""
+        return np.searchsorted(self.largest, sizes) - 1 + own
+
     def allowance(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
         """One more than the tokens in which a set can differ from a smaller partner in a band."""
         both = sizes + np.minimum(sizes, self.largest[bands])
@@ -60,11 +80,16 @@ class Bands:
         """As many segments as the largest set that probes a band has allowances."""
         return self.allowance(self.largest[bands] * 100 // self.percent, bands)
 
+    def spare(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """How many of the allowances that a band's segments offer a set may leave unused."""
+        segments = self.segments(bands)
+        return segments + _deleted_below(segments) - self.allowance(sizes, bands)
+
     def signatures(
         self, nodes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, indexed: bool
     ) -> pa.RecordBatch:
         """The `SIGNATURES` of non-empty sets, whose hashed `tokens` are given set after set."""
-        bands = np.searchsorted(self.largest, sizes) - (not indexed)
+        bands = self.probed(sizes, indexed)
         reaches = (bands >= 0) & (100 * self.largest[bands] >= self.percent * sizes)
         tokens = tokens[np.repeat(reaches, sizes)]
         nodes, sizes, bands = nodes[reaches], sizes[reaches], bands[reaches]
@@ -79,12 +104,11 @@ class Bands:
         doubled = _has_deletions(segments)
         slots, tokens = slots[doubled[slots]], tokens[doubled[slots]]
         rows = np.concatenate([np.arange(len(sums)), slots])
-        spare = counts + np.bincount(owners[doubled]) - self.allowance(sizes, bands)
         return pa.record_batch(
             {
                 "node": nodes[owners[rows]],
+                "size": sizes.astype(np.int32)[owners[rows]],
                 "indexed": np.full(len(rows), indexed),
-                "spare": spare.astype(np.int32)[owners[rows]],
                 "segment": segments.astype(np.int32)[rows],
                 "deleted": np.arange(len(rows)) >= len(sums),
                 "signature": np.concatenate([sums, sums[slots] - tokens]).view(np.int64),
@@ -103,51 +127,56 @@ def shared_lists(signatures: DataFrame) -> DataFrame:
     return lists.where(F.col("whole_count") + F.col("deletion_count") > 0).drop("count")
 
 
-def cheapest_lookups(signatures: DataFrame, lists: DataFrame) -> DataFrame:
-    """The non-empty lists that each `node` must read, with the `first` node of each list.
+def cheapest_lookups(signatures: DataFrame, lists: DataFrame, bands: Bands) -> DataFrame:
+    """For each `node` with a shared signature: the lists that it `reads` and is `listed` on.
 
     A segment's first allowance reads the list of equal segments. Its second also reads the
     deletions that equal it, and the segments that equal its deletions. An allowance costs the
-    other sets in its lists, and the dearest are the ones left unused.
+    other sets in its lists, and the dearest are the ones left unused. A list is named by its
+    signature, inverted for a list of deletions. The `family` is the least node that is read.
     """
-    deleted = F.col("deleted")
-
-    def lookup(level: Column, name: str, cost: Column) -> Column:
-        target = F.struct(
-            "signature",
-            F.lit(name == "deletion").alias("deleted"),
-            F.col(f"{name}_first").alias("first"),
+    hits = signatures.join(lists.fillna(0), "signature").repartition("node")
+    in_order = hits.sortWithinPartitions("node", "indexed", "segment")
+    return in_order.mapInArrow(partial(_look_up, bands), _PROBES)
+
+
+def _look_up(bands: Bands, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches, "node"):
+        hits = SimpleNamespace(**{name: table[name].to_numpy() for name in table.column_names})
+        wholes = hits.whole_count - (hits.indexed & ~hits.deleted)
+        deletions = np.where(hits.deleted, 0, hits.deletion_count)
+        allowed = _allocate(bands, hits, np.where(hits.deleted, 0, wholes), wholes + deletions)
+        reads = np.column_stack([wholes * (allowed > hits.deleted), deletions * (allowed > 1)]) > 0
+        lists = np.column_stack([hits.signature, ~hits.signature])
+        listed = np.where(hits.deleted, ~hits.signature, hits.signature)[hits.indexed]
+        firsts = np.where(reads.T, [hits.whole_first, hits.deletion_first], hits.node)
+        starts = np.flatnonzero(run_starts(hits.node))
+        yield pa.record_batch(
+            {
+                "node": hits.node[starts],
+                "size": hits.size[starts],
+                "family": np.minimum.reduceat(np.minimum(firsts.min(axis=0), hits.node), starts),
+                "reads": list_array(lists[reads], np.add.reduceat(reads.sum(axis=1), starts)),
+                "listed": list_array(listed, np.add.reduceat(hits.indexed, starts, dtype=int)),
+            }
         )
-        return F.struct(level.alias("level"), cost.alias("cost"), target.alias("target"))
-
-    own_entry = (F.col("indexed") & ~deleted).cast("long")
-    wholes = F.col("whole_count") - own_entry
-    deletions = F.when(deleted, 0).otherwise(F.col("deletion_count"))
-    lookups = F.array(
-        lookup(1 + deleted.cast("int"), "whole", wholes), lookup(F.lit(2), "deletion", deletions)
-    )
-    probe = ["node", "indexed", "spare"]
-    hits = (
-        signatures.join(lists, "signature")
-        .where(wholes + deletions > 0)
-        .select(*probe, "segment", F.inline(lookups))
-        .where(F.col("cost") > 0)
-    )
-
-    def allowance(level: int) -> Column:
-        # The second allowance needs the first, so it is priced with it and is given up earlier.
-        price = F.sum(F.when(F.col("level") <= level, F.col("cost")).otherwise(0))
-        targets = F.collect_list(F.when(F.col("level") == level, F.col("target")))
-        return F.struct(price.alias("price"), F.lit(level).alias("level"), targets.alias("targets"))
-
-    dearest = Window.partitionBy(*probe).orderBy(F.desc("price"), F.desc("level"), "segment")
-    return (
-        hits.repartition("node")
-        .groupBy(*probe, "segment")
-        .agg(F.array(allowance(1), allowance(2)).alias("allowances"))
-        .select(*probe, "segment", F.inline("allowances"))
-        .where((F.col("level") == 1) | _has_deletions(F.col("segment")))
-        .withColumn("place", F.row_number().over(dearest))
-        .where(F.col("place") > F.col("spare"))
-        .select("node", F.inline("targets"))
-    )
+
+
+def _allocate(
+    bands: Bands, hits: SimpleNamespace, cost_of_one: np.ndarray, cost_of_two: np.ndarray
+) -> np.ndarray:
+    """The allowance of each hit's segment, given what the hit costs under an allowance of 1 or 2.
+
+    The second allowance needs the first, so it is priced with it and is given up earlier.
+    """
+    opens = run_starts(hits.node, hits.indexed, hits.segment)
+    slot = np.cumsum(opens) - 1
+    sizes, own = hits.size[opens].astype(int), hits.indexed[opens]
+    doubled = _has_deletions(hits.segment[opens])
+    probe = np.cumsum(run_starts(hits.node[opens], own))
+    offered = np.concatenate([np.flatnonzero(doubled), np.arange(len(probe))])
+    prices = np.append(np.bincount(slot, cost_of_two)[doubled], np.bincount(slot, cost_of_one))
+    offered = offered[np.lexsort([-prices, probe[offered]])]
+    dearer = np.arange(len(offered)) - probe[offered].searchsorted(probe[offered])
+    used = dearer >= bands.spare(sizes, bands.probed(sizes, own))[offered]
+    return np.bincount(offered[used], minlength=len(probe))[slot]

@@ -1,7 +1,8 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 from pubimpact.llm import jaccard_join, queries
 from pubimpact.llm.batches import scramble
 from pubimpact.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from pubimpact.llm.links import summarize_links
+from pubimpact.llm.links import clusters_of, summarize_links
 from pubimpact.llm.pigeonhole import SIGNATURES, Bands, cheapest_lookups, shared_lists
+from pubimpact.sources.folders import Scratch
 from tests.llm.corpus import ODD_ROWS, documents, edited, linked_rows, prose, words
 from tests.support import assert_rows
 
@@ -98,9 +100,36 @@ def test_boilerplate_makes_no_candidates(spark):
     rng = np.random.default_rng(0)
     sets = [np.append(np.arange(40), rng.integers(10**3, 10**12, 60)) for _ in range(50)]
     tokens = scramble(np.concatenate(sets).astype(np.uint64))
-    rows = Bands.for_similarity(75).signatures(np.arange(50), np.full(50, 100), tokens, True)
+    bands = Bands.for_similarity(75)
+    rows = bands.signatures(np.arange(50), np.full(50, 100), tokens, True)
     signatures = spark.createDataFrame(rows.to_pandas(), SIGNATURES)
-    assert cheapest_lookups(signatures, shared_lists(signatures)).count() == 0
+    lookups = cheapest_lookups(signatures, shared_lists(signatures), bands).collect()
+    assert len(lookups) == 50 and not any(row.reads for row in lookups)
+
+
+def test_pairs_right_at_the_threshold_share_a_list(spark):
+    rng, bands, sets = np.random.default_rng(0), Bands.for_similarity(75), []
+    for differing in [*range(1, 60)] * 6:
+        union, cut = rng.integers(2**63, size=4 * differing), rng.integers(differing + 1)
+        sets += [union[cut:], np.delete(union, slice(cut, differing))]
+    nodes, sizes = np.arange(len(sets)), np.array([len(own) for own in sets])
+    tokens = scramble(np.concatenate(sets).astype(np.uint64))
+    rows = pa.Table.from_batches([bands.signatures(nodes, sizes, tokens, o) for o in (True, False)])
+    signatures = spark.createDataFrame(rows)
+    found = cheapest_lookups(signatures, shared_lists(signatures), bands).collect()
+    reads, listed = ({row.node: set(row[name]) for row in found} for name in ("reads", "listed"))
+    assert all(reads[a] & listed[a + 1] or reads[a + 1] & listed[a] for a in nodes[::2])
+
+
+def test_components_are_whole_when_spread_over_many_tasks(spark):
+    rng = random.Random(0)
+    chain, hub = rng.sample(range(60), 60), [(100, spoke) for spoke in range(60, 160)]
+    pairs = [*pairwise(chain), *hub, *(rng.sample(range(160, 300), 2) for _ in range(70))]
+    rows = [(node, min(pair)) for pair in pairs for node in pair]
+    expected = [(n, root) for n, (k, root) in enumerate(linked_rows(range(300), pairs)) if k]
+    with Scratch(spark, "test") as scratch:
+        summaries = spark.createDataFrame(rows, "node long, root long")
+        assert_rows(clusters_of(summaries, scratch, pointers_per_task=60), expected)
 
 
 @given(st.sets(st.tuples(st.integers(0, 11), st.integers(0, 11)).filter(lambda p: p[0] < p[1])))
