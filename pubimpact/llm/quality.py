@@ -18,6 +18,7 @@ from pubimpact.llm.batches import list_array
 from pubimpact.llm.documents import whole_text
 from pubimpact.llm.sums import sum_partitions
 from pubimpact.llm.text_statistics import STATISTICS, text_statistics
+from pubimpact.operators.relational import broadcast_if_small
 from pubimpact.sources.folders import Scratch
 
 # Ridge scores are pooled at these levels for the calibration; the outermost take all beyond them.
@@ -64,6 +65,12 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", measure(whole_text()).alias("statistics"))
 
 
+def measure_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`measure_documents` for a fit. It skips unlabelled texts if the labels can be broadcast."""
+    ids = broadcast_if_small(labels.select("doc_id"))
+    return measure_documents(docs if ids is None else docs.join(ids, "doc_id", "left_semi"))
+
+
 def fit_quality_model(
     measured: DataFrame,
     labels: DataFrame,
@@ -93,7 +100,8 @@ def fit_quality_model(
                 yield mapped.T @ np.column_stack([mapped, label])
 
         equations = sum_partitions(examples, normal_equations, (size, size + 1))
-        inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(size))
+        # Not `inv`: its threaded LU can deadlock in a process that has forked, as to start Spark.
+        inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(size), hermitian=True)
         weights = inverse @ equations[:, -1]
 
         def labels_by_level(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
