@@ -19,7 +19,7 @@ from pubimpact.sources.folders import removing_scratch
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, fitted on the labelled ones, takes for good."""
     labels = queries.training_labels(spark, sf_dir)
-    model = quality.fit_quality_model(quality.measure_documents(docs), labels)
+    model = quality.fit_quality_model(quality.measure_labelled(docs, labels), labels)
     return quality.keep_quality(docs, model)
 
 
