@@ -39,7 +39,9 @@ def page_ranks(nodes, edges):
         moves[index[target], index[source]] = 1
     moves[:, moves.sum(axis=0) == 0] = 1
     moves /= moves.sum(axis=0)
-    ranks = np.linalg.solve(np.eye(size) - 0.85 * moves, np.full(size, 0.15 / size))
+    ranks = np.full(size, 1 / size)
+    for _ in range(250):
+        ranks = 0.15 / size + 0.85 * (moves @ ranks)
     return dict(zip(nodes, ranks.tolist()))
 
 
