@@ -41,7 +41,7 @@ FREQUENT_WORDS = 400_000
 
 # No token reaches from other characters into white space, so a word ends where ASCII white space
 # follows a character that is no white space of any kind.
-_WORD = r"(?!\z)\s*+\S*+(?:(?<=\p{IsWhite_Space})\s++\S*+)*+"
+_WORD = r"(?!\z)\s*\S*(?:(?<=\p{IsWhite_Space})\s+\S*)*+"
 
 # The bytes that byte-level BPE spells as themselves. The others are numbered from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -101,6 +101,46 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, frequent_words: int = FREQUENT_W
     reads as U+FFFD. Repeated rows and rows without an id each get their row; no rows give no rows.
     `frequent_words` bounds the broadcast and has no effect on the result.
     """
+    texts, frequent = _split_and_look_up(docs, tokenizer, frequent_words)
+    join_ids = partial(_join_ids, frequent, tokenizer.id_type)
+    return texts.mapInArrow(join_ids, "doc_id long, ids array<int>, packed binary")
+
+
+def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """The rows of `encoded` with a `text` in place of their `ids` and of any text they had.
+
+    Special tokens are spelled out. Null and unknown ids give nothing, and bytes that form no
+    character give U+FFFD. The broadcast is the tokenizer's vocabulary.
+    """
+    pieces = encoded.sparkSession.sparkContext.broadcast(tokenizer.pieces())
+    spelled = _over_elements(F.col("ids"), partial(_join_pieces, pieces), "binary")
+    return encoded.withColumn("text", _as_text(spelled)).drop("ids")
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: ByteBpe, frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
+    """For every row: `doc_id`, the ids as `encode` has them `packed`, and their decoded `text`.
+
+    It equals `decode` after `encode`, but a task needs one Python worker for both joins, not two.
+    """
+    texts, frequent = _split_and_look_up(docs, tokenizer, frequent_words)
+    join_ids = partial(_join_ids, frequent, tokenizer.id_type)
+    pieces = docs.sparkSession.sparkContext.broadcast(tokenizer.pieces())
+
+    def join_both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in join_ids(batches):
+            spelled = _join_pieces(pieces, batch["ids"].values, batch["ids"].offsets.to_numpy())
+            yield batch.drop_columns("ids").append_column("text", spelled)
+
+    both = texts.mapInArrow(join_both, "doc_id long, packed binary, text binary")
+    return both.withColumn("text", _as_text(F.col("text")))
+
+
+def _split_and_look_up(
+    docs: DataFrame, tokenizer: ByteBpe, frequent_words: int
+) -> tuple[DataFrame, Broadcast[pa.Table]]:
+    """Each text's word `numbers` and `rare_ids`, and the frequent words that the numbers name."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).select(
         "doc_id",
@@ -122,29 +162,17 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, frequent_words: int = FREQUENT_W
         in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
         by_text = rare_ids.repartition(*_TEXT).groupBy(_TEXT).agg(in_order)
         rare_ids = Stages(spark, "ids").table(by_text)
-    join_ids = partial(_join_ids, frequent, tokenizer.id_type)
-    return (
-        texts.select("doc_id", *_TEXT, _word_numbers(F.col("words"), frequent).alias("numbers"))
-        .join(rare_ids, _TEXT, "left")
-        .select("doc_id", "numbers", "rare_ids")
-        .mapInArrow(join_ids, "doc_id long, ids array<int>, packed binary")
-    )
+    numbered = texts.withColumn("numbers", _word_numbers(F.col("words"), frequent))
+    return numbered.join(rare_ids, _TEXT, "left").select("doc_id", "numbers", "rare_ids"), frequent
 
 
-def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """The rows of `encoded` with a `text` in place of their `ids` and of any text they had.
-
-    Special tokens are spelled out. Null and unknown ids give nothing, and bytes that form no
-    character give U+FFFD. The broadcast is the tokenizer's vocabulary.
-    """
-    pieces = encoded.sparkSession.sparkContext.broadcast(tokenizer.pieces())
+def _join_pieces(pieces: Broadcast[pa.RecordBatch], ids: pa.Array, offsets: np.ndarray) -> pa.Array:
+    data, starts = raw_bytes(pieces.value["piece"].take(pc.index_in(ids, pieces.value["id"])))
+    return binary_array(data, starts[offsets])
 
-    def join_pieces(ids: pa.Array, offsets: np.ndarray) -> pa.Array:
-        data, starts = raw_bytes(pieces.value["piece"].take(pc.index_in(ids, pieces.value["id"])))
-        return binary_array(data, starts[offsets])
 
-    text = F.make_valid_utf8(_over_elements(F.col("ids"), join_pieces, "binary").cast("string"))
-    return encoded.withColumn("text", text).drop("ids")
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
 
 
 def _over_elements(

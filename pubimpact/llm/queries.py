@@ -105,14 +105,12 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode `docs`, and report `n_tokens`, `ids_sha256` and `decoded_sha256`."""
     tokenizer = bpe.ByteBpe.from_file(tokenizer_file(BPE_TOKENIZER))
-    encoded = bpe.encode(docs, tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        (F.length("packed") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, tokenizer, library,
     )
 
 
+def test_a_round_trip_in_one_pass_equals_the_library(spark, tokenizer, library):
+    rows = awkward_rows()
+    ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
+    assert_rows(
+        bpe.round_trip(documents(spark, rows), tokenizer, frequent_words=100),
+        [(i, np.array(own, "<u4").tobytes(), text or "") for (i, text), own in zip(rows, ids)],
+    )
+
+
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     rng = random.Random(1)
     ids = [*range(94, 256), 50256, 10**6, 1000]
