@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise
-from math import isqrt, prod
+from math import gcd, isqrt, prod
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,6 +18,9 @@ import numpy as np
 # Scores are held within this before a softmax, so that it stays in the range of single precision.
 _SCORE_LIMIT = 30.0
 
+# A product over all tokens of a batch is made in up to this many parts.
+_PARTS = 4
+
 
 @dataclass(frozen=True)
 class Network:
@@ -61,26 +64,26 @@ class Network:
 
         output = _FactoredSoftmax(weights, state.final, targets.ravel())
         d_stream = output.backward((real.ravel() / real.sum()).astype(flat.dtype), slope)
-        d_hidden = d_stream @ weights.down.T
-        d_hidden *= state.active
-        slope.down[:], slope.up[:] = state.hidden.T @ d_stream, (d_hidden.T @ state.attended).T
-        d_stream += d_hidden @ weights.up.T
-        slope.value[:] = state.mixed.T @ d_stream
-
-        d_mixed = (d_stream @ weights.value.T).reshape(by_window)
-        d_scores = d_mixed @ state.inputs.mT
+        d_hidden = _project(d_stream, weights.down.T)
+        d_hidden *= state.hidden > 0
+        slope.down[:] = _correlate(state.hidden, d_stream)
+        slope.up[:] = _correlate(state.attended, d_hidden)
+        d_stream += _project(d_hidden, weights.up.T)
+        slope.value[:] = _correlate(state.mixed, d_stream)
+
+        d_mixed = _project(d_stream, weights.value.T).reshape(by_window)
+        d_scores = d_mixed @ state.keys
         d_scores -= _spread(_row_sums(d_scores * state.attention), d_scores)
         d_scores *= state.attention
         d_queries = (d_scores @ state.inputs).reshape(-1, self.width)
-        slope.query[:] = state.own.T @ d_queries
-        d_stream += d_queries @ weights.query.T
+        slope.query[:] = _correlate(state.own, d_queries)
+        d_stream += _project(d_queries, weights.query.T)
         d_inputs = state.attention.mT @ d_mixed
         d_inputs += d_scores.mT @ state.queries
         d_inputs[:, -self.stride :] += d_stream.reshape(by_window)
 
         slope.position[:] = d_inputs.sum(axis=0)
-        cells = np.arange(slope.embedding.size).reshape(-1, self.width).take(windows, axis=0)
-        np.add.at(slope.embedding.ravel(), cells.ravel(), d_inputs.ravel())
+        _add_rows(slope.embedding, windows.ravel(), d_inputs)
         return flat
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
@@ -110,17 +113,18 @@ class Network:
         state.own = state.inputs[:, -self.stride :].reshape(-1, self.width)
         state.queries = (state.own @ weights.query).reshape(len(windows), self.stride, -1)
 
-        state.attention = _bounded_exp(state.queries @ state.inputs.mT)
-        state.attention *= np.tri(self.stride, self.window, self.window - self.stride, np.float32)
+        state.keys = state.inputs.mT.copy()
+        state.attention = _bounded_exp(state.queries @ state.keys)
+        visible = np.tri(self.stride, self.window, self.window - self.stride, np.float32)
+        state.attention *= visible[None].repeat(len(windows), axis=0)
         state.attention /= _spread(_row_sums(state.attention), state.attention)
         state.mixed = (state.attention @ state.inputs).reshape(-1, self.width)
         state.attended = state.mixed @ weights.value
         state.attended += state.own
 
-        state.hidden = state.attended @ weights.up
-        state.active = (state.hidden > 0).astype(np.float32)
-        state.hidden *= state.active
-        state.final = state.hidden @ weights.down
+        state.hidden = _project(state.attended, weights.up)
+        state.hidden.clip(0, np.inf, out=state.hidden)
+        state.final = _project(state.hidden, weights.down)
         state.final += state.attended
         return state
 
@@ -142,11 +146,13 @@ class _FactoredSoftmax:
         logits = np.empty((len(targets), 2 * groups), final.dtype)
         for rows, matrix in zip(self._groups, self._matrices[:, :-1]):
             np.dot(self._final[rows], matrix, out=logits[rows])
-        logits += self._matrices[:, -1].repeat(np.diff(bounds), axis=0)
+        group = targets // groups
+        logits += self._matrices[:, -1].take(group, axis=0)
         self._odds = _bounded_exp(logits).reshape(-1, groups)
         self._all_odds = _row_sums(self._odds)
-        choices = np.column_stack(np.divmod(np.arange(groups**2), groups)).take(targets, axis=0)
-        self._chosen = np.arange(0, logits.size, groups) + choices.ravel()
+        self._chosen = np.arange(0, logits.size, groups)
+        self._chosen[::2] += group
+        self._chosen[1::2] += targets - group * groups
 
     def log_probabilities(self) -> np.ndarray:
         """For every target, in the order given."""
@@ -162,7 +168,7 @@ class _FactoredSoftmax:
         for rows, matrix, d_matrix in zip(self._groups, self._matrices[:, :-1], d_matrices):
             np.dot(self._final[rows].T, errors[rows], out=d_matrix[:-1])
             np.dot(ones[rows], errors[rows], out=d_matrix[-1])
-            np.dot(errors[rows], matrix.T, out=d_final[rows])
+            np.dot(errors[rows], matrix.T.copy(), out=d_final[rows])
         groups = len(d_matrices)
         slope.group_output[:] = d_matrices[..., :groups].sum(axis=0)
         slope.class_output[:] = d_matrices[..., groups:]
@@ -193,6 +199,27 @@ def _bounded_exp(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
 
 
+# BLAS has much faster routines for small products whose second factor is not transposed.
+def _project(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_in_parts(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _correlate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_in_parts(left).mT @ _in_parts(right)).sum(axis=0)
+
+
+def _in_parts(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(gcd(len(rows), _PARTS), -1, rows.shape[1])
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add `rows` to those of `table` at `places`. As complex numbers, two columns go at once."""
+    if table.shape[1] % 2 == 0:
+        table, rows = (values.view(np.result_type(values, 1j)) for values in (table, rows))
+    cells = np.arange(table.size).reshape(table.shape).take(places, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), rows.ravel())
+
+
 # Numpy reduces and broadcasts slowly along a short axis. These two do the same in one pass.
 def _row_sums(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)

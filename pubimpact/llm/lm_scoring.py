@@ -61,7 +61,9 @@ def score_documents(
     `score` varies a little with the partitioning, as the order of training does.
     """
     context = docs.sparkSession.sparkContext
-    ranks = context.broadcast(Path(rank_file).read_bytes())
+    subwords = Subwords.from_ranks(Path(rank_file).read_bytes())
+    # Only the fields are broadcast, as an executor need not have this package's classes.
+    shared = context.broadcast(vars(subwords))
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
@@ -72,13 +74,13 @@ def score_documents(
         tallies = texts.where(learned).mapInArrow(_count_words, "word string, count long")
         counts = stages.table(tallies.groupBy("word").agg(F.sum("count").alias("count")))
         frequent, rare = split_by_frequency(counts, frequent_words)
-        frequent, subwords = frequent.toArrow(), Subwords(ranks.value)
+        frequent = frequent.toArrow()
         frequent = frequent.append_column("ids", subwords.packed(frequent["word"].combine_chunks()))
-        encode = partial(_encode, ranks, context.broadcast(frequent.combine_chunks()))
+        encode = partial(_encode, shared, context.broadcast(frequent.combine_chunks()))
         encoded = texts.mapInArrow(encode, _ENCODED)
         encoded = stages.table(encoded.withColumn("row", F.monotonically_increasing_id()))
 
-        subword_counts = sum_partitions(counts, partial(_count_subwords, ranks), subwords.size)
+        subword_counts = sum_partitions(counts, partial(_count_subwords, shared), subwords.size)
         subword_counts[-1] = ends = encoded.where(learned).count()
         model = train(LanguageModel.untrained(subword_counts, network), encoded.where(learned))
         scored = encoded.withColumn("score", log10_probability(model, F.col("ids")))
@@ -116,22 +118,19 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_subwords(
-    ranks: Broadcast[bytes], batches: Iterable[pa.RecordBatch]
+    shared: Broadcast[dict], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[np.ndarray]:
-    subwords = None
     for batch in batches:
-        subwords = subwords or Subwords(ranks.value)
+        subwords = Subwords(**shared.value)
         ids, offsets = subwords.cut(batch["word"])
         uses = np.repeat(batch["count"].to_numpy(), np.diff(offsets))
         yield np.bincount(ids, uses, subwords.size)
 
 
 def _encode(
-    ranks: Broadcast[bytes], frequent: Broadcast[pa.Table], batches: Iterable[pa.RecordBatch]
+    shared: Broadcast[dict], frequent: Broadcast[pa.Table], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    subwords = None
     for batch in arrays.text_slices(batches, _SLICE_BYTES):
-        subwords = subwords or Subwords(ranks.value)
         words = arrays.lower_words(batch["text"])
         places = pc.index_in(words.distinct, frequent.value["word"])
         yield pa.record_batch(
@@ -140,7 +139,7 @@ def _encode(
                 "held_out": batch["held_out"],
                 "n_words": words.counts,
                 **_look_up(words, places, frequent.value),
-                "ids": _subword_sequences(words, places, frequent.value, subwords),
+                "ids": _subword_sequences(words, places, frequent.value, Subwords(**shared.value)),
             }
         )
 

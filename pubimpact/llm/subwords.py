@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from base64 import b64decode
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +21,44 @@ def id_type(vocabulary_size: int) -> np.dtype:
     return np.min_scalar_type(vocabulary_size).newbyteorder("<")
 
 
+@dataclass(frozen=True)
 class Subwords:
     """The subwords of a rank file, numbered by spelling so that similar ones are neighbours.
 
-    There are `size` ids; the last one, `end`, is no subword and stands for the end of a text.
+    There are `size` ids; the last one is no subword and stands for the end of a text.
     """
 
-    def __init__(self, rank_file: bytes) -> None:
+    merger: Encoding
+    id_of_rank: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def from_ranks(cls, rank_file: bytes) -> Subwords:
+        """Read lines that each hold a subword in Base64 and its rank."""
         fields = rank_file.split()
         ranks = dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2])))
-        self._merger = Encoding("", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
         spellings = sorted(ranks)
-        self._lengths = np.array([len(spelling) for spelling in spellings])
-        self._id_of = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._id_of[[ranks[spelling] for spelling in spellings]] = np.arange(len(ranks))
-        self.end, self.size = len(ranks), len(ranks) + 1
-        self.packed_end = np.array(self.end, id_type(self.size)).tobytes()
+        id_of_rank = np.zeros(max(ranks.values()) + 1, np.int64)
+        id_of_rank[[ranks[spelling] for spelling in spellings]] = np.arange(len(ranks))
+        merger = Encoding("", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
+        return cls(merger, id_of_rank, np.array([len(spelling) for spelling in spellings]))
+
+    @property
+    def size(self) -> int:
+        """The number of ids."""
+        return len(self.lengths) + 1
+
+    @property
+    def packed_end(self) -> bytes:
+        """The id that ends a text, as it is packed."""
+        return np.array(self.size - 1, id_type(self.size)).tobytes()
 
     def cut(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `words` in a row, and the offsets of each word among them."""
         data, offsets = raw_bytes(pc.binary_replace_slice(words, 0, 0, " "))
-        ranks = self._merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
-        ids = self._id_of[ranks]
-        return ids, np.searchsorted(offsets_of(self._lengths[ids]), offsets)
+        ranks = self.merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        ids = self.id_of_rank[ranks]
+        return ids, np.searchsorted(offsets_of(self.lengths[ids]), offsets)
 
     def packed(self, words: pa.Array) -> pa.Array:
         """The ids of each of `words` as one binary value."""

@@ -103,7 +103,7 @@ def test_every_token_is_scored_once_and_only_from_the_tokens_before_it(length):
 
 
 def test_words_are_cut_alike_alone_and_together(rank_file):
-    subwords = Subwords(rank_file.read_bytes())
+    subwords = Subwords.from_ranks(rank_file.read_bytes())
     spellings = ["the", "世界", "x" * 250, "a b", "<|endoftext|>"]
     ids, offsets = subwords.cut(pa.array(spellings))
     alone = [subwords.cut(pa.array([word]))[0].tolist() for word in spellings]
