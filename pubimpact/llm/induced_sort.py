@@ -58,7 +58,7 @@ def sort_suffixes(
             yield np.column_stack([valleys[own], np.minimum(known + more, cap)])
 
     descending = _induce(text, alphabet, in_symbols(reduced), cap, storage)
-    yield from _turned(storage.gather(rows for rows, _ in descending), storage)
+    yield from _turned((rows for rows, _ in descending), storage)
 
 
 def _valleys(text: np.ndarray, storage: Storage) -> Iterator[np.ndarray]:
@@ -106,7 +106,7 @@ def _induce(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All suffixes in descending order, and which of them are rising, from the valleys."""
     upwards = _sweep(text, alphabet, valleys, cap, storage, upwards=True)
-    falling = storage.gather(
+    falling = (
         rows.compress(induced | (rows[:, 0] == len(text) - 1), axis=0) for rows, induced in upwards
     )
     return _sweep(text, alphabet, _turned(falling, storage), cap, storage, upwards=False)
@@ -258,11 +258,11 @@ def _common_prefix(
     return lengths
 
 
-def _turned(rows: np.ndarray, storage: Storage) -> Iterator[np.ndarray]:
+def _turned(blocks: Iterable[np.ndarray], storage: Storage) -> Iterator[np.ndarray]:
     """Suffixes in the opposite order, each with the prefix shared with its new predecessor."""
-    carried = 0
+    rows, carried = storage.gather(block.astype(np.int32) for block in blocks), 0
     for part in storage.blocks(len(rows)):
-        positions, shared = rows[::-1][part].T
+        positions, shared = rows[::-1][part].astype(np.int64).T
         yield np.column_stack([positions, _shifted(shared, carried)])
         carried = shared[-1]
 

@@ -68,7 +68,7 @@ def remove_repeats(
     with Stages(spark, "repeats") as stages:
         crowded = _crowded_anchors(texts, min_bytes, crowded_pieces)
         pieces = stages.table(_triage(texts.mapInArrow(partial(_cut, min_bytes, crowded), _PIECES)))
-        shards = _shards(pieces.where(~F.col("is_copy")), texts)
+        shards = _shards(pieces.where(~F.col("is_copy")), texts, stages)
         found = shards.mapInArrow(partial(_repeats_in_shard, min_bytes, storage), _SPANS)
         spans = found.unionByName(pieces.where("is_copy").select(found.columns))
         of_text = F.collect_list(F.struct("start", "length")).alias("spans")
@@ -107,20 +107,22 @@ def _triage(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _shards(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `text` of `pieces`, one partition to a shard, each in the order of the corpus."""
+def _shards(pieces: DataFrame, texts: DataFrame, stages: Stages) -> DataFrame:
+    """The `text` of `pieces`, one partition to a shard, each in the order of the corpus.
+
+    They are written first, so that the shuffled texts are gone before the sorts need the disks.
+    """
     size = pieces.agg(F.sum("length")).head()[0] or 0
     shards = max(size // SHARD_BYTES + 1, shuffle_partitions(pieces.sparkSession))
     wanted = F.collect_list(F.struct("start", "length", "anchor")).alias("pieces")
     piece = F.col("text").substr(F.col("start") + 1, F.col("length"))
-    return (
+    cut_out = stages.table(
         texts.join(pieces.groupBy(*_TEXT).agg(wanted), _TEXT)
         .dropDuplicates(_TEXT)
         .select(*_TEXT, "text", F.inline("pieces"))
         .select(*_TEXT, "start", "anchor", piece.alias("text"))
-        .repartition(shards, "anchor")
-        .sortWithinPartitions(*_TEXT, "start")
     )
+    return cut_out.repartition(shards, "anchor").sortWithinPartitions(*_TEXT, "start")
 
 
 def _cut(
