@@ -129,7 +129,7 @@ def _cut(
     min_bytes: int, crowded: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     cutter = Cutter(min_bytes, crowded)
-    for batch in arrays.text_slices(batches, 4 * arrays.SLICE_BYTES):
+    for batch in arrays.text_slices(batches):
         data, offsets = arrays.raw_bytes(batch["text"])
         owner, start, length, anchor, digest = cutter.cut(data, offsets)
         start = start - offsets[owner]
@@ -151,6 +151,8 @@ def _cut(
                 "is_copy": is_copy,
             }
         )
+    # A crowded text gives a piece for every byte, and the worker would hold on to that memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _repeats_in_shard(
