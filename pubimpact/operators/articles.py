@@ -22,9 +22,9 @@ from pubimpact.functions.markup import (
     fields,
     first,
     nth,
-    read_html,
 )
 from pubimpact.functions.text import first_word
+from pubimpact.operators.parsing import with_html
 from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import HTTP_OK
 
@@ -108,8 +108,8 @@ def is_usable_fetch() -> Column:
 
 def _parsed_fetches(article_pages: DataFrame, **parts: Reading) -> DataFrame:
     """One row per usable fetch with `parts` of its page and whether that `is_article`."""
-    page = read_html(F.col("html"), fields(headers=count(_HEADER), **parts))
-    parsed = article_pages.where(is_usable_fetch()).select("url", *FETCH_ORDER, page.alias("page"))
+    page = fields(headers=count(_HEADER), **parts)
+    parsed = with_html(article_pages.where(is_usable_fetch()), "page", page)
     is_article = (F.col("page.headers") >= 2).alias("is_article")
     return parsed.select("url", *FETCH_ORDER, is_article, *[f"page.{name}" for name in parts])
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.functions.json_values import JsonValue
-from pubimpact.functions.markup import HREF, Tag, every, fields, first, read_html
+from pubimpact.functions.markup import HREF, Tag, every, fields, first
 from pubimpact.functions.text import percent_encode
 from pubimpact.operators.articles import FETCH_ORDER, is_usable_fetch
-from pubimpact.operators.parsing import with_json
+from pubimpact.operators.parsing import with_html, with_json
 from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import COVERED_YEARS
 
@@ -71,8 +71,9 @@ def check_cards(
 
     `reason` names the first required field that a card lacks, and is null if it has them all.
     """
-    top_results = F.slice(read_html(F.col("html"), _CARDS), 1, cards_per_page)
-    cards = search_pages.select(
+    parsed = with_html(search_pages, "results", _CARDS)
+    top_results = F.slice("results", 1, cards_per_page)
+    cards = parsed.select(
         "page_id", *SEARCH_UNIT, F.posexplode(top_results).alias("index", "card")
     ).select("page_id", (F.col("index") + 1).alias("pos"), *SEARCH_UNIT, "card.*")
     return cards.fillna("", subset=_OPTIONAL).withColumns(

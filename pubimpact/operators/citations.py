@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pubimpact.functions.cells import read_count
 from pubimpact.functions.json_values import JsonValue
-from pubimpact.functions.markup import TIGHT_TEXT, Tag, first, read_html
-from pubimpact.operators.parsing import with_json
+from pubimpact.functions.markup import TIGHT_TEXT, Tag, first
+from pubimpact.operators.parsing import with_html, with_json
 from pubimpact.operators.relational import keep_greatest
 from pubimpact.schemas import HTTP_OK
 
@@ -73,9 +73,8 @@ def with_page_citations(rows: DataFrame, citedby_pages: DataFrame) -> DataFrame:
     It is the first number in the page's headline, or 0. Pages are reduced to that number before
     the join, so no HTML is shuffled.
     """
-    digits = F.regexp_extract(read_html(F.col("html"), _PAGE_HEADLINE), "[0-9]+", 0)
+    pages = with_html(citedby_pages.where(F.col("html").isNotNull()), "headline", _PAGE_HEADLINE)
+    digits = F.regexp_extract("headline", "[0-9]+", 0)
     number = F.concat_ws("", F.lit("0"), digits).try_cast("bigint")
-    counts = citedby_pages.where(F.col("html").isNotNull()).select(
-        "url", number.alias("page_citations")
-    )
+    counts = pages.select("url", number.alias("page_citations"))
     return rows.join(counts, "url", "left")

@@ -1,4 +1,4 @@
-"""Parsing JSON documents strictly, and only once per row."""
+"""Parsing documents: JSON strictly and only once per row, HTML a few megabytes at a time."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.functions.json_values import parse_with_end_mark, reached_end_mark
+from pubimpact.functions.markup import Reading, read_html
+from pubimpact.session import unset_among
+
+# A Python worker holds several times its batch: the pages, and their parts as objects and arrays.
+_PAGE_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -23,3 +28,11 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = with_computed_once(rows, name, parse_with_end_mark(text))
     return parsed.withColumn(name, F.when(reached_end_mark(F.col(name)), F.col(name)))
+
+
+def with_html(pages: DataFrame, name: str, reading: Reading) -> DataFrame:
+    """Add `reading` of each row's whole `html`, in memory that does not grow with their number."""
+    # Spark only takes the size of a batch from the session, at the time when the plan runs.
+    for key, value in unset_among(pages.sparkSession, _PAGE_BATCH).items():
+        pages.sparkSession.conf.set(key, value)
+    return pages.withColumn(name, read_html(F.col("html"), reading))
