@@ -1,7 +1,9 @@
 """Rebuilding the daily reports of past days from what had been delivered by each of them.
 
-Files and pages are parsed once for all days. Only the few values that a score needs are repeated
-for each day on which they hold.
+Files and pages are parsed once for all days. They are joined, and versions are chosen, once per
+*stretch* of days in which nothing arrives for a paper. A stretch runs from `since` to before
+`until`, both places in the list of days. Only the few values that a score needs are then repeated
+for each day, and those rows are totalled without being sorted.
 """
 
 from __future__ import annotations
@@ -20,12 +22,14 @@ from pubimpact.operators.records import check_files, record_papers
 from pubimpact.operators.scoring import impact_of_papers
 from pubimpact.plans.daily import Deliveries
 from pubimpact.schemas import ARTICLE_BATCH, PAPER_VALUES, SITE_WEIGHT
-from pubimpact.sources.folders import removing_scratch
+from pubimpact.sources.folders import materialize, removing_scratch
 from pubimpact.sources.tables import partition_values, read_if_written, replace_partitions
 from pubimpact.workspace import Workspace
 
 DAY = "report_day"
 
+_STRETCH = ("since", "until")
+
 
 @removing_scratch()
 def backfill(
@@ -35,11 +39,11 @@ def backfill(
 
     By default the days are all those on which anything was delivered.
     """
-    days = list(days or delivery_days(deliveries))
+    days = sorted(set(days or delivery_days(deliveries)))
     scope = (DAY, "batch")
     branches = _index_papers(deliveries, days), _site_papers(deliveries, days)
-    papers = reduce(DataFrame.union, [some.select(*scope, *PAPER_VALUES) for some in branches])
-    reports = impact_of_papers(papers, scope)
+    daily = [_on_days(papers, days).select(*scope, *PAPER_VALUES) for papers in branches]
+    reports = impact_of_papers(reduce(DataFrame.union, daily), scope)
     replace_partitions(reports.repartition(DAY), workspace.report_history, DAY, days)
     return read_if_written(reports, workspace.report_history)
 
@@ -56,40 +60,74 @@ def _day_of(stamp: str) -> Column:
     return F.col(stamp).cast("date").alias(DAY)
 
 
-def _on_days(rows: DataFrame, days: list[date], first: Column, until: Column) -> DataFrame:
-    """Each row once for every day from `first` to before `until`; null leaves that end open."""
-    every_day = F.lit(days).cast("array<date>")
-    held = F.filter(every_day, lambda day: ~((day < first) | (day >= until)).eqNullSafe(True))
+def _place(stamp: str, days: list[date]) -> Column:
+    """The place of the first of `days` that sees a delivery; 0 for one without a stamp."""
+    delivered = F.col(stamp).cast("date")
+    return F.array_size(F.filter(F.lit(days).cast("array<date>"), lambda day: day < delivered))
+
+
+def _since_delivery(rows: DataFrame, stamp: str, days: list[date]) -> DataFrame:
+    """The rows with the stretch from their delivery to the end of `days`."""
+    return rows.withColumns({"since": _place(stamp, days), "until": F.lit(len(days))})
+
+
+def _until_replaced(rows: DataFrame, key: str, stamp: str) -> DataFrame:
+    """End each stretch where the next of its `key` begins. A key has at most one row a day."""
+    replaced = F.lead("since").over(Window.partitionBy(key).orderBy(stamp))
+    return rows.withColumn("until", F.coalesce(replaced, "until"))
+
+
+def _in_common_stretches(key: str, *tables: DataFrame) -> list[DataFrame]:
+    """The tables with their stretches cut wherever any stretch of the same `key` begins or ends.
+
+    The cuts take a pass of their own, so pass the tables materialized.
+    """
+    ends = [rows.select(key, F.explode(F.array(*_STRETCH)).alias("cut")) for rows in tables]
+    in_order = F.sort_array(F.collect_set("cut")).alias("cuts")
+    cuts = materialize(reduce(DataFrame.union, ends).groupBy(key).agg(in_order))
+    return [
+        rows.join(cuts, key)
+        .select("*", F.posexplode("cuts").alias("index", "cut"))
+        .where((F.col("cut") >= F.col("since")) & (F.col("cut") < F.col("until")))
+        .withColumns({"since": F.col("cut"), "until": F.get("cuts", F.col("index") + 1)})
+        .select(rows.columns)
+        for rows in tables
+    ]
+
+
+def _on_days(rows: DataFrame, days: list[date]) -> DataFrame:
+    """Each row once for every day of its stretch."""
+    since, until = map(F.col, _STRETCH)
+    held = F.slice(F.lit(days).cast("array<date>"), since + 1, until - since)
     return rows.withColumn(DAY, F.explode(held))
 
 
 def _index_papers(deliveries: Deliveries, days: list[date]) -> DataFrame:
     members = archives.member_files(archives.unpack(deliveries.record_archives))
     checked = check_files(deliveries.record_files.unionByName(members, allowMissingColumns=True))
-    counts = count_history(deliveries.citation_lookups)
-    papers = record_papers(
-        _on_days(checked, days, _day_of("modified_at"), F.lit(None)),
-        _on_days(counts, days, F.col("valid_from"), F.col("valid_until")),
-        DAY,
-        scope=[DAY],
-    )
+    checked = materialize(_since_delivery(checked.drop("file_bytes"), "modified_at", days))
+    counts = _since_delivery(count_history(deliveries.citation_lookups), "valid_from", days)
+    dois = checked.select("record_id", "doi").distinct()
+    counts = materialize(_until_replaced(counts, "doi", "valid_from").join(dois, "doi"))
+    checked, counts = _in_common_stretches("record_id", checked, counts)
+    papers = record_papers(checked, counts, *_STRETCH, scope=["record_id", "since"])
     batch = F.col("batch_year").cast("string").alias("batch")
-    return best_versions(papers.select(DAY, batch, "paper_id", *PAPER_VALUES), [DAY, "batch"])
+    versions = papers.select(*_STRETCH, batch, "paper_id", *PAPER_VALUES)
+    return best_versions(versions, [*_STRETCH, "batch"])
 
 
 def _site_papers(deliveries: Deliveries, days: list[date]) -> DataFrame:
     searched = deliveries.search_pages
     listed = cards.accepted_cards(cards.check_cards(searched))
+    listed = listed.select("page_id", "pos", *cards.SEARCH_UNIT, "title", "link")
     listed = listed.join(searched.select("page_id", "fetched_at"), "page_id")
+    listed = materialize(_since_delivery(listed, "fetched_at", days))
     # Fetches are reduced to one a day first, so a link that is fetched all the time is no hot key.
     fetches = articles.fetch_overviews(deliveries.article_pages)
-    daily = articles.latest_fetches(fetches.withColumn("since", _day_of("fetched_at")), "since")
-    replaced = F.lead("since").over(Window.partitionBy("link").orderBy("since"))
-    candidates = site_papers.card_candidates(
-        _on_days(listed, days, _day_of("fetched_at"), F.lit(None)),
-        _on_days(daily.withColumn("until", replaced), days, F.col("since"), F.col("until")),
-        DAY,
-    )
+    daily = articles.latest_fetches(_since_delivery(fetches, "fetched_at", days), "since")
+    daily = materialize(_until_replaced(daily, "link", "fetched_at"))
+    listed, daily = _in_common_stretches("link", listed, daily)
+    candidates = site_papers.card_candidates(listed, daily, *_STRETCH)
     papers = site_papers.with_subject_class(candidates, deliveries.subject_classes)
     return papers.where(F.col("reason").isNull()).withColumns(
         {

@@ -1,16 +1,22 @@
 """What a worker holds and what a job shuffles stay small when the input grows."""
 
+from dataclasses import fields
+from unittest.mock import patch
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pubimpact.operators import articles
+from pubimpact.operators import articles, site_papers
+from pubimpact.plans import history
+from pubimpact.plans.daily import Deliveries
 from pubimpact.queries.catalog import all_queries
 from tests import samples
-from tests.plain import pages
+from tests.plain import pages, records
 from tests.support import as_dicts, assert_rows, frame, new_session, write_tables
 
 QUERIES = all_queries()
+DAY = 24 * 3600
 
 
 @pytest.fixture
@@ -57,3 +63,51 @@ def test_a_chosen_batch_size_stays_and_cuts_no_page(spark):
     found = articles.details(frame(session, "article_pages", samples.ARTICLE_PAGES))
     assert_rows(found, pages.article_details(as_dicts(article_pages=samples.ARTICLE_PAGES)))
     assert session.conf.get(setting) == "100"
+
+
+def record_on(day, path, **values):
+    return samples.record_file(path, samples.record(**values), day * DAY)
+
+
+def lookup_on(day, doi, count):
+    return day, doi, samples.moment(day * DAY), 200, samples.reply(str(count))
+
+
+# Made up: two versions of a paper overtake each other, and a page comes and goes.
+FORTY_DAYS = {
+    "record_archives": [("a.zip", 2020, samples.archive({"3": samples.record(doi="10.1/b")}))],
+    "record_files": [
+        record_on(2, "2020/x/1"),
+        record_on(9, "2020/y/1", doi="10.1/b", codes=["COMP"]),
+        record_on(12, "2021/x/1", doi=None),
+    ],
+    "citation_lookups": [
+        lookup_on(day, "10.1/a", 5 + 20 * (day > 30)) if day % 2 else lookup_on(day, "10.1/b", n)
+        for day, n in enumerate(["n/a"] * 4 + [1] * 16 + [9] * 20)
+    ],
+    "search_pages": [
+        (day, "cancer", 2020, "url", samples.moment(day * DAY), samples.card("a")) for day in (1, 7)
+    ],
+    "article_pages": [
+        samples.fetch(1, "a", samples.article("Early"), seconds=3 * DAY),
+        samples.fetch(2, "a", "<header>Sign in</header>", seconds=15 * DAY),
+        samples.fetch(3, "a", samples.article("Late", "2021-05-01", citing="b"), seconds=25 * DAY),
+    ],
+    "subject_classes": [("cancer", "MEDI", True)],
+}
+
+
+@pytest.mark.parametrize("chosen", [range(40), [33, 8, 22], [16], [0]])
+def test_history_chooses_versions_per_change_and_not_per_day(spark, workspace, chosen):
+    given = Deliveries(*[frame(spark, f.name, FORTY_DAYS[f.name]) for f in fields(Deliveries)])
+    days = [samples.moment(day * DAY).date() for day in chosen]
+    with (
+        patch.object(history, "best_versions", wraps=history.best_versions) as versions,
+        patch.object(site_papers, "card_candidates", wraps=site_papers.card_candidates) as cards,
+        patch("pubimpact.sources.folders.Scratch.remove"),
+    ):
+        reports = history.backfill(given, workspace, days)
+    expected = records.report_history(as_dicts(**FORTY_DAYS))
+    assert_rows(reports, [row for row in expected if row[0] in days])
+    assert versions.call_args.args[0].count() < 20
+    assert cards.call_args.args[0].count() < 10
