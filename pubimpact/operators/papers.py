@@ -21,7 +21,7 @@ from pubimpact.functions.cells import (
     read_decimal,
     split_class_list,
 )
-from pubimpact.operators.relational import keep_greatest
+from pubimpact.operators.relational import join_few, keep_greatest
 from pubimpact.schemas import PAPER_VALUES
 
 PAPER_KEY = ("batch", "paper_id")
@@ -98,8 +98,7 @@ def per_distinct_class(papers: DataFrame) -> DataFrame:
 
 def changed_papers(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived papers that would change the table, with `outcome` 'inserted' or 'updated'."""
-    # When few papers arrive, Spark broadcasts their keys here and never shuffles the stored ones.
-    resent = stored.join(arrived, list(PAPER_KEY), "left_semi")
+    resent = join_few(stored, arrived, PAPER_KEY, "left_semi")
     before = resent.select(*PAPER_KEY, F.struct(*PAPER_VALUES).alias("before"))
     outcome = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     return (

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +14,17 @@ from pyspark.sql import functions as F
 from pubimpact.session import shuffle_partitions
 from pubimpact.sources.folders import materialize
 
-# The most that is ever copied to every executor.
+# The most of a table that is ever copied to every executor.
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 * 2**20
 
 # `monotonically_increasing_id` keeps the place within a partition in this many low bits.
 _PLACE_BITS = 33
 
+# A Bloom filter of keys has at most this many 64-bit words, and a key sets a few bits in one.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def keep_greatest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -77,6 +83,34 @@ def join_summary(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_few(
+    rows: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "left_semi", "left_anti"],
+    filter_words: int = _FILTER_WORDS,
+) -> DataFrame:
+    """`rows.join(few, keys, how)`, shuffling only those of `rows` that may have a partner.
+
+    A Bloom filter of bounded size lets the others stay where they are read. The join itself is
+    exact, so a crowded filter only moves more rows. Both sides are read up to twice, so pass them
+    materialized, with keys of the same types.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(filter_words))
+    places = [F.pmod(F.shiftright(hashed, 6 * n), 64).cast("int") for n in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    bloom = few.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    likely = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    joined = probed.where(likely).drop(*bloom.columns).join(few, list(keys), how)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(probed.where(~likely).drop(*bloom.columns), allowMissingColumns=True)
+
+
 def value_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key and distinct `value`, from which ranks and medians follow exactly.
 

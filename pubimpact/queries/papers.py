@@ -16,6 +16,7 @@ from pubimpact.analytics import classes, forecasts
 from pubimpact.functions.scores import MAXIMUM_OF
 from pubimpact.operators import papers, scoring
 from pubimpact.operators.papers import PAPER_KEY
+from pubimpact.operators.relational import join_few
 from pubimpact.plans import impact, trends, updates
 from pubimpact.schemas import PAPER_VALUES
 from pubimpact.sources.csv_files import QUARTERLY, read_batch_reports
@@ -136,7 +137,7 @@ def upsert_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     table = updates.paper_table(spark, Workspace.temporary(spark).papers)
     table.load(_papers(spark, data_dir))
     changes = updates.merge_messages(table, read_table(spark, data_dir, "paper_messages"))
-    merged = table.read().join(changes.select(*PAPER_KEY, "outcome"), list(PAPER_KEY), "left")
+    merged = join_few(table.read(), changes.select(*PAPER_KEY, "outcome"), PAPER_KEY, "left")
     return merged.fillna("unchanged", subset=["outcome"])
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubimpact.operators.relational import join_few
 from pubimpact.sources.folders import child_names, create_marker
 from pubimpact.sources.tables import empty_table, partition_values
 
@@ -78,7 +79,7 @@ class KeyedTable:
         if len(runs) > 2:
             values = F.max_by(F.struct(*base.drop(*keys).columns), "run").alias("values")
             latest = changes.groupBy(*keys).agg(values).select(*keys, "values.*")
-        unchanged = base.join(changes, keys, "left_anti")
+        unchanged = join_few(base, changes, keys, "left_anti")
         return unchanged.unionByName(latest.drop("run")).select(base.columns)
 
     def load(self, rows: DataFrame) -> None:

@@ -1,22 +1,26 @@
 """What a worker holds and what a job shuffles stay small when the input grows."""
 
+import re
 from dataclasses import fields
 from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pubimpact.operators import articles, site_papers
+from pubimpact.operators import articles, relational, site_papers
 from pubimpact.plans import history
 from pubimpact.plans.daily import Deliveries
 from pubimpact.queries.catalog import all_queries
+from pubimpact.sources.folders import materialize
 from tests import samples
-from tests.plain import pages, records
+from tests.plain import messages, pages, records
 from tests.support import as_dicts, assert_rows, frame, new_session, write_tables
 
 QUERIES = all_queries()
 DAY = 24 * 3600
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -111,3 +115,48 @@ def test_history_chooses_versions_per_change_and_not_per_day(spark, workspace, c
     assert_rows(reports, [row for row in expected if row[0] in days])
     assert versions.call_args.args[0].count() < 20
     assert cards.call_args.args[0].count() < 10
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The rows and bytes of each shuffle behind whatever is written."""
+    found, make_writer = [], DataFrameWriter.__init__
+    stage = r"ShuffleQueryStage .*sizeInBytes=(\S+) (\w)\w*, rowCount=([\d.E+]+)"
+
+    def measure_and_write(writer, rows):
+        rows.collect()
+        plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        for size, unit, count in re.findall(stage, plan):
+            found.append((float(count), float(size) * 1024 ** "BKMG".index(unit)))
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", measure_and_write)
+    monkeypatch.setattr("pubimpact.sources.tables._COSTLY_TO_PARSE", set())
+    return found
+
+
+def assert_papers_are_shuffled_once(spark, folder, shuffles, name):
+    sent = [samples.paper("1"), samples.paper("2", citations=50), samples.paper("new")]
+    tables = {
+        "paper_rows": [
+            (str(n), "2020", "1/2/2020", "1", "2", "5", "10", "['MEDI']") for n in range(2000)
+        ],
+        "paper_messages": [samples.message(2020, 1, sent)],
+    }
+    found = QUERIES[name](new_session(spark, NO_BROADCAST), write_tables(folder, **tables))
+    assert_rows(materialize(found), getattr(messages, name)(as_dicts(**tables)))
+    assert [rows for rows, _ in shuffles if rows > 100] == [2000]
+
+
+def test_a_merge_leaves_untouched_papers_where_they_are(spark, tmp_path, shuffles):
+    assert_papers_are_shuffled_once(spark, tmp_path, shuffles, "upsert_papers")
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_joining_few_rows_is_exact_however_crowded_the_filter(spark, how, filter_words):
+    keys = [(a, b) for a in ("x", None) for b in (*range(60), None)] * 2
+    rows = spark.createDataFrame([(0, *key) for key in keys], "own int, a string, b int")
+    few = spark.createDataFrame([(1, *key) for key in keys[::6] * 2], "new int, a string, b int")
+    found = relational.join_few(rows, few, ["a", "b"], how, filter_words)
+    assert_rows(found, rows.join(few, ["a", "b"], how).collect())
