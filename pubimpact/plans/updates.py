@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pubimpact.operators.messages import newest_papers
 from pubimpact.operators.papers import PAPER_KEY, changed_papers
+from pubimpact.operators.relational import join_few
 from pubimpact.operators.scoring import quarterly_totals, score_papers
 from pubimpact.sources.csv_files import write_batch_reports
 from pubimpact.sources.folders import Scratch, materialize
@@ -44,7 +45,7 @@ def refresh_reports(stored: DataFrame, changes: DataFrame, reports: str) -> list
     """
     batches = partition_values(changes, "batch")
     if batches:
-        kept = stored.where(F.col("batch").isin(batches)).join(changes, list(PAPER_KEY), "anti")
+        kept = join_few(stored.where(F.col("batch").isin(batches)), changes, PAPER_KEY, "left_anti")
         write_reports(kept.unionByName(changes.drop("outcome")), reports, batches)
     return batches
 

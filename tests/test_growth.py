@@ -160,3 +160,7 @@ def test_joining_few_rows_is_exact_however_crowded_the_filter(spark, how, filter
     few = spark.createDataFrame([(1, *key) for key in keys[::6] * 2], "new int, a string, b int")
     found = relational.join_few(rows, few, ["a", "b"], how, filter_words)
     assert_rows(found, rows.join(few, ["a", "b"], how).collect())
+
+
+def test_rescoring_a_batch_leaves_untouched_papers_where_they_are(spark, tmp_path, shuffles):
+    assert_papers_are_shuffled_once(spark, tmp_path, shuffles, "refresh_changed_reports")
