@@ -164,3 +164,14 @@ def test_joining_few_rows_is_exact_however_crowded_the_filter(spark, how, filter
 
 def test_rescoring_a_batch_leaves_untouched_papers_where_they_are(spark, tmp_path, shuffles):
     assert_papers_are_shuffled_once(spark, tmp_path, shuffles, "refresh_changed_reports")
+
+
+@pytest.mark.usefixtures("small_workers")
+def test_the_catalog_reads_references_a_few_pages_at_a_time(spark, tmp_path):
+    page = padded(samples.article("Ebb").replace("et al", "Spring tides (2019)"))
+    tables = {
+        "record_files": [record_on(0, "2020/x/1", cites=[samples.reference("Spring tides")])],
+        "article_pages": [samples.fetch(n, str(n), page) for n in range(12)],
+    }
+    found = QUERIES["cited_works_catalog"](new_session(spark, {}), write_tables(tmp_path, **tables))
+    assert_rows(found, [("springtides", 2019, 1, 0, 12)])
