@@ -4,6 +4,9 @@ The sets that hold one member form a list, and a short list is simply paired. In
 that share nothing more with a set all tie, so only its few leaders can win. Those that do share
 more meet again in the list of that further member. A long list is therefore split into its leaders
 and such sub-lists, again and again, for as long as that is cheaper than pairing it.
+
+A member with a long list is a *hub*. Two sets meet once for every other member that they share, so
+those are simply counted. Only hubs are compared, and only the shorter array of them is ever moved.
 """
 
 from __future__ import annotations
@@ -14,11 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubimpact.operators.relational import top_rows
+from pubimpact.session import shuffle_partitions
 from pubimpact.sources.folders import Scratch, materialize
 
 # A list of up to this many sets is always paired.
 SHORT_LIST = 32
 
+# What a set brings to each of its lists, however many members it has.
+_OUTLINE = ("id", "size", "hubs", "hub_bits")
+_AS_OTHER = {name: f"other_{name}" for name in (*_OUTLINE, "members")} | {"id": "other"}
+
 
 def top_overlaps(sets: DataFrame, k: int, short_list: int = SHORT_LIST) -> DataFrame:
     """For each `id`, by `place`, the `k` `other`s with which it has the most `members` `shared`.
@@ -26,40 +34,92 @@ def top_overlaps(sets: DataFrame, k: int, short_list: int = SHORT_LIST) -> DataF
     Ties go to the smaller `other_size`, then the lesser id. Members must be distinct in a set.
     """
     with Scratch(sets.sparkSession, "overlaps") as scratch:
-        sets = _with_members_by_rarity(sets, scratch)
+        sets = _with_members_by_rarity(sets, short_list, scratch)
         entries = sets.select("*", F.size("members").alias("last"), F.posexplode("members"))
-        entries = entries.select("id", "size", "last", "pos", F.array("col").alias("list"))
-        pairs = []
+        entries = entries.select(*_OUTLINE, "last", "pos", F.array("col").alias("list"))
+        meetings = []
         while entries is not None:
             split, shorter = _split_lists(entries, sets, short_list, scratch)
             in_split_lists = entries.join(split, "list", "left_semi")
             leaders = top_rows(in_split_lists, ["list"], [F.asc("size"), F.asc("id")], k + 1)
             others = entries.join(split, "list", "left_anti").unionByName(leaders.drop("place"))
-            others = others.select("list", F.col("id").alias("other"))
-            pairs.append(entries.join(others, "list").select("id", "other"))
+            others = others.select("list", *_OUTLINE).withColumnsRenamed(_AS_OTHER)
+            meetings.append(entries.join(others, "list").where(F.col("id") != F.col("other")))
             entries = shorter
 
-        overlaps = (
-            reduce(DataFrame.union, pairs)
-            .where(F.col("id") != F.col("other"))
-            .distinct()
-            .join(sets, "id")
-            .join(sets.toDF("other", "other_size", "other_members"), "other")
-            .withColumn("shared", F.size(F.array_intersect("members", "other_members")))
-            .select("id", "other", F.col("shared").cast("bigint"), "other_size")
-        )
+        overlaps = _count_shared(reduce(DataFrame.unionByName, meetings), sets)
         order = [F.desc("shared"), F.asc("other_size"), F.asc("other")]
         return materialize(top_rows(overlaps, ["id"], order, k))
 
 
-def _with_members_by_rarity(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `id`, its `size`, and the numbers of its `members` that others hold, rarest first."""
+def _with_members_by_rarity(sets: DataFrame, short_list: int, scratch: Scratch) -> DataFrame:
+    """Each `id`, its `size`, and the numbers of its `members` that others hold, rarest first.
+
+    `hubs` says how many of these, the last ones, are held by more than `short_list` sets. Each of
+    them sets one of the 64 `hub_bits`.
+    """
     size = F.size("members").cast("bigint").alias("size")
     links = scratch.table(sets.select("id", size, F.explode("members").alias("member")))
     shared = links.groupBy("member").count().where(F.col("count") > 1)
     numbered = scratch.table(shared.withColumn("number", F.monotonically_increasing_id()))
     in_order = F.sort_array(F.collect_list(F.struct("count", "number")))["number"].alias("members")
-    return scratch.table(links.join(numbered, "member").groupBy("id", "size").agg(in_order))
+    bit = F.when(F.col("count") > short_list, F.expr("shiftleft(1L, pmod(hash(number), 64))"))
+    hubs = F.count(bit).cast("int").alias("hubs"), F.zeroifnull(F.bit_or(bit)).alias("hub_bits")
+    return scratch.table(links.join(numbered, "member").groupBy("id", "size").agg(in_order, *hubs))
+
+
+def _count_shared(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+    """The number of members `shared` by each `id` and `other` that have met on any list."""
+    on_hub_list = F.col("pos") >= F.col("last") - F.col("hubs")
+    counted = meetings.withColumns(
+        {
+            "shared_rare": F.when(on_hub_list, 0).otherwise(1),
+            "shared_hubs": F.when(on_hub_list, F.size("list")).otherwise(0),
+        }
+    )
+    # A shared hub sets a bit on both sides, or is hidden on both behind another with that bit.
+    hidden = [F.col(f"{side}hubs") - F.bit_count(f"{side}hub_bits") for side in ("", "other_")]
+    at_most = F.bit_count(F.col("hub_bits").bitwiseAND(F.col("other_hub_bits"))) + F.least(*hidden)
+    may_share_more = F.col("shared_hubs") < at_most
+    compared = _compare_hubs(counted.where(may_share_more), sets)
+    compared = compared.where(F.col("shared_hubs") > 0).withColumn("shared_rare", F.lit(0))
+    # One shuffle serves both the totals and the choice of the best. Its rows take far more room
+    # in the aggregate than on disk, so its partitions must not be merged by their size.
+    return (
+        counted.where(~(on_hub_list & may_share_more))
+        .select(compared.columns)
+        .union(compared)
+        .repartition(shuffle_partitions(sets.sparkSession), "id")
+        .groupBy("id", "other", "other_size")
+        .agg((F.sum("shared_rare") + F.max("shared_hubs")).alias("shared"))
+        .select("id", "other", "shared", "other_size")
+    )
+
+
+def _compare_hubs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each distinct `id` and `other` with the `other_size` and the number of `shared_hubs`."""
+    own, other = F.col("id"), F.col("other")
+    turned = F.struct("hubs", own) > F.struct(F.col("other_hubs").alias("hubs"), other.alias("id"))
+    fewer_first = pairs.select(
+        F.when(turned, other).otherwise(own).alias("id"),
+        F.when(turned, own).otherwise(other).alias("other"),
+        turned.alias("turned"),
+    )
+    only_hubs = F.slice("members", F.size("members") - F.col("hubs") + 1, "hubs")
+    sets = sets.where(F.col("hubs") > 0).select("id", "size", only_hubs.alias("members"))
+    forth = F.struct(own, other, "other_size", "shared_hubs")
+    back = F.struct(
+        other.alias("id"), own.alias("other"), F.col("size").alias("other_size"), "shared_hubs"
+    )
+    return (
+        fewer_first.groupBy("id", "other")
+        .agg(F.bool_or(~F.col("turned")).alias("forth"), F.bool_or("turned").alias("back"))
+        .join(sets, "id")
+        .join(sets.withColumnsRenamed(_AS_OTHER), "other")
+        .withColumn("shared_hubs", F.size(F.array_intersect("other_members", "members")))
+        .select(F.inline(F.array(F.when(F.col("forth"), forth), F.when(F.col("back"), back))))
+        .dropna(subset=["id"])
+    )
 
 
 def _split_lists(

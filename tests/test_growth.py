@@ -1,5 +1,6 @@
 """What a worker holds and what a job shuffles stay small when the input grows."""
 
+import random
 import re
 from dataclasses import fields
 from unittest.mock import patch
@@ -9,13 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pubimpact.operators import articles, relational, site_papers
+from pubimpact.operators import articles, overlaps, relational, site_papers
 from pubimpact.plans import history
 from pubimpact.plans.daily import Deliveries
 from pubimpact.queries.catalog import all_queries
 from pubimpact.sources.folders import materialize
 from tests import samples
-from tests.plain import messages, pages, records
+from tests.plain import messages, pages, records, studies
 from tests.support import as_dicts, assert_rows, frame, new_session, write_tables
 
 QUERIES = all_queries()
@@ -175,3 +176,24 @@ def test_the_catalog_reads_references_a_few_pages_at_a_time(spark, tmp_path):
     }
     found = QUERIES["cited_works_catalog"](new_session(spark, {}), write_tables(tmp_path, **tables))
     assert_rows(found, [("springtides", 2019, 1, 0, 12)])
+
+
+def assert_top_overlaps(spark, sets, short_list):
+    rows = [(n, [*own]) for n, own in sets.items()]
+    rows = new_session(spark, NO_BROADCAST).createDataFrame(rows, "id int, members array<int>")
+    found = overlaps.top_overlaps(rows, 3, short_list)
+    expected = studies.top_overlaps(sets, 3)
+    assert_rows(found.select("id", "place", "other", "shared", "other_size"), expected)
+
+
+@pytest.mark.parametrize("short_list", [2, 32])
+def test_a_long_set_does_not_travel_with_each_of_its_pairs(spark, shuffles, short_list):
+    sets = {n: {n, n + 1} for n in range(1000)} | {-1: set(range(1000))}
+    assert_top_overlaps(spark, sets, short_list)
+    assert 0 < max(size for _, size in shuffles) < 2**20
+
+
+def test_overlaps_are_exact_with_more_hubs_than_bits(spark):
+    draw = random.Random(7)
+    sets = {n: set(draw.sample(range(150), draw.choice([1, 2, 5, 12, 90]))) for n in range(30)}
+    assert_top_overlaps(spark, sets, short_list=3)
