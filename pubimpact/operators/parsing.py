@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pubimpact.functions.json_values import parse_with_end_mark, reached_end_mark
 from pubimpact.functions.markup import Reading, read_html
-from pubimpact.session import unset_among
+from pubimpact.session import limit_size
 
 # A Python worker holds several times its batch: the pages, and their parts as objects and arrays.
-_PAGE_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+_PAGE_BATCH_BYTES = 4 * 2**20
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -33,6 +33,5 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
 def with_html(pages: DataFrame, name: str, reading: Reading) -> DataFrame:
     """Add `reading` of each row's whole `html`, in memory that does not grow with their number."""
     # Spark only takes the size of a batch from the session, at the time when the plan runs.
-    for key, value in unset_among(pages.sparkSession, _PAGE_BATCH).items():
-        pages.sparkSession.conf.set(key, value)
+    limit_size(pages.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _PAGE_BATCH_BYTES)
     return pages.withColumn(name, read_html(F.col("html"), reading))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# The first letters of Spark's units of size, each 1024 times the one before.
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -50,6 +54,13 @@ def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+def limit_size(spark: SparkSession, key: str, max_bytes: int) -> None:
+    """Lower the session's size setting `key` to `max_bytes`. A smaller size stays as it is."""
+    number, unit = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    if int(number) * 1024 ** _SIZE_UNITS.index(unit) > max_bytes:
+        spark.conf.set(key, str(max_bytes))
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` for the length of a block, then restore what the session had."""

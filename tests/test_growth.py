@@ -22,6 +22,7 @@ from tests.support import as_dicts, assert_rows, frame, new_session, write_table
 QUERIES = all_queries()
 DAY = 24 * 3600
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -178,6 +179,31 @@ def test_the_catalog_reads_references_a_few_pages_at_a_time(spark, tmp_path):
     assert_rows(found, [("springtides", 2019, 1, 0, 12)])
 
 
+@pytest.mark.usefixtures("small_workers")
+def test_the_catalog_reads_few_pages_at_a_time_in_a_session_of_large_batches(spark, tmp_path):
+    page = padded(samples.article("Ebb").replace("et al", "Spring tides (2019)"))
+    tables = {
+        "record_files": [record_on(0, "2020/x/1", cites=[samples.reference("Spring tides")])],
+        "article_pages": [samples.fetch(n, str(n), page) for n in range(12)],
+    }
+    session = new_session(spark, {BATCH_BYTES: "64m"})
+    found = QUERIES["cited_works_catalog"](session, write_tables(tmp_path, **tables))
+    assert_rows(found, [("springtides", 2019, 1, 0, 12)])
+
+
+@pytest.mark.parametrize(
+    ("chosen", "used"),
+    [
+        *[(size, "4194304") for size in ("4194305", "67108864b", "5000k", " 256MB ", "1g")],
+        *[(size, size) for size in ("100b", "512KB", "4m")],
+    ],
+)
+def test_parsing_pages_lowers_a_batch_size_but_never_raises_it(spark, chosen, used):
+    session = new_session(spark, {BATCH_BYTES: chosen})
+    articles.references(frame(session, "article_pages", samples.ARTICLE_PAGES))
+    assert session.conf.get(BATCH_BYTES) == used
+
+
 def assert_top_overlaps(spark, sets, short_list):
     rows = [(n, [*own]) for n, own in sets.items()]
     rows = new_session(spark, NO_BROADCAST).createDataFrame(rows, "id int, members array<int>")
