@@ -23,6 +23,7 @@ from pubimpact.functions.cells import (
 )
 from pubimpact.operators.relational import join_few, keep_greatest
 from pubimpact.schemas import PAPER_VALUES
+from pubimpact.sources.folders import Scratch
 
 PAPER_KEY = ("batch", "paper_id")
 
@@ -44,6 +45,9 @@ _PREFERENCE = (
     "class_list",
 )
 
+# The names that an arrived paper's values have beside the stored ones.
+_SENT = {name: f"sent_{name}" for name in PAPER_VALUES}
+
 
 def _read_values(cells: DataFrame, class_list: Column) -> DataFrame:
     typed = {name: read(F.col(name)) for name, read in _CELL_READERS.items()}
@@ -96,16 +100,35 @@ def per_distinct_class(papers: DataFrame) -> DataFrame:
     return papers.withColumn("class_code", F.explode(F.array_distinct("classes"))).drop("classes")
 
 
-def changed_papers(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def pair_papers(stored: DataFrame, arrived: DataFrame, keep_in: Scratch | None = None) -> DataFrame:
+    """A row for every stored or arrived paper, with its sent values beside its stored ones.
+
+    `is_stored` is null for a new paper, and `is_sent` for one that did not arrive. Pairs that are
+    used more than once need `keep_in`, so that they are joined only once.
+    """
+    sent = arrived.withColumnsRenamed(_SENT).withColumn("is_sent", F.lit(True))
+    stored = stored.withColumn("is_stored", F.lit(True))
+    return join_few(stored, sent, PAPER_KEY, "full", keep_in=keep_in)
+
+
+def merged_value(name: str) -> Column:
+    """A value of `pair_papers` after the merge: the sent one, even if null, or else the stored."""
+    return F.when(F.col("is_sent"), F.col(_SENT[name])).otherwise(F.col(name))
+
+
+def merged_papers(paired: DataFrame) -> DataFrame:
+    """The papers of `pair_papers` as the merge leaves them."""
+    merged = paired.withColumns({name: merged_value(name) for name in PAPER_VALUES})
+    return merged.drop(*_SENT.values())
+
+
+def changed_papers(paired: DataFrame) -> DataFrame:
     """The arrived papers that would change the table, with `outcome` 'inserted' or 'updated'."""
-    resent = join_few(stored, arrived, PAPER_KEY, "left_semi")
-    before = resent.select(*PAPER_KEY, F.struct(*PAPER_VALUES).alias("before"))
-    outcome = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
-    return (
-        arrived.join(before, list(PAPER_KEY), "left")
-        .where(~F.col("before").eqNullSafe(F.struct(*PAPER_VALUES)))
-        .select(*PAPER_KEY, *PAPER_VALUES, outcome.alias("outcome"))
-    )
+    new = F.col("is_stored").isNull()
+    differs = ~F.struct(*PAPER_VALUES).eqNullSafe(F.struct(*_SENT.values()))
+    changed = merged_papers(paired.where(F.col("is_sent") & (new | differs)))
+    outcome = F.when(new, "inserted").otherwise("updated")
+    return changed.select(*PAPER_KEY, *PAPER_VALUES, outcome.alias("outcome"))
 
 
 def audit_cells(cells: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubimpact.session import shuffle_partitions
-from pubimpact.sources.folders import materialize
+from pubimpact.sources.folders import Scratch, materialize
 
 # The most of a table that is ever copied to every executor.
 BROADCAST_ROWS = 100_000
@@ -87,14 +87,18 @@ def join_few(
     rows: DataFrame,
     few: DataFrame,
     keys: Sequence[str],
-    how: Literal["left", "left_semi", "left_anti"],
+    how: Literal["left", "left_semi", "left_anti", "full"],
     filter_words: int = _FILTER_WORDS,
+    keep_in: Scratch | None = None,
 ) -> DataFrame:
     """`rows.join(few, keys, how)`, shuffling only those of `rows` that may have a partner.
 
     A Bloom filter of bounded size lets the others stay where they are read. The join itself is
     exact, so a crowded filter only moves more rows. Both sides are read up to twice, so pass them
     materialized, with keys of the same types.
+
+    With `keep_in`, the filter and the joined rows are written there at once. Each use of the
+    result then costs one pass over `rows` and no shuffle.
     """
     hashed = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(filter_words))
@@ -102,10 +106,14 @@ def join_few(
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
     mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
     bloom = few.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    if keep_in:
+        bloom = keep_in.table(bloom)
 
     probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     likely = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     joined = probed.where(likely).drop(*bloom.columns).join(few, list(keys), how)
+    if keep_in:
+        joined = keep_in.table(joined)
     if how == "left_semi":
         return joined
     return joined.unionByName(probed.where(~likely).drop(*bloom.columns), allowMissingColumns=True)

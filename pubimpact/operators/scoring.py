@@ -6,7 +6,7 @@ or no column to scale over all papers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pubimpact.functions.scores import (
     impact_score,
     sum_scores,
 )
-from pubimpact.operators.papers import distinct_papers, with_period
+from pubimpact.operators.papers import distinct_papers, merged_value, with_period
 from pubimpact.operators.relational import join_summary
 from pubimpact.schemas import PAPER_VALUES
 from pubimpact.sources.folders import materialize
@@ -26,13 +26,23 @@ from pubimpact.sources.folders import materialize
 REPORT_KEY = ("class_code", "pub_year", "pub_quarter")
 
 
-def _maxima() -> list[Column]:
-    return [F.max(count).alias(maximum) for count, maximum in MAXIMUM_OF.items()]
+def _maxima(value: Callable[[str], Column] = F.col) -> list[Column]:
+    return [F.max(value(count)).alias(maximum) for count, maximum in MAXIMUM_OF.items()]
 
 
-def with_maxima(papers: DataFrame, scope: Sequence[str] = ("batch",)) -> DataFrame:
+def paired_maxima(paired: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each batch's maxima before and after a merge, from one pass over `pair_papers`."""
+    before, after = F.struct(*_maxima()), F.struct(*_maxima(merged_value))
+    both = materialize(paired.groupBy("batch").agg(before.alias("before"), after.alias("after")))
+    return both.select("batch", "before.*"), both.select("batch", "after.*")
+
+
+def with_maxima(
+    papers: DataFrame, scope: Sequence[str] = ("batch",), maxima: DataFrame | None = None
+) -> DataFrame:
     """Give each paper the greatest citation, reference and author count of its scope."""
-    maxima = papers.groupBy(*scope).agg(*_maxima())
+    if maxima is None:
+        maxima = papers.groupBy(*scope).agg(*_maxima())
     if scope:
         return join_summary(papers, maxima, scope)
     only_row = maxima.select(F.struct(*MAXIMUM_OF.values())).scalar()
@@ -40,13 +50,17 @@ def with_maxima(papers: DataFrame, scope: Sequence[str] = ("batch",)) -> DataFra
 
 
 def score_papers(
-    papers: DataFrame, scope: Sequence[str] = ("batch",), weights: Weights = DEFAULT_WEIGHTS
+    papers: DataFrame,
+    scope: Sequence[str] = ("batch",),
+    weights: Weights = DEFAULT_WEIGHTS,
+    maxima: DataFrame | None = None,
 ) -> DataFrame:
     """Add the maxima and the `score` to papers that have one row each.
 
-    The maxima take a pass of their own, so pass the papers materialized if they are costly.
+    Unless the `maxima` are given they take a pass of their own, so pass the papers materialized if
+    they are costly.
     """
-    return with_maxima(papers, scope).withColumn("score", impact_score(weights))
+    return with_maxima(papers, scope, maxima).withColumn("score", impact_score(weights))
 
 
 def quarterly_totals(scored: DataFrame, scope: Sequence[str] = ("batch",)) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubimpact.operators.messages import newest_papers
-from pubimpact.operators.papers import PAPER_KEY, changed_papers
-from pubimpact.operators.relational import join_few
+from pubimpact.operators.papers import PAPER_KEY, changed_papers, merged_papers, pair_papers
 from pubimpact.operators.scoring import quarterly_totals, score_papers
 from pubimpact.sources.csv_files import write_batch_reports
 from pubimpact.sources.folders import Scratch, materialize
@@ -25,28 +24,32 @@ def paper_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(AppendOnlyTable(spark, path, _STORED_PAPER, ["batch"]), PAPER_KEY)
 
 
-def find_changes(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """The newest sent papers that `stored` lacks or holds with other values, by `outcome`."""
-    with Scratch(stored.sparkSession, "arrived") as scratch:
-        arrived = scratch.table(newest_papers(messages))
-        touched = stored.where(F.col("batch").isin(partition_values(arrived, "batch")))
-        return materialize(changed_papers(touched, arrived))
+def find_changes(paired: DataFrame) -> DataFrame:
+    """A table of the sent papers among `paired` that are new or have other values, by `outcome`."""
+    return materialize(changed_papers(paired))
 
 
-def write_reports(papers: DataFrame, reports: str, batches: list[str] | None = None) -> None:
+def write_reports(
+    papers: DataFrame,
+    reports: str,
+    batches: list[str] | None = None,
+    maxima: DataFrame | None = None,
+) -> None:
     """Score papers that have one row each, and replace the reports of `batches` (default: all)."""
-    write_batch_reports(quarterly_totals(score_papers(papers)), reports, batches)
+    write_batch_reports(quarterly_totals(score_papers(papers, maxima=maxima)), reports, batches)
 
 
-def refresh_reports(stored: DataFrame, changes: DataFrame, reports: str) -> list[str]:
+def refresh_reports(
+    paired: DataFrame, changes: DataFrame, reports: str, maxima: DataFrame | None = None
+) -> list[str]:
     """Rewrite the reports of the batches that `changes` touch, and return their names.
 
-    A whole batch is scored again, since one new maximum moves every score in it.
+    A whole batch of `paired` is scored again, since one new maximum moves every score in it.
     """
     batches = partition_values(changes, "batch")
     if batches:
-        kept = join_few(stored.where(F.col("batch").isin(batches)), changes, PAPER_KEY, "left_anti")
-        write_reports(kept.unionByName(changes.drop("outcome")), reports, batches)
+        merged = merged_papers(paired.where(F.col("batch").isin(batches)))
+        write_reports(merged, reports, batches, maxima)
     return batches
 
 
@@ -56,9 +59,13 @@ def merge_messages(table: KeyedTable, messages: DataFrame, reports: str | None =
     The table is changed last, so a run that stops earlier finds the same changes again.
     """
     stored = table.read()
-    changes = find_changes(stored, messages)
-    if reports:
-        refresh_reports(stored, changes, reports)
+    with Scratch(stored.sparkSession, "arrived") as scratch:
+        arrived = scratch.table(newest_papers(messages))
+        touched = stored.where(F.col("batch").isin(partition_values(arrived, "batch")))
+        paired = pair_papers(touched, arrived, keep_in=scratch if reports else None)
+        changes = find_changes(paired)
+        if reports:
+            refresh_reports(paired, changes, reports)
     if not changes.isEmpty():
         table.merge(changes.drop("outcome"))
     return changes

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pubimpact.analytics import classes, forecasts
 from pubimpact.functions.scores import MAXIMUM_OF
 from pubimpact.operators import papers, scoring
+from pubimpact.operators.messages import newest_papers
 from pubimpact.operators.papers import PAPER_KEY
 from pubimpact.operators.relational import join_few
 from pubimpact.plans import impact, trends, updates
@@ -150,10 +151,12 @@ def refresh_changed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = Workspace.temporary(spark).reports
     with Scratch(spark, "stored") as scratch:
         stored = scratch.table(_papers(spark, data_dir))
-        updates.write_reports(stored, reports)
+        arrived = scratch.table(newest_papers(read_table(spark, data_dir, "paper_messages")))
+        paired = papers.pair_papers(stored, arrived, keep_in=scratch)
+        old_maxima, new_maxima = scoring.paired_maxima(paired)
+        updates.write_reports(stored, reports, maxima=old_maxima)
         old = materialize(read_batch_reports(spark, reports))
-        changes = updates.find_changes(stored, read_table(spark, data_dir, "paper_messages"))
-        updates.refresh_reports(stored, changes, reports)
+        updates.refresh_reports(paired, updates.find_changes(paired), reports, new_maxima)
     return scoring.compare_reports(old, read_batch_reports(spark, reports))
 
 

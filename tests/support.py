@@ -1,6 +1,7 @@
 """Loading and writing tables without Spark, and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -71,6 +72,22 @@ def text_lines(folder):
     return [line for file in data_files(folder) for line in file.read_text().splitlines()]
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that, once the block has ended, holds Spark's counters for each stage it ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    stages.extend(map(core.statusStore().lastStageAttempt, numbers))
+
+
 class Stopped(Exception):
     """Stands for the process being ended."""
 

@@ -14,10 +14,10 @@ from pubimpact.operators import articles, overlaps, relational, site_papers
 from pubimpact.plans import history
 from pubimpact.plans.daily import Deliveries
 from pubimpact.queries.catalog import all_queries
-from pubimpact.sources.folders import materialize
+from pubimpact.sources.folders import Scratch, materialize
 from tests import samples
 from tests.plain import messages, pages, records, studies
-from tests.support import as_dicts, assert_rows, frame, new_session, write_tables
+from tests.support import as_dicts, assert_rows, frame, new_session, recorded_stages, write_tables
 
 QUERIES = all_queries()
 DAY = 24 * 3600
@@ -168,6 +168,51 @@ def test_rescoring_a_batch_leaves_untouched_papers_where_they_are(spark, tmp_pat
     assert_papers_are_shuffled_once(spark, tmp_path, shuffles, "refresh_changed_reports")
 
 
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_a_kept_full_join_is_exact_with_null_and_repeated_keys(spark, filter_words):
+    keys = [(a, b) for a in ("x", None) for b in (*range(60), None)] * 2
+    rows = spark.createDataFrame([(0, *key) for key in keys], "own int, a string, b int")
+    few = [(1, *key) for key in [*keys[::6], ("y", 1)] * 2]
+    few = spark.createDataFrame(few, "new int, a string, b int")
+    with Scratch(spark, "joined") as scratch:
+        found = relational.join_few(rows, few, ["a", "b"], "full", filter_words, scratch)
+        assert_rows(found, rows.join(few, ["a", "b"], "full").collect())
+
+
+def stored_paper(paper_id, batch="2020", citations="5"):
+    return paper_id, batch, "1/2/2020", "1", "2", citations, "10", "['MEDI']"
+
+
+def test_both_reports_take_four_passes_over_the_stored_papers(spark, tmp_path):
+    tables = {
+        "paper_rows": [stored_paper(str(n)) for n in range(2000)],
+        "paper_messages": [samples.message(2020, 1, [samples.paper("2", citations=50)])],
+    }
+    folder = write_tables(tmp_path, **tables)
+    with recorded_stages(spark) as stages:
+        found = QUERIES["refresh_changed_reports"](new_session(spark, NO_BROADCAST), folder)
+        assert_rows(found, messages.refresh_changed_reports(as_dicts(**tables)))
+    # One more pass reads the landed rows.
+    assert sum(stage.inputRecords() for stage in stages) // 2000 == 4 + 1
+
+
+@pytest.mark.parametrize(
+    "sent",
+    [[], [samples.paper("top", citations=1)] * 2, [samples.paper("top", citations=None)]],
+    ids=["nothing", "lowered twice", "blanked"],
+)
+def test_a_replaced_paper_no_longer_sets_the_maximum_of_its_batch(spark, tmp_path, sent):
+    rows = [stored_paper("top", batch, "90") for batch in ("2020", "2020", "2021")]
+    rows += [stored_paper("other"), stored_paper(None, citations="8"), ("x", "2020", *[None] * 6)]
+    tables = {"paper_rows": rows, "paper_messages": [samples.message(2020, 1, sent)]}
+    expected = messages.refresh_changed_reports(as_dicts(**tables))
+    assert bool(expected) == bool(sent)
+    # A paper without a batch is in neither report.
+    rows.append(stored_paper("top", None))
+    folder = write_tables(tmp_path, **tables)
+    assert_rows(QUERIES["refresh_changed_reports"](spark, folder), expected)
+
+
 @pytest.mark.usefixtures("small_workers")
 def test_the_catalog_reads_references_a_few_pages_at_a_time(spark, tmp_path):
     page = padded(samples.article("Ebb").replace("et al", "Spring tides (2019)"))
