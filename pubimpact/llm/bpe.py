@@ -46,9 +46,6 @@ _WORD = r"(?!\z)\s*\S*(?:(?<=\p{IsWhite_Space})\s+\S*)*+"
 # The bytes that byte-level BPE spells as themselves. The others are numbered from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-# What a text is found again by. It is narrower than a row key, as it goes with every rare word.
-_TEXT = ["doc", "variant"]
-
 # Arrays of words or ids are joined in slices of this many elements, and words encoded in these.
 _JOIN_SLICE = 2**20
 _ENCODE_SLICE = 1000
@@ -148,6 +145,9 @@ def _split_and_look_up(
         F.xxhash64("text").alias("variant"),
         F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_WORD), 0).alias("words"),
     )
+    # A text's key goes with each of its rare words, so it holds the text's hash only if it must.
+    ids_repeat = not texts.groupBy("doc").count().where(F.col("count") > 1).isEmpty()
+    key = ["doc", "variant"] if ids_repeat else ["doc"]
     with Stages(spark, "words") as stages:
         counted = texts.select(F.explode_outer("words").alias("word")).groupBy("word").count()
         definition = spark.sparkContext.broadcast(tokenizer.definition)
@@ -158,12 +158,21 @@ def _split_and_look_up(
         frequent = spark.sparkContext.broadcast(frequent)
 
         placed = F.posexplode_outer(_other_words(F.col("words"), frequent)).alias("place", "word")
-        rare_ids = stages.table(texts.select(*_TEXT, placed).join(rare, "word").drop("word"))
-        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
-        by_text = rare_ids.repartition(*_TEXT).groupBy(_TEXT).agg(in_order)
-        rare_ids = Stages(spark, "ids").table(by_text)
+        found = texts.select(*key, placed).join(rare, "word").select(*key, "place", "ids")
+        kept = Stages(spark, "ids")
+        if ids_repeat:
+            # A row's copies make a hot key, which Spark splits only in a join of plain tables.
+            rare_ids = kept.table(_ids_by_text(stages.table(found), key))
+        else:
+            # The shuffle that gathers a text's ids also serves the join.
+            rare_ids = _ids_by_text(kept.table(found), key)
     numbered = texts.withColumn("numbers", _word_numbers(F.col("words"), frequent))
-    return numbered.join(rare_ids, _TEXT, "left").select("doc_id", "numbers", "rare_ids"), frequent
+    return numbered.join(rare_ids, key, "left").select("doc_id", "numbers", "rare_ids"), frequent
+
+
+def _ids_by_text(found: DataFrame, key: list[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
+    return found.repartition(*key).groupBy(key).agg(in_order.alias("rare_ids"))
 
 
 def _join_pieces(pieces: Broadcast[pa.RecordBatch], ids: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -217,14 +226,14 @@ def _other_words(words: Column, frequent: Broadcast[pa.Table]) -> Column:
 
 
 def _word_numbers(words: Column, frequent: Broadcast[pa.Table]) -> Column:
-    """Each word's row among the `frequent` ones, or -1.
+    """Each word's row among the `frequent` ones, counted from 1, or else 0.
 
     This is all of a text that is shuffled. The numbers are laid out byte plane by byte plane, so
     that their high bytes, which are mostly equal, compress away.
     """
 
     def word_numbers(elements: pa.Array, offsets: np.ndarray) -> pa.Array:
-        numbers = pc.index_in(elements, frequent.value["word"]).fill_null(-1).to_numpy()
+        numbers = pc.index_in(elements, frequent.value["word"]).fill_null(-1).to_numpy() + 1
         texts = np.split(numbers.view(np.uint8).reshape(-1, numbers.itemsize), offsets[1:-1])
         return pa.array([text.T.tobytes() for text in texts], pa.binary())
 
@@ -239,7 +248,7 @@ def _join_ids(
         for first, last in bounded_ranges(np.diff(starts), SLICE_BYTES):
             bounds = starts[first : last + 1]
             by_word = np.vstack([planes[a:b].reshape(4, -1).T for a, b in pairwise(bounds)])
-            rows = by_word.ravel().view(np.int32)
+            rows = by_word.ravel().view(np.int32) - 1
             # The ids of the rare words follow the frequent ones, in the order of their places.
             rows[rows < 0] = len(frequent.value) + np.arange(np.count_nonzero(rows < 0))
             table = [*frequent.value["ids"].chunks, batch["rare_ids"][first:last].flatten()]

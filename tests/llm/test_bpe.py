@@ -7,8 +7,9 @@ from tokenizers import Tokenizer
 
 from pubimpact.llm import bpe, queries
 from pubimpact.llm.vocabulary import tokenizer_file
-from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import assert_rows
+from pubimpact.sources.folders import materialize
+from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import assert_rows, new_session, recorded_stages
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,32 @@ def test_a_round_trip_in_one_pass_equals_the_library(spark, tokenizer, library):
     )
 
 
+@pytest.mark.parametrize(
+    "more",
+    [[], [(None, "no id")], [(None, "no id"), (0, "id zero")], [(1, "again"), (1, "again")]],
+    ids=["unique", "one null", "null and zero", "repeated"],
+)
+def test_every_row_gets_its_own_ids_whether_or_not_ids_repeat(spark, tokenizer, library, more):
+    texts = [text for _, text in awkward_rows()[:100] + ODD_ROWS]
+    rows = [*enumerate(texts, 1), *more]
+    ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
+    assert_rows(
+        bpe.round_trip(documents(spark, rows), tokenizer, frequent_words=20),
+        [(i, np.array(own, "<u4").tobytes(), text or "") for (i, text), own in zip(rows, ids)],
+    )
+
+
+def test_with_unique_ids_no_hash_travels_and_gathered_ids_stay_in_place(spark, tokenizer):
+    session = new_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = materialize(documents(session, [(i, prose(i, 20)) for i in range(300)]))
+    found = bpe.round_trip(docs, tokenizer, frequent_words=0)
+    with recorded_stages(spark) as stages:
+        assert len(found.collect()) == 300
+    assert "variant" not in found._jdf.queryExecution().executedPlan().toString()
+    # The last join moves a row per text and one per rare word, and none per gathered list.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 300 + 300 * 20
+
+
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     rng = random.Random(1)
     ids = [*range(94, 256), 50256, 10**6, 1000]
