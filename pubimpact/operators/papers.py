dedup_papers: shuffle papers with few copies only once

Symptom: Deduplicating 0.05 GB of landed rows shuffled 392 MB.
Evidence: Rows were shuffled by version (172 MB) and again by paper (220 MB), though the first step only cut 4.0 million rows to 3.7 million.
Fix: A pass over the keys finds the much repeated ones, which keep both steps so that no task gathers a hot id. All other rows take one shuffle by paper and one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 548 s, shuffle 3.99 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.71 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 3000 -> 2156 s, shuffle 22.72 -> 10.37 GB, spill 8.61 -> 0.00 GB, read 2.78 -> 4.23 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 940 -> 201 MB; with hot keys, at 1 GB of input CPU 524 -> 558 s, shuffle 3.96 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.70 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubimpact.functions.cells import (
@@ -21,7 +21,7 @@ from pubimpact.functions.cells import (
     read_decimal,
     split_class_list,
 )
-from pubimpact.operators.relational import join_few, keep_greatest
+from pubimpact.operators.relational import join_few, keep_greatest, split_crowded
 from pubimpact.schemas import PAPER_VALUES
 from pubimpact.sources.folders import Scratch
 
@@ -77,8 +77,32 @@ def distinct_papers(cells: DataFrame, scope: Sequence[str] = ("batch",)) -> Data
 
 
 def count_versions(cells: DataFrame) -> DataFrame:
-    """`distinct_papers` per batch, with each paper's number of `copies` and of `versions`."""
-    versions = _versions(cells).groupBy(*PAPER_KEY, *_CELL_READERS, "class_list").count()
+    """`distinct_papers` per batch, with each paper's number of `copies` and of `versions`.
+
+    The cells are read more than once, so pass them materialized if they are costly.
+    """
+    rows = _versions(cells).select(*PAPER_KEY, *_CELL_READERS, "class_list")
+    sparse, crowded = split_crowded(rows, PAPER_KEY)
+    return _count_few_copies(sparse).unionByName(_count_many_copies(crowded))
+
+
+def _count_few_copies(rows: DataFrame) -> DataFrame:
+    """One shuffle by paper, and one sort that both numbers the versions and serves `_choose`."""
+    paper = [F.xxhash64(*PAPER_KEY), *PAPER_KEY]
+    version = F.dense_rank().over(Window.partitionBy(*paper).orderBy(*_PREFERENCE))
+    # Adding 0.0 turns a weight of -0.0 into 0.0, as grouping by it does.
+    rows = rows.withColumn("source_weight", F.col("source_weight") + 0.0)
+    numbered = (
+        rows.repartition(*PAPER_KEY)
+        .sortWithinPartitions(*paper, *_PREFERENCE)
+        .withColumn("versions", version)
+    )
+    return _choose(numbered, PAPER_KEY, copies=F.count("*"), versions=F.max("versions"))
+
+
+def _count_many_copies(rows: DataFrame) -> DataFrame:
+    """A shuffle by version, then one by paper, so that no task gathers the rows of a hot id."""
+    versions = rows.groupBy(rows.columns).count()
     return _choose(versions, PAPER_KEY, copies=F.sum("count"), versions=F.count("*")).drop("count")
 
 

@@ -25,6 +25,10 @@ _PLACE_BITS = 33
 _FILTER_WORDS = 2**20
 _BITS_PER_KEY = 3
 
+# Keys are hashed into this many buckets per shuffle partition. More rows per key crowd a bucket.
+_BUCKETS_PER_PARTITION = 4
+_ROWS_PER_KEY = 2
+
 
 def keep_greatest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -44,6 +48,21 @@ def keep_greatest(
     return grouped.select(*[n if n in keys else f"_best.{n}" for n in kept], *totals)
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys hardly repeat, and the crowded rest. No key is in both parts.
+
+    The first part spreads evenly if it is shuffled by key as it is. The rest holds the hot keys,
+    and is worth reducing first. One pass over the keys estimates the rows per key of each hash
+    bucket, and only the numbers of the crowded buckets are collected.
+    """
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    repeats = F.count("*") > _ROWS_PER_KEY * F.approx_count_distinct(F.xxhash64(*keys), rsd=0.1)
+    found = rows.groupBy(bucket).agg(repeats.alias("crowded")).where("crowded").collect()
+    crowded = bucket.isin([row[0] for row in found])
+    return rows.where(~crowded), rows.where(crowded)
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first `k` rows of each key by `order`, with their `place` from 1.
 

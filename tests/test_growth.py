@@ -16,7 +16,7 @@ from pubimpact.plans.daily import Deliveries
 from pubimpact.queries.catalog import all_queries
 from pubimpact.sources.folders import Scratch, materialize
 from tests import samples
-from tests.plain import messages, pages, records, studies
+from tests.plain import messages, pages, papers, records, studies
 from tests.support import as_dicts, assert_rows, frame, new_session, recorded_stages, write_tables
 
 QUERIES = all_queries()
@@ -213,6 +213,48 @@ def test_a_replaced_paper_no_longer_sets_the_maximum_of_its_batch(spark, tmp_pat
     assert_rows(QUERIES["refresh_changed_reports"](spark, folder), expected)
 
 
+def assert_versions_are_counted(session, folder, rows):
+    found = materialize(QUERIES["dedup_papers"](session, write_tables(folder, paper_rows=rows)))
+    assert_rows(found, papers.dedup_papers(as_dicts(paper_rows=rows)))
+    return found
+
+
+def test_papers_with_few_copies_are_shuffled_and_sorted_once(spark, tmp_path, shuffles):
+    rows = [stored_paper(str(n % 1900), citations=str(n // 1950)) for n in range(2000)]
+    assert_versions_are_counted(spark, tmp_path, rows)
+    assert [moved for moved, _ in shuffles] == [2000]
+    plan = QUERIES["dedup_papers"](spark, str(tmp_path))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("- Sort [") == 1
+
+
+@pytest.mark.parametrize("versions", [1, 2000])
+def test_no_task_gathers_the_rows_of_a_hot_paper(spark, tmp_path, shuffles, versions):
+    rows = [stored_paper(str(n)) for n in range(1000)]
+    rows += [stored_paper("hot", citations=str(n % versions)) for n in range(2000)]
+    assert_versions_are_counted(spark, tmp_path, rows)
+    assert sum(moved for moved, _ in shuffles) < 1100 + versions
+    sparse, _ = relational.split_crowded(frame(spark, "paper_rows", rows), ["batch", "paper_id"])
+    assert sparse.where("paper_id = 'hot'").isEmpty()
+
+
+@pytest.mark.parametrize("replays", [1, 5])
+def test_odd_versions_count_alike_among_few_and_many_copies(spark, tmp_path, replays):
+    keys = [("2020", "a"), ("2020", None), (None, "a"), (None, None), ("", "")]
+    rows = [
+        (paper_id, batch, None, weight, None, citations, None, None)
+        for batch, paper_id in keys
+        for weight, citations in [("-0", "7"), ("0.0", "007"), (None, None), ("x", "n/a")]
+    ]
+    rows += [("signed", "2020", None, "-0", None, None, None, "[]")]
+    rows += [stored_paper(str(n)) for n in range(2000)]
+    folder = write_tables(tmp_path, paper_rows=rows * replays)
+    found = materialize(QUERIES["dedup_papers"](spark, folder))
+    expected = [(*key, None, 0.0, None, 7, None, None, 4 * replays, 2) for key in keys]
+    expected += [("2020", "signed", None, 0.0, None, None, None, [""], replays, 1)]
+    assert_rows(found.where("public_date IS NULL"), expected)
+    assert str(found.where("paper_id = 'signed'").head().source_weight) == "0.0"
+
+
 @pytest.mark.usefixtures("small_workers")
 def test_the_catalog_reads_references_a_few_pages_at_a_time(spark, tmp_path):
     page = padded(samples.article("Ebb").replace("et al", "Spring tides (2019)"))
